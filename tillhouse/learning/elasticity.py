@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.retail import PRODUCT, SALES
+from tillhouse.operators.frames import without_nulls
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.members import known_rows
 
@@ -25,7 +26,7 @@ def elasticities(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.regr_sxy("y", "x").alias("xy"),
         F.regr_sxx("y", "x").alias("xx"),
     )
-    classed = products.dropna(subset=["subcategory_id"]).withColumnRenamed("id", "product_id")
+    classed = without_nulls(products, "subcategory_id").withColumnRenamed("id", "product_id")
     slope = F.when(F.sum("xx") >= MIN_PRICE_VARIATION, F.sum("xy") / F.sum("xx"))
     return (
         moments.join(classed, "product_id")

@@ -101,7 +101,8 @@ def _fit(customers: DataFrame, core_size: int) -> np.ndarray:
     cells = parts.groupBy("cell").agg(F.sum("buyers").alias("buyers")).toArrow()
     gram = np.eye(core_size) * REGULARIZATION * customers.count()
     gram.flat[cells["cell"].to_numpy()] += cells["buyers"].to_numpy()
-    inverse = np.linalg.inv(gram)
+    # Not np.linalg.inv: OpenBLAS 0.3.30 deadlocks in it after a fork, as when Spark was launched.
+    inverse = np.linalg.pinv(gram, hermitian=True)
     return (np.eye(core_size) - inverse / np.diag(inverse)).astype(np.float32)
 
 

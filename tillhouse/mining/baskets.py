@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.retail import SALES
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import union_all, without_nulls
 from tillhouse.operators.overlap import LARGE_GROUP, OverlapSearch
 from tillhouse.operators.skew import expanding_join, spread_join
 from tillhouse.runtime.scratch import materialize
@@ -18,7 +18,7 @@ _BASKET = ["store_id", "customer_id", "transaction_time"]
 
 def basket_items(sales: DataFrame) -> DataFrame:
     """One stored row per basket, as ``group``, and distinct product in it, as ``member``."""
-    complete = sales.dropna(subset=[*_BASKET, "product_id"]).select(*_BASKET, "product_id")
+    complete = without_nulls(sales, *_BASKET, "product_id").select(*_BASKET, "product_id")
     items = complete.distinct().select(
         F.struct(*_BASKET).alias("group"), F.col("product_id").alias("member")
     )

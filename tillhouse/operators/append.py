@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import load_timestamp
 from tillhouse.model.specs import EXTRACTED_AT
+from tillhouse.operators.frames import without_nulls
 from tillhouse.operators.skew import spread_join
 
 
@@ -13,7 +14,7 @@ def first_arrivals(deliveries: DataFrame, existing: DataFrame, id_column: str =
 
     For each non-null id that ``existing`` lacks, these are all its rows in its first delivery.
     """
-    identified = deliveries.dropna(subset=[id_column])
+    identified = without_nulls(deliveries, id_column)
     first = identified.groupBy(id_column).agg(F.min(EXTRACTED_AT).alias(EXTRACTED_AT))
     known = spread_join(existing.select(id_column), first, [id_column], "left_semi").distinct()
     new = first.join(known, id_column, "left_anti")

@@ -49,6 +49,11 @@ def with_defaults(rows: DataFrame, schema: StructType, load_time: datetime | Non
     return conform(project(rows.withColumns(omitted), schema), schema)
 
 
+def without_nulls(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows that have all the named columns. Unlike ``dropna``, the filter reaches the scan."""
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in names)) if names else rows
+
+
 def text_columns(schema: StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, StringType)]
 

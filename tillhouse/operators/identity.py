@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.specs import EXTRACTED_AT
+from tillhouse.operators.frames import without_nulls
 
 
 def summarize_keys(rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
     """One row per non-null key: its least row, its ``copies`` and whether it is ``conflicting``."""
     image = F.struct(*(name for name in rows.columns if name not in key))
     return (
-        rows.dropna(subset=list(key))
+        without_nulls(rows, *key)
         .groupBy(*key)
         .agg(
             F.min(image).alias("least"),

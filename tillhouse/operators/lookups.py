@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.specs import ARRIVED_AT, EXTRACTED_AT, Parent
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import union_all, without_nulls
 from tillhouse.operators.skew import spread_join
 
 
@@ -28,18 +28,23 @@ class Lookup:
         return self.members.select(member_id, self.key, *extra)
 
 
-def attach_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+def attach_keys(
+    rows: DataFrame, lookups: Sequence[Lookup], keys_like: DataFrame | None = None
+) -> DataFrame:
     """Put each parent's key after its id. The key is null if the id is null or not a member.
 
     Delivered rows see a parent as it was at the time of their delivery: a member that arrived
     later does not resolve. Many deliveries can therefore be resolved in one pass.
+
+    Args:
+        keys_like: a stored table to look for hot ids in, if ``rows`` is costly to compute.
     """
     keyed, columns = rows, list(rows.columns)
     for lookup in lookups:
         on = lookup.parent.column
         dated = EXTRACTED_AT in rows.columns and ARRIVED_AT in lookup.members.columns
         members = lookup.keys_by_id(ARRIVED_AT) if dated else lookup.keys_by_id()
-        keyed = spread_join(keyed, members, [on], keys_like=rows)
+        keyed = spread_join(keyed, members, [on], keys_like=rows if keys_like is None else keys_like)
         if dated:
             known = F.expr(f"{ARRIVED_AT} IS NULL OR {ARRIVED_AT} <= {EXTRACTED_AT}")
             keyed = keyed.withColumn(lookup.key, F.when(known, F.col(lookup.key))).drop(ARRIVED_AT)
@@ -47,11 +52,12 @@ def attach_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return keyed.select(*columns)
 
 
-def resolve_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+def resolve_keys(
+    rows: DataFrame, lookups: Sequence[Lookup], keys_like: DataFrame | None = None
+) -> DataFrame:
     """Attach keys and keep the rows whose required parents are all loaded."""
-    keyed = attach_keys(rows, lookups)
     required = [lookup.key for lookup in lookups if lookup.parent.required]
-    return keyed.dropna(subset=required) if required else keyed
+    return without_nulls(attach_keys(rows, lookups, keys_like), *required)
 
 
 def missing_parent(lookups: Sequence[Lookup]) -> Column:

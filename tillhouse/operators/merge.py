@@ -32,21 +32,21 @@ def merge(target: DataFrame, changes: DataFrame, entity: Entity, rekey: bool = F
     """
     image = F.struct(EXTRACTED_AT, *entity.work_schema.names[1:])
     by_id = changes.groupBy(entity.id)
-
-    # Narrowing the target to the delivered ids first leaves it unshuffled if they can be broadcast.
-    known = target.select(entity.id).join(changes, entity.id, "left_semi")
     first = by_id.agg(F.min(image).alias("first")).select(entity.id, "first.*")
-    new = materialize_if_large(first.join(known, entity.id, "left_anti"))
+    last = by_id.agg(F.max(image).alias("last"))
+
+    # The target meets only the delivered ids, so it is not shuffled while those can be broadcast.
+    untouched = target.join(changes, entity.id, "left_anti")
+    matched = materialize_if_large(target.join(changes, entity.id, "left_semi"))
+
+    new = materialize_if_large(first.join(matched, entity.id, "left_anti"))
     keyed = continue_numbering(new, target, entity.key, [EXTRACTED_AT, entity.id])
     inserted = _inserted(keyed, entity, F.col(EXTRACTED_AT), arrived_at=F.col(EXTRACTED_AT))
-
-    last = by_id.agg(F.max(image).alias("last"))
-    merged = _updated(target.unionByName(inserted).join(last, entity.id, "left"), entity)
+    delivered = _updated(matched.unionByName(inserted).join(last, entity.id), entity).drop("last")
     if rekey:
-        delivered = materialize_if_large(changes.select(entity.id).distinct())
-        merged = merged.join(number_rows(delivered, "_key", [entity.id]), entity.id, "left")
-        merged = merged.withColumn(entity.key, F.coalesce("_key", entity.key))
-    return merged.select(*target.columns)
+        unkeyed = materialize_if_large(delivered.drop(entity.key))
+        delivered = number_rows(unkeyed, entity.key, [entity.id])
+    return untouched.unionByName(delivered).select(*target.columns)
 
 
 def _inserted(keyed: DataFrame, entity: Entity, time: Column, arrived_at: Column) -> DataFrame:
@@ -63,7 +63,7 @@ def _inserted(keyed: DataFrame, entity: Entity, time: Column, arrived_at: Column
 def _updated(rows: DataFrame, entity: Entity) -> DataFrame:
     """Apply each row's ``last`` delivery, unless that is the one that inserted the row."""
     delivered_at = F.col(f"last.{EXTRACTED_AT}")
-    matched = delivered_at.isNotNull() & ~delivered_at.eqNullSafe(F.col(ARRIVED_AT))
+    matched = ~delivered_at.eqNullSafe(F.col(ARRIVED_AT))
     overwritten = entity.parent_keys if entity.policy.keys_only else entity.work_schema.names[1:]
     updates = {name: F.col(f"last.{name}") for name in overwritten}
     updates["active_flag"] = F.lit(True)

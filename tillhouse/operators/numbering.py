@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from tillhouse.runtime.sizing import is_small
+from tillhouse.runtime.sizing import count_if_large
 
 ROWS_PER_RANGE = 4_000_000
 MAX_RANGES = 32_768
@@ -64,7 +64,7 @@ def _split_into_ranges(
     rows: DataFrame, order_by: Sequence[str], totals: Sequence[Column]
 ) -> tuple[DataFrame, list[Column]]:
     """The rows with one range per partition, and each total over the ranges before a row's own."""
-    row_count = 0 if is_small(rows) else rows.count()
+    row_count = count_if_large(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     ranges = min(max(cores, math.ceil(row_count / ROWS_PER_RANGE)), row_count, MAX_RANGES)
     if ranges <= 1:

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.numbering import running_totals
-from tillhouse.operators.skew import spread_join
-from tillhouse.runtime.scratch import materialize_if_large
+from tillhouse.operators.skew import hot_key_test, spread_join
+from tillhouse.runtime.scratch import materialize
 
 
 def exact_quantiles(
@@ -16,26 +16,51 @@ def exact_quantiles(
 ) -> DataFrame:
     """For each group and fraction, the value at position ``ceil(fraction * n)`` of its n values.
 
-    Equal values are counted first. The counts of all groups then get one running total that is cut
-    into ranges wherever they fall, so a large group is sorted by many tasks. Rows with a null
-    group or value are ignored.
+    An ordinary group is sorted by one task. A hot one is cut into ranges of values that many tasks
+    sort. Neither column may be null.
 
     Returns:
         ``group``, ``value``, ``quantile`` (the index of the fraction) and ``group_size``.
     """
-    counts = rows.dropna(subset=[group, value]).groupBy(group, value).agg(F.count("*").alias("_n"))
-    running = running_totals(materialize_if_large(counts), [group, value], {"_to": F.col("_n")})
-    running = materialize_if_large(running)
-    extents = running.groupBy(group).agg(
-        F.min(F.expr("_to - _n")).alias("_before"), F.sum("_n").alias("group_size")
-    )
+    rows = rows.select(group, value)
+    is_hot = hot_key_test(rows, [group])
+    if is_hot is None:
+        placed = _place_within_task(rows, group, value)
+    else:
+        ordinary = _place_within_task(rows.where(~is_hot), group, value)
+        placed = ordinary.unionByName(_place_across_tasks(rows.where(is_hot), group, value))
     positions = [
-        F.expr(f"_before + (group_size * {each.numerator} - 1) DIV {each.denominator} + 1")
+        F.expr(f"(group_size * {each.numerator} - 1) DIV {each.denominator} + 1")
         for each in fractions
     ]
     return (
-        spread_join(running, extents, [group], "inner")
-        .select("*", F.posexplode(F.array(*positions)).alias("quantile", "_position"))
-        .where("_position > _to - _n AND _position <= _to")
+        placed.select("*", F.posexplode(F.array(*positions)).alias("quantile", "position"))
+        .where("position > last_position - copies AND position <= last_position")
         .select(group, value, "quantile", "group_size")
     )
+
+
+def _count_values(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def _place_within_task(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Each distinct value with its ``copies``, its ``last_position`` and the ``group_size``."""
+    ascending = Window.partitionBy(group).orderBy(value)
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return _count_values(rows.repartition(group)).withColumns(
+        {"last_position": F.sum("copies").over(so_far), "group_size": F.sum("copies").over(whole)}
+    )
+
+
+def _place_across_tasks(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """The same, from one running total over all groups less what precedes each group."""
+    counts = materialize(_count_values(rows))
+    running = materialize(running_totals(counts, [group, value], {"total": F.col("copies")}))
+    extents = running.groupBy(group).agg(
+        F.expr("min(total - copies) AS preceding"), F.sum("copies").alias("group_size")
+    )
+    return spread_join(running, extents, [group], "inner").selectExpr(
+        *counts.columns, "total - preceding AS last_position", "group_size"
+    )

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.identity import conflicting_keys, unique_rows
+from tillhouse.operators.identity import unique_rows
 from tillhouse.operators.lookups import Lookup, attach_keys, missing_parent, resolve_keys
 from tillhouse.operators.skew import spread_join
-from tillhouse.runtime.scratch import materialize_if_large
 
 NULL_ID = "null_id"
 CONFLICTING_ID = "conflicting_id"
@@ -16,7 +15,7 @@ CONFLICTING_ID = "conflicting_id"
 
 def accepted_rows(staged: DataFrame, key: Sequence[str], lookups: Sequence[Lookup]) -> DataFrame:
     """The rows that pass the id rule and have their required parents, with the parents' keys."""
-    return resolve_keys(unique_rows(staged, key), lookups)
+    return resolve_keys(unique_rows(staged, key), lookups, keys_like=staged)
 
 
 def rejected_rows(
@@ -24,12 +23,14 @@ def rejected_rows(
 ) -> DataFrame:
     """Every staged row whose key was not accepted, repeats included, with a ``reason``.
 
-    The reason is ``null_id``, ``conflicting_id`` or ``no_<parent>``. Taking the rows as the
-    difference from what was accepted means that none can go missing between the two, and that
-    the reasons are worked out on this remainder alone.
+    The reason is the first that applies of ``null_id``, ``no_<parent>`` and ``conflicting_id``.
+    Taking the rows as the difference from what was accepted means that none can go missing between
+    the two, and that the id rule need not run again: a row with no other fault has failed it.
     """
-    dropped = materialize_if_large(spread_join(staged, accepted.select(*key), key, "left_anti"))
-    conflicts = conflicting_keys(dropped, key).withColumn("_conflict", F.lit(CONFLICTING_ID))
-    judged = spread_join(attach_keys(dropped, lookups), conflicts, key, keys_like=dropped)
-    reason = F.coalesce(F.when(F.isnull(key[0]), NULL_ID), "_conflict", missing_parent(lookups))
+    dropped = spread_join(staged, accepted.select(*key), key, "left_anti")
+    required = [lookup for lookup in lookups if lookup.parent.required]
+    reason = F.coalesce(
+        F.when(F.isnull(key[0]), NULL_ID), missing_parent(required), F.lit(CONFLICTING_ID)
+    )
+    judged = attach_keys(dropped, required, keys_like=staged)
     return judged.select(*staged.columns, reason.alias("reason"))

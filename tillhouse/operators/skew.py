@@ -39,18 +39,13 @@ def spread_join(
         raise ValueError(f"a salted join cannot be {how!r}")
     on = list(on)
     sampled = rows if keys_like is None else keys_like
-    if is_small(sampled) or fits_broadcast(other):
-        return rows.join(other, on, how)
-
-    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    hot_hashes = _frequent_values(sampled, key_hash)
-    if not hot_hashes:
+    is_hot = None if is_small(sampled) or fits_broadcast(other) else hot_key_test(sampled, on)
+    if is_hot is None:
         return rows.join(other, on, how)
 
     # The salt is a row's input partition: unlike a random number it is the same when a task is
     # retried, and unlike a hash of the row it also separates exact copies.
-    partitions = shuffle_partitions(rows.sparkSession)
-    salts = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1)
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
@@ -67,9 +62,15 @@ def expanding_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFram
     )
 
 
-def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
+def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition that holds for the keys that a sample of ``rows`` shows to be hot, if any are."""
+    if is_small(rows):
+        return None
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(value.alias("value")).sample(fraction, seed=1).groupBy("value").count()
-    frequent = counts.where(F.col("count") >= hot_rows * fraction)
-    return [row.value for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    # The cast makes the condition agree on another frame whose key is of a narrower type.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+    counts = rows.select(key_hash.alias("hash")).sample(fraction, seed=1).groupBy("hash").count()
+    frequent = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
+    hashes = [row.hash for row in frequent.take(MAX_HOT_KEYS)]
+    return key_hash.isin(hashes) if hashes else None

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.retail import CUSTOMER, PRODUCT, SALES
-from tillhouse.model.specs import EXTRACTED_AT, TIME, Entity
+from tillhouse.model.specs import TIME, Entity
 from tillhouse.operators.append import arrivals_not_in, first_arrivals
 from tillhouse.operators.lookups import Lookup, attach_keys, resolve_keys
-from tillhouse.sources.members import source_lookups
 from tillhouse.runtime.scratch import scratch_scope
 from tillhouse.sources.folder import SourceFolder
+from tillhouse.sources.members import source_lookups
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 

@@ -14,16 +14,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.calendar import load_timestamp
-from tillhouse.model.specs import EXTRACTED_AT, Entity
+from tillhouse.model.specs import EXTRACTED_AT, Entity, with_ancestors
 from tillhouse.operators.audits import null_violations
 from tillhouse.operators.frames import project
 from tillhouse.operators.lookups import Lookup
 from tillhouse.operators.merge import initial_target, merge
 from tillhouse.operators.screening import accepted_rows, rejected_rows
 from tillhouse.plans.deliveries import pending_deliveries
+from tillhouse.runtime.filesystem import Folder
 from tillhouse.runtime.scratch import materialize, scratch_scope
+from tillhouse.runtime.sizing import count_if_large
 from tillhouse.runtime.threads import run_together
-from tillhouse.sources.extracts import read_extract, write_extract
+from tillhouse.sources.extracts import compress_extract, extract_name, read_extract, write_extract
 from tillhouse.sources.layouts import Journal
 from tillhouse.sources.tables import Draft, Note
 from tillhouse.sources.warehouse import Warehouse
@@ -67,7 +69,8 @@ def replace_target(
         return warehouse.quarantine.table(entity.name).draft(rejected)
 
     def target() -> Draft:
-        return warehouse.target_of(entity).draft(initial_target(work, entity, load_time), note)
+        rows = initial_target(work, entity, load_time)
+        return warehouse.target_of(entity).draft(rows, count_if_large(work), note)
 
     for draft in run_together(warehouse.spark, quarantine, target):
         draft.publish()
@@ -126,6 +129,21 @@ def load_entity(
         replace_target(warehouse, entity, staged, load_time)
 
 
+def load_extracts(
+    warehouse: Warehouse,
+    extracts: Folder,
+    entities: Sequence[Entity],
+    load_time: datetime,
+    mode: str = "replace",
+) -> None:
+    """Land the ``<entity>_data.csv`` extracts that another system wrote, and load them in order."""
+    for entity in with_ancestors(*entities):
+        if entity in entities:
+            extract = extracts / extract_name(entity.name)
+            compress_extract(extract, entity.schema, warehouse.landed_extract(entity))
+            load_entity(warehouse, entity, load_time, mode)
+
+
 def _check_required_keys(work: DataFrame, entity: Entity) -> None:
     """Refuse work rows that lack the key of a parent whose id is declared as never null."""
     required = {field.name for field in entity.fields if field.required}

@@ -15,13 +15,13 @@ from tillhouse.operators.numbering import continue_numbering, number_rows
 from tillhouse.plans.bridge import locate_sales, store_chains
 from tillhouse.plans.databases import newest_delivery, refresh_in_full, register_source
 from tillhouse.plans.load import stage_entity
-from tillhouse.sources.members import known_rows, member_keys, source_lookups
 from tillhouse.reports.monthly import monthly_totals
 from tillhouse.runtime.scratch import materialize_if_large
 from tillhouse.sources import catalog
 from tillhouse.sources.extracts import compress_extract, extract_name, read_extract, write_extract
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.lines import valid_field_texts
+from tillhouse.sources.members import known_rows, member_keys, source_lookups
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -61,7 +61,7 @@ def load_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     extract = warehouse.extracts / extract_name(PRODUCT.name)
     write_extract(SourceFolder(spark, source_dir).table(PRODUCT), extract)
-    compress_extract(extract, warehouse.landed_extract(PRODUCT))
+    compress_extract(extract, PRODUCT.schema, warehouse.landed_extract(PRODUCT))
     return stage_entity(warehouse, PRODUCT)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import month_start_date, year_month_label
 from tillhouse.model.retail import SALES
+from tillhouse.operators.frames import without_nulls
 from tillhouse.runtime.scratch import materialize_if_large
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.members import known_rows
@@ -33,8 +34,7 @@ def customer_sketches(sales: DataFrame) -> DataFrame:
     """One mergeable sketch of the customers of each store and month, with its number of sales."""
     month = month_start_date("transaction_time").alias("year_month")
     return (
-        sales.where("store_id IS NOT NULL AND customer_id IS NOT NULL")
-        .where("transaction_time IS NOT NULL")
+        without_nulls(sales, "store_id", "customer_id", "transaction_time")
         .groupBy("store_id", month)
         .agg(
             F.count("*").alias("sale_count"),

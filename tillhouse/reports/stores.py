@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import month_number, month_start_date, year_month_label
 from tillhouse.functions.coercions import to_money
-from tillhouse.functions.measures import money_sum_or_zero, ratio
+from tillhouse.functions.measures import money_sum_or_zero, ratio, sum_or_zero
 from tillhouse.model.retail import SALES
+from tillhouse.runtime.sizing import shuffle_partitions
 from tillhouse.sources.folder import SourceFolder
 
 WEEK_DAYS = 7
@@ -46,27 +47,37 @@ def daily_trend(sales: DataFrame) -> DataFrame:
     Quiet days are filled in while a trading day is still within the last 28 and another is yet to
     come. One sale with a wrong clock therefore adds 28 rows, not years of zeros.
     """
-    day = F.unix_date(F.to_date("transaction_time")).alias("trading_day")
-    trading = _placed(sales).groupBy("store_id", day).agg(money_sum_or_zero("amount").alias("taken"))
-    next_day = F.lead("trading_day").over(Window.partitionBy("store_id").orderBy("trading_day"))
-    days_covered = F.least(F.coalesce(next_day - F.col("trading_day"), F.lit(1)), F.lit(TRAILING_DAYS))
+    day = F.to_date("transaction_time").alias("trading_day")
+    trading = _placed(sales).groupBy("store_id", day).agg(sum_or_zero("amount").alias("taken"))
+    by_trading_day = Window.partitionBy("store_id").orderBy("trading_day")
+    days_to_next = F.date_diff(F.lead("trading_day").over(by_trading_day), "trading_day")
+    by_date = Window.partitionBy("store_id").orderBy("sales_date")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = (
-        trading.withColumn("days_covered", days_covered)
-        .withColumn("day", F.expr("explode(sequence(trading_day, trading_day + days_covered - 1))"))
-        .withColumn("traded", F.expr("day = trading_day"))
-        .withColumn("day_amount", F.expr("if(traded, taken, 0)"))
+        trading.repartition(shuffle_partitions(sales.sparkSession), "store_id")
+        .withColumn("days", F.least(F.coalesce(days_to_next, F.lit(1)), F.lit(TRAILING_DAYS)))
+        .withColumn("days_later", F.expr("explode(sequence(0, days - 1))"))
+        .withColumn("sales_date", F.date_add("trading_day", "days_later"))
+        .withColumn("taken", F.expr("if(days_later = 0, taken, 0)"))
+        .withColumns(
+            {
+                "taken_so_far": F.sum("taken").over(so_far),
+                "days_so_far": F.count_if(F.col("days_later") == 0).over(so_far),
+            }
+        )
     )
 
-    def trailing(total: Column, days: int) -> Column:
-        return total.over(Window.partitionBy("store_id").orderBy("day").rangeBetween(1 - days, 0))
+    def trailing(running: str, days: int) -> Column:
+        # Rows are consecutive days wherever takings are in reach, so going back by rows is exact.
+        return F.col(running) - F.lag(running, days, 0).over(by_date)
 
     return filled.select(
         "store_id",
-        F.date_from_unix_date("day").alias("sales_date"),
-        "day_amount",
-        to_money(trailing(F.sum("day_amount"), WEEK_DAYS)).alias("amount_7d"),
-        to_money(trailing(F.sum("day_amount"), TRAILING_DAYS)).alias("amount_28d"),
-        trailing(F.count_if("traded"), TRAILING_DAYS).cast("int").alias("trading_days_28d"),
+        "sales_date",
+        to_money(F.col("taken")).alias("day_amount"),
+        to_money(trailing("taken_so_far", WEEK_DAYS)).alias("amount_7d"),
+        to_money(trailing("taken_so_far", TRAILING_DAYS)).alias("amount_28d"),
+        trailing("days_so_far", TRAILING_DAYS).cast("int").alias("trading_days_28d"),
     )
 
 

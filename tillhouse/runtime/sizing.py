@@ -1,4 +1,4 @@
-"""Size checks that let small inputs skip the extra passes that large ones need. None runs a job."""
+"""Size checks that let small inputs skip the extra passes that large ones need."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < int(limit)
 
 
+def count_if_large(rows: DataFrame) -> int:
+    """The number of rows, or 0 if the input is too small for that number to decide anything."""
+    return 0 if is_small(rows) else rows.count()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is under the size up to which the session broadcasts a side of a join."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

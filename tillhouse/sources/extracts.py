@@ -68,9 +68,10 @@ def read_header(folder: Folder) -> str:
     return folder.spark.read.text(first_file.path).first().value
 
 
-def compress_extract(extract: Folder, destination: Folder) -> None:
-    """Copy an extract as gzip files of bounded size, without converting any value."""
-    fields = extract.spark.read.options(**_DIALECT).csv(extract.path, multiLine=True)
+def compress_extract(extract: Folder, schema: StructType, destination: Folder) -> None:
+    """Copy an extract, or a single CSV file, as gzip files of bounded size, converting no value."""
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    fields = _reader(extract.spark, schema).csv(extract.path, as_text, mode="FAILFAST")
     write_extract(fields, destination, compress=True)
 
 

@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillhouse.runtime.sizing import fits_broadcast
 from tillhouse.sources.tables import Draft, Note, Table
 
+# A full load is cut into this many key blocks, unless they would then be too small or too large.
+KEY_BLOCKS = 16
+MIN_BLOCK_ROWS = 100_000
+MAX_BLOCK_ROWS = 100_000_000
 KEY_BLOCK_SETTING = "spark.tillhouse.rowsPerKeyBlock"
-DEFAULT_ROWS_PER_KEY_BLOCK = 100_000_000
 
 KEY_BLOCK = "key_block"
 YEAR_MONTH = "year_month"
@@ -32,9 +36,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.table.read().drop(KEY_BLOCK)
 
-    def draft(self, rows: DataFrame, note: Note | None = None) -> Draft:
-        """Write new contents without publishing them yet."""
-        size = int(rows.sparkSession.conf.get(KEY_BLOCK_SETTING, str(DEFAULT_ROWS_PER_KEY_BLOCK)))
+    def draft(self, rows: DataFrame, expected_rows: int, note: Note | None = None) -> Draft:
+        """Write new contents without publishing them yet. This fixes the size of the blocks."""
+        fitting = min(max(expected_rows // KEY_BLOCKS + 1, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+        size = int(rows.sparkSession.conf.get(KEY_BLOCK_SETTING, str(fitting)))
         note = {**(note or {}), "rows_per_block": size}
         return self.table.draft(self._with_block(rows, size), KEY_BLOCK, note)
 
@@ -52,7 +57,8 @@ class KeyedTable:
             blocks = {max(blocks), *(row[0] for row in touched.collect())}
         changed = apply(stored.where(is_among(KEY_BLOCK, blocks)).drop(KEY_BLOCK))
         changed = self._with_block(changed, self.table.note()["rows_per_block"])
-        if len(blocks) > 1:
+        if len(blocks) > 1 and not fits_broadcast(changes.select(self.id)):
+            # A join that shuffles by id scatters the blocks: every task would write into each.
             changed = changed.hint("rebalance", KEY_BLOCK)
         return self.table.draft_partitions(changed, KEY_BLOCK, blocks, note)
 

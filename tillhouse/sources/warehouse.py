@@ -57,11 +57,14 @@ class Warehouse:
     def layer(self, name: str) -> Database:
         return Database(f"{self.name}_{name}", self.root / name)
 
+    def stored_layers(self) -> list[Database]:
+        others = (_LANDING, _EXTRACTS, _STREAMS, _BUILDS)
+        return [self.layer(name) for name in self.root.children() if name not in others]
+
     def attach(self) -> None:
         """Enter all stored tables in this session's catalog, for use from SQL."""
-        for name in self.root.children():
-            if name not in (_LANDING, _EXTRACTS, _STREAMS, _BUILDS):
-                self.layer(name).attach()
+        for layer in self.stored_layers():
+            layer.attach()
 
     @property
     def extracts(self) -> Folder:

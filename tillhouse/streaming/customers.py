@@ -9,6 +9,7 @@ from tillhouse.model.specs import EXTRACTED_AT, TIME
 from tillhouse.operators.identity import latest_rows
 from tillhouse.operators.numbering import continue_numbering, number_rows
 from tillhouse.runtime.scratch import materialize, materialize_if_large, scratch_scope
+from tillhouse.runtime.sizing import count_if_large
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.layouts import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
@@ -33,8 +34,9 @@ class CustomerMerge:
         """Load the full ``extract`` if there is no dimension yet, then follow ``changes``."""
         if not self.dimension.table.exists():
             undated = extract.withColumn(EXTRACTED_AT, F.lit(None).cast(TIME))
-            keyed = number_rows(materialize_if_large(_winners(undated)), CUSTOMER.key, ["id"])
-            self.dimension.draft(keyed).publish()
+            winners = materialize_if_large(_winners(undated))
+            keyed = number_rows(winners, CUSTOMER.key, ["id"])
+            self.dimension.draft(keyed, count_if_large(winners)).publish()
         return start_stream(changes, self.checkpoint, self.store, every)
 
     def store(self, batch: DataFrame, number: int) -> None:

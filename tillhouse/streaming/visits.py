@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.calendar import year_month_label
 from tillhouse.functions.measures import money_sum_or_zero
 from tillhouse.model.retail import SALES
+from tillhouse.operators.frames import without_nulls
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.layouts import YEAR_MONTH, MonthlyTable, months_of
@@ -56,7 +57,7 @@ class CustomerVisits:
 
 
 def _slots(sales: DataFrame) -> DataFrame:
-    pieces = sales.dropna(subset=[*_VISITOR, "transaction_time"]).selectExpr(
+    pieces = without_nulls(sales, *_VISITOR, "transaction_time").selectExpr(
         *_VISITOR,
         "transaction_time AS visit_start",
         "transaction_time AS visit_end",
