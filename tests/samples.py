@@ -28,6 +28,29 @@ HUGE_ID = 2**62 + 1
 # This time does not exist on New York's clocks.
 IN_DAYLIGHT_GAP = datetime(2023, 3, 12, 2, 30)
 
+COUNTRIES = [(1, "North"), (1, "North"), (2, ""), (2, None), (3, "Idle"), (None, "Nameless")]
+REGIONS = [
+    (10, 1, "Coast"),
+    (20, 2, "Hills"),
+    (30, 9, "Lost"),
+    (40, None, None),
+    (50, 1, "Twin"),
+    (50, 1, "twin"),
+    (60, 1, "Idle"),
+]
+STORES = [
+    (100, 10, "Harbour"),
+    (200, 20, "a,b"),
+    (300, 30, ""),
+    (400, 50, None),
+    (500, 10, "Pier"),
+    (500, 10, "Pier"),
+    (600, 10, "Idle"),
+    (None, 10, "Nameless"),
+]
+CATEGORIES = [(1, "Tools"), (2, "y" * 1025), (2, "y" * 1025), (3, None)]
+SUBCATEGORIES = [(5, 1, "Hand"), (6, 2, None), (7, 9, "Lost"), (8, 1, "Twin"), (8, 2, "Twin")]
+
 AWKWARD_TEXTS = [
     None,
     "",
@@ -65,7 +88,14 @@ DAMAGED_SALES_LINES = [
     "११,100,7,,,,,",
 ]
 
-DAMAGED_CUSTOMER_LINES = ["", "1,a,b,c", '2,"open,b,c,d', '3,a"b,c,d,e', " 4,a,b,c,d", "5,a,b,c,d,e"]
+DAMAGED_CUSTOMER_LINES = [
+    "",
+    "1,a,b,c",
+    '2,"open,b,c,d',
+    '3,a"b,c,d,e',
+    " 4,a,b,c,d",
+    "5,a,b,c,d,e",
+]
 
 
 def sale(id, store=100, product=7, customer=None, time=None, quantity=1, amount="1", discount=None):
@@ -91,17 +121,18 @@ def dirty_tables(seed: int = 1) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     products = [(id, rng.choice([5, 5, 6, 6, 7, 8, 99, None]), _text(rng)) for id in range(8, 40)]
     customers = [_customer(rng, id) for id in [-3, *range(1, 60), HUGE_ID]]
+    # These two rows differ at the source, but not once an extract has turned "" into null.
+    twins = [(90, "Jo", "", "Reed", "4 Moor"), (90, "Jo", None, "Reed", "4 Moor")]
+    sales = _sales(rng, [-5, *range(1, 1500), HUGE_ID], datetime(2022, 6, 1))
     return {
-        "retail_country": [(1, "North"), (1, "North"), (2, ""), (2, None), (3, "Idle"), (None, "?")],
-        "retail_region": [(10, 1, "Coast"), (20, 2, "Hills"), (30, 9, "Lost"), (40, None, None)]
-        + [(50, 1, "Twin"), (50, 1, "twin"), (60, 1, "Idle")],
-        "retail_store": [(100, 10, "Harbour"), (200, 20, "a,b"), (300, 30, ""), (400, 50, None)]
-        + [(500, 10, "Pier"), (500, 10, "Pier"), (600, 10, "Idle"), (None, 10, "Nameless")],
-        "retail_category": [(1, "Tools"), (2, "y" * 1025), (2, "y" * 1025), (3, None)],
-        "retail_subcategory": [(5, 1, "Hand"), (6, 2, None), (7, 9, "Lost"), (8, 1, "A"), (8, 2, "A")],
+        "retail_country": COUNTRIES,
+        "retail_region": REGIONS,
+        "retail_store": STORES,
+        "retail_category": CATEGORIES,
+        "retail_subcategory": SUBCATEGORIES,
         "retail_product": [(7, 5, "Hammer"), *_soil(rng, products), (77, 5, "Unsold")],
-        "retail_customer": [*_soil(rng, customers), (90, "Jo", "", "X", "Y"), (90, "Jo", None, "X", "Y")],
-        "retail_sales": _soil(rng, _sales(rng, [-5, *range(1, 1500), HUGE_ID], datetime(2022, 6, 1))),
+        "retail_customer": _soil(rng, customers) + twins,
+        "retail_sales": _soil(rng, sales),
         "product_delta": _deliveries(
             rng, lambda: [(id, rng.choice([5, 6, 7, None]), _text(rng)) for id in _ids(rng, 46, 14)]
         ),
@@ -141,7 +172,8 @@ def _sales(rng, ids: list[int], since: datetime) -> list[tuple]:
                 customer = rng.choice([1, None, HUGE_ID, *_ids(rng, 72, 5)])
                 time = (since + span * rng.random()).replace(microsecond=rng.choice([0, 0, 120000]))
             time += timedelta(minutes=30, microseconds=rng.choice([0, 1]))
-            stamp = rng.choice([time] * 30 + [None, IN_DAYLIGHT_GAP, WEEKS[1], datetime(2020, 1, 1)])
+            odd_times = [None, IN_DAYLIGHT_GAP, WEEKS[1], datetime(2020, 1, 1)]
+            stamp = rng.choice([time] * 30 + odd_times)
         product = rng.choice([7, 7, 8, 9, 10, *_ids(rng, 48, 4)]) if rng.random() < 0.98 else None
         amount = rng.choice([None, "0", "-4.10", "0.05", "999.99", *["10", "12.35", "20"] * 3])
         quantity = rng.choice([None, 0, -1, 1, 1, 2, 2, 3, 7])
@@ -179,7 +211,8 @@ def _delivered_files(rng) -> list[tuple]:
         csv.writer(line, lineterminator="", quoting=quoting).writerow(row)
         return line.getvalue().replace("\n", " ")
 
-    good = [sales_line(row) for row in _soil(rng, _sales(rng, range(3000, 3120), datetime(2023, 1, 1)))]
+    sales = _soil(rng, _sales(rng, range(3000, 3120), datetime(2023, 1, 1)))
+    good = [sales_line(row) for row in sales]
     people = [customer_line(_customer(rng, id)) for id in [None, *range(200, 230)]]
     files = {
         "clean.csv": (SALES, good[:60]),

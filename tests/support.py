@@ -70,7 +70,9 @@ def frame(spark, rows, schema: StructType | str) -> DataFrame:
 
 def in_order(rows) -> list[tuple]:
     def place(value):
-        return (0,) if value is None else (1, round(value, 7) if isinstance(value, float) else value)
+        if value is None:
+            return (0,)
+        return (1, round(value, 7) if isinstance(value, float) else value)
 
     return sorted((tuple(row) for row in rows), key=lambda row: [place(value) for value in row])
 

@@ -7,9 +7,11 @@ from tillhouse.jobs import all_jobs
 
 def test_csv_files_from_another_system_load_and_can_be_queried(spark, tmp_path, capsys):
     (tmp_path / "country_data.csv").write_bytes(b'ID,COUNTRY_DESC\r\n8,"North, far"\r\n3,South\r\n')
-    (tmp_path / "region_data.csv").write_bytes(b"ID,COUNTRY_ID,REGION_DESC\r\n1,8,Coast\r\n2,9,Lost\r\n")
+    regions = b"ID,COUNTRY_ID,REGION_DESC\r\n1,8,Coast\r\n2,9,Lost\r\n"
+    (tmp_path / "region_data.csv").write_bytes(regions)
     warehouse = ["--root", str(tmp_path / "warehouse"), "--name", "shop"]
-    main(["load", "--extracts", str(tmp_path), "--entity", "region", "--entity", "country", *warehouse])
+    child_first = ["--entity", "region", "--entity", "country"]
+    main(["load", "--extracts", str(tmp_path), *child_first, *warehouse])
     statement = "SELECT region_desc, country_key FROM shop_target.region"
     main(["sql", statement, "--output", str(tmp_path / "result"), *warehouse])
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [("Coast", 2)])

@@ -2,10 +2,12 @@
 
 import math
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
-from tests.support import duck, rows_of
+from tests.samples import sale
+from tests.support import duck, frame, rows_of
 from tillhouse.equivalent_sql import with_shared_relations
 from tillhouse.model.retail import SALES
 from tillhouse.reports import estimates
@@ -54,6 +56,13 @@ def test_amount_percentiles(spark, source_dir):
             assert estimate in amounts[lowest - 1 : math.ceil((fraction + 0.002) * count) + 1]
 
 
+def test_percentiles_of_amounts_too_long_for_a_double(spark):
+    amounts = ["1.00", "123456789012345678.91", "999999999999999999.99"]
+    sales = frame(spark, [sale(1, amount=amount) for amount in amounts], SALES.schema)
+    middle, top = map(Decimal, amounts[1:])
+    assert rows_of(estimates.amount_percentiles(sales)) == [(100, 3, middle, top, top)]
+
+
 def test_heavy_hitters(spark, source_dir):
     columns = ("store_id", "product_id", "customer_id")
     sales = query(source_dir, f"SELECT {', '.join(columns)} FROM retail_sales")
@@ -73,7 +82,8 @@ def test_the_audit_sample_is_even_and_weighted(spark, source_dir):
     ranks, sizes = {row[0]: row[2] for row in population}, Counter(row[1] for row in population)
     drawn = estimates.sample_sales_by_store(spark, source_dir).collect()
     assert len({row.id for row in drawn}) == len(drawn)
-    assert Counter(row.store_id for row in drawn) == {store: min(n, 50) for store, n in sizes.items()}
+    quotas = {store: min(size, 50) for store, size in sizes.items()}
+    assert Counter(row.store_id for row in drawn) == quotas
     assert sum(row.weight for row in drawn) == pytest.approx(len(population))
     mean_rank = sum((ranks[row.id] - 0.5) / sizes[row.store_id] for row in drawn) / len(drawn)
     assert abs(mean_rank - 0.5) <= 1.5 / math.sqrt(len(drawn))

@@ -25,7 +25,7 @@ def folder(spark, tmp_path):
 
 
 def test_awkward_text_survives_an_extract(spark, folder, tmp_path):
-    rows = list(enumerate([*AWKWARD_TEXTS, "\r", "\n", "\t", '""', "﻿mark", "nul\0"]))
+    rows = list(enumerate([*AWKWARD_TEXTS, "\r", "\n", "\t", '""', "\ufeffmark", "nul\0"]))
     write_extract(frame(spark, rows, COUNTRY.schema).coalesce(1), folder, compress=True)
     assert_rows(read_extract(folder, COUNTRY.schema), [(id, text or None) for id, text in rows])
 
@@ -62,7 +62,7 @@ def measured(name, texts):
 
 
 def test_long_files_land_in_parts_and_read_back_whole(spark, folder):
-    texts = ["﻿HEAD", "", " é ", "", *(f"line {number}\r" for number in range(8)), ""]
+    texts = ["\ufeffHEAD", "", " é ", "", *(f"line {number}\r" for number in range(8)), ""]
     files = {name: texts for name in ("plain.csv", "", "007", "../up", "a b+c%2F=[*]é")}
     lines = [line for name in files for line in file_lines(name, texts)]
     area = LandingArea(folder, lines_per_part=4)
@@ -110,7 +110,8 @@ def test_the_leftmost_fault_of_a_line_is_named(spark):
         f",1,2,,,,{'1' * 18},": ("bad_value", "amount"),
         ",1,2,,,,,1\r": ("bad_value", "discount"),
     }
-    assert {row.line_text: (row.reason, row.column_name) for row in parsed(spark, SALES, faults)} == faults
+    lines = parsed(spark, SALES, faults)
+    assert {line.line_text: (line.reason, line.column_name) for line in lines} == faults
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):

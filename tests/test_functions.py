@@ -41,9 +41,11 @@ def test_load_timestamp_is_fixed_when_it_is_made(spark):
 
 
 def test_text_converts_to_times_flags_and_money(spark):
-    assert converted(spark, parse_timestamp, [" 2020-1-2 3:4:5 "]) == [datetime(2020, 1, 2, 3, 4, 5)]
+    times = converted(spark, parse_timestamp, [" 2020-1-2 3:4:5 "])
+    assert times == [datetime(2020, 1, 2, 3, 4, 5)]
     assert converted(spark, parse_flag, ["Y", "N", None]) == [True, False, None]
-    assert converted(spark, to_money, ["1.005", "-1.005", "2"]) == [Decimal("1.01"), Decimal("-1.01"), 2]
+    amounts = converted(spark, to_money, ["1.005", "-1.005", "2"])
+    assert amounts == [Decimal("1.01"), Decimal("-1.01"), 2]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -55,8 +57,8 @@ def test_a_sum_that_does_not_fit_fails(spark, ansi):
 
 
 def test_normalizing_touches_only_case_and_ascii_white_space(spark):
-    texts = [" É\t a\r\n", "a b", " \t", None]
-    assert converted(spark, normalize_text, texts) == ["é a", "a b", None, None]
+    texts = [" É\t a\r\n", "a\u00a0b", " \t", None]
+    assert converted(spark, normalize_text, texts) == ["é a", "a\u00a0b", None, None]
 
 
 def test_checksums_of_parts_combine_into_that_of_the_whole(spark):

@@ -63,12 +63,14 @@ def test_a_stored_segment_model_scores_like_the_fitted_one(warehouse, dirty):
 def test_customers_who_are_all_alike_share_a_segment(spark):
     rows = [sale(id, customer=id, time=datetime(2023, 1, 1), amount="3.30") for id in range(7)]
     habits = segments.buying_habits(frame(spark, rows, SALES.schema))
-    assert {row.segment for row in segments.SegmentModel.fit(habits).assign(habits).collect()} == {0}
+    assigned = segments.SegmentModel.fit(habits).assign(habits)
+    assert {row.segment for row in assigned.collect()} == {0}
 
 
 def test_lapse_probabilities_rank_and_are_calibrated(spark, sample_dir):
     result = lapse.predict_customer_lapse(spark, sample_dir)
-    sql = """SELECT customer_id, DATE '2023-10-01' - max(day) FILTER (day < '2023-10-01') AS recency,
+    sql = """SELECT customer_id,
+                 DATE '2023-10-01' - max(day) FILTER (day < '2023-10-01') AS recency,
                  NOT bool_or(day BETWEEN '2023-10-01' AND '2023-12-31')
              FROM (SELECT customer_id, transaction_time::DATE AS day FROM retail_sales)
              WHERE customer_id IS NOT NULL GROUP BY 1 HAVING recency IS NOT NULL"""
@@ -82,7 +84,8 @@ def test_lapse_probabilities_rank_and_are_calibrated(spark, sample_dir):
 
 def test_the_lapse_model_ignores_later_sales(dirty):
     def scores(days):
-        scored = lapse.LapseModel.fit(days, lapse.CUTOFF).score(lapse.standing_at(days, lapse.CUTOFF))
+        model = lapse.LapseModel.fit(days, lapse.CUTOFF)
+        scored = model.score(lapse.standing_at(days, lapse.CUTOFF))
         return dict(scored.select("customer_id", "lapse_probability").collect())
 
     days = lapse.visit_days(dirty.table(SALES))
@@ -99,7 +102,8 @@ def test_suggested_subcategories_are_often_right(spark, data_dir, scale, accurac
 
 
 def suggestions(spark, products):
-    result = classify.suggest_subcategories(frame(spark, products, PRODUCT.schema), spark.range(1, 4))
+    subcategories = spark.range(1, 4)
+    result = classify.suggest_subcategories(frame(spark, products, PRODUCT.schema), subcategories)
     return {row.id: row.suggested_subcategory_id for row in result.collect()}
 
 
@@ -123,7 +127,7 @@ def lists_of(result):
 
 
 def test_recommendations_hit_as_often_as_best_sellers_and_differ_from_them(spark, sample_dir):
-    sql = """SELECT DISTINCT customer_id, product_id, transaction_time < DATE '2023-10-01' AS earlier
+    sql = """SELECT DISTINCT customer_id, product_id, transaction_time < '2023-10-01' AS earlier
              FROM retail_sales
              WHERE customer_id + product_id IS NOT NULL AND earlier IS NOT NULL AND quantity > 0"""
     history, future = defaultdict(set), defaultdict(set)

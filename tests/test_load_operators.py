@@ -109,7 +109,8 @@ def merged_regions(spark, policy, rekey=False):
         (30, 2, 12, "again", SECOND),
         (5, 1, 11, "late", SECOND),
     ]
-    return merge(initial_target(work, entity, LOADED), frame(spark, changes, CHANGES), entity, rekey)
+    target = initial_target(work, entity, LOADED)
+    return merge(target, frame(spark, changes, CHANGES), entity, rekey)
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,6 @@
 """Pair, set and cluster searches equal brute force, also where they avoid pairing a large group."""
 
 import random
-import re
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
@@ -74,7 +73,7 @@ def test_similar_products(spark, baskets):
         for (a, b), n in set_counts(baskets, 2).items()
         if min(alone[a,], alone[b,]) >= 3 and 6 * n >= alone[a,] + alone[b,]
     ]
-    rows = [sale(1, product=each, customer=n) for n, basket in enumerate(baskets) for each in basket]
+    rows = [sale(1, product=id, customer=n) for n, basket in enumerate(baskets) for id in basket]
     found = similar_products(frame(spark, rows * 2, SALES.schema), min_buyers=3, very_active=LARGE)
     assert_rows(found, expected)
 
@@ -132,7 +131,7 @@ def test_near_pairs(spark, crowded_block):
 def test_duplicate_customers(spark, dirty, any_size):
     people = []
     for id, *parts in rows_of(known_rows(dirty, CUSTOMER)):
-        first, _, last, address = (re.sub(r"\s+", " ", part or "").strip().lower() for part in parts)
+        first, _, last, address = (" ".join((part or "").lower().split()) for part in parts)
         if first and last and address:
             people.append((id, f"{first} {last}", address))
     expected = [

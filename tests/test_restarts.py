@@ -63,7 +63,7 @@ def test_extracts_merge_into_a_target_that_a_bad_extract_leaves_intact(spark, wa
     load([(5, "changed"), (1, "new")], COUNTRY.schema, WEEKS[1])
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         load([("not a number", "x")], "id string, name string", WEEKS[2])
-    target = warehouse.target_of(COUNTRY).read().select("country_key", *COUNTRY.columns, "active_flag")
+    target = warehouse.target_of(COUNTRY).read().drop("created_at", "updated_at", "arrived_at")
     assert_rows(target, [(1, 5, "changed", True), (2, 9, "kept", False), (3, 1, "new", False)])
 
 
@@ -80,6 +80,14 @@ def test_deliveries_merge_once_whatever_the_portions(warehouse, dirty, monkeypat
     assert quarantined.where("reason = 'null_id'").count() == deliveries.where("id IS NULL").count()
 
 
+def test_a_delivery_that_comes_out_of_order_is_refused(warehouse, dirty):
+    deliveries = dirty.deliveries(CUSTOMER)
+    replace_target(warehouse, CUSTOMER, dirty.table(CUSTOMER), FULL_EXTRACT_TIME)
+    merge_deliveries(warehouse, CUSTOMER, deliveries.exceptAll(through(0, deliveries)))
+    with pytest.raises(ValueError, match="out of order"):
+        merge_deliveries(warehouse, CUSTOMER, deliveries)
+
+
 def test_a_refresh_survives_stops_and_keeps_the_report_current(
     spark, warehouse, dirty, tmp_path, monkeypatch
 ):

@@ -73,7 +73,8 @@ def test_a_small_side_is_broadcast_unsalted(spark):
 
 def test_quantiles_of_hot_and_ordinary_groups(spark, any_size):
     rng = random.Random(3)
-    groups = {size: sorted(rng.randrange(40) for _ in range(size)) for size in (1, 2, 9, 10, 300, 401)}
+    sizes = (1, 2, 9, 10, 300, 401)
+    groups = {size: sorted(rng.randrange(40) for _ in range(size)) for size in sizes}
     fractions = [Fraction(1, 5), Fraction(1, 2), Fraction(1)]
     rows = [(size, value) for size, values in groups.items() for value in values]
     expected = [
@@ -81,4 +82,5 @@ def test_quantiles_of_hot_and_ordinary_groups(spark, any_size):
         for size, values in groups.items()
         for index, fraction in enumerate(fractions)
     ]
-    assert_rows(exact_quantiles(frame(spark, rows, "g bigint, v bigint"), "g", "v", fractions), expected)
+    grouped = frame(spark, rows, "g bigint, v bigint")
+    assert_rows(exact_quantiles(grouped, "g", "v", fractions), expected)

@@ -83,9 +83,11 @@ def test_customer_visits(warehouse, dirty, arriving, feed):
 def test_a_late_sale_fuses_visits_across_the_turn_of_a_month(spark, warehouse, empty_dir):
     job = visits.CustomerVisits(warehouse)
     job.start(SourceFolder(spark, empty_dir).table_stream(SALES)).awaitTermination()
-    first, middle, last = (datetime(2023, 1, 31, 23, 40) + timedelta(minutes=m) for m in (0, 30, 60))
+    first = datetime(2023, 1, 31, 23, 40)
+    middle, last = first + timedelta(minutes=30), first + timedelta(minutes=60)
     for number, times in enumerate([(first, last), (middle,)], start=1):
-        job.store(frame(spark, [sale(1, customer=2, time=time) for time in times], SALES.schema), number)
+        rows = [sale(1, customer=2, time=time) for time in times]
+        job.store(frame(spark, rows, SALES.schema), number)
     assert_rows(job.read(), [(2, 100, first, last, 3, 3)])
 
 
@@ -114,4 +116,5 @@ def test_each_landed_file_is_staged_once(warehouse, dirty, monkeypatch):
     area.land(lines)
     job.start(area).awaitTermination()
     assert_matches_sql(job.read(), extracts.stream_ingest_extracts, dirty.path)
-    assert job.staged.read().count() + job.rejected.read().count() == lines.where("line_no > 1").count()
+    data_lines = lines.where("line_no > 1").count()
+    assert job.staged.read().count() + job.rejected.read().count() == data_lines

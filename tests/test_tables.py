@@ -19,7 +19,7 @@ def through_catalog(table):
 def test_a_failed_or_unpublished_write_leaves_the_earlier_rows(spark, table):
     table.replace(spark.range(2), note={"run": 1})
     with pytest.raises(Exception, match="broken"):
-        table.replace(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("broken")).otherwise(1)))
+        table.replace(spark.range(9).selectExpr("if(id = 8, raise_error('broken'), id) AS id"))
     table.draft(spark.range(5), note={"run": 2})
     assert table.note() == {"run": 1}
     assert_rows(table.read(), [(0,), (1,)])
@@ -60,7 +60,8 @@ def test_replacing_months_leaves_the_files_of_other_months(spark, table):
     monthly = MonthlyTable(table)
     monthly.replace(frame(spark, [("2023-01", 1), ("2023-02", 2), (None, 3)], schema))
     january = [name for name in monthly.read().inputFiles() if "2023-01" in name]
-    monthly.replace_months(frame(spark, [("2023-01", 7), ("2023-02", 8)], schema), ["2023-02", None])
+    republished = frame(spark, [("2023-01", 7), ("2023-02", 8)], schema)
+    monthly.replace_months(republished, ["2023-02", None])
     assert_rows(monthly.read(), [("2023-01", 1), ("2023-02", 8)])
     assert set(january) < set(monthly.read().inputFiles())
     assert table.unused_folders() == []
@@ -73,10 +74,19 @@ def test_a_batch_added_again_replaces_itself(spark, table):
     assert_rows(journal.read(), [(0,), (5,)])
 
 
+def test_old_batches_are_folded_together(spark, table):
+    journal = Journal(table)
+    for batch in (98, 99, 100, 100, 199, 200):
+        journal.add(spark.range(batch, batch + 1), batch)
+    assert sorted(table.partition_values()) == ["0", "100", "200"]
+    assert_rows(journal.read_before(200), [(98,), (99,), (100,), (199,)])
+
+
 def test_a_change_reads_and_rewrites_only_its_key_blocks(spark, table, as_if_large):
     keyed = KeyedTable(table, "key", "id")
     keyed.draft(spark.range(1000).selectExpr("id + 1 AS key", "id", "0 AS seen"), 1000).publish()
-    keyed.draft_change(spark.range(250, 251), lambda rows: rows.withColumn("seen", F.lit(1))).publish()
+    changes = spark.range(250, 251)
+    keyed.draft_change(changes, lambda rows: rows.withColumn("seen", F.lit(1))).publish()
     expected = [(id + 1, id, int(id // 200 in (1, 4))) for id in range(1000)]
     assert_rows(keyed.read(), expected)
 
@@ -87,7 +97,8 @@ def test_a_copy_is_independent_and_keeps_no_stale_table(spark, warehouse, table)
     table.replace(spark.range(2))
     copy.copy_from(warehouse.work.name)
     table.append(spark.range(2))
-    assert catalog.table_names(spark, copy.name) == [each.name for each in copy.tables()] == ["things"]
+    assert catalog.table_names(spark, copy.name) == ["things"]
+    assert copy.tables() == [copy.table("things")]
     assert_rows(copy.table("things").read(), [(0,), (1,)])
 
 

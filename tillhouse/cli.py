@@ -27,7 +27,7 @@ _OPTIONS = {
     "--source": {"required": True, "help": "folder of the source's Parquet tables"},
     "--extracts": {"required": True, "help": "folder of <entity>_data.csv files"},
     "--root": {"required": True, "help": "folder of the warehouse"},
-    "--name": {"default": "retail", "help": "prefix of the warehouse's databases (default: retail)"},
+    "--name": {"default": "retail", "help": "prefix of the databases (default: retail)"},
     "--load-time": {"type": datetime.fromisoformat, "help": "audit time (default: now, in UTC)"},
     "--mode": {"choices": ["replace", "merge"], "default": "replace"},
     "--entity": {"action": "append", "choices": list(_ENTITIES), "help": "default: all"},

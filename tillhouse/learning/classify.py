@@ -57,7 +57,7 @@ def suggest_subcategories(products: DataFrame, subcategories: DataFrame) -> Data
 
 
 def _votes(labelled_words: DataFrame) -> DataFrame:
-    """For each word and fold, the ``vote`` that the other folds give each ``label``, in millionths."""
+    """Per word and fold, the ``vote`` in millionths that the other folds give each ``label``."""
     counts = (
         labelled_words.groupBy("word", "label", F.col("fold").alias("own_fold"))
         .count()

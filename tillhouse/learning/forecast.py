@@ -61,7 +61,7 @@ def _units_at(age: int) -> Column:
 
 
 def _share(totals: Mapping[int, int], decay: float, older_than: int) -> Column:
-    """A product's share of all units in the months before a given age, recent ones weighing more."""
+    """A product's share of all units in the months beyond an age, recent ones weighing more."""
     everything = sum(units * decay**age for age, units in totals.items() if age > older_than)
     own = F.sum(F.expr(f"if(age > {older_than}, units * pow({decay}D, age), 0)"))
     return own / (everything or 1.0)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.learning.storage import save_model
 from tillhouse.model.retail import SALES
+from tillhouse.operators.frames import without_nulls
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.warehouse import Warehouse
@@ -34,7 +35,8 @@ FEATURES = (
 
 def visit_days(sales: DataFrame) -> DataFrame:
     """The distinct ``customer_id`` and ``day`` of the sales."""
-    return sales.select("customer_id", F.to_date("transaction_time").alias("day")).dropna().distinct()
+    known = without_nulls(sales, "customer_id", "transaction_time")
+    return known.select("customer_id", F.to_date("transaction_time").alias("day")).distinct()
 
 
 def standing_at(days: DataFrame, cutoff: date, months_earlier: int = 0) -> DataFrame:

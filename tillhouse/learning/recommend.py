@@ -47,18 +47,15 @@ def recommendations(
         .distinct()
     )
     products = _by_popularity(purchases)
-    product_count = products.count()
-    core_size = min(core_range, product_count)
+    core_size = min(core_range, products.count())
     owned = spread_join(purchases, products, ["product_id"], "inner")
     in_core = F.when(F.col("position") < core_size, F.col("position"))
-    customers = materialize(
-        owned.groupBy("customer_id").agg(
-            F.collect_list(in_core).alias("core"), F.count("*").alias("owned")
-        )
-    )
+    customers = materialize(owned.groupBy("customer_id").agg(F.collect_list(in_core).alias("core")))
     lists = _rank_core(customers, _fit(customers, core_size), length)
-    if core_size < product_count:
-        lists = lists.unionByName(_fill_up(customers, owned, core_size, product_count, length))
+    listed = (core_size - F.size("core")).alias("listed")
+    short = customers.select("customer_id", listed).where(F.col("listed") < length)
+    if not short.isEmpty():
+        lists = lists.unionByName(_fill_up(materialize(short), owned, core_size, length))
     named = spread_join(materialize(lists), products, ["position"], "inner")
     return named.select("customer_id", "list_rank", "product_id")
 
@@ -135,25 +132,29 @@ def _rank_core(customers: DataFrame, weights: np.ndarray, length: int) -> DataFr
     return customers.mapInArrow(rank, "customer_id bigint, list_rank int, position bigint")
 
 
-def _fill_up(
-    customers: DataFrame, owned: DataFrame, core_size: int, product_count: int, length: int
-) -> DataFrame:
-    """The rest of each list that the core range cannot fill.
+def _fill_up(short: DataFrame, owned: DataFrame, core_size: int, length: int) -> DataFrame:
+    """The rest of each list that the core range leaves short: the next positions not owned.
 
-    A customer who owns n products lacks ``length`` of the first n + ``length``, so only those are
-    candidates.
+    These lie within ``length`` of the start of one of the first ``length`` gaps in what the
+    customer owns, so even a customer who owns nearly everything has few candidates. Positions past
+    the last product fall away when they are looked up.
     """
-    short = customers.withColumn("listed", core_size - F.size("core")).where(f"listed < {length}")
-    last = F.least(F.col("owned") + length, F.lit(product_count)) - 1
-    candidates = short.select(
-        "customer_id", "listed", F.explode(F.sequence(F.lit(core_size), last)).alias("position")
-    )
+    held = ["customer_id", "position"]
+    beyond = spread_join(owned.where(f"position >= {core_size}"), short, ["customer_id"], "inner")
+    beyond = materialize(beyond.select(*short.columns, "position"))
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy("position"))
+
+    def first_not_owned(candidates: DataFrame) -> DataFrame:
+        free = candidates.join(beyond, held, "left_anti")
+        return free.withColumn("place", place).where(F.col("place") <= length)
+
+    after_owned = beyond.withColumn("position", F.col("position") + 1)
+    gaps = first_not_owned(after_owned.union(short.withColumn("position", F.lit(core_size))))
+    following = F.expr(f"explode(sequence(position, position + {length - 1})) AS position")
     return (
-        candidates.join(owned, ["customer_id", "position"], "left_anti")
-        .withColumn("place", place)
-        .where(f"place <= {length} AND listed + place <= {length}")
+        first_not_owned(gaps.select(*short.columns, following).distinct())
         .selectExpr("customer_id", "listed + place AS list_rank", "position")
+        .where(F.col("list_rank") <= length)
     )
 
 

@@ -59,7 +59,7 @@ class SegmentModel:
         return cls(means, scales, sorted(centre.tolist() for centre in model.clusterCenters()))
 
     def assign(self, habits: DataFrame) -> DataFrame:
-        """Add the ``segment`` with the nearest centre. Segments are numbered by how often they buy."""
+        """Add the ``segment`` with the nearest centre. Higher segments buy more often."""
         axes = [f"_axis_{index}" for index in range(len(MEASURES))]
         distances = [
             " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(axes, centre))

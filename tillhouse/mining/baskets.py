@@ -25,7 +25,9 @@ def basket_items(sales: DataFrame) -> DataFrame:
     return materialize(items)
 
 
-def affinities(items: DataFrame, min_baskets: int = 5, large_basket: int = LARGE_GROUP) -> DataFrame:
+def affinities(
+    items: DataFrame, min_baskets: int = 5, large_basket: int = LARGE_GROUP
+) -> DataFrame:
     """The pairs of products that share at least ``min_baskets``, with confidence and lift."""
     pairs = _frequent_pair_search(items, min_baskets, large_basket).pairs()
     return pairs.withColumn("baskets", items.agg(F.count_distinct("group")).scalar()).selectExpr(
@@ -71,7 +73,7 @@ def _frequent_pair_search(items: DataFrame, min_baskets: int, large_basket: int)
 
 
 def _extend(held: DataFrame, products: list[str]) -> DataFrame:
-    """Combine the sets of a basket that share all but their last product, whose ``size`` is given."""
+    """Combine a basket's sets that differ only in their last product, which has ``size``."""
     *prefix, last, added = products
     siblings = held.withColumnsRenamed({last: added, "size": "added_size"})
     return (

@@ -36,16 +36,18 @@ def copurchase_rank(
     links = _links(spread_join(items, large, ["group"], "left_anti"))
 
     products = materialize(_products(links, hubs))
-    product_count = products.count()
+    even_share = 1 / max(products.count(), 1)
     transitions = _transitions(links, products).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        scores = products.select("member", "shards", F.lit(1 / max(product_count, 1)).alias("score"))
+        # Once the cache is filled, Spark knows its partitioning and never shuffles the links again.
+        transitions.count()
+        scores = products.select("member", "shards", F.lit(even_share).alias("score"))
         for done in range(1, iterations + 1):
             inflow = _flow_over_links(scores, transitions)
             if hubs is not None:
                 inflow = inflow.unionByName(_flow_through_hubs(scores, products, hubs))
             scores = inflow.groupBy("member", "shards").agg(
-                ((1 - DAMPING) / max(product_count, 1) + DAMPING * F.sum("flow")).alias("score")
+                ((1 - DAMPING) * even_share + DAMPING * F.sum("flow")).alias("score")
             )
             if hubs is not None or done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = materialize(scores)

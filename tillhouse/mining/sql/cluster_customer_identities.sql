@@ -1,7 +1,9 @@
 WITH RECURSIVE people AS (
     SELECT id, [
         nullif(trim(regexp_replace(lower(part), '[ \t\n\x0B\f\r]+', ' ', 'g'), ' '), '')
-        FOR part IN [customer_first_name, customer_middle_name, customer_last_name, customer_address]
+        FOR part IN [
+            customer_first_name, customer_middle_name, customer_last_name, customer_address
+        ]
     ] AS p
     FROM known_customer
 ),

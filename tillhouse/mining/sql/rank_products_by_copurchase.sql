@@ -8,7 +8,8 @@ products AS (SELECT sender AS product_id, count(*) AS neighbour_count FROM links
 scores (iteration, product_id, score) AS (
     SELECT 0, product_id, 1 / (SELECT count(*) FROM products) FROM products
     UNION ALL
-    SELECT iteration + 1, receiver, 0.15 / (SELECT count(*) FROM products) + 0.85 * sum(score * part)
+    SELECT iteration + 1, receiver,
+        0.15 / (SELECT count(*) FROM products) + 0.85 * sum(score * part)
     FROM scores JOIN links ON sender = product_id
     WHERE iteration < 20 GROUP BY 1, 2
 )

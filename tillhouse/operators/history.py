@@ -16,7 +16,9 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.skew import spread_join
 
 
-def classify_changes(current: DataFrame, changes: DataFrame, attributes: Sequence[str]) -> DataFrame:
+def classify_changes(
+    current: DataFrame, changes: DataFrame, attributes: Sequence[str]
+) -> DataFrame:
     """Compare each change with its id's row before it: an earlier change, or else ``current``.
 
     Adds ``change_type`` (``new``, ``changed`` or ``unchanged``) and, for a changed row, the names
@@ -92,4 +94,5 @@ def as_of_join(rows: DataFrame, versions: DataFrame, on: str, time: str, since:
     covers = F.expr(f"{time} >= coalesce(_from, {time}) AND ({time} < _to OR _to IS NULL)")
     uncovered = F.expr(f"_first IS NULL OR _first AND ({time} IS NULL OR {time} < _from)")
     matched = spread_join(rows, spans, [on]).where(covers | uncovered)
-    return matched.select(*rows.columns, *(F.when(covers, F.col(name)).alias(name) for name in values))
+    in_force = [F.when(covers, F.col(name)).alias(name) for name in values]
+    return matched.select(*rows.columns, *in_force)

@@ -36,11 +36,6 @@ def unique_rows(rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
     return summarize_keys(rows, key).where("NOT conflicting").select(*rows.columns)
 
 
-def conflicting_keys(rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
-    """The non-null keys whose rows differ."""
-    return summarize_keys(rows, key).where("conflicting").select(*key)
-
-
 def unique_per_delivery(deliveries: DataFrame, id_column: str = "id") -> DataFrame:
     """Apply the id rule within each delivery."""
     return unique_rows(deliveries, (id_column, EXTRACTED_AT))

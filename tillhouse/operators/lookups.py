@@ -39,12 +39,13 @@ def attach_keys(
     Args:
         keys_like: a stored table to look for hot ids in, if ``rows`` is costly to compute.
     """
+    sampled = rows if keys_like is None else keys_like
     keyed, columns = rows, list(rows.columns)
     for lookup in lookups:
         on = lookup.parent.column
         dated = EXTRACTED_AT in rows.columns and ARRIVED_AT in lookup.members.columns
         members = lookup.keys_by_id(ARRIVED_AT) if dated else lookup.keys_by_id()
-        keyed = spread_join(keyed, members, [on], keys_like=rows if keys_like is None else keys_like)
+        keyed = spread_join(keyed, members, [on], keys_like=sampled)
         if dated:
             known = F.expr(f"{ARRIVED_AT} IS NULL OR {ARRIVED_AT} <= {EXTRACTED_AT}")
             keyed = keyed.withColumn(lookup.key, F.when(known, F.col(lookup.key))).drop(ARRIVED_AT)

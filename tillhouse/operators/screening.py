@@ -28,9 +28,13 @@ def rejected_rows(
     the two, and that the id rule need not run again: a row with no other fault has failed it.
     """
     dropped = spread_join(staged, accepted.select(*key), key, "left_anti")
+    return with_fault(dropped, key[0], lookups, keys_like=staged).fillna({"reason": CONFLICTING_ID})
+
+
+def with_fault(
+    rows: DataFrame, id_column: str, lookups: Sequence[Lookup], keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Add as ``reason`` what is wrong with a row by itself: ``null_id`` or ``no_<parent>``."""
     required = [lookup for lookup in lookups if lookup.parent.required]
-    reason = F.coalesce(
-        F.when(F.isnull(key[0]), NULL_ID), missing_parent(required), F.lit(CONFLICTING_ID)
-    )
-    judged = attach_keys(dropped, required, keys_like=staged)
-    return judged.select(*staged.columns, reason.alias("reason"))
+    reason = F.when(F.isnull(id_column), NULL_ID).otherwise(missing_parent(required))
+    return attach_keys(rows, required, keys_like).select(*rows.columns, reason.alias("reason"))

@@ -34,7 +34,8 @@ def near_pairs(texts: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFram
     sizes = texts.groupBy("block").count()
     crowded = materialize(sizes.where(F.col("count") > crowded_block).select("block"))
     ordinary = spread_join(texts, crowded, ["block"], "left_anti")
-    pairs = _close(ordinary.join(ordinary.selectExpr("block", "text AS other"), "block"), "text < other")
+    partners = ordinary.withColumnRenamed("text", "other")
+    pairs = _close(ordinary.join(partners, "block"), "text < other")
     if crowded.isEmpty():
         return pairs
 

@@ -143,7 +143,8 @@ def snapshot_database(spark: SparkSession, source_dir: str) -> DataFrame:
             F.count("*").alias("snapshot_distinct_rows"),
             amount.alias("snapshot_amount"),
         )
-        return totals.select(F.lit(copy.name).alias("table_name"), live_rows.alias("live_rows"), "*")
+        name = F.lit(copy.name).alias("table_name")
+        return totals.select(name, live_rows.alias("live_rows"), "*")
 
     return union_all(map(compare, snapshot.tables()))
 

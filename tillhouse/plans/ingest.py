@@ -21,7 +21,8 @@ def land_and_verify(area: LandingArea, lines: DataFrame) -> DataFrame:
     """Land files, measure the landed copies, and fail unless each has the size that was sent."""
     area.land(lines)
     measured = materialize(area.measure())
-    sent = lines.groupBy("file_name").agg(F.sum(F.octet_length("line_text") + 1).alias("byte_count"))
+    line_bytes = F.octet_length("line_text") + 1
+    sent = lines.groupBy("file_name").agg(F.sum(line_bytes).alias("byte_count"))
     damaged = sent.join(measured, ["file_name", "byte_count"], "left_anti").first()
     if damaged:
         raise OSError(f"the landed copy of {damaged.file_name!r} differs from what was delivered")

@@ -22,7 +22,7 @@ from tillhouse.operators.merge import initial_target, merge
 from tillhouse.operators.screening import accepted_rows, rejected_rows
 from tillhouse.plans.deliveries import pending_deliveries
 from tillhouse.runtime.filesystem import Folder
-from tillhouse.runtime.scratch import materialize, scratch_scope
+from tillhouse.runtime.scratch import scratch_scope
 from tillhouse.runtime.sizing import count_if_large
 from tillhouse.runtime.threads import run_together
 from tillhouse.sources.extracts import compress_extract, extract_name, read_extract, write_extract
@@ -85,7 +85,7 @@ def merge_deliveries(
 ) -> None:
     """Upsert into the stored target all deliveries that it has not taken in yet.
 
-    Rows are screened within their delivery, and dropped ones are added to the quarantine table
+    Rows are screened within their delivery, into work and quarantine tables that are both named
     ``<entity>_deliveries``. However many deliveries are pending, only the key blocks that they
     touch are rewritten, and only once.
     """
@@ -95,12 +95,15 @@ def merge_deliveries(
         return
     lookups = warehouse.lookups(entity) if lookups is None else lookups
     key = [entity.id, EXTRACTED_AT]
+    name = f"{entity.name}_deliveries"
     accepted = accepted_rows(pending.rows, key, lookups)
-    changes = materialize(accepted.select(*entity.work_schema.names, EXTRACTED_AT))
+    changes = warehouse.work.table(name).replace(
+        accepted.select(*entity.work_schema.names, EXTRACTED_AT)
+    )
 
     def quarantine() -> Draft:
         # Numbered after the target's version, so that a retry of this merge replaces its batch.
-        journal = Journal(warehouse.quarantine.table(f"{entity.name}_deliveries"))
+        journal = Journal(warehouse.quarantine.table(name))
         rejected = rejected_rows(pending.rows, changes, key, lookups)
         return journal.draft_batch(rejected, target.table.version())
 

@@ -1,2 +1,3 @@
-SELECT row_number() OVER (ORDER BY id) AS location_id, id AS sales_id, store_id, region_id, country_id
+SELECT row_number() OVER (ORDER BY id) AS location_id,
+    id AS sales_id, store_id, region_id, country_id
 FROM known_sales JOIN store_chains USING (store_id)

@@ -4,7 +4,8 @@ WITH records (name, others_null, texts) AS (
     UNION ALL SELECT 'store', [id IS NULL, region_id IS NULL], [store_desc] FROM retail_store
     UNION ALL SELECT 'category', [id IS NULL], [category_desc] FROM retail_category
     UNION ALL
-    SELECT 'subcategory', [id IS NULL, category_id IS NULL], [subcategory_desc] FROM retail_subcategory
+    SELECT 'subcategory', [id IS NULL, category_id IS NULL], [subcategory_desc]
+    FROM retail_subcategory
     UNION ALL
     SELECT 'product', [id IS NULL, subcategory_id IS NULL], [product_desc] FROM retail_product
     UNION ALL
@@ -24,7 +25,10 @@ headers (name, header) AS (
         ('category', 'ID,CATEGORY_DESC'),
         ('subcategory', 'ID,CATEGORY_ID,SUBCATEGORY_DESC'),
         ('product', 'ID,SUBCATEGORY_ID,PRODUCT_DESC'),
-        ('customer', 'ID,CUSTOMER_FIRST_NAME,CUSTOMER_MIDDLE_NAME,CUSTOMER_LAST_NAME,CUSTOMER_ADDRESS'),
+        (
+            'customer',
+            'ID,CUSTOMER_FIRST_NAME,CUSTOMER_MIDDLE_NAME,CUSTOMER_LAST_NAME,CUSTOMER_ADDRESS'
+        ),
         ('sales', 'ID,STORE_ID,PRODUCT_ID,CUSTOMER_ID,TRANSACTION_TIME,QUANTITY,AMOUNT,DISCOUNT')
 )
 SELECT name || '_data.csv' AS extract_name, header, count(others_null) AS row_count,

@@ -1,12 +1,6 @@
 WITH matched AS (
     SELECT file_name, line_no,
-        [
-            regexp_extract(line_text || ',', '^' || repeat('("(?:[^"]|"")*"|[^,"]*),', 5) || '$', 1),
-            regexp_extract(line_text || ',', '^' || repeat('("(?:[^"]|"")*"|[^,"]*),', 5) || '$', 2),
-            regexp_extract(line_text || ',', '^' || repeat('("(?:[^"]|"")*"|[^,"]*),', 5) || '$', 3),
-            regexp_extract(line_text || ',', '^' || repeat('("(?:[^"]|"")*"|[^,"]*),', 5) || '$', 4),
-            regexp_extract(line_text || ',', '^' || repeat('("(?:[^"]|"")*"|[^,"]*),', 5) || '$', 5)
-        ] AS fields
+        regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS fields
     FROM landed_lines
     WHERE entity = 'customer' AND line_no > 1
         AND regexp_full_match(line_text || ',', repeat('("(?:[^"]|"")*"|[^,"]*),', 5))

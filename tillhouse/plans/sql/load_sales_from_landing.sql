@@ -1,5 +1,6 @@
 WITH valid AS (
-    SELECT DISTINCT id, store_id, product_id, customer_id, transaction_time, quantity, amount, discount
+    SELECT DISTINCT
+        id, store_id, product_id, customer_id, transaction_time, quantity, amount, discount
     FROM sales_lines WHERE faulty_field IS NULL AND id IS NOT NULL
 )
 SELECT f.id, store_id, store_key, product_id, product_key, customer_id, customer_key,

@@ -1,5 +1,6 @@
 WITH versions AS (
-    SELECT *, lead(delivery) OVER in_order AS replaced_in, lead(extracted_at) OVER in_order AS replaced_at
+    SELECT *, lead(delivery) OVER in_order AS replaced_in,
+        lead(extracted_at) OVER in_order AS replaced_at
     FROM sales_versions
     WINDOW in_order AS (PARTITION BY id ORDER BY delivery)
 )

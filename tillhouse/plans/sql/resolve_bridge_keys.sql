@@ -1,5 +1,6 @@
 WITH bridge AS (
-    SELECT row_number() OVER (ORDER BY f.id) AS id, f.id AS sales_id, store_id, region_id, country_id
+    SELECT row_number() OVER (ORDER BY f.id) AS id,
+        f.id AS sales_id, store_id, region_id, country_id
     FROM known_sales f JOIN store_chains USING (store_id)
 )
 SELECT b.id, b.sales_id, f.sales_key, b.store_id, s.store_key,

@@ -44,7 +44,7 @@ def audit_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
     ``distinct_rows`` is 1 for harmless repeats, and more where the rows contradict each other.
     """
     violations = union_all(
-        _named(name, key_violations(rows, [key for key in ("id", EXTRACTED_AT) if key in rows.columns]))
+        _named(name, key_violations(rows, _primary_key(rows)))
         for name, _, rows in _tables(spark, source_dir)
     )
     return violations.select("table_name", "id", EXTRACTED_AT, "row_count", "distinct_rows")
@@ -71,5 +71,9 @@ def _tables(spark: SparkSession, source_dir: str) -> Iterator[tuple[str, Entity,
         yield deliveries_name(entity), entity, source.deliveries(entity)
 
 
+def _primary_key(rows: DataFrame) -> list[str]:
+    return ["id", EXTRACTED_AT] if EXTRACTED_AT in rows.columns else ["id"]
+
+
 def _named(name: str, violations: DataFrame) -> DataFrame:
     return violations.withColumn("table_name", F.lit(name))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import sum_or_zero
 from tillhouse.model.retail import SOURCE_ENTITIES
 from tillhouse.operators.frames import text_columns, union_all
 from tillhouse.sources.folder import SourceFolder, table_name
@@ -15,27 +14,36 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     ``top_count`` is how often the most frequent value occurs, and ``max_chars`` the length of the
     longest text.
     """
-    names, texts = rows.columns, text_columns(rows.schema)
-    grouped_by = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names))
-    frequencies = rows.groupingSets([[name] for name in names], *names).agg(
-        grouped_by.alias("_column"), F.count("*").alias("_rows")
+    names = rows.columns
+    # A grouping set leaves all other columns null, so one expression serves every column.
+    lengths = [F.length(name) for name in text_columns(rows.schema)]
+    frequencies = (
+        rows.groupingSets([[name] for name in names], *names)
+        .agg(
+            F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names)).alias("_column"),
+            F.count("*").alias("_copies"),
+        )
+        .select(
+            F.col("_column").alias("column_name"),
+            F.col("_copies").alias("copies"),
+            F.expr(" AND ".join(f"`{name}` IS NULL" for name in names)).alias("is_null"),
+            F.coalesce(*lengths, F.lit(None).cast("int")).alias("chars"),
+        )
     )
-    profiles = []
-    for name in names:
-        of_column = F.when(F.col("_column") == name, F.col("_rows"))
-        of_value = F.when(F.isnotnull(name), F.col("_rows"))
-        longest = F.max(F.length(name)) if name in texts else F.lit(None).cast("int")
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                sum_or_zero(of_column).alias("row_count"),
-                (sum_or_zero(of_column) - sum_or_zero(of_value)).alias("null_count"),
-                F.count(name).alias("distinct_count"),
-                F.coalesce(F.max(of_value), F.lit(0)).alias("top_count"),
-                longest.alias("max_chars"),
-            )
+    unfilled = rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(names)), F.lit(0), F.lit(True), F.lit(None)
+    )
+    return (
+        frequencies.union(unfilled)
+        .groupBy("column_name")
+        .agg(
+            F.expr("sum(copies) AS row_count"),
+            F.expr("sum(if(is_null, copies, 0)) AS null_count"),
+            F.expr("count_if(NOT is_null) AS distinct_count"),
+            F.expr("max(if(is_null, 0, copies)) AS top_count"),
+            F.expr("max(chars) AS max_chars"),
         )
-    return frequencies.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    )
 
 
 def profile_source_columns(spark: SparkSession, source_dir: str) -> DataFrame:

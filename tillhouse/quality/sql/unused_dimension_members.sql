@@ -2,7 +2,8 @@ WITH used_store AS (FROM known_store WHERE id IN (SELECT store_id FROM retail_sa
 used_region AS (FROM known_region WHERE id IN (SELECT region_id FROM used_store)),
 used_product AS (FROM known_product WHERE id IN (SELECT product_id FROM retail_sales)),
 used_subcategory AS (FROM known_subcategory WHERE id IN (SELECT subcategory_id FROM used_product))
-SELECT 'store' AS entity, id, 0::BIGINT AS child_count FROM known_store ANTI JOIN used_store USING (id)
+SELECT 'store' AS entity, id, 0::BIGINT AS child_count
+FROM known_store ANTI JOIN used_store USING (id)
 UNION ALL
 SELECT 'product', id, 0 FROM known_product ANTI JOIN used_product USING (id)
 UNION ALL

@@ -88,7 +88,8 @@ def selling_gaps(sales: DataFrame, min_days: int = 14, times_mean: int = 3) -> D
         .withColumn("gap_days", F.date_diff("next_sold", "last_sold"))
         .withColumns({"span": F.sum(gap).over(product), "gaps": F.count(gap).over(product)})
         .where((gap >= min_days) & (gap * F.col("gaps") >= F.col("span") * times_mean))
-        .selectExpr("product_id", "last_sold", "next_sold", "gap_days", "span / gaps AS mean_gap_days")
+        .withColumn("mean_gap_days", F.expr("span / gaps"))
+        .drop("span", "gaps")
     )
 
 

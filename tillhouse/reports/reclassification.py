@@ -31,7 +31,8 @@ def totals_as_sold(sales: DataFrame, products: DataFrame, changes: DataFrame) ->
 def moved_revenue(sales: DataFrame, products: DataFrame, changes: DataFrame) -> DataFrame:
     """Monthly sales of the products whose latest subcategory is not their original one."""
     before = products.selectExpr("id AS product_id", "subcategory_id AS old_subcategory_id")
-    after = latest_rows(changes).selectExpr("id AS product_id", "subcategory_id AS new_subcategory_id")
+    latest = latest_rows(changes)
+    after = latest.selectExpr("id AS product_id", "subcategory_id AS new_subcategory_id")
     moved = before.join(after, "product_id").where("NOT old_subcategory_id <=> new_subcategory_id")
     month = year_month_label("transaction_time").alias("year_month")
     return (

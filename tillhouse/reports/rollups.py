@@ -21,7 +21,9 @@ def totals_by_location(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Monthly totals per store, region and country and for the whole chain, told by ``level``."""
     month = month_start_date("transaction_time").alias("month")
     per_store = sales.groupBy("store_id", month).agg(
-        F.count("*").alias("sales"), F.sum("quantity").alias("units"), F.sum("amount").alias("money")
+        F.count("*").alias("sales"),
+        F.sum("quantity").alias("units"),
+        F.sum("amount").alias("money"),
     )
     ids = ["country_id", "region_id", "store_id"]
     levels = [["year_month", *ids[:depth]] for depth in range(len(ids) + 1)]

@@ -1,4 +1,5 @@
-SELECT p.id AS product_id, product_desc, subcategory_id, subcategory_desc, category_id, category_desc,
+SELECT p.id AS product_id, product_desc, subcategory_id, subcategory_desc,
+    category_id, category_desc,
     CASE
         WHEN s.id IS NULL THEN 'no_subcategory' WHEN c.id IS NULL THEN 'no_category' ELSE 'complete'
     END AS chain_status

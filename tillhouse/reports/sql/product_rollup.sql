@@ -11,7 +11,7 @@ WITH totals AS (
     HAVING count(*) > 0
 )
 SELECT *,
-    if(level = 'all', NULL, total_amount::DOUBLE / nullif(sum(total_amount) OVER siblings, 0)::DOUBLE)
+    if(level = 'all', NULL, total_amount::DOUBLE / nullif(sum(total_amount) OVER siblings, 0))
         AS parent_share
 FROM totals
 WINDOW siblings AS (

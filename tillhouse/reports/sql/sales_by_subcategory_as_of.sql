@@ -3,7 +3,8 @@ classed AS (
     SELECT f.*, p.subcategory_id
     FROM current_sales f
     LEFT JOIN (
-        SELECT *, if(delivery = 0, TIMESTAMP '-infinity', extracted_at) AS since FROM product_versions
+        SELECT *, if(delivery = 0, TIMESTAMP '-infinity', extracted_at) AS since
+        FROM product_versions
     ) p ON p.id = f.product_id AND p.since <= f.transaction_time
     QUALIFY row_number() OVER (PARTITION BY f.id ORDER BY p.delivery DESC) = 1
 )

@@ -30,7 +30,9 @@ _PRODUCT_LABELS = ["product_desc", "subcategory_desc", "category_desc"]
 _CUSTOMER_LABELS = ["customer_first_name", "customer_last_name"]
 
 
-def flat_products(products: DataFrame, subcategories: DataFrame, categories: DataFrame) -> DataFrame:
+def flat_products(
+    products: DataFrame, subcategories: DataFrame, categories: DataFrame
+) -> DataFrame:
     """Each product with its subcategory and category; ``chain_status`` tells where they end."""
     levels = [
         (PRODUCT.name, products),
@@ -59,7 +61,10 @@ def sales_star(source: SourceFolder) -> DataFrame:
     stores, products = run_for_each(
         source.spark,
         materialize,
-        [stores.select("store_id", *_LOCATION_LABELS), products.select("product_id", *_PRODUCT_LABELS)],
+        [
+            stores.select("store_id", *_LOCATION_LABELS),
+            products.select("product_id", *_PRODUCT_LABELS),
+        ],
     )
     customers = known_rows(source, CUSTOMER).selectExpr("id AS customer_id", *_CUSTOMER_LABELS)
 

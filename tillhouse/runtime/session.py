@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def session_builder(app_name: str = "tillhouse") -> SparkSession.Builder:
-    """A builder with the settings that the jobs prefer. Master and sizing are left to the caller."""
+    """A builder with the settings that the jobs prefer. Master and sizing are the caller's."""
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")

@@ -46,7 +46,7 @@ def register_table(
 
 
 def forget_table(spark: SparkSession, database: str, table: str) -> None:
-    """Take an external table out of the catalog. A managed one would lose its files, so it stays."""
+    """Take an external table out of the catalog. A managed one would lose its files, and stays."""
     name = _name(database, table)
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":

@@ -4,7 +4,7 @@ A gzip file can be neither written nor read by more than one task, so a long fil
 parts. Concatenated in order, the parts are one valid gzip file of the whole::
 
     file_name=sales.csv/part-00000.txt.gz                      from line 1
-    file_name=sales.csv/first_line=50001/part-00003.txt.gz     from line 50001
+    file_name=sales.csv/first_line=250001/part-00003.txt.gz    from line 250001
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.checksums import combined_crc32
 from tillhouse.runtime.filesystem import Folder
 
-LINES_PER_PART = 50_000
+# A part is read into memory whole: about 20 MB of typical lines.
+LINES_PER_PART = 250_000
 
 _PART_PATH = r"/file_name=([^/]*)/(?:first_line=(\d+)/)?[^/]*$"
 _READ_OPTIONS = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.gz"}
@@ -57,7 +58,8 @@ class LandingArea:
     def read_stream(self) -> DataFrame:
         """The lines of landed files as they arrive."""
         self.folder.make()
-        return _lines(_located(self.folder.spark.readStream.text(self.folder.path, **_READ_OPTIONS)))
+        parts = self.folder.spark.readStream.text(self.folder.path, **_READ_OPTIONS)
+        return _lines(_located(parts))
 
     def measure(self) -> DataFrame:
         """``line_count``, ``byte_count`` and ``content_crc32`` of each file, decompressed."""

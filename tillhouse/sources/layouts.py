@@ -16,6 +16,8 @@ MIN_BLOCK_ROWS = 100_000
 MAX_BLOCK_ROWS = 100_000_000
 KEY_BLOCK_SETTING = "spark.tillhouse.rowsPerKeyBlock"
 
+BATCHES_PER_FOLD = 100
+
 KEY_BLOCK = "key_block"
 YEAR_MONTH = "year_month"
 BATCH = "batch"
@@ -97,7 +99,11 @@ class MonthlyTable:
 
 @dataclass(frozen=True)
 class Journal:
-    """A table that grows by numbered batches. A batch added again replaces itself."""
+    """A table that grows by numbered batches. A batch added again replaces itself.
+
+    So that a long-running stream does not pile up partitions, every hundredth batch folds the
+    hundred before it into one, every ten-thousandth the ten thousand before it, and so on.
+    """
 
     table: Table
 
@@ -121,7 +127,14 @@ class Journal:
         self.table.replace(_with_batch(rows, batch), BATCH, note)
 
     def draft_batch(self, rows: DataFrame, batch: int, note: Note | None = None) -> Draft:
-        return self.table.draft_partitions(_with_batch(rows, batch), BATCH, [batch], note)
+        """Write a batch without publishing it yet."""
+        written, first = _with_batch(rows, batch), _fold_start(batch)
+        folded = []
+        if first < batch and self.table.exists():
+            folded = [n for n in map(int, self.table.partition_values()) if first <= n < batch]
+            earlier = self.table.read().where(is_among(BATCH, folded))
+            written = _with_batch(earlier, first).unionByName(written)
+        return self.table.draft_partitions(written, BATCH, [*folded, batch], note)
 
     def add(self, rows: DataFrame, batch: int, note: Note | None = None) -> None:
         self.draft_batch(rows, batch, note).publish()
@@ -138,5 +151,19 @@ def is_among(name: str, values: Collection) -> Column:
     return listed | F.isnull(name) if None in values else listed
 
 
+def within_range_of(rows: DataFrame, name: str) -> Column:
+    """Whether a column lies between its extremes in ``rows``, as constants that reach the scan."""
+    extremes = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    return F.col(name).between(*(F.lit(text).cast(rows.schema[name].dataType) for text in extremes))
+
+
+def _fold_start(batch: int) -> int:
+    """The first of the earlier batches that this one folds together; itself if there are none."""
+    span = 1
+    while batch > 0 and batch % (span * BATCHES_PER_FOLD) == 0:
+        span *= BATCHES_PER_FOLD
+    return batch - span if span > 1 else batch
+
+
 def _with_batch(rows: DataFrame, batch: int) -> DataFrame:
     return rows.withColumn(BATCH, F.lit(batch).cast("bigint"))

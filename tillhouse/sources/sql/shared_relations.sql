@@ -102,7 +102,8 @@ built_country AS (
     )
 ),
 built_region AS (
-    SELECT row_number() OVER (ORDER BY r.id) AS region_key, r.id, country_id, country_key, region_desc
+    SELECT row_number() OVER (ORDER BY r.id) AS region_key,
+        r.id, country_id, country_key, region_desc
     FROM (
         SELECT id, country_id, nullif(region_desc, '') AS region_desc
         FROM retail_region WHERE id IS NOT NULL
@@ -188,13 +189,16 @@ typed_sales_fields AS (
         if(f[3] SIMILAR TO '-?[0-9]{1,18}', try_cast(f[3] AS BIGINT), NULL) AS product_id,
         if(f[4] SIMILAR TO '-?[0-9]{1,18}', try_cast(f[4] AS BIGINT), NULL) AS customer_id,
         if(
-            f[5] SIMILAR TO '[0-9]{4}(-[0-9]{1,2}){2} [0-9]{1,2}(:[0-9]{1,2}){2}' AND f[5] NOT LIKE '0000%',
+            f[5] SIMILAR TO '[0-9]{4}(-[0-9]{1,2}){2} [0-9]{1,2}(:[0-9]{1,2}){2}'
+                AND f[5] NOT LIKE '0000%',
             try_strptime(f[5], '%Y-%m-%d %H:%M:%S'),
             NULL
         ) AS transaction_time,
         if(f[6] SIMILAR TO '-?[0-9]{1,18}', try_cast(f[6] AS BIGINT), NULL) AS quantity,
-        if(f[7] SIMILAR TO '-?[0-9]{1,17}(\.[0-9]+)?', try_cast(f[7] AS DECIMAL(20, 2)), NULL) AS amount,
-        if(f[8] SIMILAR TO '-?[0-9]{1,17}(\.[0-9]+)?', try_cast(f[8] AS DECIMAL(20, 2)), NULL) AS discount
+        if(f[7] SIMILAR TO '-?[0-9]{1,17}(\.[0-9]+)?', try_cast(f[7] AS DECIMAL(20, 2)), NULL)
+            AS amount,
+        if(f[8] SIMILAR TO '-?[0-9]{1,17}(\.[0-9]+)?', try_cast(f[8] AS DECIMAL(20, 2)), NULL)
+            AS discount
     FROM sales_fields
 ),
 sales_lines AS (

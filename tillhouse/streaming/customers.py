@@ -30,7 +30,9 @@ class CustomerMerge:
         self.checkpoint = warehouse.stream_checkpoint("customer_merge")
 
     @scratch_scope()
-    def start(self, extract: DataFrame, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, extract: DataFrame, changes: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Load the full ``extract`` if there is no dimension yet, then follow ``changes``."""
         if not self.dimension.table.exists():
             undated = extract.withColumn(EXTRACTED_AT, F.lit(None).cast(TIME))

@@ -3,14 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model.retail import SALES
 from tillhouse.model.specs import TEXT
-from tillhouse.operators.lookups import Lookup, attach_keys, missing_parent
-from tillhouse.operators.screening import NULL_ID
-from tillhouse.runtime.scratch import materialize
+from tillhouse.operators.lookups import Lookup, resolve_keys
+from tillhouse.operators.screening import with_fault
 from tillhouse.runtime.threads import run_together
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.layouts import Journal
@@ -37,18 +35,22 @@ class SalesResolver:
         return start_stream(sales, self.checkpoint, self.store, every)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        keyed = attach_keys(materialize(unseen_rows(batch, number, self.fact, "id")), self.lookups)
-        reason = F.coalesce(F.when(F.isnull("id"), NULL_ID), missing_parent(self.lookups))
-        rejected = keyed.select(*SALES.columns, reason.alias("reason")).dropna(subset=["reason"])
         run_together(
             batch.sparkSession,
-            lambda: self.fact.add(keyed.where(reason.isNull()), number),
-            lambda: self.rejected.add(rejected, number),
+            lambda: self.fact.add(self._resolved(batch, number), number),
+            lambda: self.rejected.add(self._unresolved(batch), number),
         )
 
     def read(self) -> DataFrame:
         return self.fact.read()
 
+    def _resolved(self, batch: DataFrame, number: int) -> DataFrame:
+        new = unseen_rows(batch.where("id IS NOT NULL"), number, self.fact, "id")
+        return resolve_keys(new, self.lookups, keys_like=batch)
+
+    def _unresolved(self, batch: DataFrame) -> DataFrame:
+        return with_fault(batch, "id", self.lookups).where("reason IS NOT NULL").distinct()
+
 
 def stream_resolve_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the sales into a fact table, dropping redeliveries and attaching dimension keys."""

@@ -9,13 +9,13 @@ writes so that doing a batch again, wholly or in part, changes nothing.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.runtime.filesystem import Folder
 from tillhouse.runtime.scratch import materialize, scratch_scope
-from tillhouse.sources.layouts import Journal
+from tillhouse.sources.layouts import Journal, within_range_of
 from tillhouse.sources.tables import Note, Table
 
 _LAST_BATCH = "last_batch"
@@ -68,9 +68,3 @@ def unseen_rows(batch: DataFrame, number: int, journal: Journal, growing: str) -
     nearby = journal.read_before(number).where(within_range_of(rows, growing))
     seen = nearby.select(whole_row).join(arrived, "row", "left_semi")
     return arrived.join(seen, "row", "left_anti").select("row.*")
-
-
-def within_range_of(rows: DataFrame, name: str) -> Column:
-    """Whether a column lies between its extremes in ``rows``, as constants that reach the scan."""
-    extremes = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
-    return F.col(name).between(*(F.lit(text).cast(rows.schema[name].dataType) for text in extremes))

@@ -1,7 +1,8 @@
 WITH marked AS (
     SELECT *,
         transaction_time > INTERVAL 30 MINUTE
-            + lag(transaction_time) OVER (PARTITION BY customer_id, store_id ORDER BY transaction_time)
+            + lag(transaction_time)
+                OVER (PARTITION BY customer_id, store_id ORDER BY transaction_time)
             AS starts_visit
     FROM retail_sales
     WHERE customer_id IS NOT NULL AND store_id IS NOT NULL AND transaction_time IS NOT NULL

@@ -14,15 +14,9 @@ from tillhouse.operators.skew import spread_join
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.threads import run_together
 from tillhouse.sources.folder import SourceFolder
-from tillhouse.sources.layouts import YEAR_MONTH, Journal, MonthlyTable, months_of
+from tillhouse.sources.layouts import YEAR_MONTH, Journal, MonthlyTable, months_of, within_range_of
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import (
-    batch_note,
-    has_taken_in,
-    start_stream,
-    unseen_rows,
-    within_range_of,
-)
+from tillhouse.streaming.runner import batch_note, has_taken_in, start_stream, unseen_rows
 
 
 class MonthlyTotals:
@@ -62,7 +56,9 @@ class CorrectedStoreTotals:
         self.report = warehouse.reports.table("corrected_store_totals")
         self.checkpoint = warehouse.stream_checkpoint("corrected_store_totals")
 
-    def start(self, extract: DataFrame, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, extract: DataFrame, changes: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Total the full ``extract`` if there are no totals yet, then follow ``changes``."""
         if not self.report.exists():
             undated = extract.withColumn(EXTRACTED_AT, F.lit(None).cast(TIME))
@@ -75,8 +71,8 @@ class CorrectedStoreTotals:
             return
         self.ledger.add(self._best_versions(batch), number)
         arrived = self.ledger.read_batch(number)
-        earlier = self.ledger.read_before(number).join(arrived, "id", "left_semi")
-        before = materialize(latest_rows(earlier))
+        nearby = self.ledger.read_before(number).where(within_range_of(arrived, "id"))
+        before = materialize(latest_rows(nearby.join(arrived, "id", "left_semi")))
         after = latest_rows(before.unionByName(arrived))
         parts = [self.report.read(), self._signed(before, -1), self._signed(after, 1)]
         self.report.replace(self._add_up(union_all(parts)), note=batch_note(number))
@@ -130,8 +126,9 @@ class HourlyStoreSales:
         return start_stream(sales, self.checkpoint, self.store, every)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        reason = F.when(F.isnull("store_id"), "no_store").when(F.isnull("transaction_time"), "no_time")
-        placed = batch.where(reason.isNull()).withColumn("hour_start", hour_start("transaction_time"))
+        time = F.col("transaction_time")
+        reason = F.when(F.isnull("store_id"), "no_store").when(time.isNull(), "no_time")
+        placed = batch.where(reason.isNull()).withColumn("hour_start", hour_start(time))
         unplaced = batch.where(reason.isNotNull()).withColumn("reason", reason)
         run_together(
             batch.sparkSession,
@@ -140,13 +137,12 @@ class HourlyStoreSales:
         )
         sales = new = self.seen.read_batch(number)
         months = months_of(new.select(year_month_label("hour_start").alias(YEAR_MONTH)))
-        untouched = self.report.read_months(months)
         touched = new.select(*self._HOUR).distinct()
         if self.seen.has_rows_before(number):
             touched = materialize(touched)
             nearby = self.seen.read_before(number).where(within_range_of(touched, "hour_start"))
             sales = new.unionByName(spread_join(nearby, touched, self._HOUR, "left_semi"))
-        untouched = untouched.join(touched, self._HOUR, "left_anti")
+        untouched = self.report.read_months(months).join(touched, self._HOUR, "left_anti")
         self.report.replace_months(untouched.unionByName(self._totals(sales)), months)
 
     def read(self) -> DataFrame:

@@ -39,21 +39,23 @@ class CustomerVisits:
         if has_taken_in(self.visits.table, number):
             return
         slots = materialize(_slots(batch))
-        months = months_of(slots.unionByName(self._within_reach(slots)))
+        months = months_of(slots)
+        if months and self.visits.table.partition_values():
+            months |= months_of(self._within_reach(slots, since=min(months)))
         fused = _fuse(self.visits.read_months(months).unionByName(slots))
         self.visits.replace_months(fused, months, batch_note(number))
 
     def read(self) -> DataFrame:
         return self.visits.read().drop(YEAR_MONTH)
 
-    def _within_reach(self, slots: DataFrame) -> DataFrame:
+    def _within_reach(self, slots: DataFrame, since: str) -> DataFrame:
         """The stored visits that a slot might join. They can have begun in an earlier month."""
         reach = slots.groupBy(*_VISITOR).agg(
             F.expr(f"min(visit_start) - {_GAP} AS earliest"),
             F.expr(f"max(visit_end) + {_GAP} AS latest"),
         )
-        near = self.visits.read().join(reach, _VISITOR)
-        return near.where("visit_end >= earliest AND visit_start <= latest").select(*slots.columns)
+        recent = self.visits.read().where(f"visit_end >= TIMESTAMP_NTZ '{since}-01' - {_GAP}")
+        return recent.join(reach, _VISITOR).where("visit_end >= earliest AND visit_start <= latest")
 
 
 def _slots(sales: DataFrame) -> DataFrame:
