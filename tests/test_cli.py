@@ -1,3 +1,5 @@
+"""The command line. The files, and the broken lines in them, are made up for the tests."""
+
 import pytest
 
 from tests.support import assert_rows
@@ -5,7 +7,7 @@ from tillhouse.cli import main
 from tillhouse.jobs import all_jobs
 
 
-def test_csv_files_from_another_system_load_and_can_be_queried(spark, tmp_path, capsys):
+def test_csv_files_from_another_system_load_and_can_be_queried(spark, tmp_path):
     (tmp_path / "country_data.csv").write_bytes(b'ID,COUNTRY_DESC\r\n8,"North, far"\r\n3,South\r\n')
     regions = b"ID,COUNTRY_ID,REGION_DESC\r\n1,8,Coast\r\n2,9,Lost\r\n"
     (tmp_path / "region_data.csv").write_bytes(regions)
@@ -17,6 +19,28 @@ def test_csv_files_from_another_system_load_and_can_be_queried(spark, tmp_path,
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [("Coast", 2)])
 
 
+def test_malformed_records_can_be_set_aside(spark, tmp_path, capsys):
+    (tmp_path / "country_data.csv").write_text("ID,COUNTRY_DESC\n1,North\nbroken\n")
+    warehouse = ["--root", str(tmp_path / "warehouse"), "--name", "lenient"]
+    countries = ["--extracts", str(tmp_path), "--entity", "country"]
+    main(["load", *countries, "--skip-malformed", *warehouse])
+    assert_rows(spark.table("lenient_target.country").select("id"), [(1,)])
+    assert_rows(spark.table("lenient_quarantine.country_records"), [("country_data.csv", "broken")])
+    main(["status", *warehouse])
+    assert "lenient_target.country 1" in capsys.readouterr().out
+
+
+def test_delivered_files_are_ingested_once(spark, tmp_path):
+    files = tmp_path / "files"
+    files.mkdir()
+    warehouse = ["--root", str(tmp_path / "warehouse"), "--name", "inbox"]
+    for name in ("monday.csv", "tuesday.csv"):
+        (files / name).write_text("HEADER\n1,2,3,,,,4.5,\nbroken\n")
+        main(["ingest", "--files", str(files), "--output", str(tmp_path / name), *warehouse])
+    log = spark.read.parquet(str(tmp_path / "tuesday.csv"))
+    assert_rows(log, [("monday.csv", 1, 1, 4.5), ("tuesday.csv", 1, 1, 4.5)])
+
+
 def test_jobs_are_listed_and_run_by_name(spark, dirty_dir, capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())

@@ -10,12 +10,12 @@ from decimal import Decimal
 import pytest
 
 from tests.samples import AWKWARD_TEXTS, IN_DAYLIGHT_GAP, LINES_SCHEMA, file_lines, sale
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of, settings
 from tillhouse.model.retail import COUNTRY, CUSTOMER, SALES
 from tillhouse.plans.ingest import land_extracts
 from tillhouse.runtime.filesystem import Folder
 from tillhouse.sources.extracts import read_extract, split_extract, write_extract
-from tillhouse.sources.landing import LandingArea
+from tillhouse.sources.landing import LandingArea, read_lines
 from tillhouse.sources.lines import parse_lines
 
 
@@ -79,6 +79,15 @@ def test_landing_a_file_again_leaves_one_copy_and_spares_the_others(spark, folde
     assert_rows(area.measure(), [measured("again", "123"), measured("other", "xyz")])
 
 
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+    files = {"long.csv": ["x" * (number % 7) for number in range(500)], "short.csv": ["a", ""]}
+    for name, texts in files.items():
+        (tmp_path / name).write_text("".join(f"{text}\n" for text in texts))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        lines = read_lines(Folder(spark, str(tmp_path)))
+    assert_rows(lines, [line for file in files.items() for line in file_lines(*file)])
+
+
 def test_the_landing_job_measures_what_was_delivered(spark, dirty):
     files = defaultdict(list)
     for name, _, text in rows_of(dirty.delivered_lines()):

@@ -1,5 +1,6 @@
 """Build, refresh and query a retail warehouse from the command line."""
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -9,28 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.calendar import current_load_time
 from tillhouse.jobs import all_jobs, summary
-from tillhouse.model.retail import WAREHOUSE_ENTITIES
+from tillhouse.model.retail import SALES, WAREHOUSE_ENTITIES
+from tillhouse.model.specs import with_ancestors
 from tillhouse.plans.build import Build, measure_build
-from tillhouse.plans.load import load_extracts
+from tillhouse.plans.load import land_extract, load_entity
 from tillhouse.plans.refresh import refresh
 from tillhouse.reports.star import publish_star
 from tillhouse.runtime.filesystem import Folder
 from tillhouse.runtime.session import session_builder
 from tillhouse.sources.folder import SourceFolder
+from tillhouse.sources.landing import read_lines
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.extracts import ExtractIngest
 
-_ENTITIES = {entity.name: entity for entity in WAREHOUSE_ENTITIES}
+_ENTITY_NAMES = [entity.name for entity in WAREHOUSE_ENTITIES]
 
 _OPTIONS = {
     "job": {"help": "a name that the jobs command lists"},
     "statement": {"help": "Spark SQL over the databases <name>_target, <name>_reports and so on"},
     "--source": {"required": True, "help": "folder of the source's Parquet tables"},
     "--extracts": {"required": True, "help": "folder of <entity>_data.csv files"},
+    "--files": {"required": True, "help": "folder of delivered sales files"},
     "--root": {"required": True, "help": "folder of the warehouse"},
     "--name": {"default": "retail", "help": "prefix of the databases (default: retail)"},
     "--load-time": {"type": datetime.fromisoformat, "help": "audit time (default: now, in UTC)"},
-    "--mode": {"choices": ["replace", "merge"], "default": "replace"},
-    "--entity": {"action": "append", "choices": list(_ENTITIES), "help": "default: all"},
+    "--mode": {"choices": ["replace", "merge"], "default": "replace", "help": "default: replace"},
+    "--skip-malformed": {"action": "store_true", "help": "quarantine bad records and carry on"},
+    "--entity": {"action": "append", "choices": _ENTITY_NAMES, "help": "default: all"},
     "--month": {"action": "append", "help": "republish only this yyyy-MM"},
     "--output": {"help": "new folder for the whole result as Parquet (default: print a preview)"},
 }
@@ -49,9 +55,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     add("build", _build, "--source", "--root", "--name", "--load-time")
     add("resume", _resume, "--root", "--name", "--load-time")
     add("refresh", _refresh, "--source", "--root", "--name")
-    add("load", _load, "--extracts", "--root", "--name", "--entity", "--mode", "--load-time")
+    loading = ("--entity", "--mode", "--skip-malformed", "--load-time")
+    add("load", _load, "--extracts", "--root", "--name", *loading)
+    add("ingest", _ingest, "--files", "--root", "--name", "--output")
     add("publish", _publish, "--source", "--root", "--name", "--month")
     add("sql", _sql, "statement", "--root", "--name", "--output")
+    add("status", _status, "--root", "--name")
     add("unused", _unused, "--root", "--name")
     add("jobs", _jobs)
     add("run", _run, "job", "--source", "--output")
@@ -83,9 +92,21 @@ def _refresh(options: Namespace) -> None:
 
 def _load(options: Namespace) -> None:
     """Load entities from CSV extracts that another system wrote."""
-    entities = [_ENTITIES[name] for name in options.entity or _ENTITIES]
-    extracts = Folder(_spark(), options.extracts)
-    load_extracts(_warehouse(options), extracts, entities, _load_time(options), options.mode)
+    warehouse, load_time = _warehouse(options), _load_time(options)
+    extracts = Folder(warehouse.spark, options.extracts)
+    for entity in with_ancestors(*WAREHOUSE_ENTITIES):
+        if not options.entity or entity.name in options.entity:
+            land_extract(warehouse, entity, extracts, options.skip_malformed)
+            load_entity(warehouse, entity, load_time, options.mode)
+
+
+def _ingest(options: Namespace) -> None:
+    """Land delivered sales files, stage those not staged before, and show the load log."""
+    warehouse = _warehouse(options)
+    area, job = warehouse.landing_area(SALES.name), ExtractIngest(warehouse)
+    area.land(read_lines(Folder(warehouse.spark, options.files)))
+    job.start(area).awaitTermination()
+    _deliver(job.read(), options)
 
 
 def _publish(options: Namespace) -> None:
@@ -99,12 +120,17 @@ def _sql(options: Namespace) -> None:
     _deliver(_spark().sql(options.statement), options)
 
 
+def _status(options: Namespace) -> None:
+    """List the stored tables, each with the build and the deliveries that it has taken in."""
+    for table in _warehouse(options).stored_tables():
+        print(f"{table.database.name}.{table.name}", table.version(), json.dumps(table.note()))
+
+
 def _unused(options: Namespace) -> None:
     """List the folders of superseded table versions, for a retention job."""
-    for layer in _warehouse(options).stored_layers():
-        for table in layer.tables():
-            for folder in table.unused_folders():
-                print(folder)
+    for table in _warehouse(options).stored_tables():
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def _jobs(options: Namespace) -> None:

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.learning.storage import save_model
+from tillhouse.learning.storage import load_model, save_model
 from tillhouse.model.retail import SALES
 from tillhouse.operators.frames import without_nulls
 from tillhouse.runtime.scratch import materialize
@@ -88,7 +88,7 @@ class LapseModel:
 def predict_customer_lapse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learn and store a lapse model, and score the last quarter of 2023 beside what happened."""
     days = materialize(visit_days(SourceFolder(spark, source_dir).table(SALES)))
-    model = LapseModel.fit(days, CUTOFF)
-    save_model(Warehouse.fresh(spark).models.table("customer_lapse"), model)
-    scored = model.score(standing_at(days, CUTOFF))
+    stored = Warehouse.fresh(spark).models.table("customer_lapse")
+    save_model(stored, LapseModel.fit(days, CUTOFF))
+    scored = load_model(stored, LapseModel).score(standing_at(days, CUTOFF))
     return scored.select("customer_id", "recency_days", "lapsed", "lapse_probability")

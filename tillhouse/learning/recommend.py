@@ -100,7 +100,9 @@ def _fit(customers: DataFrame, core_size: int) -> np.ndarray:
     gram.flat[cells["cell"].to_numpy()] += cells["buyers"].to_numpy()
     # Not np.linalg.inv: OpenBLAS 0.3.30 deadlocks in it after a fork, as when Spark was launched.
     inverse = np.linalg.pinv(gram, hermitian=True)
-    return (np.eye(core_size) - inverse / np.diag(inverse)).astype(np.float32)
+    weights = np.eye(core_size) - inverse / np.diag(inverse)
+    # Whole numbers add up exactly, so a score does not depend on how customers are batched.
+    return np.rint(weights * 1e9)
 
 
 def _rank_core(customers: DataFrame, weights: np.ndarray, length: int) -> DataFrame:

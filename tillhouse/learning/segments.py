@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_sum
-from tillhouse.learning.storage import save_model
+from tillhouse.learning.storage import load_model, save_model
 from tillhouse.model.retail import SALES
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.folder import SourceFolder
@@ -80,6 +80,6 @@ def _point(means: list[float], scales: list[float]) -> list[Column]:
 def segment_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learn six customer segments, store them for later scoring, and place every buyer in one."""
     habits = materialize(buying_habits(SourceFolder(spark, source_dir).table(SALES)))
-    model = SegmentModel.fit(habits)
-    save_model(Warehouse.fresh(spark).models.table("customer_segments"), model)
-    return model.assign(habits)
+    stored = Warehouse.fresh(spark).models.table("customer_segments")
+    save_model(stored, SegmentModel.fit(habits))
+    return load_model(stored, SegmentModel).assign(habits)

@@ -9,7 +9,7 @@ from tillhouse.model.retail import SALES
 from tillhouse.operators.overlap import LARGE_GROUP
 from tillhouse.operators.skew import expanding_join, spread_join
 from tillhouse.runtime.scratch import materialize
-from tillhouse.runtime.sizing import shuffle_partitions
+from tillhouse.runtime.sizing import expanding_tasks
 from tillhouse.sources.folder import SourceFolder
 
 DAMPING = 0.85
@@ -113,7 +113,7 @@ def _transitions(links: DataFrame, products: DataFrame) -> DataFrame:
             "neighbour_shards",
             "weight / total_weight AS share",
         )
-        .repartition(shuffle_partitions(links.sparkSession), "member", "shard")
+        .repartition(expanding_tasks(links), "member", "shard")
     )
 
 

@@ -14,7 +14,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.similar_text import CROWDED_BLOCK, near_pairs
 from tillhouse.operators.skew import spread_join
 from tillhouse.runtime.scratch import materialize, scratch_scope
-from tillhouse.runtime.sizing import shuffle_partitions
+from tillhouse.runtime.sizing import expanding_tasks
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.members import known_rows
 from tillhouse.sources.warehouse import Warehouse
@@ -42,7 +42,7 @@ def duplicate_pairs(customers: DataFrame, crowded_address: int = CROWDED_BLOCK)
     close = materialize(near_pairs(names.drop("records"), crowded_address).unionByName(same))
     # Many records of one name make many pairs, so they are dealt out before meeting their partners.
     halves = spread_join(named.toDF("one", "block", "text_a"), close, ["block", "text_a"], "inner")
-    halves = halves.repartition(shuffle_partitions(customers.sparkSession), "one")
+    halves = halves.repartition(expanding_tasks(named), "one")
     partners = named.toDF("other", "block", "text_b")
     return (
         spread_join(halves, partners, ["block", "text_b"], "inner", keys_like=partners)

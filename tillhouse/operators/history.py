@@ -75,7 +75,14 @@ def extend_history(history: DataFrame, changes: DataFrame, attributes: Sequence[
     return union_all([history.where("NOT active_flag"), untouched, revised])
 
 
-def as_of_join(rows: DataFrame, versions: DataFrame, on: str, time: str, since: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame,
+    versions: DataFrame,
+    on: str,
+    time: str,
+    since: str,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Give each row the values of the version of ``on`` that was in force at its ``time``.
 
     A version holds from ``since``, inclusive, or from the beginning of time if that is null. Every
@@ -93,6 +100,6 @@ def as_of_join(rows: DataFrame, versions: DataFrame, on: str, time: str, since:
     # An id's first version also catches the rows that no version covers, so none is lost.
     covers = F.expr(f"{time} >= coalesce(_from, {time}) AND ({time} < _to OR _to IS NULL)")
     uncovered = F.expr(f"_first IS NULL OR _first AND ({time} IS NULL OR {time} < _from)")
-    matched = spread_join(rows, spans, [on]).where(covers | uncovered)
+    matched = spread_join(rows, spans, [on], keys_like=keys_like).where(covers | uncovered)
     in_force = [F.when(covers, F.col(name)).alias(name) for name in values]
     return matched.select(*rows.columns, *in_force)

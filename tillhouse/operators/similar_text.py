@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import spread_join
 from tillhouse.runtime.scratch import materialize
-from tillhouse.runtime.sizing import shuffle_partitions
+from tillhouse.runtime.sizing import expanding_tasks
 
 MAX_EDITS = 2
 CROWDED_BLOCK = 64
@@ -40,7 +40,7 @@ def near_pairs(texts: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFram
         return pairs
 
     many = spread_join(texts, crowded, ["block"], "left_semi")
-    many = many.repartition(shuffle_partitions(texts.sparkSession), "block", "text")
+    many = many.repartition(expanding_tasks(texts), "block", "text")
     shorter = _signatures(many, [(0, 0)])
     longer = _signatures(many, _GROWTH_AND_SHIFT).withColumnRenamed("text", "other")
     matches = _close(shorter.join(longer.hint("merge"), ["block", "signature"]), "text != other")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.runtime.sizing import fits_broadcast, is_small, shuffle_partitions
+from tillhouse.runtime.sizing import expanding_tasks, fits_broadcast, is_small, shuffle_partitions
 
 HOT_KEY_SETTING = "spark.tillhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -52,14 +52,9 @@ def spread_join(
 
 
 def expanding_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    """An inner join whose output is far larger than its input.
-
-    Spark sizes tasks by their input and would give such a join too few, so their number is fixed.
-    """
-    partitions = shuffle_partitions(left.sparkSession)
-    return left.repartition(partitions, *on).join(
-        right.repartition(partitions, *on).hint("merge"), on
-    )
+    """An inner join whose output is far larger than its input, run in enough tasks for that."""
+    tasks = expanding_tasks(left)
+    return left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("merge"), on)
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:

@@ -39,7 +39,7 @@ class MonthAggregate:
     def start(self, sales: DataFrame, load_time: datetime) -> None:
         """Begin anew from a full extract."""
         undated = unique_rows(sales).withColumn(EXTRACTED_AT, F.lit(None).cast(TIME))
-        self.ledger.restart(_ledger_entries(undated), batch=0)
+        self.ledger.restart(_ledger_entries(undated))
         entered = _contributions(self.ledger.read(), F.lit(1), load_timestamp(load_time))
         self.totals.replace(_add_up(entered.withColumn("updated_at", F.lit(None).cast(TIME))))
 

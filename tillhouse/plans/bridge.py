@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.retail import COUNTRY, LOCATION_HIERARCHY, REGION, SALES, STORE
 from tillhouse.model.specs import EXTRACTED_AT, TIME, Entity
 from tillhouse.operators.append import first_arrivals
-from tillhouse.operators.identity import unique_per_delivery, unique_rows
+from tillhouse.operators.identity import unique_rows
 from tillhouse.operators.lookups import flatten_levels
 from tillhouse.operators.numbering import continue_numbering, number_rows
 from tillhouse.operators.skew import spread_join
@@ -28,15 +28,19 @@ def store_chains(table: TableReader) -> DataFrame:
     return flatten_levels(levels).select(*_CHAIN)
 
 
-def locate_sales(sales: DataFrame, chains: DataFrame, *keep: str) -> DataFrame:
-    """``sales_id`` and chain of each sale whose store has one, and the columns to ``keep``."""
-    located = spread_join(sales.select("id", "store_id", *keep), chains, ["store_id"], "inner")
-    return located.select(F.col("id").alias("sales_id"), *_CHAIN, *keep)
+def locate_sales(sales: DataFrame, chains: DataFrame, *within: str) -> DataFrame:
+    """``sales_id`` and chain of each sale that passes the id rule and whose store has a chain.
+
+    The id rule applies ``within`` the given columns, which are kept.
+    """
+    known = unique_rows(sales, ["id", *within]).select("id", "store_id", *within)
+    located = spread_join(known, chains, ["store_id"], "inner", keys_like=sales)
+    return located.select(F.col("id").alias("sales_id"), *_CHAIN, *within)
 
 
 def derive_bridge(table: TableReader) -> DataFrame:
     """The bridge of a full extract, with ``location_id`` counting from 1 by ``sales_id``."""
-    located = locate_sales(unique_rows(table(SALES)), store_chains(table))
+    located = locate_sales(table(SALES), store_chains(table))
     return number_rows(materialize_if_large(located), "location_id", ["sales_id"])
 
 
@@ -44,7 +48,7 @@ def derive_bridge(table: TableReader) -> DataFrame:
 def extend_bridge(bridge: Table, deliveries: DataFrame, chains: DataFrame) -> None:
     """Append the delivered sales that the bridge lacks, numbered on by delivery and then by id."""
     stored = bridge.read()
-    located = locate_sales(unique_per_delivery(deliveries), chains, EXTRACTED_AT)
+    located = locate_sales(deliveries, chains, EXTRACTED_AT)
     new = materialize(first_arrivals(materialize(located), stored, "sales_id"))
     bridge.append(continue_numbering(new, stored, "location_id", [EXTRACTED_AT, "sales_id"]))
 

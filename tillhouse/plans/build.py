@@ -21,7 +21,7 @@ from tillhouse.model.retail import (
     WAREHOUSE_ENTITIES,
 )
 from tillhouse.model.specs import MONEY, Entity, with_ancestors
-from tillhouse.operators.frames import union_all, without_empty_text
+from tillhouse.operators.frames import conform, union_all, without_empty_text
 from tillhouse.plans.bridge import derive_bridge
 from tillhouse.plans.load import land_entity, replace_target, stage_entity
 from tillhouse.reports.monthly import (
@@ -97,7 +97,7 @@ class Build:
         table = self.warehouse.staging.table(entity.name)
         if self._has_finished(table):
             return table.read()
-        land_entity(self.warehouse, entity, self._source_rows(entity, for_export=True))
+        land_entity(self.warehouse, entity, self._rows_to_export(entity))
         return stage_entity(self.warehouse, entity, self._note)
 
     def report_months(self) -> None:
@@ -121,11 +121,16 @@ class Build:
     def _has_finished(self, table: Table) -> bool:
         return table.note().get("build") == self.name
 
-    def _source_rows(self, entity: Entity, for_export: bool = False) -> DataFrame:
+    def _rows_to_export(self, entity: Entity) -> DataFrame:
         if entity == LOCATION_HIERARCHY:
+            # The bridge must judge ids as their own loads will, which see empty text as null.
             return derive_bridge(lambda each: without_empty_text(self.source.table(each)))
-        rows = self.source.table(entity)
-        return use_all_cores(rows) if for_export else rows
+        return use_all_cores(self.source.table(entity))
+
+    def _unstaged_rows(self, entity: Entity) -> DataFrame:
+        if entity == LOCATION_HIERARCHY:
+            return conform(derive_bridge(self.source.table), entity.schema)
+        return self.source.table(entity)
 
     def _submit_loads(
         self, submit: Submit, entities: Sequence[Entity], through_extracts: bool
@@ -137,7 +142,7 @@ class Build:
             if self._has_finished(self.warehouse.target.table(entity.name)):
                 logger.info("%s: %s is already loaded", self.name, entity.name)
                 return
-            staged = self.stage(entity) if through_extracts else self._source_rows(entity)
+            staged = self.stage(entity) if through_extracts else self._unstaged_rows(entity)
             for parent in entity.parents:
                 loads[parent.entity].result()
             replace_target(self.warehouse, entity, staged, self.load_time, note=self._note)

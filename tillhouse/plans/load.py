@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.calendar import load_timestamp
-from tillhouse.model.specs import EXTRACTED_AT, Entity, with_ancestors
+from tillhouse.model.specs import EXTRACTED_AT, Entity
 from tillhouse.operators.audits import null_violations
 from tillhouse.operators.frames import project
 from tillhouse.operators.lookups import Lookup
@@ -25,7 +25,13 @@ from tillhouse.runtime.filesystem import Folder
 from tillhouse.runtime.scratch import scratch_scope
 from tillhouse.runtime.sizing import count_if_large
 from tillhouse.runtime.threads import run_together
-from tillhouse.sources.extracts import compress_extract, extract_name, read_extract, write_extract
+from tillhouse.sources.extracts import (
+    compress_extract,
+    extract_name,
+    read_extract,
+    split_extract,
+    write_extract,
+)
 from tillhouse.sources.layouts import Journal
 from tillhouse.sources.tables import Draft, Note
 from tillhouse.sources.warehouse import Warehouse
@@ -132,19 +138,25 @@ def load_entity(
         replace_target(warehouse, entity, staged, load_time)
 
 
-def load_extracts(
-    warehouse: Warehouse,
-    extracts: Folder,
-    entities: Sequence[Entity],
-    load_time: datetime,
-    mode: str = "replace",
+@scratch_scope()
+def land_extract(
+    warehouse: Warehouse, entity: Entity, extracts: Folder, skip_malformed: bool = False
 ) -> None:
-    """Land the ``<entity>_data.csv`` extracts that another system wrote, and load them in order."""
-    for entity in with_ancestors(*entities):
-        if entity in entities:
-            extract = extracts / extract_name(entity.name)
-            compress_extract(extract, entity.schema, warehouse.landed_extract(entity))
-            load_entity(warehouse, entity, load_time, mode)
+    """Land the ``<entity>_data.csv`` that another system wrote into ``extracts``.
+
+    A malformed record fails the entity's load, unless ``skip_malformed`` sets it aside here, in
+    the quarantine table ``<entity>_records``.
+    """
+    extract = extracts / extract_name(entity.name)
+    landed = warehouse.landed_extract(entity)
+    if extract.absolute() == landed:
+        raise ValueError(f"{extract.path} is in the landing area already")
+    if skip_malformed:
+        good, malformed = split_extract(extract, entity.schema)
+        warehouse.quarantine.table(f"{entity.name}_records").replace(malformed)
+        land_entity(warehouse, entity, good)
+    else:
+        compress_extract(extract, entity.schema, landed)
 
 
 def _check_required_keys(work: DataFrame, entity: Entity) -> None:

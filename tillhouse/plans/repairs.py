@@ -9,15 +9,16 @@ from tillhouse.functions.calendar import current_load_time
 from tillhouse.model.retail import CUSTOMER, FULL_EXTRACT_TIME, PRODUCT, SALES
 from tillhouse.model.specs import ARRIVED_AT, TIME, Entity, Parent
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.identity import current_rows
+from tillhouse.operators.identity import current_rows, unique_rows
 from tillhouse.operators.lookups import Lookup, attach_keys
+from tillhouse.operators.screening import accepted_rows
 from tillhouse.operators.skew import spread_join
 from tillhouse.plans.load import merge_deliveries, replace_target
-from tillhouse.runtime.scratch import materialize, scratch_scope
+from tillhouse.runtime.scratch import scratch_scope
 from tillhouse.runtime.threads import run_together
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.layouts import Journal
-from tillhouse.sources.members import known_rows, source_lookups
+from tillhouse.sources.members import source_lookups
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -34,9 +35,10 @@ class LateCustomerSales:
     table: Table
 
     def load(self, sales: DataFrame, customers: Lookup) -> None:
+        """Store the sales that pass the id rule, with the keys of the customers known so far."""
         late = F.expr("customer_id IS NOT NULL AND customer_key IS NULL")
         marks = {"resolved_at": F.lit(None).cast(TIME), _LATE_CUSTOMER: late}
-        self.table.replace(attach_keys(sales, [customers]).withColumns(marks), _LATE_CUSTOMER)
+        self.table.replace(_keyed_sales(sales, customers).withColumns(marks), _LATE_CUSTOMER)
 
     def late(self) -> DataFrame:
         """The sales whose customer was unknown at load time, whether or not it has come since."""
@@ -59,16 +61,12 @@ class HeldSales:
     fact: Journal
     held: Table
 
-    @scratch_scope()
     def load(self, sales: DataFrame, products: Lookup) -> None:
-        keyed = materialize(attach_keys(sales, [products]))
-        loaded = keyed.where("product_key IS NOT NULL")
-        held = keyed.where("product_key IS NULL").drop("product_key")
-        run_together(
-            sales.sparkSession,
-            lambda: self.fact.restart(loaded.withColumn("released_at", F.lit(None).cast(TIME)), 0),
-            lambda: self.held.replace(held.withColumn("reason", F.lit("no_product"))),
-        )
+        """Of the sales that pass the id rule, load those with a product and hold the others."""
+        loaded = accepted_rows(sales, ["id"], [products])
+        self.fact.restart(loaded.withColumn("released_at", F.lit(None).cast(TIME)))
+        others = spread_join(sales, self.fact.read().select("id"), ["id"], "left_anti")
+        self.held.replace(unique_rows(others).withColumn("reason", F.lit("no_product")))
 
     def retry(self, products: Lookup) -> None:
         """Move the held sales whose product is now loaded into the fact, exactly once.
@@ -104,7 +102,7 @@ def backfill_late_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     at_first = _stored_members(warehouse, CUSTOMER)
     run_together(
         spark,
-        lambda: sales.load(known_rows(source, SALES), at_first),
+        lambda: sales.load(source.table(SALES), at_first),
         lambda: merge_deliveries(warehouse, CUSTOMER, source.deliveries(CUSTOMER)),
     )
     sales.backfill(_stored_members(warehouse, CUSTOMER))
@@ -125,7 +123,7 @@ def retry_rejected_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     at_first = _stored_members(warehouse, PRODUCT)
     run_together(
         spark,
-        lambda: sales.load(known_rows(source, SALES), at_first),
+        lambda: sales.load(source.table(SALES), at_first),
         lambda: merge_deliveries(warehouse, PRODUCT, source.deliveries(PRODUCT), parents),
     )
     sales.retry(_stored_members(warehouse, PRODUCT))
@@ -143,13 +141,17 @@ def remap_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     all_customers = current_rows(source.table(CUSTOMER), source.deliveries(CUSTOMER))
     run_together(
         spark,
-        lambda: sales.replace(attach_keys(known_rows(source, SALES), [at_first])),
+        lambda: sales.replace(_keyed_sales(source.table(SALES), at_first)),
         lambda: _reload(warehouse, CUSTOMER, all_customers),
     )
     remap_keys(sales, _stored_members(warehouse, CUSTOMER))
     return sales.read().select("id", "customer_id", "old_customer_key", "customer_key")
 
 
+def _keyed_sales(sales: DataFrame, lookup: Lookup) -> DataFrame:
+    return attach_keys(unique_rows(sales), [lookup], keys_like=sales)
+
+
 def _reload(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> None:
     staged = warehouse.staging.table(entity.name).replace(rows)
     replace_target(warehouse, entity, staged, current_load_time())

@@ -21,7 +21,7 @@ from tillhouse.sources import catalog
 from tillhouse.sources.extracts import compress_extract, extract_name, read_extract, write_extract
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.lines import valid_field_texts
-from tillhouse.sources.members import known_rows, member_keys, source_lookups
+from tillhouse.sources.members import member_keys, source_lookups
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -98,7 +98,7 @@ def lookup_parent_key(spark: SparkSession, source_dir: str) -> DataFrame:
 def flatten_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place each sale that passes the id rule in its store, region and country."""
     source = SourceFolder(spark, source_dir)
-    return locate_sales(known_rows(source, SALES), store_chains(source.table))
+    return locate_sales(source.table(SALES), store_chains(source.table))
 
 
 def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def store_product_month_totals(keyed_sales: DataFrame) -> DataFrame:
     )
 
 
-def store_product_month_report(keyed_sales: DataFrame, load_time: datetime) -> DataFrame:
+def store_product_month_report(keyed_sales: DataFrame, load_time: datetime | None) -> DataFrame:
     """The totals per store, product and month with their audit columns."""
     totals = store_product_month_totals(keyed_sales)
     return with_defaults(totals, STORE_PRODUCT_MONTH_SCHEMA, load_time)

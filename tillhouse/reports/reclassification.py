@@ -14,12 +14,15 @@ from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.members import known_rows
 
 
-def totals_as_sold(sales: DataFrame, products: DataFrame, changes: DataFrame) -> DataFrame:
-    """Monthly totals under the subcategory that each product had at the time of the sale."""
+def totals_as_sold(
+    sales: DataFrame, corrections: DataFrame, products: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """Monthly totals of the corrected sales, by the subcategory each product had when sold."""
     versions = union_all([products, changes]).selectExpr(
         "id AS product_id", "subcategory_id", EXTRACTED_AT
     )
-    classed = as_of_join(sales, versions, "product_id", "transaction_time", EXTRACTED_AT)
+    current = current_rows(sales, corrections)
+    classed = as_of_join(current, versions, "product_id", "transaction_time", EXTRACTED_AT, sales)
     month = year_month_label("transaction_time").alias("year_month")
     return classed.groupBy(month, "subcategory_id").agg(
         F.count("*").alias("sale_count"),
@@ -51,9 +54,9 @@ def moved_revenue(sales: DataFrame, products: DataFrame, changes: DataFrame) ->
 def sales_by_subcategory_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales as last corrected, reported under the subcategory in force when each was made."""
     source = SourceFolder(spark, source_dir)
-    sales = current_rows(source.table(SALES), source.deliveries(SALES))
+    sales, corrections = source.table(SALES), source.deliveries(SALES)
     changes = unique_per_delivery(source.deliveries(PRODUCT))
-    return totals_as_sold(sales, known_rows(source, PRODUCT), changes)
+    return totals_as_sold(sales, corrections, known_rows(source, PRODUCT), changes)
 
 
 def restate_reclassified_sales(spark: SparkSession, source_dir: str) -> DataFrame:

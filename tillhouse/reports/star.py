@@ -18,8 +18,7 @@ from tillhouse.model.retail import (
 )
 from tillhouse.operators.lookups import flatten_levels
 from tillhouse.operators.skew import spread_join
-from tillhouse.runtime.scratch import materialize, scratch_scope
-from tillhouse.runtime.threads import run_for_each
+from tillhouse.runtime.scratch import scratch_scope
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.layouts import MonthlyTable
 from tillhouse.sources.members import known_levels, known_rows
@@ -57,15 +56,8 @@ def sales_star(source: SourceFolder) -> DataFrame:
     """One row per loadable sale with the labels of its location, product and customer."""
     stores = flatten_levels(known_levels(source, STORE, REGION, COUNTRY))
     products = flatten_levels(known_levels(source, PRODUCT, SUBCATEGORY, CATEGORY))
-    # Stored first, because Spark overestimates a join's size and would not broadcast these.
-    stores, products = run_for_each(
-        source.spark,
-        materialize,
-        [
-            stores.select("store_id", *_LOCATION_LABELS),
-            products.select("product_id", *_PRODUCT_LABELS),
-        ],
-    )
+    stores = stores.select("store_id", *_LOCATION_LABELS)
+    products = products.select("product_id", *_PRODUCT_LABELS)
     customers = known_rows(source, CUSTOMER).selectExpr("id AS customer_id", *_CUSTOMER_LABELS)
 
     # Largest dimension first: the joins that may have to shuffle carry the fewest labels.

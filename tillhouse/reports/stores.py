@@ -11,7 +11,7 @@ from tillhouse.functions.calendar import month_number, month_start_date, year_mo
 from tillhouse.functions.coercions import to_money
 from tillhouse.functions.measures import money_sum_or_zero, ratio, sum_or_zero
 from tillhouse.model.retail import SALES
-from tillhouse.runtime.sizing import shuffle_partitions
+from tillhouse.runtime.sizing import expanding_tasks
 from tillhouse.sources.folder import SourceFolder
 
 WEEK_DAYS = 7
@@ -54,7 +54,7 @@ def daily_trend(sales: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("store_id").orderBy("sales_date")
     so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = (
-        trading.repartition(shuffle_partitions(sales.sparkSession), "store_id")
+        trading.repartition(expanding_tasks(sales), "store_id")
         .withColumn("days", F.least(F.coalesce(days_to_next, F.lit(1)), F.lit(TRAILING_DAYS)))
         .withColumn("days_later", F.expr("explode(sequence(0, days - 1))"))
         .withColumn("sales_date", F.date_add("trading_day", "days_later"))

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 SMALL_INPUT_SETTING = "spark.tillhouse.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 1 << 20
 
+_EXPANDING_TASK_BYTES = 1 << 20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The total stored size of everything that ``rows`` reads; huge if a size is unknown."""
@@ -33,6 +35,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def expanding_tasks(rows: DataFrame) -> int:
+    """How many tasks to give a step that makes many rows out of each of ``rows``.
+
+    Spark sizes tasks by their input and would use too few.
+    """
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // _EXPANDING_TASK_BYTES)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -70,8 +70,6 @@ def read_header(folder: Folder) -> str:
 
 def compress_extract(extract: Folder, schema: StructType, destination: Folder) -> None:
     """Copy an extract, or a single CSV file, as gzip files of bounded size, converting no value."""
-    if f"{extract.absolute().path}/".startswith(f"{destination.absolute().path}/"):
-        raise ValueError(f"{extract.path} would be replaced by its own copy")
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     fields = _reader(extract.spark, schema).csv(extract.path, as_text, mode="FAILFAST")
     write_extract(fields, destination, compress=True)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.checksums import combined_crc32
 from tillhouse.runtime.filesystem import Folder
+from tillhouse.runtime.scratch import materialize
 
 # A part is read into memory whole: about 20 MB of typical lines.
 LINES_PER_PART = 250_000
@@ -85,6 +86,30 @@ class LandingArea:
         return _located(self.folder.spark.read.text(self.folder.path, **_READ_OPTIONS))
 
 
+def read_lines(files: Folder) -> DataFrame:
+    """The numbered lines of the text files in a folder, ready for landing.
+
+    A long file is read in blocks by many tasks. A line's number is its place in its block, plus
+    the lines of the blocks before it.
+    """
+    block = ["file_name", "file_block_start"]
+    lines = materialize(
+        files.spark.read.text(files.path).selectExpr(
+            *(f"_metadata.{name}" for name in block),
+            "monotonically_increasing_id() AS place",
+            "value AS line_text",
+        )
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
+    shifts = (
+        lines.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        .select(*block, (lines_so_far - F.col("last_place")).alias("shift"))
+    )
+    numbered = lines.join(materialize(shifts), block)
+    return numbered.selectExpr("file_name", "place + shift AS line_no", "line_text")
+
+
 def _located(parts: DataFrame) -> DataFrame:
     """Tell from each part's path which file it belongs to and at which line it starts."""
     path = F.col("_metadata.file_path")

@@ -122,9 +122,9 @@ class Journal:
     def read_before(self, batch: int) -> DataFrame:
         return self.table.read().where(F.col(BATCH) < batch).drop(BATCH)
 
-    def restart(self, rows: DataFrame, batch: int, note: Note | None = None) -> None:
-        """Forget all batches and begin again with this one."""
-        self.table.replace(_with_batch(rows, batch), BATCH, note)
+    def restart(self, rows: DataFrame) -> None:
+        """Forget all batches and begin with opening rows, which come before batch 0."""
+        self.table.replace(_with_batch(rows, -1), BATCH)
 
     def draft_batch(self, rows: DataFrame, batch: int, note: Note | None = None) -> Draft:
         """Write a batch without publishing it yet."""

@@ -73,8 +73,8 @@ def _judged(lines: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _split_plain(lines: DataFrame, entity: Entity) -> DataFrame:
-    fields = F.split("line_text", ",")
-    split = lines.withColumn("_fields", F.when(F.size(fields) == len(entity.fields), fields))
+    complete = F.when(F.size("_fields") == len(entity.fields), F.col("_fields"))
+    split = lines.withColumn("_fields", F.split("line_text", ",")).withColumn("_fields", complete)
     return split.withColumns(
         {
             _raw_name(field): empty_to_null(F.trim(F.get("_fields", position)))

@@ -63,11 +63,6 @@ class Database:
         """The published tables, as storage has them."""
         return [table for table in map(self.table, self.folder.children()) if table.exists()]
 
-    def attach(self) -> None:
-        """Enter the stored tables in this session's catalog, for use from SQL."""
-        for table in self.tables():
-            table.attach()
-
     def copy_from(self, database: str) -> None:
         """Become an independent copy of a catalog database, dropping tables that it lacks."""
         names = catalog.table_names(self.spark, database)

@@ -13,7 +13,7 @@ from tillhouse.runtime.scratch import fresh_folder
 from tillhouse.sources.extracts import extract_name
 from tillhouse.sources.landing import LandingArea
 from tillhouse.sources.layouts import KeyedTable
-from tillhouse.sources.tables import Database
+from tillhouse.sources.tables import Database, Table
 
 _LANDING = "landing"
 _EXTRACTS = "extracts"
@@ -57,14 +57,16 @@ class Warehouse:
     def layer(self, name: str) -> Database:
         return Database(f"{self.name}_{name}", self.root / name)
 
-    def stored_layers(self) -> list[Database]:
+    def stored_tables(self) -> list[Table]:
+        """The published tables of all layers."""
         others = (_LANDING, _EXTRACTS, _STREAMS, _BUILDS)
-        return [self.layer(name) for name in self.root.children() if name not in others]
+        layers = [self.layer(name) for name in self.root.children() if name not in others]
+        return [table for layer in layers for table in layer.tables()]
 
     def attach(self) -> None:
         """Enter all stored tables in this session's catalog, for use from SQL."""
-        for layer in self.stored_layers():
-            layer.attach()
+        for table in self.stored_tables():
+            table.attach()
 
     @property
     def extracts(self) -> Folder:

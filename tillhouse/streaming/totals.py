@@ -49,7 +49,6 @@ class CorrectedStoreTotals:
 
     # Versions of a sale compare by the time of their delivery, and then by these.
     _TIE_BREAKERS = ("amount", "quantity", "store_id", "transaction_time")
-    _FULL_EXTRACT_BATCH = -1
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.ledger = Journal(warehouse.work.table("store_totals_ledger"))
@@ -62,7 +61,7 @@ class CorrectedStoreTotals:
         """Total the full ``extract`` if there are no totals yet, then follow ``changes``."""
         if not self.report.exists():
             undated = extract.withColumn(EXTRACTED_AT, F.lit(None).cast(TIME))
-            self.ledger.restart(self._best_versions(undated), self._FULL_EXTRACT_BATCH)
+            self.ledger.restart(self._best_versions(undated))
             self.report.replace(self._add_up(self._signed(self.ledger.read(), 1)))
         return start_stream(changes, self.checkpoint, self.store, every)
 
@@ -111,7 +110,7 @@ class HourlyStoreSales:
     touches is computed again from them.
     """
 
-    _HOUR = ["store_id", "hour_start"]
+    _HOUR = ("store_id", "hour_start")
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.seen = Journal(warehouse.work.table("hourly_sales_seen"))
@@ -142,7 +141,7 @@ class HourlyStoreSales:
             touched = materialize(touched)
             nearby = self.seen.read_before(number).where(within_range_of(touched, "hour_start"))
             sales = new.unionByName(spread_join(nearby, touched, self._HOUR, "left_semi"))
-        untouched = self.report.read_months(months).join(touched, self._HOUR, "left_anti")
+        untouched = self.report.read_months(months).join(touched, touched.columns, "left_anti")
         self.report.replace_months(untouched.unionByName(self._totals(sales)), months)
 
     def read(self) -> DataFrame:
