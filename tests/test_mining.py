@@ -94,6 +94,14 @@ def test_ranking_through_hubs_equals_ranking_over_links(baskets, items):
     assert_rows(copurchase_rank(items, iterations=3, large_basket=LARGE), expected)
 
 
+def test_ranking_never_lists_a_huge_basket_per_product(spark):
+    huge = spark.range(50_000).selectExpr("-1L AS `group`", "id AS member")
+    large = spark.range(50_000).selectExpr("id DIV 10 AS `group`", "id AS member")
+    ranked = copurchase_rank(materialize(huge.union(large)), iterations=1, large_basket=LARGE)
+    alike = ranked.selectExpr("neighbour_count", "bigint(score * 1e9 + 0.5)").distinct()
+    assert_rows(alike, [(49_999, 20_000)])
+
+
 def test_components_follow_long_chains(spark):
     chain = random.Random(4).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), (900, 900), (801, 800), (800, 801), (802, 801)]

@@ -64,7 +64,8 @@ def test_replacing_months_leaves_the_files_of_other_months(spark, table):
     monthly.replace_months(republished, ["2023-02", None])
     assert_rows(monthly.read(), [("2023-01", 1), ("2023-02", 8)])
     assert set(january) < set(monthly.read().inputFiles())
-    assert table.unused_folders() == []
+    superseded = ["year_month=2023-02", "year_month=__HIVE_DEFAULT_PARTITION__"]
+    assert table.unused_folders() == [f"{table.folder.path}/version=1/{it}" for it in superseded]
 
 
 def test_a_batch_added_again_replaces_itself(spark, table):

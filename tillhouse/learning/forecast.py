@@ -31,7 +31,7 @@ def forecast_demand(sales: DataFrame, month: date) -> DataFrame:
     """Forecast each product's units in ``month`` from the sales before it.
 
     The decay of the smoothing is the one that would have forecast the month before best. The
-    product's units in that month and in ``month`` itself come along, to judge the forecast by.
+    product's units in that month and in ``month`` itself come along, to measure the forecast by.
     """
     age = month_number(F.lit(month)) - month_number("transaction_time")
     monthly = materialize(

@@ -82,22 +82,35 @@ def _products(links: DataFrame, hubs: DataFrame | None) -> DataFrame:
 def _further_neighbours(links: DataFrame, hubs: DataFrame) -> DataFrame:
     """Signed counts that add up to how many ``neighbours`` a product has through hubs alone.
 
-    Products that are in the same hubs reach the same products, so the reach is worked out once
-    for each such kind of product. A kind is identified by 128 bits of hashes of its hubs.
+    A product's largest hub counts by its size and is never listed. What its other hubs add is
+    listed once per kind of product, a kind being those that are in exactly the same hubs, as told
+    by 128 bits of hashes. Neighbours that a link has already counted are then taken off.
     """
     digests = (F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2))
-    kinds = materialize(hubs.groupBy("member").agg(F.struct(*digests).alias("kind")))
-    examples = kinds.groupBy("kind").agg(F.min("member").alias("member"))
-    hubs_of_kind = examples.join(hubs, "member").select("kind", "group")
-    reach = materialize(
-        spread_join(hubs, hubs_of_kind, ["group"], "inner")
-        .selectExpr("kind", "member AS neighbour")
+    kinds = materialize(
+        hubs.groupBy("member")
+        .agg(F.struct(*digests).alias("kind"), F.max(F.struct("weight", "group")).alias("hub"))
+        .selectExpr("member", "kind", "hub.group AS largest", "hub.weight AS neighbours")
+    )
+    in_largest = hubs.selectExpr("group AS largest", "member AS neighbour")
+    examples = kinds.groupBy("kind", "largest").agg(F.min("member").alias("member"))
+    other_hubs = examples.join(hubs, "member").where("group != largest").drop("member", "weight")
+    beyond = materialize(
+        spread_join(hubs, other_hubs, ["group"], "inner")
+        .selectExpr("kind", "largest", "member AS neighbour")
         .distinct()
+        .join(in_largest, in_largest.columns, "left_anti")
+    )
+    added = beyond.groupBy("kind").agg(F.count("*").alias("added"))
+    linked = spread_join(links, kinds, ["member"], "inner")
+    counted = linked.join(in_largest, in_largest.columns, "left_semi").unionByName(
+        linked.join(beyond, ["kind", "neighbour"], "left_semi")
+    )
+    return (
+        spread_join(kinds, added, ["kind"])
+        .selectExpr("member", "neighbours + coalesce(added, 0) AS neighbours")
+        .union(counted.selectExpr("member", "-1L"))
     )
-    others = reach.groupBy("kind").agg((F.count("*") - 1).alias("neighbours"))
-    reached = spread_join(kinds, others, ["kind"], "inner").select("member", "neighbours")
-    linked_too = spread_join(links, kinds, ["member"], "inner").join(reach, ["kind", "neighbour"])
-    return reached.union(linked_too.selectExpr("member", "-1L"))
 
 
 def _transitions(links: DataFrame, products: DataFrame) -> DataFrame:

@@ -72,8 +72,8 @@ class OverlapSearch:
         sized = spread_join(sized, large, ["group"], keys_like=memberships)
         sized = materialize(sized.withColumn("shards", shards))
         deferred = materialize(_largest_groups(sized, needed))
-        probes = sized.join(deferred, ["member", "group"], "left_anti")
-        return cls(sized, probes, deferred, needed)
+        kept = sized.where("shards > 1").join(deferred, ["member", "group"], "left_anti")
+        return cls(sized, sized.where("shards = 1").unionByName(kept), deferred, needed)
 
     def pairs(self) -> DataFrame:
         """Each qualifying pair once: ``a``, ``b``, ``size_a``, ``size_b`` and ``shared`` groups."""

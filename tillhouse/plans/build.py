@@ -30,7 +30,7 @@ from tillhouse.reports.monthly import (
     monthly_totals,
     store_product_month_report,
 )
-from tillhouse.runtime.scratch import scratch_scope
+from tillhouse.runtime.scratch import fresh_folder, scratch_scope
 from tillhouse.runtime.sizing import use_all_cores
 from tillhouse.runtime.threads import Submit, side_by_side
 from tillhouse.sources.folder import SourceFolder
@@ -123,7 +123,7 @@ class Build:
 
     def _rows_to_export(self, entity: Entity) -> DataFrame:
         if entity == LOCATION_HIERARCHY:
-            # The bridge must judge ids as their own loads will, which see empty text as null.
+            # The bridge must treat ids as their own loads will, which see empty text as null.
             return derive_bridge(lambda each: without_empty_text(self.source.table(each)))
         return use_all_cores(self.source.table(entity))
 
@@ -153,6 +153,13 @@ class Build:
         return loads
 
 
+def build(spark: SparkSession, source_dir: str, root: str, load_time: datetime) -> Warehouse:
+    """Build a whole warehouse under ``root``, replacing the tables of any earlier build."""
+    warehouse = Warehouse(spark, root)
+    Build.start(warehouse, SourceFolder(spark, source_dir), load_time).run()
+    return warehouse
+
+
 def measure_build(warehouse: Warehouse) -> DataFrame:
     """Control totals of each target and report: rows, sum of other tables' keys, and amount."""
 
@@ -194,9 +201,8 @@ def _totals(table: Table, *totals: Column) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build a whole warehouse and return the control totals of its targets and reports."""
-    warehouse = Warehouse.fresh(spark)
-    Build.start(warehouse, SourceFolder(spark, source_dir), FULL_EXTRACT_TIME).run()
-    return measure_build(warehouse)
+    root = fresh_folder(spark, "warehouse").path
+    return measure_build(build(spark, source_dir, root, FULL_EXTRACT_TIME))
 
 
 def resume_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,14 +1,20 @@
 """Statements against Spark's catalog. All tables are external, so none of them touches data."""
 
 from collections.abc import Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Tables that load side by side would otherwise race to create their layer.
+_CREATING_DATABASE = Lock()
+
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
-    if not spark.catalog.databaseExists(_name(database)):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {_literal(location)}")
+    name = _name(database)
+    with _CREATING_DATABASE:
+        if not spark.catalog.databaseExists(name):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(location)}")
 
 
 def table_names(spark: SparkSession, database: str) -> list[str]:

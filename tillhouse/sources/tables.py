@@ -194,11 +194,17 @@ class Table:
         self._register(self._current())
 
     def unused_folders(self) -> list[str]:
-        """The earlier version folders that hold none of the current rows."""
-        current = self._current()
-        used = set(current.partitions.values())
-        earlier = (version for version in self._versions() if version < current.number)
-        return [self._version_folder(version).path for version in earlier if version not in used]
+        """The folders of earlier versions, or of partitions in them, that hold no current rows."""
+        current, unused = self._current(), []
+        for version in self._versions():
+            folder = self._version_folder(version)
+            used = {name for name, holder in current.partitions.items() if holder == version}
+            if used:
+                names = folder.children(f"{current.partition_by}=")
+                unused += [(folder / name).path for name in names if name not in used]
+            elif version < current.number:
+                unused.append(folder.path)
+        return unused
 
     def _versions(self) -> list[int]:
         names = self.folder.children(_VERSION_PREFIX)
