@@ -53,6 +53,11 @@ def dirty(spark, dirty_dir) -> SourceFolder:
     return SourceFolder(spark, dirty_dir)
 
 
+@pytest.fixture(params=["sample", "dirty"])
+def any_source(request, spark, data_dir, dirty) -> SourceFolder:
+    return SourceFolder(spark, str(data_dir / "sf0.01")) if request.param == "sample" else dirty
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

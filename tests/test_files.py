@@ -88,11 +88,11 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert_rows(lines, [line for file in files.items() for line in file_lines(*file)])
 
 
-def test_the_landing_job_measures_what_was_delivered(spark, dirty):
+def test_the_landing_job_measures_what_was_delivered(spark, any_source):
     files = defaultdict(list)
-    for name, _, text in rows_of(dirty.delivered_lines()):
+    for name, _, text in rows_of(any_source.delivered_lines()):
         files[name].append(text)
-    assert_rows(land_extracts(spark, dirty.path), [measured(*file) for file in files.items()])
+    assert_rows(land_extracts(spark, any_source.path), [measured(*file) for file in files.items()])
 
 
 def parsed(spark, entity, texts):

@@ -136,9 +136,9 @@ def test_near_pairs(spark, crowded_block):
     assert_rows(near_pairs(rows, crowded_block), expected)
 
 
-def test_duplicate_customers(spark, dirty, any_size):
+def test_duplicate_customers(spark, any_source, any_size):
     people = []
-    for id, *parts in rows_of(known_rows(dirty, CUSTOMER)):
+    for id, *parts in rows_of(known_rows(any_source, CUSTOMER)):
         first, _, last, address = (" ".join((part or "").lower().split()) for part in parts)
         if first and last and address:
             people.append((id, f"{first} {last}", address))
@@ -148,4 +148,4 @@ def test_duplicate_customers(spark, dirty, any_size):
         if one[2] == other[2] and edit_distance(one[1], other[1]) <= 2
     ]
     assert {distance for *_, distance in expected} == {0, 1, 2}
-    assert_rows(match_duplicate_customers(spark, dirty.path), expected)
+    assert_rows(match_duplicate_customers(spark, any_source.path), expected)

@@ -65,6 +65,13 @@ def test_exact_copies_of_a_hot_key_are_spread(spark, as_if_large, hot_key):
         assert largest_partition_share(joined) < 0.4
 
 
+def test_a_hot_key_is_spread_even_from_a_single_partition(spark, as_if_large):
+    rows = spark.range(4000, numPartitions=1).selectExpr("id", "if(id % 4 > 0, 7, id) AS key")
+    with support.settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = spread_join(rows, spark.range(4000).selectExpr("id AS key", "id AS x"), ["key"])
+        assert largest_partition_share(joined) < 0.4
+
+
 def test_a_small_side_is_broadcast_unsalted(spark):
     plan = plan_of(spread_join(spark.range(10**9), spark.range(10), ["id"]))
     assert "BroadcastHashJoin" in plan

@@ -43,10 +43,9 @@ def spread_join(
     if is_hot is None:
         return rows.join(other, on, how)
 
-    # The salt is a row's input partition: unlike a random number it is the same when a task is
-    # retried, and unlike a hash of the row it also separates exact copies.
+    ids = [name for name, kind in sampled.dtypes if kind == "bigint" and name in rows.columns]
     salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salted = rows.withColumn("_salt", _salt([name for name in ids if name not in on], salts))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
@@ -69,3 +68,12 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     frequent = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
     hashes = [row.hash for row in frequent.take(MAX_HOT_KEYS)]
     return key_hash.isin(hashes) if hashes else None
+
+
+def _salt(other_ids: list[str], salts: Column) -> Column:
+    """A salt that, unlike a random one, is the same when a task is retried.
+
+    Another id separates the rows of a partition, and the partition separates exact copies.
+    """
+    within_partition = F.pmod(F.hash(other_ids[0]), salts) if other_ids else 0
+    return (F.spark_partition_id() + within_partition) % salts
