@@ -19,7 +19,7 @@ from tillhouse.plans.history import customer_history, record_history
 from tillhouse.plans.load import land_entity, load_entity, merge_deliveries, replace_target
 from tillhouse.plans.merges import merge_restamp
 from tillhouse.plans.refresh import refresh, refresh_warehouse, summarize_sales
-from tillhouse.plans.repairs import HeldSales
+from tillhouse.plans.repairs import HeldSales, LateCustomerSales, remap_keys
 from tillhouse.reports.monthly import STORE_PRODUCT_MONTH_SALES, store_product_month_totals
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.layouts import Journal, MonthlyTable
@@ -159,3 +159,32 @@ def test_held_sales_are_released_exactly_once(spark, warehouse, monkeypatch):
     fact = sales.fact.read().select("id", "product_key", "released_at")
     assert_rows(fact, [(0, 0, None), (1, 10, WEEKS[1]), (2, 20, WEEKS[2])])
     assert_rows(sales.held.read().select("id"), [(3,)])
+
+
+def test_backfilling_again_never_changes_a_key_that_is_set(spark, warehouse):
+    def customers(*members):
+        schema = "id bigint, customer_key bigint, arrived_at timestamp_ntz"
+        return Lookup(Parent(CUSTOMER), frame(spark, members, schema))
+
+    sales = LateCustomerSales(warehouse.work.table("sales"))
+    rows = frame(spark, [(1, 1), (2, 2), (3, 3), (4, None)], "id bigint, customer_id bigint")
+    sales.load(rows, customers((1, 10, None)))
+    sales.backfill(customers((2, 20, WEEKS[0])))
+    sales.backfill(customers((1, 77, None), (2, 88, WEEKS[0]), (3, 30, WEEKS[1])))
+    stored = sales.table.read().select("id", "customer_key", "resolved_at")
+    assert_rows(stored, [(1, 10, None), (2, 20, WEEKS[0]), (3, 30, WEEKS[1]), (4, None, None)])
+
+
+def test_a_remapped_target_keeps_its_other_columns_and_still_merges(spark, warehouse):
+    def load(entity, rows):
+        replace_target(warehouse, entity, frame(spark, rows, entity.schema), FULL_EXTRACT_TIME)
+
+    load(COUNTRY, [(5, "Old")])
+    load(REGION, [(1, 5, "Coast")])
+    load(COUNTRY, [(2, "New"), (5, "Old")])
+    regions = warehouse.target_of(REGION)
+    remap_keys(regions.table, *warehouse.lookups(REGION))
+    delivery = frame(spark, [(2, 2, "Hills", WEEKS[0])], REGION.delivery_schema)
+    merge_deliveries(warehouse, REGION, delivery)
+    stored = regions.read().select("region_key", "region_desc", "old_country_key", "country_key")
+    assert_rows(stored, [(1, "Coast", 1, 2), (2, "Hills", None, 1)])

@@ -7,9 +7,13 @@ import pytest
 
 from tests.samples import sale, write_source
 from tests.support import assert_rows
-from tillhouse.plans.build import build
+from tillhouse.model.retail import LOCATION_HIERARCHY
+from tillhouse.plans.build import Build, build
+from tillhouse.plans.refresh import refresh
 from tillhouse.plans.resolution import resolve_bridge_keys, resolve_fact_keys
 from tillhouse.quality.constraints import audit_foreign_keys
+from tillhouse.reports.star import publish_star
+from tillhouse.sources.folder import SourceFolder
 
 LOADED = datetime(2030, 5, 6, 7, 8)
 AUDIT = ["active_flag", "created_at", "updated_at"]
@@ -79,3 +83,19 @@ def test_unused_members_show_as_padding(spark, source_dir):
     assert_rows(facts.select("product_key", "customer_key"), [(2, None), (None, 2)])
     bridge = resolve_bridge_keys(spark, source_dir).where("id IS NULL")
     assert_rows(bridge.select("store_key", "region_key", "country_key"), [(None, None, 2)])
+
+
+def test_an_unstaged_load_and_a_refresh_give_the_same_tables(spark, source_dir, table, warehouse):
+    source = SourceFolder(spark, source_dir)
+    Build.start(warehouse, source, LOADED).load(LOCATION_HIERARCHY, through_extracts=False)
+    refresh(warehouse, source, LOADED)
+    for name in ("target.location_hierarchy", "reports.store_product_month_sales"):
+        assert_rows(spark.table(f"{warehouse.name}_{name}"), table(name).collect())
+
+
+def test_republishing_a_month_leaves_the_others(spark, source_dir, warehouse, tmp_path):
+    doubled = [(*row[:5], row[5] * 2, *row[6:]) for row in TABLES["retail_sales"]]
+    corrected = write_source(tmp_path / "corrected", {**TABLES, "retail_sales": doubled})
+    publish_star(warehouse, SourceFolder(spark, source_dir))
+    star = publish_star(warehouse, SourceFolder(spark, corrected), ["2023-12"])
+    assert_rows(star.select("id", "quantity"), [(1, 4), (2, 6), (3, 1), (4, 4)])

@@ -119,6 +119,7 @@ def _rank_core(customers: DataFrame, weights: np.ndarray, length: int) -> DataFr
             unowned, best_seller = (
                 np.take_along_axis(mask, by_score, axis=1) for mask in (unowned, best_seller)
             )
+            # Best sellers beyond their places go to the back, and owned products behind those.
             surplus = best_seller & (np.cumsum(best_seller, axis=1) > best_seller_places)
             tier = np.where(unowned, surplus, 2).astype(np.int8)
             chosen = np.argsort(tier, axis=1, kind="stable")[:, :length]

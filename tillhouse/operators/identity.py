@@ -27,7 +27,8 @@ def summarize_keys(rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
             F.max(image).alias("greatest"),
             F.count("*").alias("copies"),
         )
-        .select(*key, "least.*", "copies", F.expr("least != greatest AS conflicting"))
+        .withColumn("conflicting", F.expr("copies > 1 AND least != greatest"))
+        .select(*key, "least.*", "copies", "conflicting")
     )
 
 

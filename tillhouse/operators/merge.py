@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import load_timestamp
 from tillhouse.model.specs import ARRIVED_AT, EXTRACTED_AT, TIME, Entity
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.numbering import continue_numbering, number_rows
 from tillhouse.runtime.scratch import materialize_if_large
 
@@ -42,7 +43,7 @@ def merge(target: DataFrame, changes: DataFrame, entity: Entity, rekey: bool = F
     new = materialize_if_large(first.join(matched, entity.id, "left_anti"))
     keyed = continue_numbering(new, target, entity.key, [EXTRACTED_AT, entity.id])
     inserted = _inserted(keyed, entity, F.col(EXTRACTED_AT), arrived_at=F.col(EXTRACTED_AT))
-    delivered = _updated(matched.unionByName(inserted).join(last, entity.id), entity).drop("last")
+    delivered = _updated(union_all([matched, inserted]).join(last, entity.id), entity).drop("last")
     if rekey:
         unkeyed = materialize_if_large(delivered.drop(entity.key))
         delivered = number_rows(unkeyed, entity.key, [entity.id])

@@ -59,7 +59,8 @@ def replace_target(
 ) -> None:
     """Replace the entity's work, quarantine and target tables from staged rows.
 
-    Parents' keys come from their stored targets unless ``lookups`` are given.
+    None of the three is published until all are written. Parents' keys come from their stored
+    targets unless ``lookups`` are given.
     """
     lookups = warehouse.lookups(entity) if lookups is None else lookups
     key = [entity.id]
@@ -67,8 +68,10 @@ def replace_target(
         project(accepted_rows(staged, key, lookups), entity.work_schema)
     )
     work = work_draft.read()
-    _check_required_keys(work, entity)
-    work_draft.publish()
+
+    def checked_work() -> Draft:
+        _check_required_keys(work, entity)
+        return work_draft
 
     def quarantine() -> Draft:
         rejected = rejected_rows(staged, work, key, lookups)
@@ -78,7 +81,7 @@ def replace_target(
         rows = initial_target(work, entity, load_time)
         return warehouse.target_of(entity).draft(rows, count_if_large(work), note)
 
-    for draft in run_together(warehouse.spark, quarantine, target):
+    for draft in run_together(warehouse.spark, checked_work, quarantine, target):
         draft.publish()
 
 

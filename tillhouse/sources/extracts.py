@@ -27,6 +27,10 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+
+# An extract is read once, so a third less time to write it is worth a fifth more bytes.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 _BAD_RECORD = "_bad_record"
 
 
@@ -39,9 +43,8 @@ def write_extract(rows: DataFrame, folder: Folder, compress: bool = False) -> No
     times = [field.name for field in rows.schema if field.dataType == TIME]
     formatted = rows.withColumns({name: format_timestamp(F.col(name)) for name in times})
     writer = formatted.toDF(*(name.upper() for name in rows.columns)).write
-    writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(
-        folder.path, mode="overwrite", lineSep="\n", compression="gzip" if compress else "none"
-    )
+    writer.options(**_DIALECT, **(_GZIP if compress else {}), maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(folder.path, mode="overwrite", emptyValue="", lineSep="\n")
 
 
 def read_extract(folder: Folder, schema: StructType) -> DataFrame:

@@ -134,19 +134,23 @@ class HourlyStoreSales:
             lambda: self.seen.add(unseen_rows(placed, number, self.seen, "hour_start"), number),
             lambda: self.rejected.add(unplaced, number),
         )
-        sales = new = self.seen.read_batch(number)
-        months = months_of(new.select(year_month_label("hour_start").alias(YEAR_MONTH)))
-        touched = new.select(*self._HOUR).distinct()
+        self._revise_hours(number)
+
+    def read(self) -> DataFrame:
+        return self.report.read().drop(YEAR_MONTH)
+
+    def _revise_hours(self, number: int) -> None:
+        """Recompute the hours that a batch touches, from its sales and their earlier ones."""
+        sales = self.seen.read_batch(number)
+        months = months_of(sales.select(year_month_label("hour_start").alias(YEAR_MONTH)))
+        touched = sales.select(*self._HOUR).distinct()
         if self.seen.has_rows_before(number):
             touched = materialize(touched)
             nearby = self.seen.read_before(number).where(within_range_of(touched, "hour_start"))
-            sales = new.unionByName(spread_join(nearby, touched, self._HOUR, "left_semi"))
+            sales = sales.unionByName(spread_join(nearby, touched, self._HOUR, "left_semi"))
         untouched = self.report.read_months(months).join(touched, touched.columns, "left_anti")
         self.report.replace_months(untouched.unionByName(self._totals(sales)), months)
 
-    def read(self) -> DataFrame:
-        return self.report.read().drop(YEAR_MONTH)
-
     def _totals(self, sales: DataFrame) -> DataFrame:
         totals = sales.groupBy(*self._HOUR).agg(
             F.count("*").alias("sale_count"),
