@@ -63,6 +63,13 @@ def test_percentiles_of_amounts_too_long_for_a_double(spark):
     assert rows_of(estimates.amount_percentiles(sales)) == [(100, 3, middle, top, top)]
 
 
+def test_one_huge_amount_changes_no_other_store(spark):
+    usual = spark.range(20_000).selectExpr("1L AS store_id", "CAST(id AS decimal(20, 2)) AS amount")
+    huge = frame(spark, [(2, Decimal(10**17))], "store_id bigint, amount decimal(20, 2)")
+    with_huge = estimates.amount_percentiles(usual.coalesce(1).union(huge))
+    assert rows_of(with_huge)[:1] == rows_of(estimates.amount_percentiles(usual.coalesce(1)))
+
+
 def test_heavy_hitters(spark, source_dir):
     columns = ("store_id", "product_id", "customer_id")
     sales = query(source_dir, f"SELECT {', '.join(columns)} FROM retail_sales")

@@ -53,6 +53,15 @@ def test_segments_are_tight(spark, sample_dir):
     assert distances[customers.index, customers.segment].sum() <= (points**2).sum().sum() / 3
 
 
+def test_buying_habits_count_only_real_purchases(spark):
+    morning, evening, next_day = datetime(2023, 1, 1), datetime(2023, 1, 1, 23), datetime(2023, 1, 2)
+    counted = [(morning, 1, "2.50"), (morning, 1, "2.50"), (evening, 2, "1"), (next_day, 6, "4")]
+    ignored = [(None, 1, "9"), (morning, 0, "9"), (morning, 1, "0"), (morning, 1, None)]
+    rows = [sale(1, 1, 1, customer, *each) for each in counted + ignored for customer in (7, None)]
+    habits = segments.buying_habits(frame(spark, rows, SALES.schema))
+    assert_rows(habits.select("customer_id", *segments.MEASURES), [(7, 2, 10, 2.5)])
+
+
 def test_a_stored_segment_model_scores_like_the_fitted_one(warehouse, dirty):
     habits = segments.buying_habits(dirty.table(SALES))
     model = segments.SegmentModel.fit(habits)
@@ -150,11 +159,25 @@ def test_recommendations_hit_as_often_as_best_sellers_and_differ_from_them(spark
     assert novel >= 1.9 * len(history)
 
 
-def test_lists_are_filled_from_beyond_an_exhausted_core_range(spark):
-    owned = {1: range(8), 2: range(7), 3: range(3), 4: range(2), 5: range(1)}
-    time = datetime(2023, 1, 1)
-    rows = [sale(1, product=each, customer=id, time=time) for id in owned for each in owned[id]]
+def recommended(spark, owned, later=(), **options):
+    bought = [(id, each, datetime(2023, 1, 1)) for id in owned for each in owned[id]]
+    bought += [(id, each, datetime(2023, 10, 1)) for id, each in later]
+    rows = [sale(1, product=each, customer=id, time=time) for id, each, time in bought]
     sales = frame(spark, rows, SALES.schema)
-    lists = lists_of(recommend.recommendations(sales, recommend.CUTOFF, length=3, core_range=3))
-    expected = {2: [7], 3: [3, 4, 5], 4: [2, 3, 4], 5: [1, 2, 3]}
-    assert {customer: sorted(products) for customer, products in lists.items()} == expected
+    return lists_of(recommend.recommendations(sales, recommend.CUTOFF, **options))
+
+
+def test_a_list_is_short_only_if_nothing_else_was_sold(spark):
+    owned = {1: range(8), 2: range(7), 3: range(3), 4: range(2), 5: range(1)}
+    lists = recommended(spark, owned, length=3, tastes=1)
+    assert lists == {2: [7], 3: [3, 4, 5], 4: [2, 3, 4], 5: [1, 2, 3]}
+
+
+def test_rare_purchases_decide_a_list_and_later_ones_do_not(spark):
+    many = {id: [each for each in range(8) if each != id % 8] for id in range(160)}
+    few = {id: [each for each in range(100, 108) if each != 100 + id % 8] for id in range(200, 280)}
+    owned = many | few | {900: [1, 2, 3], 901: [101, 102, 103]}
+    lists = recommended(spark, owned, length=2, tastes=2)
+    assert max(lists[900]) < 100 <= min(lists[901])
+    later = [(id, product) for id in owned for product in (107, 555)] + [(999, 1)]
+    assert recommended(spark, owned, later, length=2, tastes=2) == lists

@@ -21,9 +21,6 @@ from tillhouse.sources.members import known_rows
 
 FOLDS = 10
 
-# A word votes for its most frequent subcategories only. Any further share is below a sixth.
-VOTES_PER_WORD = 5
-
 
 def suggest_subcategories(products: DataFrame, subcategories: DataFrame) -> DataFrame:
     """Each product with whether it is ``labelled`` by a known subcategory, and a suggestion."""
@@ -68,12 +65,8 @@ def _votes(labelled_words: DataFrame) -> DataFrame:
     word = Window.partitionBy("word", "fold")
     # One is added below the line so that a word seen once does not pass for a certainty.
     share = F.col("products") / (F.sum("products").over(word) + 1)
-    return (
-        counts.withColumn("vote", (F.pow(share, 2) * 1e6).cast("bigint"))
-        .withColumn("position", F.row_number().over(word.orderBy(F.desc("products"), "label")))
-        .where(F.col("position") <= VOTES_PER_WORD)
-        .select("word", "fold", "label", "vote")
-    )
+    vote = (F.pow(share, 2) * 1e6).cast("bigint")
+    return counts.select("word", "fold", "label", vote.alias("vote"))
 
 
 def _another_label(described: DataFrame) -> Column:

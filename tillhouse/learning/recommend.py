@@ -1,16 +1,13 @@
 """Recommending products that a customer has not bought yet.
 
-The model is a linear item-to-item regression (Steck, "Embarrassingly Shallow Autoencoders for
-Sparse Data", 2019) over the core range: a fixed number of the most widely bought products. Its size
-does not depend on the data. Tasks add up its Gram matrix and score their own customers, so neither
-pairs of products nor pairs of customer and product are ever shuffled.
+The model is a mixture of tastes, each a distribution over the whole range, fitted to every purchase
+by expectation-maximisation. A customer is offered the products that those of the same taste buy
+most. Each step is a join and an aggregation whose size is that of the purchases, so neither pairs
+of products nor all pairs of customer and product ever arise.
 """
 
-from collections.abc import Iterator
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,146 +16,115 @@ from tillhouse.model.retail import SALES
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.skew import spread_join
 from tillhouse.runtime.scratch import materialize, scratch_scope
+from tillhouse.runtime.sizing import expanding_tasks
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.warehouse import Warehouse
 
 CUTOFF = date(2023, 10, 1)
-CORE_RANGE = 400
+TASTES = 24
+ITERATIONS = 6
 
-# The ridge penalty per customer.
-REGULARIZATION = 0.1
+# Each product starts with so many imagined buyers of average taste, so a rare one says little.
+PRIOR_BUYERS = 20
 
-# So many places of a list are kept for products that a list of best sellers would not show.
-DISCOVERY_PLACES = 2
+# Shares and evidence are counted in whole thousandths, so sums do not depend on their order.
+_UNIT = 1000
 
 
 def recommendations(
-    sales: DataFrame, cutoff: date, length: int = 10, core_range: int = CORE_RANGE
+    sales: DataFrame, cutoff: date, length: int = 10, tastes: int = TASTES
 ) -> DataFrame:
     """For each customer with a purchase before ``cutoff``, a ranked list of new products.
 
-    A customer who has exhausted the core range is offered the most widely bought products beyond
-    it, so a list is short only if nothing else was ever sold.
+    Any product can be offered, so a list is short only if nothing else was ever sold.
     """
-    purchases = materialize(
-        sales.where(is_before("transaction_time", cutoff) & (F.col("quantity") > 0))
-        .select("customer_id", "product_id")
-        .dropna()
-        .distinct()
+    bought = sales.where(is_before("transaction_time", cutoff) & (F.col("quantity") > 0))
+    pairs = bought.select("customer_id", "product_id").dropna().distinct()
+    purchases = materialize(pairs.repartition(expanding_tasks(sales), *pairs.columns))
+    customers = materialize(_fit_tastes(purchases, tastes))
+    owned = spread_join(purchases, customers, ["customer_id"], "inner")
+    ranking = materialize(_rank_products(owned, tastes))
+    owned = spread_join(owned, ranking, ["taste", "product_id"], "inner")
+    offers = _first_not_owned(
+        materialize(owned.select("customer_id", "taste", "position")),
+        customers.withColumn("position", F.col("taste").cast("long") * (ranking.count() // tastes)),
+        length,
     )
-    products = _by_popularity(purchases)
-    core_size = min(core_range, products.count())
-    owned = spread_join(purchases, products, ["product_id"], "inner")
-    in_core = F.when(F.col("position") < core_size, F.col("position"))
-    customers = materialize(owned.groupBy("customer_id").agg(F.collect_list(in_core).alias("core")))
-    lists = _rank_core(customers, _fit(customers, core_size), length)
-    listed = (core_size - F.size("core")).alias("listed")
-    short = customers.select("customer_id", listed).where(F.col("listed") < length)
-    if not short.isEmpty():
-        lists = lists.unionByName(_fill_up(materialize(short), owned, core_size, length))
-    named = spread_join(materialize(lists), products, ["position"], "inner")
+    named = spread_join(materialize(offers), ranking, ["taste", "position"], "inner")
     return named.select("customer_id", "list_rank", "product_id")
 
 
-def _by_popularity(purchases: DataFrame) -> DataFrame:
-    """Each product's ``position``, from 0 for the one with the most buyers."""
-    buyers = purchases.groupBy("product_id").agg((-F.count("*")).alias("descending_buyers"))
-    ranked = number_rows(materialize(buyers), "position", ["descending_buyers", "product_id"], 0)
-    return materialize(ranked.drop("descending_buyers"))
+def _fit_tastes(purchases: DataFrame, tastes: int) -> DataFrame:
+    """Each customer's likeliest ``taste``, from a start that a hash of the id decides."""
+    each = range(tastes)
+    dealt = F.pmod(F.xxhash64("customer_id"), F.lit(tastes)).alias("taste")
+    shares = _wholly(purchases.select("customer_id", dealt).distinct(), tastes)
+    for _ in range(ITERATIONS):
+        weighted = spread_join(purchases, shares, ["customer_id"], "inner")
+        products = _buyers_by_taste(weighted, tastes)
+        # A customer's own share is left out, or everyone would confirm where they started.
+        lifts = (f"ln((buyers{k} - share{k}) / (weight{k} * (buyers - {_UNIT})))" for k in each)
+        evidence = (
+            spread_join(weighted, products, ["product_id"], "inner", keys_like=purchases)
+            .groupBy("customer_id")
+            .agg(F.array(*(F.expr(f"sum(bigint({lift} * {_UNIT}))") for lift in lifts)).alias("fit"))
+        )
+        odds = evidence.selectExpr(
+            "customer_id",
+            "int(array_position(fit, array_max(fit)) - 1) AS taste",
+            f"transform(fit, own -> exp((own - array_max(fit)) / {_UNIT})) AS odds",
+        ).withColumn("total", F.expr("aggregate(odds, 0D, (total, more) -> total + more)"))
+        normalised = (f"bigint(odds[{k}] / total * {_UNIT}) AS share{k}" for k in each)
+        shares = materialize(odds.selectExpr("customer_id", "taste", *normalised))
+    return shares.select("customer_id", "taste")
+
+
+def _wholly(rows: DataFrame, tastes: int) -> DataFrame:
+    """Give each row's whole share to its ``taste``."""
+    return rows.selectExpr("*", *(f"if(taste = {k}, {_UNIT}L, 0L) AS share{k}" for k in range(tastes)))
+
+
+def _buyers_by_taste(weighted: DataFrame, tastes: int) -> DataFrame:
+    """Each product's buyers, in all and by taste, imagined ones included; and each taste's weight."""
+    sums = [F.sum(f"share{k}").alias(f"share{k}") for k in range(tastes)]
+    products = materialize(weighted.groupBy("product_id").agg(F.count("*").alias("real"), *sums))
+    totals = [(total or 0) + _UNIT for total in products.agg(*sums).first()]
+    weights = [f"{total / sum(totals):.17e}" for total in totals]
+    prior = PRIOR_BUYERS * _UNIT
+    return products.selectExpr(
+        "product_id",
+        f"`real` * {_UNIT} + {prior} AS buyers",
+        *(f"share{k} + {prior} * {weight} AS buyers{k}" for k, weight in enumerate(weights)),
+        *(f"{weight} AS weight{k}" for k, weight in enumerate(weights)),
+    )
 
 
-def _ownership_reader(core_size: int):
-    """A function from a batch of customers to their 0/1 matrix of core products.
+def _rank_products(owned: DataFrame, tastes: int) -> DataFrame:
+    """Every product once for each ``taste``, with a ``position`` that runs through the tastes."""
+    descending = F.array(*(-F.col(f"buyers{k}") for k in range(tastes)))
+    scored = _buyers_by_taste(_wholly(owned, tastes), tastes).select(
+        "product_id", F.posexplode(descending).alias("taste", "descending")
+    )
+    order = ["taste", "descending", "product_id"]
+    return number_rows(materialize(scored), "position", order, start=0).drop("descending")
 
-    It is a closure so that it travels with the task, and executors need not have this package.
-    """
 
-    def read(batch: pa.RecordBatch) -> np.ndarray:
-        core = batch["core"]
-        rows = np.repeat(np.arange(len(core)), core.value_lengths().to_numpy())
-        matrix = np.zeros((len(core), core_size), dtype=np.float32)
-        matrix[rows, core.flatten().to_numpy()] = 1
-        return matrix
-
-    return read
-
-
-def _fit(customers: DataFrame, core_size: int) -> np.ndarray:
-    """The weights with which owning one core product predicts owning each other one."""
-    ownership = _ownership_reader(core_size)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = np.zeros(core_size * core_size, dtype=np.int64)
-        for matrix in map(ownership, batches):
-            both += (matrix.T @ matrix).astype(np.int64).ravel()
-        cells = np.flatnonzero(both)
-        yield pa.record_batch({"cell": cells, "buyers": both[cells]})
-
-    parts = customers.mapInArrow(add_up, "cell bigint, buyers bigint")
-    cells = parts.groupBy("cell").agg(F.sum("buyers").alias("buyers")).toArrow()
-    gram = np.eye(core_size) * REGULARIZATION * customers.count()
-    gram.flat[cells["cell"].to_numpy()] += cells["buyers"].to_numpy()
-    # Not np.linalg.inv: OpenBLAS 0.3.30 deadlocks in it after a fork, as when Spark was launched.
-    inverse = np.linalg.pinv(gram, hermitian=True)
-    weights = np.eye(core_size) - inverse / np.diag(inverse)
-    # Whole numbers add up exactly, so a score does not depend on how customers are batched.
-    return np.rint(weights * 1e9)
-
-
-def _rank_core(customers: DataFrame, weights: np.ndarray, length: int) -> DataFrame:
-    """Each customer's best unowned core products, as ``list_rank`` and ``position``."""
-    ownership = _ownership_reader(len(weights))
-    best_seller_places = max(length - DISCOVERY_PLACES, 0)
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owned = ownership(batch)
-            unowned = owned == 0
-            best_seller = unowned & (np.cumsum(unowned, axis=1) <= length)
-            by_score = np.argsort(-(owned @ weights), axis=1, kind="stable")
-            unowned, best_seller = (
-                np.take_along_axis(mask, by_score, axis=1) for mask in (unowned, best_seller)
-            )
-            # Best sellers beyond their places go to the back, and owned products behind those.
-            surplus = best_seller & (np.cumsum(best_seller, axis=1) > best_seller_places)
-            tier = np.where(unowned, surplus, 2).astype(np.int8)
-            chosen = np.argsort(tier, axis=1, kind="stable")[:, :length]
-            rows, places = np.nonzero(np.take_along_axis(unowned, chosen, axis=1))
-            yield pa.record_batch(
-                {
-                    "customer_id": batch["customer_id"].take(rows),
-                    "list_rank": (places + 1).astype(np.int32),
-                    "position": by_score[rows, chosen[rows, places]],
-                }
-            )
-
-    return customers.mapInArrow(rank, "customer_id bigint, list_rank int, position bigint")
-
-
-def _fill_up(short: DataFrame, owned: DataFrame, core_size: int, length: int) -> DataFrame:
-    """The rest of each list that the core range leaves short: the next positions not owned.
+def _first_not_owned(owned: DataFrame, starts: DataFrame, length: int) -> DataFrame:
+    """Each customer's first ``length`` positions from their start that they do not own.
 
     These lie within ``length`` of the start of one of the first ``length`` gaps in what the
-    customer owns, so even a customer who owns nearly everything has few candidates. Positions past
-    the last product fall away when they are looked up.
+    customer owns, so even a house account has few candidates. Positions past the end of a taste
+    fall away when they are looked up.
     """
-    held = ["customer_id", "position"]
-    beyond = spread_join(owned.where(f"position >= {core_size}"), short, ["customer_id"], "inner")
-    beyond = materialize(beyond.select(*short.columns, "position"))
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("position"))
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("position"))
 
-    def first_not_owned(candidates: DataFrame) -> DataFrame:
-        free = candidates.join(beyond, held, "left_anti")
-        return free.withColumn("place", place).where(F.col("place") <= length)
+    def first_free(candidates: DataFrame) -> DataFrame:
+        free = candidates.join(owned, owned.columns, "left_anti")
+        return free.withColumn("list_rank", rank).where(F.col("list_rank") <= length)
 
-    after_owned = beyond.withColumn("position", F.col("position") + 1)
-    gaps = first_not_owned(after_owned.union(short.withColumn("position", F.lit(core_size))))
+    gaps = first_free(owned.withColumn("position", F.col("position") + 1).unionByName(starts))
     following = F.expr(f"explode(sequence(position, position + {length - 1})) AS position")
-    return (
-        first_not_owned(gaps.select(*short.columns, following).distinct())
-        .selectExpr("customer_id", "listed + place AS list_rank", "position")
-        .where(F.col("list_rank") <= length)
-    )
+    return first_free(gaps.select("customer_id", "taste", following).distinct())
 
 
 @scratch_scope()

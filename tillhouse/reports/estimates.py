@@ -5,7 +5,6 @@ customer with a large share of the sales costs no more than any other.
 """
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import month_start_date, year_month_label
 from tillhouse.model.retail import SALES
 from tillhouse.operators.frames import without_nulls
-from tillhouse.operators.quantiles import exact_quantiles
+from tillhouse.operators.skew import spread_join
 from tillhouse.runtime.scratch import materialize_if_large
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.members import known_rows
@@ -25,9 +24,6 @@ HLL_PRECISION = 13
 # A percentile's rank is off by at most the number of values divided by this.
 PERCENTILE_ACCURACY = 2000
 
-# Up to here an amount has at most 15 digits, all of which a double keeps.
-_MAX_EXACT_IN_DOUBLE = 10**13
-
 # A frequent-items sketch that tracks this many values miscounts by under 0.05% of its input.
 TRACKED_VALUES = 4000
 
@@ -66,23 +62,26 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
 def amount_percentiles(sales: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of each store's amounts: real amounts, within 0.05% by rank.
 
-    The sketch holds doubles. Should an amount be too long for one, the percentiles are exact.
+    The sketch holds doubles, which can lose the last digits of a long amount. Each estimate is
+    therefore traced back to the store's greatest amount that rounds to it.
     """
-    amounts = without_nulls(sales, "store_id", "amount")
-    too_long = ~F.col("amount").between(-_MAX_EXACT_IN_DOUBLE, _MAX_EXACT_IN_DOUBLE)
-    if amounts.where(too_long).isEmpty():
-        fractions = [percent / 100 for percent in percents]
-        count, found = F.count("*"), F.percentile_approx("amount", fractions, PERCENTILE_ACCURACY)
-    else:
-        fractions = [Fraction(percent, 100) for percent in percents]
-        amounts = exact_quantiles(amounts, "store_id", "amount", fractions)
-        count = F.max("group_size")
-        found = F.sort_array(F.collect_list(F.struct("quantile", "amount")))["amount"]
-    return (
-        amounts.groupBy("store_id")
-        .agg(count.alias("sale_count"), found.alias("found"))
-        .withColumns({f"p{each}": F.get("found", index) for index, each in enumerate(percents)})
-        .drop("found")
+    amounts = without_nulls(sales, "store_id", "amount").selectExpr(
+        "store_id", "amount", "double(amount) AS rounded"
+    )
+    fractions = [percent / 100 for percent in percents]
+    sketched = amounts.groupBy("store_id").agg(
+        F.count("*").alias("sale_count"),
+        F.percentile_approx("rounded", fractions, PERCENTILE_ACCURACY).alias("found"),
+    )
+    estimates = materialize_if_large(
+        sketched.select("store_id", "sale_count", F.posexplode("found").alias("index", "rounded"))
+    )
+    traced = spread_join(amounts, estimates, ["store_id", "rounded"], "inner")
+    return traced.groupBy("store_id", "sale_count").agg(
+        *(
+            F.max(F.when(F.col("index") == index, F.col("amount"))).alias(f"p{percent}")
+            for index, percent in enumerate(percents)
+        )
     )
 
 
