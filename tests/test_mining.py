@@ -14,8 +14,10 @@ from tillhouse.mining.centrality import copurchase_rank
 from tillhouse.mining.identities import match_duplicate_customers
 from tillhouse.model.retail import CUSTOMER, SALES
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.overlap import OverlapSearch
 from tillhouse.operators.similar_text import near_pairs
 from tillhouse.runtime.scratch import materialize
+from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.members import known_rows
 
 LARGE = 6
@@ -102,6 +104,34 @@ def test_ranking_never_lists_a_huge_basket_per_product(spark):
     assert_rows(alike, [(49_999, 20_000)])
 
 
+def test_overlapping_large_baskets_store_no_pairs(spark, monkeypatch):
+    rng, stored_rows = random.Random(3), []
+    baskets = [set(rng.sample(range(1500), 400)) for _ in range(30)]
+
+    def counting(rows):
+        stored = materialize(rows)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("tillhouse.mining.centrality.materialize", counting)
+    rows = [(number, product) for number, basket in enumerate(baskets) for product in basket]
+    ranked = copurchase_rank(frame(spark, rows, "`group` bigint, member bigint"), iterations=1)
+    expected = [
+        (product, len(set().union(*(basket for basket in baskets if product in basket))) - 1)
+        for product in set().union(*baskets)
+    ]
+    assert_rows(ranked.drop("score"), expected)
+    assert max(stored_rows) <= len(rows)
+
+
+def test_most_meetings_of_products_with_a_common_buyer_are_filtered_out(spark, data_dir):
+    sales = SourceFolder(spark, str(data_dir / "sf0.01")).table(SALES)
+    bought = sales.selectExpr("product_id AS member", "customer_id AS group").dropna().distinct()
+    search = OverlapSearch.prepare(bought, lambda a, b: (a + b) / 6, 10, min_meetings=4)
+    unfiltered = bought.groupBy("group").count().selectExpr("sum(count * (count - 1) / 2)").first()
+    assert search.meetings().count() < unfiltered[0] / 4
+
+
 def test_components_follow_long_chains(spark):
     chain = random.Random(4).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), (900, 900), (801, 800), (800, 801), (802, 801)]

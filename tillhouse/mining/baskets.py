@@ -56,7 +56,7 @@ def frequent_sets(
     held = search.shared_groups(pairs).selectExpr("group", "a AS p1", "b AS p2", "size_b AS size")
     for set_size in range(3, max_size + 1):
         products = [f"p{position}" for position in range(1, set_size + 1)]
-        candidates = _extend(materialize(held), products)
+        candidates = materialize(_extend(materialize(held), products))
         counts = candidates.groupBy(*products).agg(F.count("*").alias("basket_count"))
         frequent = materialize(counts.where(counts.basket_count >= min_baskets))
         levels.append(frequent.select(F.array(*products).alias("products"), "basket_count"))
@@ -69,7 +69,9 @@ def frequent_sets(
 
 
 def _frequent_pair_search(items: DataFrame, min_baskets: int, large_basket: int) -> OverlapSearch:
-    return OverlapSearch.prepare(items, lambda *_: F.lit(min_baskets), min_baskets, large_basket)
+    return OverlapSearch.prepare(
+        items, lambda *_: F.lit(min_baskets), min_baskets, min_baskets, large_basket
+    )
 
 
 def _extend(held: DataFrame, products: list[str]) -> DataFrame:

@@ -9,6 +9,9 @@ from tillhouse.operators.overlap import LARGE_GROUP, OverlapSearch
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.folder import SourceFolder
 
+# Chance alone seldom gives two products this many of their less active buyers in common.
+MIN_MEETINGS = 4
+
 
 def similar_products(
     sales: DataFrame,
@@ -18,8 +21,8 @@ def similar_products(
 ) -> DataFrame:
     """All pairs of products whose sets of buyers have a Jaccard similarity of ``min_similarity``.
 
-    The search is exact. Customers with more than ``very_active`` products count like any other,
-    but are looked up for likely pairs instead of pairing all their products.
+    The search is exact. A product looks for partners through its least active buyers. The others,
+    above all those with more than ``very_active`` products, are only looked up for likely pairs.
     """
     purchases = sales.selectExpr("product_id AS member", "customer_id AS group").dropna().distinct()
     part, whole = min_similarity.numerator, min_similarity.numerator + min_similarity.denominator
@@ -28,7 +31,8 @@ def similar_products(
         # shared / (size_a + size_b - shared) >= t is the same as shared >= sizes * t / (1 + t).
         return (size_a + size_b) * part / whole
 
-    search = OverlapSearch.prepare(materialize(purchases), needed, min_buyers, very_active)
+    purchases = materialize(purchases)
+    search = OverlapSearch.prepare(purchases, needed, min_buyers, MIN_MEETINGS, very_active)
     return search.pairs().selectExpr(
         "least(a, b) AS product_a",
         "greatest(a, b) AS product_b",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.mining.baskets import basket_items
 from tillhouse.model.retail import SALES
+from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.overlap import LARGE_GROUP
 from tillhouse.operators.skew import expanding_join, spread_join
 from tillhouse.runtime.scratch import materialize
@@ -82,9 +83,9 @@ def _products(links: DataFrame, hubs: DataFrame | None) -> DataFrame:
 def _further_neighbours(links: DataFrame, hubs: DataFrame) -> DataFrame:
     """Signed counts that add up to how many ``neighbours`` a product has through hubs alone.
 
-    A product's largest hub counts by its size and is never listed. What its other hubs add is
-    listed once per kind of product, a kind being those that are in exactly the same hubs, as told
-    by 128 bits of hashes. Neighbours that a link has already counted are then taken off.
+    A product's largest hub counts by its size. What its other hubs add is the union of their
+    bitmaps, taken once per kind of product, a kind being those that are in exactly the same hubs,
+    as told by 128 bits of hashes. Neighbours that a link has already counted are then taken off.
     """
     digests = (F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2))
     kinds = materialize(
@@ -92,24 +93,46 @@ def _further_neighbours(links: DataFrame, hubs: DataFrame) -> DataFrame:
         .agg(F.struct(*digests).alias("kind"), F.max(F.struct("weight", "group")).alias("hub"))
         .selectExpr("member", "kind", "hub.group AS largest", "hub.weight AS neighbours")
     )
-    in_largest = hubs.selectExpr("group AS largest", "member AS neighbour")
+    # Products of one hub get adjacent bits, so that its bitmap has few words.
+    places = materialize(
+        number_rows(kinds, "place", ["largest", "member"], start=0).selectExpr(
+            "member", "place DIV 64 AS word", "shiftleft(1L, int(place % 64)) AS bit"
+        )
+    )
+    bitmaps = materialize(
+        spread_join(hubs, places, ["member"], "inner")
+        .groupBy("group", "word")
+        .agg(F.bit_or("bit").alias("bits"))
+    )
     examples = kinds.groupBy("kind", "largest").agg(F.min("member").alias("member"))
-    other_hubs = examples.join(hubs, "member").where("group != largest").drop("member", "weight")
-    beyond = materialize(
-        spread_join(hubs, other_hubs, ["group"], "inner")
-        .selectExpr("kind", "largest", "member AS neighbour")
-        .distinct()
-        .join(in_largest, in_largest.columns, "left_anti")
+    other_hubs = spread_join(hubs, examples, ["member"], "inner").where("group != largest")
+    elsewhere = (
+        spread_join(bitmaps, other_hubs.select("group", "kind", "largest"), ["group"], "inner")
+        .groupBy("kind", "largest", "word")
+        .agg(F.bit_or("bits").alias("elsewhere"))
+    )
+
+    def with_largest(words: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+        return spread_join(words, in_largest, ["largest", "word"], keys_like=keys_like).fillna(0)
+
+    in_largest = bitmaps.toDF("largest", "word", "in_largest")
+    added = (
+        with_largest(elsewhere, keys_like=kinds.join(places, "member"))
+        .groupBy("kind")
+        .agg(F.expr("sum(bit_count(elsewhere & ~in_largest)) AS added"))
     )
-    added = beyond.groupBy("kind").agg(F.count("*").alias("added"))
     linked = spread_join(links, kinds, ["member"], "inner")
-    counted = linked.join(in_largest, in_largest.columns, "left_semi").unionByName(
-        linked.join(beyond, ["kind", "neighbour"], "left_semi")
+    neighbours = places.withColumnRenamed("member", "neighbour")
+    linked = materialize(
+        spread_join(linked, neighbours, ["neighbour"], "inner", keys_like=links)
+        .groupBy("member", "kind", "largest", "word")
+        .agg(F.bit_or("bit").alias("linked"))
     )
+    counted = with_largest(spread_join(linked, elsewhere, ["kind", "largest", "word"]), linked)
     return (
         spread_join(kinds, added, ["kind"])
         .selectExpr("member", "neighbours + coalesce(added, 0) AS neighbours")
-        .union(counted.selectExpr("member", "-1L"))
+        .union(counted.selectExpr("member", "-bit_count(linked & (in_largest | elsewhere))"))
     )
 
 
@@ -141,7 +164,7 @@ def _flow_through_hubs(scores: DataFrame, products: DataFrame, hubs: DataFrame)
     per_link = scores.join(products.drop("shards"), "member").selectExpr(
         "member", "shards", "score / total_weight AS sent"
     )
-    sent = hubs.join(per_link, "member")
+    sent = spread_join(hubs, per_link, ["member"], "inner")
     collected = sent.groupBy("group").agg(F.sum("sent").alias("collected"))
     return spread_join(sent, collected, ["group"], "inner", keys_like=hubs).selectExpr(
         "member", "shards", "collected - sent AS flow"

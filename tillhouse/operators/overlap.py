@@ -1,10 +1,10 @@
-"""Members that share enough groups, found exactly and without pairing up a large group.
+"""Members that share enough groups, found exactly and without pairing up the largest groups.
 
 Products share baskets, or buyers. Joining memberships with themselves on the group would find
-every overlap, but one huge group would emit the square of its size. Prefix filtering (Chaudhuri,
-Ganti and Kaushik, 2006) avoids that: if a member needs k shared groups with any partner, it can
-leave its k - 1 largest groups out of the join and still meet each such partner in another. The
-groups left out are then looked up for the few pairs that can still qualify.
+every overlap, but a group emits the square of its size. Prefix filtering (Chaudhuri, Ganti and
+Kaushik, 2006) avoids that: if a pair needs k shared groups, one of the two can leave its k - m
+largest groups out of the join and still meet the other in m. The groups left out are then looked
+up for the few pairs that met that often.
 
 Inputs have the columns ``member`` and ``group``, with no row twice.
 """
@@ -19,33 +19,33 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import expanding_join, spread_join
 from tillhouse.runtime.scratch import materialize
-from tillhouse.runtime.threads import run_for_each
 
-# Groups up to this size are joined whole. Larger ones are left out, or else joined in shards.
+# A larger group is left out whenever one meeting remains without it, and else joined in shards.
 LARGE_GROUP = 256
 
-# A member leaves out at most this many groups and joins through the rest. The constant bound lets
-# Spark choose them in every partition before it shuffles.
-MAX_DEFERRED = 1000
+# A member's groups are looked up in shards of about this many, so a best seller is no hot key.
+GROUPS_PER_SHARD = 1000
 
 NeededOverlap = Callable[[Column, Column], Column]
 
+_PAIR = ["a", "b", "size_a", "size_b", "deferred"]
+
 
 @dataclass(frozen=True)
 class OverlapSearch:
     """A search for pairs ``a``, ``b``, of which ``a`` is the member with fewer groups.
 
     Attributes:
-        memberships: with each member's number of groups as ``size``, and the group's ``shards``.
-        probes: the memberships through which a member looks for partners.
-        deferred: those that are only looked up afterwards; None if there is no large group.
+        memberships: with the member's number of groups as ``size``, how many of them are ``large``,
+            how many are at least as large as this one as ``position``, and the group's ``shards``.
         needed: how many groups a pair must share, from the sizes of ``a`` and ``b``.
+        min_meetings: how many of those must be left to the join, unless they are large. Fewer make
+            the join smaller, but leave more pairs to look up.
     """
 
     memberships: DataFrame
-    probes: DataFrame
-    deferred: DataFrame | None
     needed: NeededOverlap
+    min_meetings: int
 
     @classmethod
     def prepare(
@@ -53,50 +53,49 @@ class OverlapSearch:
         memberships: DataFrame,
         needed: NeededOverlap,
         min_size: int,
+        min_meetings: int,
         large_group: int = LARGE_GROUP,
     ) -> OverlapSearch:
         """Size up members and groups. ``needed`` must not fall as the partner's size grows."""
-        sizes = memberships.groupBy("member").agg(F.count("*").alias("size"))
         groups = memberships.groupBy("group").agg(F.count("*").alias("group_size"))
-        sizes, large = run_for_each(
-            memberships.sparkSession,
-            materialize,
-            [sizes.where(sizes["size"] >= min_size), groups.where(groups.group_size > large_group)],
-        )
-        sized = spread_join(memberships, sizes, ["member"], "inner")
-        if large.isEmpty():
-            sized = sized.withColumn("shards", F.lit(1))
-            return cls(sized, sized, None, needed)
-
-        shards = F.coalesce(F.ceil(F.col("group_size") / large_group).cast("int"), F.lit(1))
-        sized = spread_join(sized, large, ["group"], keys_like=memberships)
-        sized = materialize(sized.withColumn("shards", shards))
-        deferred = materialize(_largest_groups(sized, needed))
-        kept = sized.where("shards > 1").join(deferred, ["member", "group"], "left_anti")
-        return cls(sized, sized.where("shards = 1").unionByName(kept), deferred, needed)
+        sized = materialize(spread_join(memberships, groups, ["group"], "inner"))
+        # Positions come from a histogram, so a window holds distinct sizes rather than groups.
+        of_member = Window.partitionBy("member")
+        large = F.when(F.col("group_size") > large_group, F.col("count")).otherwise(0)
+        histogram = sized.groupBy("member", "group_size").count()
+        positions = histogram.select(
+            "member",
+            "group_size",
+            F.sum("count").over(of_member).alias("size"),
+            F.sum(large).over(of_member).alias("large"),
+            F.sum("count").over(of_member.orderBy(F.desc("group_size"))).alias("position"),
+            F.ceil(F.col("group_size") / large_group).cast("int").alias("shards"),
+        ).where((F.col("size") >= min_size) & (F.col("group_size") > 1))
+        placed = spread_join(sized, positions, ["member", "group_size"], "inner")
+        return cls(materialize(placed), needed, min_meetings)
 
     def pairs(self) -> DataFrame:
         """Each qualifying pair once: ``a``, ``b``, ``size_a``, ``size_b`` and ``shared`` groups."""
-        pair = ["a", "b", "size_a", "size_b"]
         needed = self.needed(F.col("size_a"), F.col("size_b"))
-        met = self._meetings().groupBy(*pair).agg(F.count("*").alias("shared"))
-        if self.deferred is not None:
-            candidates = materialize(self._within_reach(met))
-            later = self._deferred_meetings(candidates).select(*pair, F.lit(1).alias("shared"))
-            met = candidates.unionByName(later).groupBy(*pair).agg(F.sum("shared").alias("shared"))
-        return met.where(met.shared >= needed)
+        met = self.meetings().groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+        candidates = materialize(met.where(F.col("shared") + F.col("deferred") >= needed))
+        later = self._deferred_meetings(candidates).select(*_PAIR, F.lit(1).alias("shared"))
+        counted = candidates.unionByName(later).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+        return counted.where(F.col("shared") >= needed)
 
     def shared_groups(self, pairs: DataFrame) -> DataFrame:
         """``a``, ``b``, their sizes and ``group`` for each group that a stored pair shares."""
-        met = spread_join(self._meetings(), pairs.select("a", "b"), ["a", "b"], "left_semi")
-        if self.deferred is None:
-            return met
-        return met.unionByName(self._deferred_meetings(pairs).select(*met.columns))
-
-    def _meetings(self) -> DataFrame:
-        """The groups in which a probe of ``a`` meets a partner that is not too large for it."""
-        left = self.probes.selectExpr(
-            "group", "explode(sequence(0, shards - 1)) AS shard", "member AS a", "size AS size_a"
+        met = self.meetings().withColumn("shard", _shard_of_group("size_a"))
+        met = met.join(_in_shards(pairs), ["a", "b", "shard"], "left_semi").select(*_PAIR, "group")
+        return met.union(self._deferred_meetings(pairs).select(*met.columns))
+
+    def meetings(self) -> DataFrame:
+        """The groups in which ``a`` meets a partner that is not too large for it."""
+        own_size, size_a, size_b = F.col("size"), F.col("size_a"), F.col("size_b")
+        probes = self.memberships.where(F.col("position") > self._deferred(own_size, own_size))
+        left = probes.selectExpr(
+            *("group", "explode(sequence(0, shards - 1)) AS shard"),
+            *("member AS a", "size AS size_a", "large", "position"),
         )
         right = self.memberships.selectExpr(
             "group", "pmod(hash(member), shards) AS shard", "member AS b", "size AS size_b"
@@ -104,30 +103,29 @@ class OverlapSearch:
         return (
             expanding_join(left, right, ["group", "shard"])
             .where("size_a < size_b OR size_a = size_b AND a < b")
-            .where(self.needed(F.col("size_a"), F.col("size_b")) <= F.col("size_a"))
-            .drop("shard")
+            .where(self.needed(size_a, size_b) <= size_a)
+            .withColumn("deferred", self._deferred(size_a, size_b))
+            .where("position > deferred")
+            .select(*_PAIR, "group")
         )
 
-    def _within_reach(self, met: DataFrame) -> DataFrame:
-        """The pairs that would qualify if ``b`` were in every group that ``a`` deferred."""
-        slack = self.deferred.groupBy(F.col("member").alias("a")).agg(F.count("*").alias("slack"))
-        best_case = F.expr("shared + coalesce(slack, 0)")
-        needed = self.needed(F.col("size_a"), F.col("size_b"))
-        return met.join(slack, "a", "left").where(best_case >= needed).drop("slack")
+    def _deferred(self, size_a: Column, size_b: Column) -> Column:
+        """How many of its largest groups ``a`` leaves out of the join with such a partner."""
+        needed = F.ceil(self.needed(size_a, size_b))
+        return F.greatest(needed - self.min_meetings, F.least(needed - 1, F.col("large")))
 
     def _deferred_meetings(self, pairs: DataFrame) -> DataFrame:
-        of_a = self.deferred.selectExpr("member AS a", "group")
-        of_b = self.memberships.where("shards > 1").selectExpr("member AS b", "group")
-        return pairs.join(of_a, "a").join(of_b, ["b", "group"], "left_semi")
-
-
-def _largest_groups(sized: DataFrame, needed: NeededOverlap) -> DataFrame:
-    """For each member, as many of its large groups as it can leave out, largest first."""
-    largest_first = Window.partitionBy("member").orderBy(F.desc("group_size"), "group")
-    return (
-        sized.where("shards > 1")
-        .withColumn("position", F.row_number().over(largest_first))
-        .where(F.col("position") <= MAX_DEFERRED)
-        .where(F.col("position") < needed(F.col("size"), F.col("size")))
-        .select("member", "group")
-    )
+        of_a = self.memberships.select(
+            F.col("member").alias("a"), _shard_of_group("size").alias("shard"), "group", "position"
+        )
+        of_b = self.memberships.selectExpr("member AS b", "group")
+        left_out = expanding_join(of_a, _in_shards(pairs.where("deferred > 0")), ["a", "shard"])
+        return left_out.where("position <= deferred").join(of_b, ["b", "group"], "left_semi")
+
+
+def _shard_of_group(size: str) -> Column:
+    return F.expr(f"pmod(hash(`group`), {size} DIV {GROUPS_PER_SHARD} + 1)")
+
+
+def _in_shards(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("shard", F.expr(f"explode(sequence(0, size_a DIV {GROUPS_PER_SHARD}))"))

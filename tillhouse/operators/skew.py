@@ -1,6 +1,7 @@
 """Joins that stay balanced when a few keys hold much of a table."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ MAX_HOT_KEYS = 1000
 # How often a key that just counts as hot is expected in the sample.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+_known_tests: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 def spread_join(
     rows: DataFrame,
@@ -57,10 +60,20 @@ def expanding_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFram
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds for the keys that a sample of ``rows`` shows to be hot, if any are."""
+    """A condition that holds for the keys that a sample of ``rows`` shows to be hot, if any are.
+
+    A frame is sampled once per key, however many joins ask.
+    """
     if is_small(rows):
         return None
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    known, asked = _known_tests.setdefault(rows, {}), (*key, hot_rows)
+    if asked not in known:
+        known[asked] = _sample_hot_keys(rows, key, hot_rows)
+    return known[asked]
+
+
+def _sample_hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int) -> Column | None:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     # The cast makes the condition agree on another frame whose key is of a narrower type.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
