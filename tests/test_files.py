@@ -8,15 +8,17 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.samples import AWKWARD_TEXTS, IN_DAYLIGHT_GAP, LINES_SCHEMA, file_lines, sale
-from tests.support import assert_rows, frame, rows_of, settings
+from tests.support import Stopped, assert_rows, frame, rows_of, settings
 from tillhouse.model.retail import COUNTRY, CUSTOMER, SALES
 from tillhouse.plans.ingest import land_extracts
 from tillhouse.runtime.filesystem import Folder
 from tillhouse.sources.extracts import read_extract, split_extract, write_extract
 from tillhouse.sources.landing import LandingArea, read_lines
-from tillhouse.sources.lines import parse_lines
+from tillhouse.sources.lines import parse_lines, valid_field_texts
+from tillhouse.streaming.extracts import ExtractIngest
 
 
 @pytest.fixture
@@ -79,6 +81,31 @@ def test_landing_a_file_again_leaves_one_copy_and_spares_the_others(spark, folde
     assert_rows(area.measure(), [measured("again", "123"), measured("other", "xyz")])
 
 
+def test_a_file_whose_landing_stopped_is_neither_read_nor_streamed(
+    spark, folder, warehouse, monkeypatch
+):
+    area, save = LandingArea(folder, lines_per_part=2), DataFrameWriter.save
+    texts = ["HEADER", "1,2,3,,,,4,", "2,2,3,,,,4,", "broken"]
+    area.land(frame(spark, file_lines("whole", texts), LINES_SCHEMA))
+
+    def stop_after_the_first_part(writer, path, kind, mode, **options):
+        if mode == "append":
+            raise Stopped(path)
+        save(writer, path, kind, mode, **options)
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(DataFrameWriter, "save", stop_after_the_first_part)
+        area.land(frame(spark, file_lines("half", texts), LINES_SCHEMA))
+    job = ExtractIngest(warehouse)
+    job.start(area).awaitTermination()
+    assert_rows(area.read(), file_lines("whole", texts))
+    assert_rows(job.read(), [("whole", 2, 1, 8)])
+
+    area.land(frame(spark, file_lines("half", texts), LINES_SCHEMA))
+    job.start(area).awaitTermination()
+    assert_rows(job.read(), [("whole", 2, 1, 8), ("half", 2, 1, 8)])
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     files = {"long.csv": ["x" * (number % 7) for number in range(500)], "short.csv": ["a", ""]}
     for name, texts in files.items():
@@ -107,6 +134,12 @@ def test_sales_fields_are_trimmed_and_rounded(spark):
     assert line.reason is None
 
 
+def test_fields_can_be_had_as_they_were_written(spark):
+    lines = frame(spark, file_lines("file", ["header", "1,2,3, , 2024-2-9 1:2:3 ,,,"]), LINES_SCHEMA)
+    fields = valid_field_texts(lines, SALES, as_written=True)
+    assert_rows(fields.select("CUSTOMER_ID", "TRANSACTION_TIME"), [(None, " 2024-2-9 1:2:3 ")])
+
+
 def test_the_leftmost_fault_of_a_line_is_named(spark):
     faults = {
         "": ("field_count", None),

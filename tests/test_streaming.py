@@ -1,6 +1,8 @@
 """Streams fed out of order, and stopped in the middle of a batch, end with the batch result."""
 
+import os
 import random
+import time
 from datetime import datetime, timedelta
 from importlib.resources import files
 
@@ -16,6 +18,12 @@ from tillhouse.sources.members import source_lookups
 from tillhouse.streaming import customers, extracts, facts, totals, visits
 
 
+def date_back(files, days=30):
+    then = time.time() - days * 24 * 3600
+    for file in files:
+        os.utime(file, (then, then))
+
+
 @pytest.fixture
 def arriving(spark, tmp_path):
     return SourceFolder(spark, str(tmp_path / "arriving"))
@@ -23,7 +31,10 @@ def arriving(spark, tmp_path):
 
 @pytest.fixture
 def feed(tmp_path, monkeypatch):
-    """Run a stream over three shuffled portions of a table, crashing it during the second."""
+    """Run a stream over three shuffled portions of a table, crashing it during the second.
+
+    The third is dated a month back, as a restored file would be.
+    """
 
     def run(table_name, start, last_written):
         rows = dirty_tables()[table_name]
@@ -31,6 +42,7 @@ def feed(tmp_path, monkeypatch):
 
         def deliver_and_run(portion):
             write_source(tmp_path / "arriving", {table_name: rows[portion::3]}, f"part{portion}")
+            date_back((tmp_path / "arriving").rglob("part2.parquet"))
             start().awaitTermination()
 
         deliver_and_run(0)
@@ -71,6 +83,7 @@ def test_resolved_sales(warehouse, dirty, arriving, feed):
     assert_matches_sql(job.read(), facts.stream_resolve_sales, dirty.path)
     reasons = job.rejected.read().select("reason").distinct()
     assert_rows(reasons, [("null_id",), ("no_store",), ("no_product",)])
+    assert job.rejected.read().count() == job.rejected.read().distinct().count()
 
 
 def test_customer_visits(warehouse, dirty, arriving, feed):
@@ -105,7 +118,7 @@ def test_customer_merge_keeps_the_keys_it_has_given(warehouse, dirty, arriving,
     assert dict(after_first.select("id", "customer_key").collect()).items() < keys.items()
 
 
-def test_each_landed_file_is_staged_once(warehouse, dirty, monkeypatch):
+def test_each_landed_file_is_staged_once(warehouse, dirty, monkeypatch, tmp_path):
     job, lines = extracts.ExtractIngest(warehouse), dirty.delivered_lines(SALES)
     area = LandingArea(warehouse.landing_area("sales").folder, lines_per_part=25)
     area.land(lines.where("file_name = 'clean.csv'"))
@@ -114,6 +127,7 @@ def test_each_landed_file_is_staged_once(warehouse, dirty, monkeypatch):
             job.start(area).awaitTermination()
     job.start(area).awaitTermination()
     area.land(lines)
+    date_back((tmp_path / "warehouse" / "landing").rglob("part-*"))
     job.start(area).awaitTermination()
     assert_matches_sql(job.read(), extracts.stream_ingest_extracts, dirty.path)
     data_lines = lines.where("line_no > 1").count()

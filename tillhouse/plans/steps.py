@@ -143,7 +143,7 @@ def load_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
 def parse_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
     """The time of each valid sales line, as it was written and as it is read."""
     text = F.col("TRANSACTION_TIME")
-    return _sales_fields(spark, source_dir).select(
+    return _sales_fields(spark, source_dir, as_written=True).select(
         "file_name", "line_no", text.alias("text"), coercions.parse_timestamp(text).alias("time")
     )
 
@@ -151,7 +151,7 @@ def parse_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
 def to_money(spark: SparkSession, source_dir: str) -> DataFrame:
     """The amount of each valid sales line, as it was written and rounded to cents."""
     text = F.col("AMOUNT")
-    return _sales_fields(spark, source_dir).select(
+    return _sales_fields(spark, source_dir, as_written=True).select(
         "file_name", "line_no", text.alias("text"), coercions.to_money(text).alias("money")
     )
 
@@ -160,5 +160,6 @@ def _sale_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return SourceFolder(spark, source_dir).table(SALES).select("id", "transaction_time")
 
 
-def _sales_fields(spark: SparkSession, source_dir: str) -> DataFrame:
-    return valid_field_texts(SourceFolder(spark, source_dir).delivered_lines(SALES), SALES)
+def _sales_fields(spark: SparkSession, source_dir: str, as_written: bool = False) -> DataFrame:
+    lines = SourceFolder(spark, source_dir).delivered_lines(SALES)
+    return valid_field_texts(lines, SALES, as_written)

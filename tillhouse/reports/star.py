@@ -16,12 +16,14 @@ from tillhouse.model.retail import (
     STORE,
     SUBCATEGORY,
 )
+from tillhouse.operators.identity import unique_rows
 from tillhouse.operators.lookups import flatten_levels
 from tillhouse.operators.skew import spread_join
 from tillhouse.runtime.scratch import scratch_scope
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.layouts import MonthlyTable
 from tillhouse.sources.members import known_levels, known_rows
+from tillhouse.sources.pruning import in_months, within_range_of
 from tillhouse.sources.warehouse import Warehouse
 
 _LOCATION_LABELS = ["store_desc", "region_desc", "country_desc"]
@@ -52,8 +54,8 @@ def flat_products(
     )
 
 
-def sales_star(source: SourceFolder) -> DataFrame:
-    """One row per loadable sale with the labels of its location, product and customer."""
+def sales_star(source: SourceFolder, months: Collection[str | None] | None = None) -> DataFrame:
+    """Each loadable sale, or each of some months, with its location, product and customer labels."""
     stores = flatten_levels(known_levels(source, STORE, REGION, COUNTRY))
     products = flatten_levels(known_levels(source, PRODUCT, SUBCATEGORY, CATEGORY))
     stores = stores.select("store_id", *_LOCATION_LABELS)
@@ -61,9 +63,10 @@ def sales_star(source: SourceFolder) -> DataFrame:
     customers = known_rows(source, CUSTOMER).selectExpr("id AS customer_id", *_CUSTOMER_LABELS)
 
     # Largest dimension first: the joins that may have to shuffle carry the fewest labels.
-    star = known_rows(source, SALES)
+    sales = source.table(SALES)
+    star = unique_rows(sales) if months is None else _unique_in_months(sales, months)
     for labels, how in ((customers, "left"), (products, "inner"), (stores, "inner")):
-        star = spread_join(star, labels, labels.columns[:1], how, keys_like=source.table(SALES))
+        star = spread_join(star, labels, labels.columns[:1], how, keys_like=sales)
     return star.select(
         "id",
         year_month_label("transaction_time").alias("year_month"),
@@ -77,6 +80,14 @@ def sales_star(source: SourceFolder) -> DataFrame:
     )
 
 
+def _unique_in_months(sales: DataFrame, months: Collection[str | None]) -> DataFrame:
+    """The id rule for some months. A row in another month differs, so only its id is needed."""
+    chosen = in_months("transaction_time", months)
+    inside = sales.where(chosen)
+    elsewhere = sales.where(within_range_of(inside, "id") & ~chosen.eqNullSafe(True)).select("id")
+    return unique_rows(inside).join(elsewhere.distinct(), "id", "left_anti")
+
+
 @scratch_scope()
 def publish_star(
     warehouse: Warehouse, source: SourceFolder, months: Collection[str | None] | None = None
@@ -86,7 +97,7 @@ def publish_star(
     if months is None:
         table.replace(sales_star(source))
     else:
-        table.replace_months(sales_star(source), months)
+        table.replace_months(sales_star(source, months), months)
     return table.read()
 
 

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.model.retail import DELIVERED_ENTITIES
 from tillhouse.model.specs import Entity
 
-_LINES_SCHEMA = "file_name string, line_no bigint, entity string, line_text string"
+LINES_SCHEMA = "file_name string, line_no bigint, entity string, line_text string"
+HIERARCHY_SCHEMA = """level string, country_id bigint, region_id bigint, store_id bigint,
+    category_id bigint, subcategory_id bigint, member_desc string"""
 
 # A stream that starts with a backlog works through it in micro-batches of about this size.
 MAX_BYTES_PER_BATCH = 64 << 30
 
+# By default Spark skips a file dated a week before the newest, as a moved or restored one may be.
+ANY_FILE_AGE = "36500d"
+
 
 def table_name(entity: Entity) -> str:
     return f"retail_{entity.name}"
@@ -28,6 +34,8 @@ class SourceFolder:
 
     - ``retail_<entity>.parquet`` is the full extract of an entity.
     - ``<entity>_delta.parquet`` holds its later deliveries: whole rows and their ``extracted_at``.
+    - ``second_<entity>.parquet`` is a later complete extract of products, customers or sales, and
+      ``second_hierarchy.parquet`` that of the other dimensions, told apart by ``level``.
     - ``landed_lines.parquet`` holds delivered CSV files, one row per line.
     """
 
@@ -46,9 +54,20 @@ class SourceFolder:
     def deliveries(self, entity: Entity) -> DataFrame:
         return self.spark.read.schema(entity.delivery_schema).parquet(self.deliveries_path(entity))
 
+    def later_table(self, entity: Entity) -> DataFrame:
+        """The entity's rows in the later complete extract, with the columns of :meth:`table`."""
+        if entity in DELIVERED_ENTITIES:
+            path = f"{self.path}/second_{entity.name}.parquet"
+            return self.spark.read.schema(entity.schema).parquet(path)
+        path = f"{self.path}/second_hierarchy.parquet"
+        levels = self.spark.read.schema(HIERARCHY_SCHEMA).parquet(path)
+        ids = [f"{entity.name}_id", *(parent.column for parent in entity.parents)]
+        rows = levels.where(F.col("level") == entity.name).select(*ids, "member_desc")
+        return rows.toDF(*entity.columns)
+
     def delivered_lines(self, entity: Entity | None = None) -> DataFrame:
         """``file_name``, ``line_no`` and ``line_text`` of all files, or of one entity's."""
-        lines = self.spark.read.schema(_LINES_SCHEMA).parquet(f"{self.path}/landed_lines.parquet")
+        lines = self.spark.read.schema(LINES_SCHEMA).parquet(f"{self.path}/landed_lines.parquet")
         if entity is not None:
             lines = lines.where(F.col("entity") == entity.name)
         return lines.drop("entity")
@@ -62,5 +81,5 @@ class SourceFolder:
     def _stream(self, path: str, schema: StructType) -> DataFrame:
         # A file stream refuses a plain file as its path, but accepts a pattern that matches it.
         pattern = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(schema)
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
         return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(pattern)

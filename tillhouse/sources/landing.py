@@ -5,22 +5,32 @@ parts. Concatenated in order, the parts are one valid gzip file of the whole::
 
     file_name=sales.csv/part-00000.txt.gz                      from line 1
     file_name=sales.csv/first_line=250001/part-00003.txt.gz    from line 250001
+    file_name=sales.csv/part-00000.txt                         the receipt
+
+The receipt is written last, once the parts are verified. Readers ignore a file that has none.
 """
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.checksums import combined_crc32
+from tillhouse.operators.skew import spread_join
 from tillhouse.runtime.filesystem import Folder
 from tillhouse.runtime.scratch import materialize
+from tillhouse.sources.folder import ANY_FILE_AGE
 
 # A part is read into memory whole: about 20 MB of typical lines.
 LINES_PER_PART = 250_000
 
+# A stream that starts with a backlog works through it in micro-batches of so many files.
+FILES_PER_BATCH = 1000
+
 _PART_PATH = r"/file_name=([^/]*)/(?:first_line=(\d+)/)?[^/]*$"
-_READ_OPTIONS = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.gz"}
+_PARTS = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.gz"}
+_RECEIPTS = {**_PARTS, "pathGlobFilter": "*.txt"}
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -31,8 +41,64 @@ class LandingArea:
     folder: Folder
     lines_per_part: int = LINES_PER_PART
 
-    def land(self, lines: DataFrame) -> None:
-        """Land the files that ``lines`` holds, each in place of any earlier file of its name."""
+    def land(self, lines: DataFrame) -> DataFrame:
+        """Land the files that ``lines`` holds, each in place of any earlier file of its name.
+
+        Returns:
+            What :meth:`measure` says of these files.
+
+        Raises:
+            OSError: if a copy does not have the size that was sent. None of the files then shows.
+        """
+        self._write_parts(lines)
+        line_bytes = F.octet_length("line_text") + 1
+        sent = lines.groupBy("file_name").agg(F.sum(line_bytes).alias("sent_bytes"))
+        copies = materialize(sent.join(_measured(self._unreceipted_parts()), "file_name", "left"))
+        damaged = copies.where("NOT byte_count <=> sent_bytes").first()
+        if damaged:
+            raise OSError(f"the landed copy of {damaged.file_name!r} differs from what was sent")
+        receipts = copies.select("file_name", F.to_json(F.struct("byte_count", "content_crc32")))
+        receipts.write.save(self.folder.path, "text", "append", partitionBy="file_name")
+        return copies.drop("sent_bytes")
+
+    def read(self) -> DataFrame:
+        """The lines of all landed files."""
+        return _lines(self._whole_files([self.folder.path]))
+
+    def measure(self) -> DataFrame:
+        """``line_count``, ``byte_count`` and ``content_crc32`` of each file, decompressed."""
+        return _measured(self._whole_files([self.folder.path]))
+
+    def arrivals(self) -> DataFrame:
+        """A stream of the receipts of files as they land, for :meth:`read_arrived`."""
+        self.folder.make()
+        # A receipt that has gone belongs to a file that is landed again, and will have a new one.
+        reader = self.folder.spark.readStream.options(
+            maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=FILES_PER_BATCH, ignoreMissingFiles=True
+        )
+        return reader.text(self.folder.path, **_RECEIPTS).select("_metadata.file_path")
+
+    def read_arrived(self, receipts: DataFrame) -> DataFrame:
+        """The lines of the files in one micro-batch of :meth:`arrivals`."""
+        folders = {_file_folder(receipt.file_path) for receipt in receipts.collect()}
+        return _lines(self._whole_files(sorted(folders)))
+
+    def _whole_files(self, folders: list[str]) -> DataFrame:
+        parts, receipts = (self._files(folders, kind) for kind in (_PARTS, _RECEIPTS))
+        return spread_join(parts, receipts.select("file_name"), ["file_name"], "left_semi")
+
+    def _unreceipted_parts(self) -> DataFrame:
+        """Found from listings alone, so that landing a file never reads the earlier ones."""
+        written, receipted = (
+            set(map(_file_folder, self._files([self.folder.path], kind).inputFiles()))
+            for kind in (_PARTS, _RECEIPTS)
+        )
+        return self._files(sorted(written - receipted), _PARTS)
+
+    def _files(self, folders: list[str], kind: dict) -> DataFrame:
+        return _located(self.folder.spark.read.text(folders, **kind))
+
+    def _write_parts(self, lines: DataFrame) -> None:
         same_part = Window.partitionBy(
             "file_name", F.expr(f"(line_no - 1) DIV {self.lines_per_part}")
         )
@@ -52,39 +118,6 @@ class LandingArea:
             self.folder.path, "text", "append", partitionBy=["file_name", "first_line"]
         )
 
-    def read(self) -> DataFrame:
-        """The lines of all landed files, each with the ``first_line`` of its part."""
-        return _lines(self._parts())
-
-    def read_stream(self) -> DataFrame:
-        """The lines of landed files as they arrive."""
-        self.folder.make()
-        parts = self.folder.spark.readStream.text(self.folder.path, **_READ_OPTIONS)
-        return _lines(_located(parts))
-
-    def measure(self) -> DataFrame:
-        """``line_count``, ``byte_count`` and ``content_crc32`` of each file, decompressed."""
-        parts = self._parts().selectExpr(
-            "file_name",
-            "first_line",
-            "octet_length(value) AS bytes",
-            "octet_length(value) - octet_length(replace(value, '\\n', '')) AS lines",
-            "crc32(binary(value)) AS crc",
-        )
-        from_the_end = Window.partitionBy("file_name").orderBy(F.desc("first_line"))
-        return (
-            parts.withColumn("bytes_after", F.sum("bytes").over(from_the_end) - F.col("bytes"))
-            .groupBy("file_name")
-            .agg(
-                F.sum("lines").alias("line_count"),
-                F.sum("bytes").alias("byte_count"),
-                combined_crc32(F.col("crc"), F.col("bytes_after")).alias("content_crc32"),
-            )
-        )
-
-    def _parts(self) -> DataFrame:
-        return _located(self.folder.spark.read.text(self.folder.path, **_READ_OPTIONS))
-
 
 def read_lines(files: Folder) -> DataFrame:
     """The numbered lines of the text files in a folder, ready for landing.
@@ -110,6 +143,32 @@ def read_lines(files: Folder) -> DataFrame:
     return numbered.selectExpr("file_name", "place + shift AS line_no", "line_text")
 
 
+def _measured(parts: DataFrame) -> DataFrame:
+    sized = parts.selectExpr(
+        "file_name",
+        "first_line",
+        "octet_length(value) AS bytes",
+        "octet_length(value) - octet_length(replace(value, '\\n', '')) AS lines",
+        "crc32(binary(value)) AS crc",
+    )
+    from_the_end = Window.partitionBy("file_name").orderBy(F.desc("first_line"))
+    return (
+        sized.withColumn("bytes_after", F.sum("bytes").over(from_the_end) - F.col("bytes"))
+        .groupBy("file_name")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.sum("bytes").alias("byte_count"),
+            combined_crc32(F.col("crc"), F.col("bytes_after")).alias("content_crc32"),
+        )
+    )
+
+
+def _file_folder(uri: str) -> str:
+    """The folder of the file that a part or a receipt belongs to."""
+    area, mark, rest = uri.rpartition("/file_name=")
+    return unquote(area + mark + rest.partition("/")[0])
+
+
 def _located(parts: DataFrame) -> DataFrame:
     """Tell from each part's path which file it belongs to and at which line it starts."""
     path = F.col("_metadata.file_path")
@@ -131,4 +190,4 @@ def _lines(parts: DataFrame) -> DataFrame:
     without_last_line_feed = F.expr("left(value, length(value) - 1)")
     numbered = F.posexplode(F.split(without_last_line_feed, "\n")).alias("place", "line_text")
     lines = parts.select("file_name", "first_line", numbered)
-    return lines.selectExpr("file_name", "first_line", "first_line + place AS line_no", "line_text")
+    return lines.selectExpr("file_name", "first_line + place AS line_no", "line_text")

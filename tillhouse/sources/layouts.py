@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.runtime.sizing import fits_broadcast
+from tillhouse.sources.pruning import within_range_of
 from tillhouse.sources.tables import Draft, Note, Table
 
 # A full load is cut into this many key blocks, unless they would then be too small or too large.
@@ -45,18 +46,33 @@ class KeyedTable:
         note = {**(note or {}), "rows_per_block": size}
         return self.table.draft(self._with_block(rows, size), KEY_BLOCK, note)
 
+    def locate(self, changes: DataFrame, value: Column) -> tuple[set[int], set]:
+        """The blocks that hold an id of ``changes``, and the few values of those rows, old and new.
+
+        It is one scan, which skips the files outside the range of the changed ids.
+        """
+        nearby = self.table.read().where(within_range_of(changes, self.id))
+        old = nearby.join(changes, self.id, "left_semi").select(KEY_BLOCK, value)
+        found = old.union(changes.select(F.lit(None), value)).distinct().collect()
+        return {block for block, _ in found} - {None}, {value for _, value in found}
+
     def draft_change(
-        self, changes: DataFrame, apply: Callable[[DataFrame], DataFrame], note: Note | None = None
+        self,
+        changes: DataFrame,
+        apply: Callable[[DataFrame], DataFrame],
+        note: Note | None = None,
+        located: Collection[int] | None = None,
     ) -> Draft:
         """Pass the blocks that hold an id of ``changes`` through ``apply`` and write its result.
 
         The last block is always among them, so ``apply`` can see the greatest key and add rows.
+        They are looked for unless the caller has ``located`` them.
         """
         stored = self.table.read()
         blocks = {int(block) for block in self.table.partition_values()}
         if len(blocks) > 1:
-            touched = stored.join(changes, self.id, "left_semi").select(KEY_BLOCK).distinct()
-            blocks = {max(blocks), *(row[0] for row in touched.collect())}
+            touched = self.locate(changes, F.lit(0))[0] if located is None else located
+            blocks = {max(blocks), *touched}
         changed = apply(stored.where(is_among(KEY_BLOCK, blocks)).drop(KEY_BLOCK))
         changed = self._with_block(changed, self.table.note()["rows_per_block"])
         if len(blocks) > 1 and not fits_broadcast(changes.select(self.id)):
@@ -151,12 +167,6 @@ def is_among(name: str, values: Collection) -> Column:
     return listed | F.isnull(name) if None in values else listed
 
 
-def within_range_of(rows: DataFrame, name: str) -> Column:
-    """Whether a column lies between its extremes in ``rows``, as constants that reach the scan."""
-    extremes = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
-    return F.col(name).between(*(F.lit(text).cast(rows.schema[name].dataType) for text in extremes))
-
-
 def _fold_start(batch: int) -> int:
     """The first of the earlier batches that this one folds together; itself if there are none."""
     span = 1

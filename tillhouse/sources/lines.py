@@ -41,9 +41,17 @@ def parse_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     return _judged(lines, entity).select(*lines.columns, *entity.columns, "_fault.*")
 
 
-def valid_field_texts(lines: DataFrame, entity: Entity) -> DataFrame:
-    """The valid lines with their fields unconverted, under upper-case names as in the header."""
-    texts = [F.col(_raw_name(field)).alias(field.name.upper()) for field in entity.fields]
+def valid_field_texts(lines: DataFrame, entity: Entity, as_written: bool = False) -> DataFrame:
+    """The valid lines with their fields unconverted, under upper-case names as in the header.
+
+    Fields lose their padding and quotes unless they are wanted ``as_written``. Empty ones are null.
+    """
+
+    def text(position: int, field: Field) -> Column:
+        value = F.col(_raw_name(field))
+        return F.when(value.isNotNull(), F.get("_fields", position)) if as_written else value
+
+    texts = [text(*each).alias(each[1].name.upper()) for each in enumerate(entity.fields)]
     return _judged(lines, entity).where("_fault IS NULL").select("file_name", "line_no", *texts)
 
 

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.measures import money_sum_or_zero
 from tillhouse.model.retail import SALES
+from tillhouse.operators.skew import spread_join
 from tillhouse.plans.ingest import land_entity_files
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.threads import side_by_side
-from tillhouse.sources.folder import SourceFolder
+from tillhouse.sources.folder import LINES_SCHEMA, SourceFolder
 from tillhouse.sources.landing import LandingArea
 from tillhouse.sources.layouts import Journal
 from tillhouse.sources.lines import invalid_lines, parse_lines, valid_lines
@@ -30,30 +31,29 @@ class ExtractIngest:
         self.checkpoint = warehouse.stream_checkpoint("extract_ingest")
 
     def start(self, area: LandingArea, every: str | None = None) -> StreamingQuery:
-        parsed = parse_lines(area.read_stream(), SALES)
-        for journal, rows in self._outputs(parsed):
+        no_lines = area.folder.spark.createDataFrame([], LINES_SCHEMA)
+        for journal, rows in self._outputs(parse_lines(no_lines, SALES)):
             journal.create_if_missing(rows.schema)
-        return start_stream(parsed, self.checkpoint, self.store, every)
 
-    def store(self, parsed: DataFrame, number: int) -> None:
-        loaded_parts = self.log.read_before(number).select("file_name", "first_line")
-        new = materialize(parsed.join(loaded_parts, loaded_parts.columns, "left_anti"))
+        def store_arrived(receipts: DataFrame, number: int) -> None:
+            self.store(area.read_arrived(receipts), number)
+
+        return start_stream(area.arrivals(), self.checkpoint, store_arrived, every)
+
+    def store(self, lines: DataFrame, number: int) -> None:
+        loaded = self.log.read_before(number).select("file_name")
+        unloaded = spread_join(lines, loaded, ["file_name"], "left_anti")
+        new = materialize(parse_lines(unloaded, SALES))
         with side_by_side(new.sparkSession) as submit:
             for journal, rows in self._outputs(new):
                 submit(journal.add, rows, number)
 
     def read(self) -> DataFrame:
         """The load log: staged and rejected lines and the staged amount of each file."""
-        parts = self.log.read()
-        return parts.groupBy("file_name").agg(
-            F.sum("staged_lines").alias("staged_lines"),
-            F.sum("rejected_lines").alias("rejected_lines"),
-            money_sum_or_zero("staged_amount").alias("staged_amount"),
-        )
+        return self.log.read()
 
     def _outputs(self, parsed: DataFrame) -> list[tuple[Journal, DataFrame]]:
-        # Logged by part, since the parts of a long file may fall into different batches.
-        log = parsed.groupBy("file_name", "first_line").agg(
+        log = parsed.groupBy("file_name").agg(
             F.count_if(F.isnull("reason")).alias("staged_lines"),
             F.count("reason").alias("rejected_lines"),
             money_sum_or_zero(F.expr("if(reason IS NULL, amount, NULL)")).alias("staged_amount"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model.retail import SALES
@@ -13,6 +13,7 @@ from tillhouse.runtime.threads import run_together
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.layouts import Journal
 from tillhouse.sources.members import source_lookups
+from tillhouse.sources.pruning import within_range_of
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start_stream, unseen_rows
 
@@ -20,7 +21,7 @@ from tillhouse.streaming.runner import start_stream, unseen_rows
 class SalesResolver:
     """Appends each distinct sale once, with its keys, however much later it is delivered again.
 
-    Sales without an id, a loaded store or a loaded product go to quarantine with that reason.
+    Sales without an id, a loaded store or a loaded product go to quarantine, also once.
     """
 
     def __init__(self, warehouse: Warehouse, lookups: Sequence[Lookup]) -> None:
@@ -38,18 +39,23 @@ class SalesResolver:
         run_together(
             batch.sparkSession,
             lambda: self.fact.add(self._resolved(batch, number), number),
-            lambda: self.rejected.add(self._unresolved(batch), number),
+            lambda: self.rejected.add(self._unresolved(batch, number), number),
         )
 
     def read(self) -> DataFrame:
         return self.fact.read()
 
     def _resolved(self, batch: DataFrame, number: int) -> DataFrame:
-        new = unseen_rows(batch.where("id IS NOT NULL"), number, self.fact, "id")
+        new = unseen_rows(batch.where("id IS NOT NULL"), number, self.fact, _near_ids)
         return resolve_keys(new, self.lookups, keys_like=batch)
 
-    def _unresolved(self, batch: DataFrame) -> DataFrame:
-        return with_fault(batch, "id", self.lookups).where("reason IS NOT NULL").distinct()
+    def _unresolved(self, batch: DataFrame, number: int) -> DataFrame:
+        faulty = with_fault(batch, "id", self.lookups).where("reason IS NOT NULL")
+        return unseen_rows(faulty, number, self.rejected, _near_ids)
+
+
+def _near_ids(sales: DataFrame) -> Column:
+    return within_range_of(sales, "id")
 
 
 def stream_resolve_sales(spark: SparkSession, source_dir: str) -> DataFrame:

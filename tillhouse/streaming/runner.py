@@ -9,13 +9,13 @@ writes so that doing a batch again, wholly or in part, changes nothing.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.runtime.filesystem import Folder
 from tillhouse.runtime.scratch import materialize, scratch_scope
-from tillhouse.sources.layouts import Journal, within_range_of
+from tillhouse.sources.layouts import Journal
 from tillhouse.sources.tables import Note, Table
 
 _LAST_BATCH = "last_batch"
@@ -53,18 +53,20 @@ def has_taken_in(table: Table, number: int) -> bool:
     return table.note().get(_LAST_BATCH, -1) >= number
 
 
-def unseen_rows(batch: DataFrame, number: int, journal: Journal, growing: str) -> DataFrame:
+def unseen_rows(
+    batch: DataFrame, number: int, journal: Journal, near: Callable[[DataFrame], Column]
+) -> DataFrame:
     """The batch's distinct rows that no earlier batch of the journal holds. Nulls are equal.
 
     Args:
-        growing: a column that grows with time and is never null in the journal. Only history
-            within the batch's range of it is read, so Parquet's statistics skip most files.
+        near: gives a condition that all of the batch's rows meet. Only history that meets it
+            too is read, so Parquet's statistics skip most files.
     """
     if not journal.has_rows_before(number):
         return batch.distinct()
     rows = materialize(batch.distinct())
     whole_row = F.struct(*batch.columns).alias("row")
     arrived = rows.select(whole_row)
-    nearby = journal.read_before(number).where(within_range_of(rows, growing))
+    nearby = journal.read_before(number).where(near(rows))
     seen = nearby.select(whole_row).join(arrived, "row", "left_semi")
     return arrived.join(seen, "row", "left_anti").select("row.*")

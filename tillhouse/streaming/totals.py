@@ -1,6 +1,6 @@
 """Sales totals that stay current, and right, however late or out of order the sales come."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,8 @@ from tillhouse.operators.skew import spread_join
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.threads import run_together
 from tillhouse.sources.folder import SourceFolder
-from tillhouse.sources.layouts import YEAR_MONTH, Journal, MonthlyTable, months_of, within_range_of
+from tillhouse.sources.layouts import YEAR_MONTH, Journal, MonthlyTable, months_of
+from tillhouse.sources.pruning import on_days_of, within_range_of
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import batch_note, has_taken_in, start_stream, unseen_rows
 
@@ -131,7 +132,7 @@ class HourlyStoreSales:
         unplaced = batch.where(reason.isNotNull()).withColumn("reason", reason)
         run_together(
             batch.sparkSession,
-            lambda: self.seen.add(unseen_rows(placed, number, self.seen, "hour_start"), number),
+            lambda: self.seen.add(unseen_rows(placed, number, self.seen, self._same_days), number),
             lambda: self.rejected.add(unplaced, number),
         )
         self._revise_hours(number)
@@ -146,11 +147,15 @@ class HourlyStoreSales:
         touched = sales.select(*self._HOUR).distinct()
         if self.seen.has_rows_before(number):
             touched = materialize(touched)
-            nearby = self.seen.read_before(number).where(within_range_of(touched, "hour_start"))
+            nearby = self.seen.read_before(number).where(self._same_days(touched))
             sales = sales.unionByName(spread_join(nearby, touched, self._HOUR, "left_semi"))
         untouched = self.report.read_months(months).join(touched, touched.columns, "left_anti")
         self.report.replace_months(untouched.unionByName(self._totals(sales)), months)
 
+    @staticmethod
+    def _same_days(hours: DataFrame) -> Column:
+        return on_days_of(hours, "hour_start")
+
     def _totals(self, sales: DataFrame) -> DataFrame:
         totals = sales.groupBy(*self._HOUR).agg(
             F.count("*").alias("sale_count"),

@@ -8,6 +8,7 @@ from tillhouse.functions.calendar import year_month_label
 from tillhouse.functions.measures import money_sum_or_zero
 from tillhouse.model.retail import SALES
 from tillhouse.operators.frames import without_nulls
+from tillhouse.operators.skew import spread_join
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.layouts import YEAR_MONTH, MonthlyTable, months_of
@@ -42,8 +43,10 @@ class CustomerVisits:
         months = months_of(slots)
         if months and self.visits.table.partition_values():
             months |= months_of(self._within_reach(slots, since=min(months)))
-        fused = _fuse(self.visits.read_months(months).unionByName(slots))
-        self.visits.replace_months(fused, months, batch_note(number))
+        stored, visitors = self.visits.read_months(months), slots.select(*_VISITOR).distinct()
+        fused = _fuse(spread_join(stored, visitors, _VISITOR, "left_semi").unionByName(slots))
+        others = spread_join(stored, visitors, _VISITOR, "left_anti")
+        self.visits.replace_months(others.unionByName(fused), months, batch_note(number))
 
     def read(self) -> DataFrame:
         return self.visits.read().drop(YEAR_MONTH)
