@@ -8,7 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tests.support import arrow_table
 from tillhouse.model.retail import CUSTOMER, DELIVERED_ENTITIES, SALES, SOURCE_ENTITIES
@@ -16,10 +16,15 @@ from tillhouse.model.specs import INTEGER, TEXT
 from tillhouse.sources.folder import deliveries_name, table_name
 
 LINES_SCHEMA = StructType().add("file_name", TEXT).add("line_no", INTEGER).add("line_text", TEXT)
+LEVELS = ["country", "region", "store", "category", "subcategory"]
 SCHEMAS = {
     **{table_name(entity): entity.schema for entity in SOURCE_ENTITIES},
     **{deliveries_name(entity): entity.delivery_schema for entity in DELIVERED_ENTITIES},
+    **{f"second_{entity.name}": entity.schema for entity in DELIVERED_ENTITIES},
     "landed_lines": StructType([*LINES_SCHEMA]).add("entity", TEXT),
+    "second_hierarchy": StructType(
+        [StructField("level", TEXT), *(StructField(f"{level}_id", INTEGER) for level in LEVELS)]
+    ).add("member_desc", TEXT),
 }
 
 WEEKS = [datetime(2024, 1, 8) + timedelta(weeks=week) for week in range(4)]
@@ -51,6 +56,25 @@ STORES = [
 CATEGORIES = [(1, "Tools"), (2, "y" * 1025), (2, "y" * 1025), (3, None)]
 SUBCATEGORIES = [(5, 1, "Hand"), (6, 2, None), (7, 9, "Lost"), (8, 1, "Twin"), (8, 2, "Twin")]
 
+# Members that are new, renamed, moved, repaired, newly in conflict or orphaned; the rest are gone.
+LATER_HIERARCHY = [
+    ("country", 1, None, None, None, None, "Far North"),
+    ("country", 9, None, None, None, None, ""),
+    ("region", 9, 10, None, None, None, "Coast"),
+    ("region", 9, 30, None, None, None, "Lost"),
+    ("region", 2, 5, None, None, None, "New"),
+    ("region", 7, 60, None, None, None, "Idle"),
+    ("store", None, 5, 100, None, None, "Harbour"),
+    ("store", None, 20, 200, None, None, "a"),
+    ("store", None, 20, 200, None, None, "b"),
+    ("store", 3, 30, 300, None, None, None),
+    ("store", None, 10, None, None, None, "Nameless"),
+    ("category", None, None, None, 2, None, "Other"),
+    ("subcategory", None, None, None, 2, 5, "Hand"),
+    ("subcategory", None, None, None, 1, 8, "Twin"),
+    ("product", 2, 20, 500, 1, 6, "No such level"),
+]
+
 AWKWARD_TEXTS = [
     None,
     "",
@@ -143,6 +167,12 @@ def dirty_tables(seed: int = 1) -> dict[str, list[tuple]]:
             rng, lambda: _sales(rng, rng.sample(range(1300, 1700), 120), datetime(2023, 11, 1))
         ),
         "landed_lines": _delivered_files(rng),
+        "second_hierarchy": LATER_HIERARCHY,
+        "second_product": _soil(rng, [*products[4:], (7, 6, None), (41, 8, "New"), (42, 99, "")]),
+        "second_customer": _soil(rng, customers[9:] + [_customer(rng, id) for id in (2, 65, 99)]),
+        "second_sales": _soil(
+            rng, sales[200:1400] + _sales(rng, range(1450, 1750), datetime(2023, 11, 1))
+        ),
     }
 
 

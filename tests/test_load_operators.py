@@ -16,7 +16,7 @@ from tillhouse.operators.frames import conform, with_defaults
 from tillhouse.operators.history import as_of_join
 from tillhouse.operators.lookups import Lookup, attach_keys, attach_keys_with_padding
 from tillhouse.operators.merge import initial_target, merge
-from tillhouse.operators.screening import accepted_rows, rejected_rows
+from tillhouse.operators.screening import accepted_rows, screen
 
 LOADED = datetime(2024, 1, 1)
 FIRST, SECOND, THIRD = WEEKS[:3]
@@ -30,20 +30,21 @@ def countries(spark):
     return [Lookup(Parent(COUNTRY), members)]
 
 
-def test_screening_accounts_for_every_row(spark, countries):
-    good = [(1, 1, None), (1, 1, None)]
+def test_screening_accounts_for_every_row(spark, countries, any_size):
+    good = [(1, 1, None), (1, 1, None), (5, 1, "once")]
     bad = {
         (None, 1, "a"): "null_id",
         (2, 1, ""): "conflicting_id",
         (2, 1, None): "conflicting_id",
+        (2, 9, "also an orphan"): "conflicting_id",
         (3, 9, "a"): "no_country",
         (4, None, "a"): "no_country",
     }
     staged = frame(spark, [*good, *bad, *bad], REGION.schema)
-    accepted = accepted_rows(staged, ["id"], countries)
-    assert_rows(accepted, [(1, 1, 11, None)])
-    expected = [(*row, reason) for row, reason in bad.items()] * 2
-    assert_rows(rejected_rows(staged, accepted, ["id"], countries), expected)
+    accepted, rejected = screen(staged, ["id"], countries)
+    for rows in (accepted, accepted_rows(staged, ["id"], countries)):
+        assert_rows(rows, [(1, 1, 11, None), (5, 1, 11, "once")])
+    assert_rows(rejected, [(*row, reason) for row, reason in bad.items()] * 2)
 
 
 def test_a_delivery_does_not_see_parents_that_came_after_it(spark, countries):

@@ -1,18 +1,23 @@
 """Properties of the physical plans that only show in the run time at scale."""
 
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import assert_rows, frame, plan_of, settings
 from tillhouse.jobs import all_jobs
 from tillhouse.model.retail import SALES
 from tillhouse.operators.identity import unique_rows
+from tillhouse.operators.screening import screen
+from tillhouse.quality.reconciliation import load_outcomes
 from tillhouse.reports.monthly import monthly_totals
 from tillhouse.reports.star import sales_star
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.lines import invalid_lines, parse_lines
+from tillhouse.sources.members import source_lookups
+from tillhouse.sources.pruning import on_days_of
 
 
 @pytest.fixture
@@ -44,6 +49,34 @@ def test_sales_are_not_shuffled_to_meet_small_dimensions(source):
         assert "SortMergeJoin" not in plan_of(result)
 
 
+def test_screening_shuffles_no_sale_and_agrees_with_the_reconciliation(source):
+    sales, lookups = source.table(SALES), source_lookups(source, SALES.parents, reused=True)
+    accepted, rejected = screen(sales, ["id"], lookups)
+    assert shuffles(plan_of(accepted)) == shuffles(plan_of(rejected)) == 0
+    outcomes = load_outcomes(sales, lookups).where("outcome IN ('null_id', 'conflicting_id')")
+    expected = outcomes.groupBy("outcome").sum("row_count").collect()
+    assert set(map(tuple, expected)) < set(map(tuple, rejected.groupBy("reason").count().collect()))
+
+
+def test_republishing_a_month_scans_that_month(spark, source):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        star = sales_star(source, ["2023-03", None])
+        plan = plan_of(star)
+    assert "LessThan(transaction_time,2023-04-01T00:00)" in plan
+    assert "LessThanOrEqual(id," in plan
+    expected = sales_star(source).where("year_month = '2023-03' OR year_month IS NULL")
+    assert_rows(star.select("id"), expected.select("id").collect())
+
+
+def test_a_wrong_clock_does_not_widen_the_history_that_is_read(spark, source):
+    times = [datetime(2020, 1, 1), datetime(2023, 5, 1, 23, 59), datetime(2023, 5, 2), None]
+    batch = frame(spark, [(time,) for time in times], "transaction_time timestamp_ntz")
+    nearby = source.table(SALES).where(on_days_of(batch, "transaction_time"))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(transaction_time" in plan_of(nearby)
+    days = {str(day) for (day,) in nearby.selectExpr("date(transaction_time)").collect()}
+    assert days - {"2020-01-01"} == {"2023-05-01", "2023-05-02"}
+
+
 def test_a_line_is_split_once_however_it_is_filtered(source):
     plan = plan_of(invalid_lines(parse_lines(source.delivered_lines(SALES), SALES)))
     assert plan.count("split(") == 1

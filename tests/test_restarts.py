@@ -10,15 +10,14 @@ from tests.support import Stopped, assert_matches_sql, assert_rows, frame, stop_
 from tillhouse.functions.calendar import load_timestamp
 from tillhouse.model.retail import COUNTRY, CUSTOMER, FULL_EXTRACT_TIME, PRODUCT, REGION, SALES
 from tillhouse.model.specs import Parent
-from tillhouse.operators.history import first_versions
 from tillhouse.operators.lookups import Lookup
 from tillhouse.plans.aggregate import MonthAggregate, maintain_month_aggregate
 from tillhouse.plans.appends import append_new_ids
 from tillhouse.plans.build import Build
-from tillhouse.plans.history import customer_history, record_history
-from tillhouse.plans.load import land_entity, load_entity, merge_deliveries, replace_target
+from tillhouse.plans.history import History, customer_history
+from tillhouse.plans.load import land_entity, merge_deliveries, replace_target
 from tillhouse.plans.merges import merge_restamp
-from tillhouse.plans.refresh import refresh, refresh_warehouse, summarize_sales
+from tillhouse.plans.refresh import load_entity, refresh, refresh_warehouse, summarize_sales
 from tillhouse.plans.repairs import HeldSales, LateCustomerSales, remap_keys
 from tillhouse.reports.monthly import STORE_PRODUCT_MONTH_SALES, store_product_month_totals
 from tillhouse.sources.folder import SourceFolder
@@ -37,10 +36,12 @@ def test_a_resumed_build_keeps_finished_tables_and_a_new_one_replaces_them(
     spark, warehouse, dirty, monkeypatch
 ):
     country, region = (warehouse.target.table(entity.name) for entity in (COUNTRY, REGION))
+    build = Build.start(warehouse, dirty, FULL_EXTRACT_TIME)
     with stop_before_publishing(monkeypatch, region), pytest.raises(Stopped):
-        Build.start(warehouse, dirty, FULL_EXTRACT_TIME).load(REGION)
-    assert not region.exists()
-    finished = country.version(), warehouse.staging.table(REGION.name).version()
+        build.load(REGION)
+    assert not region.exists() and not country.exists()
+    held = build.warehouse
+    finished = held.target.table(COUNTRY.name).version(), held.staging.table(REGION.name).version()
 
     Build.resume(Warehouse(spark, warehouse.root.path), LATER).load(REGION)
     assert (country.version(), warehouse.staging.table(REGION.name).version()) == finished
@@ -54,6 +55,34 @@ def test_a_resumed_build_keeps_finished_tables_and_a_new_one_replaces_them(
     assert_rows(reasons, [(30, "no_country"), (40, "no_country"), *[(50, "conflicting_id")] * 2])
 
 
+def test_a_stopped_rebuild_leaves_every_visible_key_with_its_own_member(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def start(name, countries):
+        tables = {"retail_country": countries, "retail_region": [(1, 5, "Coast")]}
+        source = SourceFolder(spark, write_source(tmp_path / name, tables))
+        return Build.start(warehouse, source, FULL_EXTRACT_TIME)
+
+    def assert_joins_by_key(key):
+        names = (REGION.name, COUNTRY.name)
+        stored = [warehouse.target.table(name).read() for name in names]
+        in_catalog = [spark.table(f"{warehouse.target.name}.{name}") for name in names]
+        for regions, countries in (stored, in_catalog):
+            joined = regions.join(countries, "country_key")
+            assert_rows(joined.select("country_key", "country_desc"), [(key, "Old")])
+
+    start("first", [(5, "Old")]).load(REGION)
+    rebuild = start("second", [(2, "New"), (5, "Old")])
+    with stop_before_publishing(monkeypatch, warehouse.target.table(REGION.name)):
+        with pytest.raises(Stopped):
+            rebuild.load(REGION)
+    with pytest.raises(ValueError, match="parents of region"):
+        rebuild.release()
+    assert_joins_by_key(1)
+    Build.resume(warehouse, LATER).load(REGION)
+    assert_joins_by_key(2)
+
+
 def test_extracts_merge_into_a_target_that_a_bad_extract_leaves_intact(spark, warehouse):
     def load(rows, schema, time):
         land_entity(warehouse, COUNTRY, frame(spark, rows, schema))
@@ -84,8 +113,13 @@ def test_a_delivery_that_comes_out_of_order_is_refused(warehouse, dirty):
     deliveries = dirty.deliveries(CUSTOMER)
     replace_target(warehouse, CUSTOMER, dirty.table(CUSTOMER), FULL_EXTRACT_TIME)
     merge_deliveries(warehouse, CUSTOMER, deliveries.exceptAll(through(0, deliveries)))
-    with pytest.raises(ValueError, match="out of order"):
-        merge_deliveries(warehouse, CUSTOMER, deliveries)
+    last_week = deliveries.exceptAll(through(2, deliveries))
+    for late in (deliveries, through(0, deliveries), last_week.where("id > 30")):
+        with pytest.raises(ValueError, match="out of order"):
+            merge_deliveries(warehouse, CUSTOMER, late)
+    version = warehouse.target_of(CUSTOMER).table.version()
+    merge_deliveries(warehouse, CUSTOMER, last_week)
+    assert warehouse.target_of(CUSTOMER).table.version() == version
 
 
 def test_a_refresh_survives_stops_and_keeps_the_report_current(
@@ -127,10 +161,13 @@ def test_the_month_aggregate_catches_up_with_its_ledger(warehouse, dirty, monkey
 
 
 def test_a_delivery_recorded_twice_adds_no_version(warehouse, dirty):
-    history, deliveries = warehouse.target.table("history"), dirty.deliveries(CUSTOMER)
-    history.replace(first_versions(known_rows(dirty, CUSTOMER), FULL_EXTRACT_TIME))
-    for week in (1, 1, 3, 0):
-        record_history(history, CUSTOMER, through(week, deliveries))
+    history = History(warehouse.target.table("history"), CUSTOMER)
+    history.start(known_rows(dirty, CUSTOMER), FULL_EXTRACT_TIME)
+    history.record(through(1, dirty.deliveries(CUSTOMER)))
+    closed = {file for file in history.read().inputFiles() if "closed_in=0" not in file}
+    for week in (1, 3, 0):
+        history.record(through(week, dirty.deliveries(CUSTOMER)))
+    assert closed and closed < set(history.read().inputFiles())
     assert_matches_sql(history.read(), customer_history, dirty.path)
 
 

@@ -13,8 +13,10 @@ from tillhouse.jobs import all_jobs, summary
 from tillhouse.model.retail import SALES, WAREHOUSE_ENTITIES
 from tillhouse.model.specs import with_ancestors
 from tillhouse.plans.build import Build, measure_build
-from tillhouse.plans.load import land_extract, load_entity
-from tillhouse.plans.refresh import refresh
+from tillhouse.plans.closing import close_members, closed_members
+from tillhouse.plans.erasure import erase_customers
+from tillhouse.plans.load import land_extract
+from tillhouse.plans.refresh import load_entity, merge_extract, refresh
 from tillhouse.reports.star import publish_star
 from tillhouse.runtime.filesystem import Folder
 from tillhouse.runtime.session import session_builder
@@ -31,6 +33,7 @@ _OPTIONS = {
     "--source": {"required": True, "help": "folder of the source's Parquet tables"},
     "--extracts": {"required": True, "help": "folder of <entity>_data.csv files"},
     "--files": {"required": True, "help": "folder of delivered sales files"},
+    "--ids": {"required": True, "help": "text file of customer ids, one on each line"},
     "--root": {"required": True, "help": "folder of the warehouse"},
     "--name": {"default": "retail", "help": "prefix of the databases (default: retail)"},
     "--load-time": {"type": datetime.fromisoformat, "help": "audit time (default: now, in UTC)"},
@@ -55,6 +58,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     add("build", _build, "--source", "--root", "--name", "--load-time")
     add("resume", _resume, "--root", "--name", "--load-time")
     add("refresh", _refresh, "--source", "--root", "--name")
+    add("merge", _merge, "--source", "--root", "--name", "--load-time")
+    add("close", _close, "--source", "--root", "--name", "--load-time", "--output")
+    add("erase", _erase, "--ids", "--root", "--name")
     loading = ("--entity", "--mode", "--skip-malformed", "--load-time")
     add("load", _load, "--extracts", "--root", "--name", *loading)
     add("ingest", _ingest, "--files", "--root", "--name", "--output")
@@ -90,6 +96,25 @@ def _refresh(options: Namespace) -> None:
     refresh(_warehouse(options), _source(options))
 
 
+def _merge(options: Namespace) -> None:
+    """Upsert the source's later complete extract, keeping all keys."""
+    merge_extract(_warehouse(options), _source(options).later_table, _load_time(options))
+
+
+def _close(options: Namespace) -> None:
+    """Close the members that the later complete extract lacks, and show what depends on them."""
+    warehouse = _warehouse(options)
+    close_members(warehouse, _source(options).later_table, _load_time(options))
+    _deliver(closed_members(warehouse), options)
+
+
+def _erase(options: Namespace) -> None:
+    """Erase customers, and list the superseded folders that must still be removed."""
+    ids = _spark().read.csv(options.ids, "id bigint", mode="FAILFAST")
+    for folder in erase_customers(_warehouse(options), ids):
+        print(folder)
+
+
 def _load(options: Namespace) -> None:
     """Load entities from CSV extracts that another system wrote."""
     warehouse, load_time = _warehouse(options), _load_time(options)

@@ -6,6 +6,8 @@ from tillhouse.model.specs import KEYS_ONLY, MONEY, RESTAMP, TEXT, TIME, Entity,
 
 # When the full extract was taken: the load time of jobs that are not given one.
 FULL_EXTRACT_TIME = datetime(2024, 1, 1)
+# The same for the complete extract that follows the deliveries.
+LATER_EXTRACT_TIME = datetime(2024, 2, 13)
 
 COUNTRY = Entity(
     "country",

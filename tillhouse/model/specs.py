@@ -30,6 +30,9 @@ EXTRACTED_AT = "extracted_at"
 # the audit times it is never restamped, so it tells since when a member has been known.
 ARRIVED_AT = "arrived_at"
 
+# When a member was found missing from the source. A dimension has this column once one has been.
+CLOSED_AT = "closed_at"
+
 AUDIT_FIELDS = (
     StructField("active_flag", BooleanType()),
     StructField("created_at", TIME),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import load_timestamp
-from tillhouse.model.specs import ARRIVED_AT, EXTRACTED_AT, TIME, Entity
+from tillhouse.model.specs import ARRIVED_AT, CLOSED_AT, EXTRACTED_AT, TIME, Entity
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.numbering import continue_numbering, number_rows
 from tillhouse.runtime.scratch import materialize_if_large
@@ -68,6 +68,8 @@ def _updated(rows: DataFrame, entity: Entity) -> DataFrame:
     overwritten = entity.parent_keys if entity.policy.keys_only else entity.work_schema.names[1:]
     updates = {name: F.col(f"last.{name}") for name in overwritten}
     updates["active_flag"] = F.lit(True)
+    if CLOSED_AT in rows.columns:
+        updates[CLOSED_AT] = F.lit(None)
     if entity.policy.restamp:
         updates.update(created_at=delivered_at, updated_at=delivered_at)
     return rows.withColumns(

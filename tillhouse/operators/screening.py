@@ -1,40 +1,67 @@
 """Splitting staged rows into those that load and those that are set aside, with the reason."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.identity import unique_rows
+from tillhouse.operators.identity import repeated_keys, unique_rows
 from tillhouse.operators.lookups import Lookup, attach_keys, missing_parent, resolve_keys
 from tillhouse.operators.skew import spread_join
+from tillhouse.runtime.scratch import materialize_if_large
+from tillhouse.runtime.sizing import fits_broadcast
 
 NULL_ID = "null_id"
 CONFLICTING_ID = "conflicting_id"
 
 
-def accepted_rows(staged: DataFrame, key: Sequence[str], lookups: Sequence[Lookup]) -> DataFrame:
-    """The rows that pass the id rule and have their required parents, with the parents' keys."""
-    return resolve_keys(unique_rows(staged, key), lookups, keys_like=staged)
+class Screened(NamedTuple):
+    """The two outcomes of a screening.
+
+    Attributes:
+        accepted: one row per key that passes the id rule and has its required parents, with keys.
+        rejected: every staged row of any other key, repeats included, with a ``reason``.
+    """
+
+    accepted: DataFrame
+    rejected: DataFrame
 
 
-def rejected_rows(
-    staged: DataFrame, accepted: DataFrame, key: Sequence[str], lookups: Sequence[Lookup]
-) -> DataFrame:
-    """Every staged row whose key was not accepted, repeats included, with a ``reason``.
+def screen(staged: DataFrame, key: Sequence[str], lookups: Sequence[Lookup]) -> Screened:
+    """Judge each row once, so that none can go missing between the two outcomes.
 
-    The reason is the first that applies of ``null_id``, ``no_<parent>`` and ``conflicting_id``.
-    Taking the rows as the difference from what was accepted means that none can go missing between
-    the two, and that the id rule need not run again: a row with no other fault has failed it.
+    The reason is the first that applies of ``null_id``, ``conflicting_id`` and ``no_<parent>``. The
+    rows meet only the repeated keys and the parents. While those fit a broadcast, no whole row is
+    shuffled and each outcome is a scan; beyond that, the verdicts are stored for both to read.
     """
-    dropped = spread_join(staged, accepted.select(*key), key, "left_anti")
-    return with_fault(dropped, key[0], lookups, keys_like=staged).fillna({"reason": CONFLICTING_ID})
+    repeated = materialize_if_large(repeated_keys(staged, key))
+    marked = spread_join(staged, repeated.select(*key, "conflicting"), key)
+    # The copies of a repeated row can only be rejected. One more row stands in for them to load.
+    copies = marked.selectExpr(
+        *staged.columns, "conflicting", "conflicting IS NULL AS may_load", "true AS is_staged"
+    )
+    stand_ins = repeated.where("NOT conflicting").selectExpr(
+        *staged.columns, "conflicting", "true AS may_load", "false AS is_staged"
+    )
+    keyed = attach_keys(copies.union(stand_ins), lookups, keys_like=staged)
+    reason = F.when(F.isnull(key[0]), NULL_ID).when(F.col("conflicting"), CONFLICTING_ID)
+    judged = keyed.withColumn("reason", reason.otherwise(missing_parent(lookups)))
+    if not all(map(fits_broadcast, [repeated, *(lookup.keys_by_id() for lookup in lookups)])):
+        judged = materialize_if_large(judged)
+    return Screened(
+        judged.where("may_load AND reason IS NULL").select(*keyed.columns[:-3]),
+        judged.where("is_staged AND reason IS NOT NULL").select(*staged.columns, "reason"),
+    )
+
+
+def accepted_rows(staged: DataFrame, key: Sequence[str], lookups: Sequence[Lookup]) -> DataFrame:
+    """What :func:`screen` accepts, as one lazy plan for a caller that keeps no quarantine."""
+    return resolve_keys(unique_rows(staged, key), lookups, keys_like=staged)
 
 
-def with_fault(
-    rows: DataFrame, id_column: str, lookups: Sequence[Lookup], keys_like: DataFrame | None = None
-) -> DataFrame:
+def with_fault(rows: DataFrame, id_column: str, lookups: Sequence[Lookup]) -> DataFrame:
     """Add as ``reason`` what is wrong with a row by itself: ``null_id`` or ``no_<parent>``."""
     required = [lookup for lookup in lookups if lookup.parent.required]
     reason = F.when(F.isnull(id_column), NULL_ID).otherwise(missing_parent(required))
-    return attach_keys(rows, required, keys_like).select(*rows.columns, reason.alias("reason"))
+    return attach_keys(rows, required).select(*rows.columns, reason.alias("reason"))

@@ -1,6 +1,7 @@
 """The location bridge: one row per sale, with the store, region and country it was made in."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from tillhouse.model.specs import EXTRACTED_AT, TIME, Entity
 from tillhouse.operators.append import first_arrivals
 from tillhouse.operators.identity import unique_rows
 from tillhouse.operators.lookups import flatten_levels
+from tillhouse.operators.merge import merge
 from tillhouse.operators.numbering import continue_numbering, number_rows
 from tillhouse.operators.skew import spread_join
+from tillhouse.plans.load import merge_deliveries
 from tillhouse.runtime.scratch import materialize, materialize_if_large, scratch_scope
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.tables import Table
@@ -21,6 +24,9 @@ TableReader = Callable[[Entity], DataFrame]
 
 _CHAIN = ["store_id", "region_id", "country_id"]
 
+# Deliveries carry no bridge ids, so they match the bridge by sale.
+_BRIDGE_BY_SALE = replace(LOCATION_HIERARCHY, fields=LOCATION_HIERARCHY.fields[1:])
+
 
 def store_chains(table: TableReader) -> DataFrame:
     """Store, region and country id of each store whose whole chain passes the id rule."""
@@ -53,6 +59,32 @@ def extend_bridge(bridge: Table, deliveries: DataFrame, chains: DataFrame) -> No
     bridge.append(continue_numbering(new, stored, "location_id", [EXTRACTED_AT, "sales_id"]))
 
 
+@scratch_scope()
+def merge_bridge(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """Upsert delivered sales into the warehouse's bridge, if it has one, once their target has them.
+
+    A sale needs a loaded store but no product. A new one gets the ids and keys of its store's chain
+    as the targets have it, and a known one only the keys.
+    """
+    if not warehouse.target_of(LOCATION_HIERARCHY).table.exists():
+        return
+    stores, regions = (warehouse.target_of(entity).read() for entity in (STORE, REGION))
+    levels = [
+        (STORE.name, stores.select("id", "region_id")),
+        (REGION.name, regions.select("id", "country_id")),
+    ]
+    # The sale's other columns stay until screening, where they decide whether rows differ.
+    sales = deliveries.withColumnRenamed("id", "sales_id")
+    located = spread_join(sales, materialize(flatten_levels(levels)), ["store_id"])
+    merge_deliveries(warehouse, _BRIDGE_BY_SALE, located, upsert=_merge_and_number)
+
+
+def _merge_and_number(bridge: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
+    """New rows continue the bridge's own ids in step with its keys."""
+    lead = bridge.agg(F.max("id") - F.max(entity.key)).first()[0] or 0
+    return merge(bridge, changes, entity).withColumn("id", F.coalesce("id", F.col(entity.key) + lead))
+
+
 def build_location_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Derive and store the location bridge, numbered the same whatever the order of the input."""
     bridge = derive_bridge(SourceFolder(spark, source_dir).table)

@@ -50,6 +50,9 @@ class Build:
     A build is recorded under the warehouse's root when it starts, and every table it finishes is
     published with the build's name in its note. A later run skips those tables, so it keeps their
     keys. A new build has a new name and replaces everything.
+
+    A build numbers all members anew, so its tables only fit each other. Readers therefore stay on
+    the earlier tables until the build is released, and then move to all of the new ones at once.
     """
 
     warehouse: Warehouse
@@ -63,7 +66,7 @@ class Build:
         records = warehouse.builds
         name = f"{_BUILD_PREFIX}{len(records.children(_BUILD_PREFIX)) + 1:06d}"
         records.create_text(name, json.dumps({"source": source.path, "at": load_time.isoformat()}))
-        return cls(warehouse, source, load_time, name)
+        return cls(warehouse.behind(name), source, load_time, name)
 
     @classmethod
     def resume(cls, warehouse: Warehouse, load_time: datetime) -> Build:
@@ -73,17 +76,38 @@ class Build:
         if not names:
             raise LookupError(f"no build was started in {warehouse.root.path}")
         source_dir = json.loads(records.read_text(names[-1]))["source"]
-        return cls(warehouse, SourceFolder(warehouse.spark, source_dir), load_time, names[-1])
+        source = SourceFolder(warehouse.spark, source_dir)
+        return cls(warehouse.behind(names[-1]), source, load_time, names[-1])
 
     def run(self) -> None:
-        """Finish all nine targets and both reports."""
+        """Finish all nine targets and both reports, and release them."""
         with side_by_side(self.warehouse.spark) as submit:
             submit(self.report_months)
             loads = self._submit_loads(submit, WAREHOUSE_ENTITIES, through_extracts=True)
             loads[SALES].result()
             self.report_stores_and_products()
+        self.release()
 
     def load(self, *entities: Entity, through_extracts: bool = True) -> None:
+        """Prepare some targets and release them, for a warehouse that needs no others."""
+        self.prepare(*entities, through_extracts=through_extracts)
+        self.release()
+
+    def release(self) -> None:
+        """Move readers to this build's tables.
+
+        Raises:
+            ValueError: if a stored target would be left with the keys of its parents' last build.
+        """
+        targets = {entity: self.warehouse.target.table(entity.name) for entity in WAREHOUSE_ENTITIES}
+        rebuilt = {entity for entity, table in targets.items() if self._has_finished(table)}
+        for entity in targets.keys() - rebuilt:
+            if targets[entity].exists() and any(each.entity in rebuilt for each in entity.parents):
+                raise ValueError(f"{self.name} has renumbered parents of {entity.name} without it")
+        self.warehouse.gate.open()
+        self.warehouse.attach()
+
+    def prepare(self, *entities: Entity, through_extracts: bool = True) -> None:
         """Finish the targets of the entities and of all that they depend on.
 
         Without ``through_extracts`` the source tables are screened as they are, unstaged.
@@ -215,7 +239,7 @@ def resume_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     first_run = Build.start(warehouse, SourceFolder(spark, source_dir), FULL_EXTRACT_TIME)
     with side_by_side(spark) as submit:
         submit(first_run.stage, SALES)
-        first_run.load(*DIMENSIONS)
+        first_run.prepare(*DIMENSIONS)
 
     reopened = Warehouse(spark, warehouse.root.path)
     Build.resume(reopened, FULL_EXTRACT_TIME + timedelta(hours=1)).run()

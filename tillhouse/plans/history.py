@@ -1,6 +1,10 @@
 """What deliveries change about customers, and every version that a customer has had."""
 
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.model.retail import CUSTOMER, FULL_EXTRACT_TIME
 from tillhouse.model.specs import EXTRACTED_AT, Entity
@@ -13,15 +17,40 @@ from tillhouse.sources.members import known_rows
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
+_CLOSED_IN = "closed_in"
+_OPEN = 0
+
+
+@dataclass(frozen=True)
+class History:
+    """Every version of an entity's members.
+
+    The open versions are one partition, and those that a run closes become another. A run therefore
+    neither reads nor writes the versions that were closed before it.
+    """
+
+    table: Table
+    entity: Entity
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(_CLOSED_IN)
+
+    def start(self, members: DataFrame, valid_from: datetime) -> None:
+        """Begin anew, with each member's row as its version 1."""
+        versions = first_versions(members, valid_from)
+        self.table.replace(versions.withColumn(_CLOSED_IN, F.lit(_OPEN)), _CLOSED_IN)
 
-@scratch_scope()
-def record_history(history: Table, entity: Entity, deliveries: DataFrame) -> None:
-    """Add to a stored history the versions from the deliveries that it has not taken in yet."""
-    pending = pending_deliveries(deliveries, history)
-    if pending:
-        changes = materialize(unique_per_delivery(pending.rows))
-        extended = extend_history(history.read(), changes, entity.attributes)
-        history.replace(extended, note=pending.note)
+    @scratch_scope()
+    def record(self, deliveries: DataFrame) -> None:
+        """Add the versions from the deliveries that have not been taken in yet."""
+        pending = pending_deliveries(deliveries, self.table)
+        if pending:
+            changes = materialize(unique_per_delivery(pending.rows))
+            current = self.table.read().where(F.col(_CLOSED_IN) == _OPEN).drop(_CLOSED_IN)
+            partition = F.when(F.col("active_flag"), _OPEN).otherwise(self.table.version())
+            versions = extend_history(current, changes, self.entity.attributes)
+            versions = versions.withColumn(_CLOSED_IN, partition)
+            self.table.draft_partitions(versions, _CLOSED_IN, [_OPEN], pending.note).publish()
 
 
 def detect_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,7 +64,7 @@ def detect_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store every version of each customer with the time span in which it held."""
     source = SourceFolder(spark, source_dir)
-    history = Warehouse.fresh(spark).target.table("customer_history")
-    history.replace(first_versions(known_rows(source, CUSTOMER), FULL_EXTRACT_TIME))
-    record_history(history, CUSTOMER, source.deliveries(CUSTOMER))
+    history = History(Warehouse.fresh(spark).target.table("customer_history"), CUSTOMER)
+    history.start(known_rows(source, CUSTOMER), FULL_EXTRACT_TIME)
+    history.record(source.deliveries(CUSTOMER))
     return history.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.retail import CUSTOMER, SALES
 from tillhouse.model.specs import Entity
-from tillhouse.operators.screening import accepted_rows, rejected_rows
+from tillhouse.operators.screening import screen
 from tillhouse.operators.skew import spread_join
 from tillhouse.runtime.scratch import materialize, scratch_scope
 from tillhouse.runtime.threads import run_together
@@ -17,18 +17,6 @@ from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 
-def land_and_verify(area: LandingArea, lines: DataFrame) -> DataFrame:
-    """Land files, measure the landed copies, and fail unless each has the size that was sent."""
-    area.land(lines)
-    measured = materialize(area.measure())
-    line_bytes = F.octet_length("line_text") + 1
-    sent = lines.groupBy("file_name").agg(F.sum(line_bytes).alias("byte_count"))
-    damaged = sent.join(measured, ["file_name", "byte_count"], "left_anti").first()
-    if damaged:
-        raise OSError(f"the landed copy of {damaged.file_name!r} differs from what was delivered")
-    return measured
-
-
 def rejected_lines_table(warehouse: Warehouse, entity: Entity) -> Table:
     return warehouse.quarantine.table(f"{entity.name}_lines")
 
@@ -86,7 +74,7 @@ def land_entity_files(warehouse: Warehouse, source: SourceFolder, entity: Entity
 def land_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every delivered file and return the lines, bytes and CRC-32 of each landed copy."""
     area = Warehouse.fresh(spark).landing_area("delivered")
-    return land_and_verify(area, SourceFolder(spark, source_dir).delivered_lines())
+    return area.land(SourceFolder(spark, source_dir).delivered_lines())
 
 
 def load_staging_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,6 +116,6 @@ def load_sales_from_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     staged, lookups = run_together(
         spark, stage, lambda: source_lookups(source, SALES.parents, reused=True)
     )
-    work = warehouse.work.table(SALES.name).replace(accepted_rows(staged, ["id"], lookups))
-    warehouse.quarantine.table(SALES.name).replace(rejected_rows(staged, work, ["id"], lookups))
-    return work
+    accepted, rejected = screen(staged, ["id"], lookups)
+    warehouse.quarantine.table(SALES.name).replace(rejected)
+    return warehouse.work.table(SALES.name).replace(accepted)

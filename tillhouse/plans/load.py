@@ -8,23 +8,23 @@
 The target is published last, so a failure in any step leaves the earlier target as it was.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from tillhouse.functions.calendar import load_timestamp
 from tillhouse.model.specs import EXTRACTED_AT, Entity
 from tillhouse.operators.audits import null_violations
 from tillhouse.operators.frames import project
 from tillhouse.operators.lookups import Lookup
 from tillhouse.operators.merge import initial_target, merge
-from tillhouse.operators.screening import accepted_rows, rejected_rows
+from tillhouse.operators.screening import screen
 from tillhouse.plans.deliveries import pending_deliveries
 from tillhouse.runtime.filesystem import Folder
 from tillhouse.runtime.scratch import scratch_scope
 from tillhouse.runtime.sizing import count_if_large
-from tillhouse.runtime.threads import run_together
+from tillhouse.runtime.threads import side_by_side
 from tillhouse.sources.extracts import (
     compress_extract,
     extract_name,
@@ -63,26 +63,23 @@ def replace_target(
     targets unless ``lookups`` are given.
     """
     lookups = warehouse.lookups(entity) if lookups is None else lookups
-    key = [entity.id]
-    work_draft = warehouse.work.table(entity.name).draft(
-        project(accepted_rows(staged, key, lookups), entity.work_schema)
-    )
-    work = work_draft.read()
-
-    def checked_work() -> Draft:
-        _check_required_keys(work, entity)
-        return work_draft
+    accepted, rejected = screen(staged, [entity.id], lookups)
+    with side_by_side(warehouse.spark) as submit:
+        quarantine = submit(warehouse.quarantine.table(entity.name).draft, rejected)
+        work = warehouse.work.table(entity.name).draft(project(accepted, entity.work_schema))
+        rows = work.read()
+        submit(_check_required_keys, rows, entity)
+        keyed = initial_target(rows, entity, load_time)
+        target = warehouse.target_of(entity).draft(keyed, count_if_large(rows), note)
+    for draft in (work, quarantine.result(), target):
+        draft.publish()
 
-    def quarantine() -> Draft:
-        rejected = rejected_rows(staged, work, key, lookups)
-        return warehouse.quarantine.table(entity.name).draft(rejected)
 
-    def target() -> Draft:
-        rows = initial_target(work, entity, load_time)
-        return warehouse.target_of(entity).draft(rows, count_if_large(work), note)
+class Watch(NamedTuple):
+    """Before a merge publishes, ``tell`` gets each ``value`` of the rows it replaces or brings."""
 
-    for draft in run_together(warehouse.spark, checked_work, quarantine, target):
-        draft.publish()
+    value: Column
+    tell: Callable[[set], None]
 
 
 @scratch_scope()
@@ -91,56 +88,41 @@ def merge_deliveries(
     entity: Entity,
     deliveries: DataFrame,
     lookups: Sequence[Lookup] | None = None,
+    work_table: str | None = None,
+    watch: Watch | None = None,
+    upsert: Callable[[DataFrame, DataFrame, Entity], DataFrame] = merge,
 ) -> None:
     """Upsert into the stored target all deliveries that it has not taken in yet.
 
     Rows are screened within their delivery, into work and quarantine tables that are both named
-    ``<entity>_deliveries``. However many deliveries are pending, only the key blocks that they
-    touch are rewritten, and only once.
+    ``<entity>_deliveries`` by default. However many deliveries are pending, only the key blocks
+    that they touch are rewritten, and only once.
     """
     target = warehouse.target_of(entity)
     pending = pending_deliveries(deliveries, target.table)
     if pending is None:
         return
     lookups = warehouse.lookups(entity) if lookups is None else lookups
-    key = [entity.id, EXTRACTED_AT]
     name = f"{entity.name}_deliveries"
-    accepted = accepted_rows(pending.rows, key, lookups)
-    changes = warehouse.work.table(name).replace(
-        accepted.select(*entity.work_schema.names, EXTRACTED_AT)
-    )
-
-    def quarantine() -> Draft:
+    accepted, rejected = screen(pending.rows, [entity.id, EXTRACTED_AT], lookups)
+    with side_by_side(warehouse.spark) as submit:
         # Numbered after the target's version, so that a retry of this merge replaces its batch.
         journal = Journal(warehouse.quarantine.table(name))
-        rejected = rejected_rows(pending.rows, changes, key, lookups)
-        return journal.draft_batch(rejected, target.table.version())
-
-    def upsert() -> Draft:
-        return target.draft_change(changes, lambda rows: merge(rows, changes, entity), pending.note)
-
-    for draft in run_together(warehouse.spark, quarantine, upsert):
+        quarantine = submit(journal.draft_batch, rejected, target.table.version())
+        changes = warehouse.work.table(work_table or name).replace(
+            accepted.select(*entity.work_schema.names, EXTRACTED_AT)
+        )
+        blocks = None
+        if watch:
+            blocks, values = target.locate(changes, watch.value)
+            watch.tell(values)
+        merged = target.draft_change(
+            changes, lambda rows: upsert(rows, changes, entity), pending.note, blocks
+        )
+    for draft in (quarantine.result(), merged):
         draft.publish()
 
 
-def load_entity(
-    warehouse: Warehouse, entity: Entity, load_time: datetime, mode: str = "replace"
-) -> None:
-    """Load an entity from its landed extract.
-
-    ``replace`` builds the target anew. ``merge`` takes the extract as a delivery made at
-    ``load_time`` and upserts it, keeping the keys already given.
-    """
-    if mode not in ("replace", "merge"):
-        raise ValueError(f"mode must be 'replace' or 'merge', not {mode!r}")
-    staged = stage_entity(warehouse, entity)
-    if mode == "merge" and warehouse.target.table(entity.name).exists():
-        delivery = staged.withColumn(EXTRACTED_AT, load_timestamp(load_time))
-        merge_deliveries(warehouse, entity, delivery)
-    else:
-        replace_target(warehouse, entity, staged, load_time)
-
-
 @scratch_scope()
 def land_extract(
     warehouse: Warehouse, entity: Entity, extracts: Folder, skip_malformed: bool = False

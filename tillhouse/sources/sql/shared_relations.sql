@@ -176,6 +176,69 @@ built_bridge AS (
     LEFT JOIN built_sales b ON b.id = f.id
 ),
 
+-- The levels of both hierarchies in one shape, from both complete extracts, and what of them is known.
+hierarchy_rows AS (
+    SELECT *, TIMESTAMP '2024-01-01' AS load_time FROM (
+        SELECT 'country' AS level, id, NULL::BIGINT AS parent_id, country_desc AS description
+        FROM retail_country
+        UNION ALL SELECT 'region', * FROM retail_region
+        UNION ALL SELECT 'store', * FROM retail_store
+        UNION ALL SELECT 'category', id, NULL, category_desc FROM retail_category
+        UNION ALL SELECT 'subcategory', * FROM retail_subcategory
+        UNION ALL SELECT 'product', * FROM retail_product
+    )
+    UNION ALL
+    SELECT level,
+        CASE level
+            WHEN 'country' THEN country_id WHEN 'region' THEN region_id WHEN 'store' THEN store_id
+            WHEN 'category' THEN category_id WHEN 'subcategory' THEN subcategory_id
+        END,
+        CASE level
+            WHEN 'region' THEN country_id WHEN 'store' THEN region_id
+            WHEN 'subcategory' THEN category_id
+        END,
+        member_desc, TIMESTAMP '2024-02-13'
+    FROM second_hierarchy
+    UNION ALL SELECT 'product', *, TIMESTAMP '2024-02-13' FROM second_product
+),
+hierarchy_known AS (
+    SELECT *,
+        CASE level
+            WHEN 'region' THEN 'country' WHEN 'store' THEN 'region'
+            WHEN 'subcategory' THEN 'category' WHEN 'product' THEN 'subcategory'
+        END AS parent_level
+    FROM (
+        SELECT DISTINCT level, id, parent_id, nullif(description, '') AS description, load_time
+        FROM hierarchy_rows WHERE id IS NOT NULL
+    )
+    QUALIFY count(*) OVER (PARTITION BY level, id, load_time) = 1
+),
+hierarchy_tops AS (SELECT * FROM hierarchy_known WHERE parent_level IS NULL),
+hierarchy_middles AS (
+    SELECT * FROM hierarchy_known c SEMI JOIN hierarchy_tops p
+        ON p.level = c.parent_level AND p.id = c.parent_id AND p.load_time <= c.load_time
+),
+hierarchy_accepted AS (
+    SELECT * FROM hierarchy_tops
+    UNION ALL SELECT * FROM hierarchy_middles
+    UNION ALL
+    SELECT * FROM hierarchy_known c SEMI JOIN hierarchy_middles p
+        ON p.level = c.parent_level AND p.id = c.parent_id AND p.load_time <= c.load_time
+),
+-- Each member's last accepted row after both extracts, with the key that its first one got.
+hierarchy_merged AS (
+    SELECT *, row_number() OVER (PARTITION BY level ORDER BY created_at, id) AS own_key
+    FROM (
+        SELECT *, min(load_time) OVER (PARTITION BY level, id) AS created_at
+        FROM hierarchy_accepted
+        QUALIFY load_time = max(load_time) OVER (PARTITION BY level, id)
+    )
+),
+known_second_sales AS (
+    SELECT * FROM (SELECT DISTINCT * FROM second_sales WHERE id IS NOT NULL)
+    QUALIFY count(*) OVER (PARTITION BY id) = 1
+),
+
 -- The data lines of the delivered sales files: split, typed, and judged.
 sales_fields AS (
     SELECT file_name, line_no, line_text,

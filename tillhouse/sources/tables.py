@@ -6,8 +6,10 @@ record in that folder marks it as published, and lets a later session find the t
 lasting metastore. The record also holds the job's note of its progress, which therefore changes
 together with the rows.
 
-A table has one writer at a time. Folders that are out of use are never deleted here, since a
-reader may still be on them; :meth:`Table.unused_folders` lists them for a retention job.
+Tables that must change together are published behind a :class:`Gate`.
+
+A table has one writer at a time. Folders that are out of use stay, since a reader may still be on
+them; :meth:`Table.unused_folders` lists them for a retention job.
 """
 
 from __future__ import annotations
@@ -33,6 +35,29 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Note = Mapping[str, Any]
 
+# The version folders that this process has written, which are the only ones that it may remove.
+_written_here: set[str] = set()
+
+
+@dataclass(frozen=True)
+class Gate:
+    """Holds back table versions until one small file opens it, for all of them at once.
+
+    Attributes:
+        folder: where the files of open gates lie.
+        name: the gate behind which its holder writes, and past which it reads; None for neither.
+    """
+
+    folder: Folder
+    name: str | None = None
+
+    def is_open(self, name: str | None) -> bool:
+        return name is None or (self.folder / f"released-{name}").exists()
+
+    def open(self) -> None:
+        if not self.is_open(self.name):
+            self.folder.create_text(f"released-{self.name}", "")
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -43,6 +68,7 @@ class _Version:
     partition_by: str | None = None
     partitions: dict[str, int] = field(default_factory=dict)
     note: dict = field(default_factory=dict)
+    gate: str | None = None
 
 
 @dataclass(frozen=True)
@@ -51,6 +77,7 @@ class Database:
 
     name: str
     folder: Folder
+    gate: Gate = field(compare=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -206,6 +233,17 @@ class Table:
                 unused.append(folder.path)
         return unused
 
+    def remove_own_unused_folders(self) -> list[str]:
+        """Remove the unused folders that this process wrote, and return the others."""
+        others = []
+        for path in self.unused_folders():
+            if {path, path.rpartition("/")[0]} & _written_here:
+                folder = Folder(self.spark, path)
+                folder.file_system.delete(folder.hadoop_path, True)
+            else:
+                others.append(path)
+        return others
+
     def _versions(self) -> list[int]:
         names = self.folder.children(_VERSION_PREFIX)
         return sorted(int(name.removeprefix(_VERSION_PREFIX)) for name in names)
@@ -217,10 +255,11 @@ class Table:
         return max(self._versions(), default=0) + 1
 
     def _latest(self) -> _Version | None:
+        gate = self.database.gate
         for version in reversed(self._versions()):
             record = self._version_folder(version).read_text(_RECORD)
-            if record is not None:
-                published = _Version(**json.loads(record))
+            published = record and _Version(**json.loads(record))
+            if published and (published.gate == gate.name or gate.is_open(published.gate)):
                 return published if published.schema else None
         return None
 
@@ -249,12 +288,16 @@ class Table:
         version = self._next_version()
         folder = self._version_folder(version)
         rows.write.parquet(folder.path, partitionBy=partition_by)
+        _written_here.add(folder.path)
         written = folder.children(f"{partition_by}=") if partition_by else []
         return version, dict.fromkeys(written, version)
 
     def _publish(self, published: _Version) -> None:
-        self._version_folder(published.number).create_text(_RECORD, json.dumps(asdict(published)))
-        self._register(published)
+        gate = self.database.gate
+        record = json.dumps(asdict(replace(published, gate=gate.name)))
+        self._version_folder(published.number).create_text(_RECORD, record)
+        if gate.is_open(gate.name):
+            self._register(published)
 
     def _register(self, published: _Version) -> None:
         database = self.database

@@ -10,10 +10,11 @@ from tillhouse.model.specs import Entity
 from tillhouse.operators.lookups import Lookup
 from tillhouse.runtime.filesystem import Folder
 from tillhouse.runtime.scratch import fresh_folder
+from tillhouse.runtime.threads import run_for_each
 from tillhouse.sources.extracts import extract_name
 from tillhouse.sources.landing import LandingArea
 from tillhouse.sources.layouts import KeyedTable
-from tillhouse.sources.tables import Database, Table
+from tillhouse.sources.tables import Database, Gate, Table
 
 _LANDING = "landing"
 _EXTRACTS = "extracts"
@@ -37,10 +38,13 @@ class Warehouse:
         models: learned models and their predictions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, name: str | None = None, gate: str | None = None
+    ) -> None:
         self.spark = spark
         self.root = Folder(spark, root).absolute()
         self.name = name or f"tillhouse_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}"
+        self.gate = Gate(self.builds, gate)
         self.source = self.layer("source")
         self.staging = self.layer("staging")
         self.work = self.layer("work")
@@ -54,8 +58,12 @@ class Warehouse:
         """An empty warehouse of its own under the cluster's shared folder."""
         return cls(spark, fresh_folder(spark, "warehouse").path)
 
+    def behind(self, gate: str) -> Warehouse:
+        """The same warehouse for a writer whose tables nobody else sees until the gate opens."""
+        return Warehouse(self.spark, self.root.path, self.name, gate)
+
     def layer(self, name: str) -> Database:
-        return Database(f"{self.name}_{name}", self.root / name)
+        return Database(f"{self.name}_{name}", self.root / name, self.gate)
 
     def stored_tables(self) -> list[Table]:
         """The published tables of all layers."""
@@ -65,8 +73,7 @@ class Warehouse:
 
     def attach(self) -> None:
         """Enter all stored tables in this session's catalog, for use from SQL."""
-        for table in self.stored_tables():
-            table.attach()
+        run_for_each(self.spark, Table.attach, self.stored_tables())
 
     @property
     def extracts(self) -> Folder:
@@ -75,7 +82,7 @@ class Warehouse:
 
     @property
     def builds(self) -> Folder:
-        """Where each build is recorded when it starts."""
+        """Where each build is recorded when it starts and when it is released."""
         return self.root / _BUILDS
 
     def stream_checkpoint(self, name: str) -> Folder:
