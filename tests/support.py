@@ -105,12 +105,20 @@ def duck(source_dir) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: DataFrame, job, source_dir) -> None:
-    """The result has the columns and rows of the job's equivalent SQL."""
+    """The result has the columns, types and rows of the job's equivalent SQL."""
     connection = duck(source_dir)
     expected = connection.sql(equivalent_sql(job))
     assert result.columns == expected.columns
+    assert [kind for _, kind in result.dtypes] == list(map(_spark_type, expected.types))
     assert_rows(result, expected.fetchall())
 
 
+def _spark_type(duck_type) -> str:
+    """DuckDB widens sums, which the jobs bring back to the model's integers and money."""
+    name = str(duck_type).lower().replace("decimal(38,", "decimal(20,")
+    renamed = {"varchar": "string", "integer": "int", "hugeint": "bigint"}
+    return (renamed | {"timestamp": "timestamp_ntz"}).get(name, name)
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
