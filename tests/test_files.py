@@ -135,8 +135,8 @@ def test_sales_fields_are_trimmed_and_rounded(spark):
 
 
 def test_fields_can_be_had_as_they_were_written(spark):
-    lines = frame(spark, file_lines("file", ["header", "1,2,3, , 2024-2-9 1:2:3 ,,,"]), LINES_SCHEMA)
-    fields = valid_field_texts(lines, SALES, as_written=True)
+    lines = file_lines("file", ["header", "1,2,3, , 2024-2-9 1:2:3 ,,,"])
+    fields = valid_field_texts(frame(spark, lines, LINES_SCHEMA), SALES, as_written=True)
     assert_rows(fields.select("CUSTOMER_ID", "TRANSACTION_TIME"), [(None, " 2024-2-9 1:2:3 ")])
 
 

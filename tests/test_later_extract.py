@@ -1,4 +1,4 @@
-"""A later complete extract is merged, closes members and erases customers, once however often run."""
+"""Merging a later complete extract, closing the members that it lacks, and erasing customers."""
 
 from datetime import timedelta
 

@@ -54,7 +54,7 @@ def test_segments_are_tight(spark, sample_dir):
 
 
 def test_buying_habits_count_only_real_purchases(spark):
-    morning, evening, next_day = datetime(2023, 1, 1), datetime(2023, 1, 1, 23), datetime(2023, 1, 2)
+    morning, evening, next_day = (datetime(2023, 1, *each) for each in [(1, 0), (1, 23), (2, 0)])
     counted = [(morning, 1, "2.50"), (morning, 1, "2.50"), (evening, 2, "1"), (next_day, 6, "4")]
     ignored = [(None, 1, "9"), (morning, 0, "9"), (morning, 1, "0"), (morning, 1, None)]
     rows = [sale(1, 1, 1, customer, *each) for each in counted + ignored for customer in (7, None)]

@@ -64,10 +64,11 @@ def _fit_tastes(purchases: DataFrame, tastes: int) -> DataFrame:
         products = _buyers_by_taste(weighted, tastes)
         # A customer's own share is left out, or everyone would confirm where they started.
         lifts = (f"ln((buyers{k} - share{k}) / (weight{k} * (buyers - {_UNIT})))" for k in each)
+        fits = [F.expr(f"sum(bigint({lift} * {_UNIT}))") for lift in lifts]
         evidence = (
             spread_join(weighted, products, ["product_id"], "inner", keys_like=purchases)
             .groupBy("customer_id")
-            .agg(F.array(*(F.expr(f"sum(bigint({lift} * {_UNIT}))") for lift in lifts)).alias("fit"))
+            .agg(F.array(*fits).alias("fit"))
         )
         odds = evidence.selectExpr(
             "customer_id",
@@ -81,11 +82,12 @@ def _fit_tastes(purchases: DataFrame, tastes: int) -> DataFrame:
 
 def _wholly(rows: DataFrame, tastes: int) -> DataFrame:
     """Give each row's whole share to its ``taste``."""
-    return rows.selectExpr("*", *(f"if(taste = {k}, {_UNIT}L, 0L) AS share{k}" for k in range(tastes)))
+    shares = (f"if(taste = {k}, {_UNIT}L, 0L) AS share{k}" for k in range(tastes))
+    return rows.selectExpr("*", *shares)
 
 
 def _buyers_by_taste(weighted: DataFrame, tastes: int) -> DataFrame:
-    """Each product's buyers, in all and by taste, imagined ones included; and each taste's weight."""
+    """Each product's real and imagined buyers, in all and by taste, and each taste's weight."""
     sums = [F.sum(f"share{k}").alias(f"share{k}") for k in range(tastes)]
     products = materialize(weighted.groupBy("product_id").agg(F.count("*").alias("real"), *sums))
     totals = [(total or 0) + _UNIT for total in products.agg(*sums).first()]

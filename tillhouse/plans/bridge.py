@@ -61,7 +61,7 @@ def extend_bridge(bridge: Table, deliveries: DataFrame, chains: DataFrame) -> No
 
 @scratch_scope()
 def merge_bridge(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Upsert delivered sales into the warehouse's bridge, if it has one, once their target has them.
+    """Upsert delivered sales into the stored bridge, if there is one, after the sales target.
 
     A sale needs a loaded store but no product. A new one gets the ids and keys of its store's chain
     as the targets have it, and a known one only the keys.
@@ -82,7 +82,8 @@ def merge_bridge(warehouse: Warehouse, deliveries: DataFrame) -> None:
 def _merge_and_number(bridge: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
     """New rows continue the bridge's own ids in step with its keys."""
     lead = bridge.agg(F.max("id") - F.max(entity.key)).first()[0] or 0
-    return merge(bridge, changes, entity).withColumn("id", F.coalesce("id", F.col(entity.key) + lead))
+    own_id = F.coalesce("id", F.col(entity.key) + lead)
+    return merge(bridge, changes, entity).withColumn("id", own_id)
 
 
 def build_location_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:

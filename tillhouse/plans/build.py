@@ -99,7 +99,7 @@ class Build:
         Raises:
             ValueError: if a stored target would be left with the keys of its parents' last build.
         """
-        targets = {entity: self.warehouse.target.table(entity.name) for entity in WAREHOUSE_ENTITIES}
+        targets = {each: self.warehouse.target.table(each.name) for each in WAREHOUSE_ENTITIES}
         rebuilt = {entity for entity, table in targets.items() if self._has_finished(table)}
         for entity in targets.keys() - rebuilt:
             if targets[entity].exists() and any(each.entity in rebuilt for each in entity.parents):

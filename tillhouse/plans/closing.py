@@ -39,9 +39,9 @@ def closed_members(warehouse: Warehouse) -> DataFrame:
     Sales are totalled once for each lowest level, and those totals climb the hierarchy.
     """
     sales, reports = warehouse.target_of(SALES).read(), []
+    sales = sales.selectExpr("*", "false AS is_open", "1 AS sale_count", "amount AS total_amount")
     for parent in SALES.parents:
-        below = sales.selectExpr("*", "false AS is_open", "1 AS sale_count", "amount AS total_amount")
-        level = parent.entity
+        below, level = sales, parent.entity
         while level:
             dependents = below.groupBy(level.key).agg(
                 F.count_if("is_open").alias("open_children"),

@@ -117,7 +117,7 @@ def _erase_in_extract(folder: Folder, entity: Entity, compress: bool, erased: Da
 
 
 def erase_deleted_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Erase the customers that the later extract lacks from every layer, and measure what is left."""
+    """Erase the customers that the later extract lacks, and measure what each layer has left."""
     warehouse, source = Warehouse.fresh(spark), SourceFolder(spark, source_dir)
     Build.start(warehouse, source, FULL_EXTRACT_TIME).load(SALES)
     before, after = (read(CUSTOMER).select("id") for read in (source.table, source.later_table))

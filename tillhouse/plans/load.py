@@ -33,7 +33,7 @@ from tillhouse.sources.extracts import (
     write_extract,
 )
 from tillhouse.sources.layouts import Journal
-from tillhouse.sources.tables import Draft, Note
+from tillhouse.sources.tables import Note
 from tillhouse.sources.warehouse import Warehouse
 
 

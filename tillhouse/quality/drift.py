@@ -32,7 +32,7 @@ def delivery_drift(
     image = F.struct(EXTRACTED_AT, *names)
     first = unique_rows(extract).withColumn(EXTRACTED_AT, load_timestamp(extract_time))
     newer = latest_rows(unique_per_delivery(deliveries))
-    found = summarize_keys(later_extract).select("id", "conflicting", F.struct(*names).alias("found"))
+    found = summarize_keys(later_extract).withColumn("found", F.struct(*names))
     compared = (
         first.select("id", image.alias("first"))
         .join(newer.select("id", image.alias("newer")), "id", "full")

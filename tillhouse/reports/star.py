@@ -55,7 +55,7 @@ def flat_products(
 
 
 def sales_star(source: SourceFolder, months: Collection[str | None] | None = None) -> DataFrame:
-    """Each loadable sale, or each of some months, with its location, product and customer labels."""
+    """The loadable sales of all or some months, with location, product and customer labels."""
     stores = flatten_levels(known_levels(source, STORE, REGION, COUNTRY))
     products = flatten_levels(known_levels(source, PRODUCT, SUBCATEGORY, CATEGORY))
     stores = stores.select("store_id", *_LOCATION_LABELS)

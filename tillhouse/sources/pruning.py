@@ -9,7 +9,7 @@ from tillhouse.model.specs import TIME
 
 
 def within_range_of(rows: DataFrame, name: str) -> Column:
-    """Whether a column lies between its extremes in ``rows``, or is null as it is somewhere there."""
+    """Whether a column lies between its extremes in ``rows``, or is null if it is there."""
     *extremes, has_null = rows.agg(
         F.min(name).cast("string"), F.max(name).cast("string"), F.bool_or(F.isnull(name))
     ).first()
