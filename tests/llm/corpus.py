@@ -16,7 +16,8 @@ ODD_TEXTS = [
     "Two WORDS",
     "a a a a a a",
     "line\n\nline\n \n \nline \nline",
-    "Ünïcödé blanks stay\u0085inside 　 words    \x1c ΟΔΟΣ İstanbul é ́",
+    "Ünïcödé\u00a0blanks\u2003stay\u0085inside \u3000 words  \u2028 \x1c "
+    "ΟΔΟΣ İstanbul e\u0301 \u0301",
     "emoji 🙂🙂 and 漢字かな, nul \x00 and it's 1234.5 <|endoftext|>x <|ENDOFTEXT|> #*$%&|<>",
     "x" * 3000,
 ]

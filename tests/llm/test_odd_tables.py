@@ -21,7 +21,8 @@ WORKING_NAMES = "record computed document row kind bucket key position fold meta
 
 
 def labels_for(docs):
-    return frame(docs.sparkSession, [(3, 0), (4, 1), (5, None), (None, 1)], "doc_id long, label int")
+    labels = [(3, 0), (4, 1), (5, None), (None, 1)]
+    return frame(docs.sparkSession, labels, "doc_id long, label int")
 
 
 def benchmark_for(docs):

@@ -16,8 +16,9 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, corpus_
     )
     harmless = report_contamination(spark, corpus_dir).where("NOT contaminated AND n_words > 300")
     good = docs.join(labels.where("quality = 1"), "doc_id").join(harmless, "doc_id")
+    good = good.where("text NOT RLIKE '[0-9]'")
     # Read backwards, a good text is a new one with the same words and structure.
-    clean = [" ".join(text.split(" ")[::-1]) for text in by_id(good.where("text NOT RLIKE '[0-9]'"), "text")]
+    clean = [" ".join(text.split(" ")[::-1]) for text in by_id(good, "text")]
     # The address is made up.
     planted = {
         "clean": clean[0],

@@ -87,6 +87,6 @@ def test_one_document_of_each_group_stays(spark, max_broadcast_ids):
 def test_the_job_equals_brute_force(spark, corpus_dir):
     texts = by_id(read_table(spark, corpus_dir, "documents"), "text")
     fingerprints = list(map(plain_fingerprint, texts))
-    assert by_id(group_near_duplicates(spark, corpus_dir), "fingerprint", "component_id") == [
-        (f"{value:016x}", label) for value, label in zip(fingerprints, plain_components(fingerprints))
-    ]
+    expected = zip(map("{:016x}".format, fingerprints), plain_components(fingerprints))
+    groups = group_near_duplicates(spark, corpus_dir)
+    assert by_id(groups, "fingerprint", "component_id") == list(expected)

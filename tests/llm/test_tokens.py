@@ -18,7 +18,7 @@ from tillhouse.llm.spans import NOT_BLANK, Texts
 from tillhouse.llm.token_counts import LengthTable, TokenCounter, count_tokens
 from tillhouse.llm.workers import Memo
 
-AWKWARD_PIECES = [*"ab ' sSté1Σ.!\n\t\r\x00\x1c\x85\xa0́ 　🙂", "  ", "<|endoftext|>"]
+AWKWARD_PIECES = [*"ab ' sSté1Σ.!\n\t\r\x00\x1c\x85\xa0\u0301\u2003\u3000🙂", "  ", "<|endoftext|>"]
 awkward_texts = st.lists(st.text() | st.lists(st.sampled_from(AWKWARD_PIECES)).map("".join))
 
 
@@ -84,7 +84,8 @@ def test_backtracking_reproduces_the_merges(name):
     encoder, expected = Encoder(ranks), library_encoder(ranks)
 
     def check(texts):
-        assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(expected, texts))
+        encoded = encoder.encode(pa.array(texts, pa.string()))
+        assert encoded.to_pylist() == list(map(expected, texts))
 
     tokens = [token.decode(errors="ignore") for token in ranks]
     check([one + other.strip() for one, other in zip(tokens, reversed(tokens))])

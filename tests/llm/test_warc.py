@@ -47,7 +47,8 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
     source, derivatives = parse_record(data), derive(spark, [data, data])
     assert "Exchange" not in plan_of(derivatives)
     rows = derivatives.collect()
-    assert rows[:2] == rows[2:] and [row.warc_type for row in rows[:2]] == ["metadata", "conversion"]
+    assert rows[:2] == rows[2:]
+    assert [row.warc_type for row in rows[:2]] == ["metadata", "conversion"]
 
     metadata, conversion = (parse_record(row.record) for row in rows[:2])
     for row, record in zip(rows, (metadata, conversion)):
@@ -74,8 +75,9 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
 def test_payloads_are_decoded_as_their_headers_say(spark):
     packed = gzip.compress("<p>né</p>".encode())
     chunked = b"3\r\n%b\r\n%x;x=y\r\n%b\r\n0\r\n\r\n" % (packed[:3], len(packed) - 3, packed[3:])
+    encodings = "Transfer-Encoding: chunked\nContent-Encoding: gzip"
     records = [
-        response(1, chunked, "Transfer-Encoding: chunked\nContent-Encoding: gzip\nContent-Type: text/html"),
+        response(1, chunked, f"{encodings}\nContent-Type: text/html"),
         response(2, "né".encode("latin-1"), "Content-Type: text/plain; charset=ISO-8859-1"),
         response(3, "<meta charset=koi8-r>да".encode("koi8-r"), "Server: no type"),
         response(4, b"n\xff", "Content-Type: text/plain; charset=unheard-of"),
@@ -83,7 +85,7 @@ def test_payloads_are_decoded_as_their_headers_say(spark):
         response(6, LONG_TEXT.replace("\n", "<br>").encode()),
     ]
     texts = texts_of(derive(spark, records).collect())
-    assert list(texts.values()) == ["né", "né", "да", "n�", "", LONG_TEXT]
+    assert list(texts.values()) == ["né", "né", "да", "n\ufffd", "", LONG_TEXT]
 
 
 def test_what_cannot_be_converted_is_reported(spark):

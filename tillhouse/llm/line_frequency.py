@@ -81,7 +81,7 @@ def find_frequent_lines(
 def strip_lines(
     docs: DataFrame, found: DataFrame, host: str = "source", limits: LineLimits = LineLimits()
 ) -> DataFrame:
-    """Apply :func:`find_frequent_lines`. Texts are shuffled only if the caller goes on to use them."""
+    """Apply :func:`find_frequent_lines`. Texts are shuffled only if the caller uses them."""
     packed = pack(docs, document=_identity(host), chars=F.length("text"))
     text, removed = F.col(RECORD)["text"], F.col("line_numbers")
     chars_left = F.col("chars") - F.col("chars_removed")

@@ -120,7 +120,8 @@ def close_fingerprints(
     pairs = cells.toDF("cell", "one", "counts").join(
         cells.toDF("cell", "other", "other_counts").hint("merge"), "cell"
     )
-    manhattan, hamming = F.expr("bit_count(counts ^ other_counts)"), F.expr("bit_count(one ^ other)")
+    manhattan = F.expr("bit_count(counts ^ other_counts)")
+    hamming = F.expr("bit_count(one ^ other)")
     candidates = pairs.where((F.col("one") < F.col("other")) & (manhattan <= max_distance))
     return candidates.where(hamming <= max_distance).select("one", "other")
 

@@ -41,7 +41,7 @@ PASSAGE_DENSITY = 0.02
 
 _FOLDS = 5
 _WORD_END = " "
-_WIDE_PUNCTUATION = "«»‹›“”„‘’…–—¡¿ "
+_WIDE_PUNCTUATION = "«»‹›“”„‘’…–—¡¿\u00a0"
 # Segments above this score make the tail that the extreme-value law is fitted to.
 _TAIL_SCORE = 1.0
 _FIELDS = "n_tokens long, segments array<struct<start_byte: long, end_byte: long, score: double>>"

@@ -85,7 +85,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_derivatives(derivatives: DataFrame, path: str) -> None:
-    """Write gzip WARC files under a new ``path``, in a folder ``warc_type=<type>`` for each type."""
+    """Write gzip WARC files under a new ``path``, in the folders ``warc_type=<type>``."""
     # The text writer passes any bytes through, and puts each record's end back as its separator.
     unended = F.expr(f"string(substring(record, 1, length(record) - {len(RECORD_END)}))")
     rows = derivatives.where("warc_type IS NOT NULL").select("warc_type", unended.alias("record"))
