@@ -198,7 +198,8 @@ ACCESS_KEY = Kind(
 )
 IBAN = Kind("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", ".+", _iban)
 IPV6 = Kind("ipv6", r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}){7}", ".+", _code)
-CARD = Kind("card", r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}", ".+", _card)
+# Neither network nor check digit is required: store cards and mistyped numbers are private too.
+CARD = Kind("card", r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}", ".+", _card)
 SOCIAL_SECURITY = Kind("social_security", r"\d{3}-\d{2}-\d{4}", ".+", _word)
 PHONE = Kind(
     "phone",
