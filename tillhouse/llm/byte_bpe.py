@@ -91,7 +91,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Each distinct word of the batch is looked up once."""
-        words = Texts(texts).spaced_words()
+        words = Texts(texts).pre_tokens()
         values, index = words.distinct()
         packed = Texts(pa.array(map(self.words.__getitem__, as_objects(values)), pa.large_binary()))
         of_value = pa.ListArray.from_arrays(packed.offsets // 4, np.frombuffer(packed.data, "i4"))

@@ -25,6 +25,8 @@ NOT_LINE_FEED = all_but(b"\n")
 # ASCII letters and digits, and every character beyond ASCII.
 WORD_LIKE = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 
+_LETTER = byte_class(string.ascii_letters.encode())
+_SENTENCE_MARK = byte_class(b".,;:!?")
 _WHITE_SPACE = [chr(point).encode() for point in range(0x3001) if chr(point).isspace()]
 _NARROW_SPACES = [space[0] for space in _WHITE_SPACE if len(space) == 1]
 _WIDE_SPACE_ENDS = [space[-2] << 8 | space[-1] for space in _WHITE_SPACE if len(space) > 1]
@@ -62,17 +64,18 @@ class Texts:
         starts = np.flatnonzero(inside & ~continues[:-1])
         return Spans(self, starts, np.flatnonzero(inside & ~continues[1:]) + 1)
 
-    def spaced_words(self) -> Spans:
+    def pre_tokens(self) -> Spans:
         """Each text cut into words with the white space before them, leaving out no byte.
 
-        A cut falls where an ASCII blank follows a character that is not white space. Subword
-        tokenizers let no token cross such a place.
+        A cut falls where an ASCII blank follows a character that is not white space, and where a
+        sentence mark follows an ASCII letter. Subword tokenizers let no token cross such a place.
         """
         values, blank = np.frombuffer(self.data, np.uint8), self.marks(BLANK)
         before = np.flatnonzero(blank[1:] & ~blank[:-1])
         last_two = values[before - 1].astype(np.int32) << 8 | values[before]
         after_space = np.isin(values[before], _NARROW_SPACES) | np.isin(last_two, _WIDE_SPACE_ENDS)
         is_cut = np.zeros(len(values) + 1, bool)
+        is_cut[1:-1] = self.marks(_LETTER)[:-1] & self.marks(_SENTENCE_MARK)[1:]
         is_cut[before[~after_space] + 1] = True
         is_cut[self.offsets] = True
         cuts = np.flatnonzero(is_cut)

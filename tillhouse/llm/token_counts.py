@@ -68,7 +68,7 @@ def frequent_lengths(
     def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for batch in batches:
-            pre_tokens = Texts(batch["text"]).spaced_words()
+            pre_tokens = Texts(batch["text"]).pre_tokens()
             values, index = pre_tokens.where(_fits_key(pre_tokens)).distinct()
             seen.update(dict(zip(as_objects(values), np.bincount(index).tolist())))
         repeated = [(value, times) for value, times in seen.most_common(entries) if times > 1]
@@ -140,7 +140,7 @@ class TokenCounter:
         self.cache = Memo(partial(_token_count, _tokenizer(definition)), cache_entries)
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        pre_tokens = Texts(texts).spaced_words()
+        pre_tokens = Texts(texts).pre_tokens()
         lengths = self.table.lookup(pre_tokens)
         missed = lengths == LengthTable.MISSING
         values, index = pre_tokens.where(missed).distinct()
@@ -151,7 +151,7 @@ class TokenCounter:
 def _checked_definition(tokenizer_file: str) -> str:
     definition = Path(tokenizer_file).read_text("utf-8")
     count = partial(_token_count, _tokenizer(definition))
-    pre_tokens = as_objects(Texts(pa.array([_PROBE_TEXT])).spaced_words().values())
+    pre_tokens = as_objects(Texts(pa.array([_PROBE_TEXT])).pre_tokens().values())
     if sum(map(count, pre_tokens)) != count(_PROBE_TEXT.encode()):
         raise ValueError(f"{tokenizer_file} does not tokenize word by word")
     return definition
