@@ -14,8 +14,7 @@ from tillhouse.llm.columns import RECORD, let, pack, unpack
 from tillhouse.operators.numbering import running_totals
 from tillhouse.runtime.scratch import materialize
 
-BUCKET_BYTES = 32 << 20
-BUCKETS_PER_TASK = 4
+BUCKET_BYTES = 8 << 20
 
 # What a record takes in memory besides its text.
 _RECORD_BYTES = 256
@@ -42,7 +41,7 @@ def shuffle_into_shards(
     if not sizes.where(F.col("count") > 2 * total / buckets + _CROWDED_ROWS).isEmpty():
         scattered, sizes = _scatter(_with_distinct_keys(docs), buckets, seed)
 
-    shuffled = _shuffle_buckets(scattered, sizes, buckets, seed)
+    shuffled = _shuffle_buckets(_gather(scattered, sizes, buckets, bucket_bytes), seed)
     shard = F.expr(f"position * {shards} DIV {max(1, total)}")
     first_of_shard = F.expr(f"(shard * {total} + {shards - 1}) DIV {shards}")
     return unpack(
@@ -133,16 +132,24 @@ def _exact_times() -> dict[str, str]:
     return {"timestampFormat": f"{to_microseconds}XXX", "timestampNTZFormat": to_microseconds}
 
 
-def _shuffle_buckets(scattered: DataFrame, sizes: DataFrame, buckets: int, seed: int) -> DataFrame:
-    """Each record with its ``position`` in the whole order."""
+def _gather(scattered: DataFrame, sizes: DataFrame, buckets: int, bucket_bytes: int) -> DataFrame:
+    """Give each task a run of buckets as large as a scan partition, each with its ``start``."""
+    spark = scattered.sparkSession
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    per_core = buckets // spark.sparkContext.defaultParallelism
+    per_task = max(1, min(task_bytes // bucket_bytes, per_core))
     # A bucket's first position travels to it as one more row, which needs no join.
     ends = running_totals(sizes, ["bucket"], {"end": F.col("count")})
     starts = ends.selectExpr("bucket", "`end` - `count` AS start")
-    gathered = (
+    return (
         scattered.unionByName(starts, allowMissingColumns=True)
-        .withColumn("task", F.expr(f"int(bucket DIV {BUCKETS_PER_TASK})"))
-        .repartitionById(math.ceil(buckets / BUCKETS_PER_TASK), "task")
+        .withColumn("task", F.expr(f"int(bucket DIV {per_task})"))
+        .repartitionById(math.ceil(buckets / per_task), "task")
     )
+
+
+def _shuffle_buckets(gathered: DataFrame, seed: int) -> DataFrame:
+    """Each record with its ``position`` in the whole order."""
     # Records arrive in any order, so they are put in a fixed one before they are shuffled.
     rank = F.xxhash64(F.col(RECORD)["doc_id"], F.col(RECORD)["text"])
     entry = F.when(F.col("start").isNull(), F.struct(rank.alias("rank"), RECORD))
