@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_TEXTS, by_id, documents, prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 from tillhouse.llm.jobs import group_near_duplicates, read_table
 from tillhouse.llm.simhash import (
     close_fingerprints,
@@ -66,6 +66,12 @@ def test_the_grid_join_finds_exactly_the_close_pairs(spark, distance, segment_bi
     )
 
 
+def test_a_crowded_cell_is_split_without_losing_a_pair(spark):
+    pairs = close_fingerprints(spark.range(1 << 12).toDF("fingerprint"))
+    assert "parts" in plan_of(pairs)
+    assert pairs.distinct().count() == (1 << 12) * (12 + 12 * 11 // 2) // 2
+
+
 def test_groups_follow_chains_of_near_copies(spark, as_if_large):
     words = prose(3, 700).split()
     drifting = [" ".join(words[start : start + 600]) for start in range(80)]

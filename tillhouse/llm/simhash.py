@@ -35,6 +35,7 @@ AXIS_BUNDLES = 8
 # So many ids make a broadcast of some tens of megabytes, which spares the texts a shuffle.
 MAX_BROADCAST_IDS = 1_000_000
 
+_CELL_PART_ROWS = 256
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
@@ -111,14 +112,9 @@ def close_fingerprints(
         raise ValueError(f"max_distance must be from 0 to {AXIS_BUNDLES - 1}")
     if (64 // AXIS_BUNDLES) % segment_bits:
         raise ValueError(f"segment_bits must divide {64 // AXIS_BUNDLES}")
-    counts = segment_counts(F.col("fingerprint"), segment_bits)
-    placed = distinct.select("fingerprint", counts.alias("counts")).select(
-        "*", F.posexplode(_narrow_axes(max_distance)).alias("grid", "axes")
-    )
-    cell = F.xxhash64("grid", F.col("counts").bitwiseAND(F.col("axes")))
-    cells = placed.select(cell.alias("cell"), "fingerprint", "counts")
-    pairs = cells.toDF("cell", "one", "counts").join(
-        cells.toDF("cell", "other", "other_counts").hint("merge"), "cell"
+    left, right = _split_crowded_cells(_cells(distinct, max_distance, segment_bits))
+    pairs = left.toDF("cell", "one", "counts").join(
+        right.toDF("cell", "other", "other_counts").hint("merge"), "cell"
     )
     manhattan = F.expr("bit_count(counts ^ other_counts)")
     hamming = F.expr("bit_count(one ^ other)")
@@ -141,6 +137,37 @@ def segment_counts(fingerprint: Column, segment_bits: int = SEGMENT_BITS) -> Col
     return reduce(lambda packed, count: packed.bitwiseOR(count), counts)
 
 
+def _cells(distinct: DataFrame, max_distance: int, segment_bits: int) -> DataFrame:
+    """Each fingerprint with its ``counts``, once for its ``cell`` of each grid."""
+    # Generated beside the grid, the counts are computed once and not copied into inferred filters.
+    counts = F.explode(F.array(segment_counts(F.col("fingerprint"), segment_bits)))
+    placed = distinct.select("fingerprint", counts.alias("counts")).select(
+        "*", F.posexplode(_narrow_axes(max_distance)).alias("grid", "axes")
+    )
+    cell = F.xxhash64("grid", F.col("counts").bitwiseAND(F.col("axes")))
+    return placed.select(cell.alias("cell"), "fingerprint", "counts")
+
+
+def _split_crowded_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the join. A sample finds crowded cells, whose work many tasks then share.
+
+    One side deals such a cell's fingerprints into parts, and the other goes to every part.
+    """
+    spread = F.xxhash64("fingerprint")
+    sampled = cells.where(F.pmod(F.hash("fingerprint"), F.lit(_CELL_PART_ROWS)) == 0)
+    sizes = sampled.groupBy("cell").agg(F.count("*").alias("parts"))
+    crowded = materialize(sizes.where("parts > 2"))
+    if crowded.isEmpty():
+        return cells, cells
+    sized = cells.join(crowded, "cell", "left").fillna({"parts": 1})
+
+    def in_parts(part: Column) -> DataFrame:
+        dealt = sized.withColumn("part", part).withColumn("cell", F.xxhash64("cell", "part"))
+        return dealt.select(*cells.columns)
+
+    return in_parts(F.pmod(spread, "parts")), in_parts(F.expr("explode(sequence(0L, parts - 1))"))
+
+
 def _narrow_axes(max_distance: int) -> Column:
     """For each grid, a mask of the segments along which its cells are one count wide."""
     width = 64 // AXIS_BUNDLES
