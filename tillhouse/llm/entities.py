@@ -189,7 +189,7 @@ EMAIL = Kind(
 )
 SECRET = Kind(
     "secret",
-    rf"""(?=[pstaPSTA]){_SECRET_LABEL}[^\s"']{{5,4096}}{LETTER_OR_DIGIT}""",
+    rf"""(?=[pstaPSTA]){_SECRET_LABEL}[^\s"']{{5,}}{LETTER_OR_DIGIT}""",
     "(?s)(?<=[=:]).+",
     _code,
 )

@@ -57,8 +57,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     # Once stored, the row numbers stay the same whichever task is run again.
     found = materialize(_cut_at_mentions(pack(docs.where(affected)), text))
     parts = materialize(_private_parts(found))
-    surrogates = assign_surrogates(parts.select(*_ENTITY).distinct(), key)
-    replaced = _replacements(spread_join(parts, surrogates, _ENTITY, "inner"))
+    surrogates = assign_surrogates(parts.select(*_ENTITY).dropna().distinct(), key)
+    replaced = _replacements(spread_join(parts, surrogates, _ENTITY))
     rewritten = unpack(
         found.join(replaced, "row"),
         text=_interleave(F.col("gaps"), F.col("replacements.surrogate")),
@@ -113,7 +113,10 @@ def _cut_at_mentions(packed: DataFrame, text: Column) -> DataFrame:
 
 
 def _private_parts(found: DataFrame) -> DataFrame:
-    """A row for each private part of each mention, as ``written`` and by its ``identity``."""
+    """A row for each private part of each mention, as ``written`` and by its ``identity``.
+
+    A mention without any has one row of nulls, so that it keeps its place in the text.
+    """
     mentions = found.select(
         "row", F.posexplode(F.arrays_zip("mentions", "gaps")).alias("mention_number", "cut")
     ).selectExpr("row", "mention_number", "cut.mentions AS mention", "length(cut.gaps) AS gap")
@@ -124,7 +127,7 @@ def _private_parts(found: DataFrame) -> DataFrame:
     parts = kinds.select(
         "*",
         _by_kind(lambda kind: F.split("mention", kind.private)).alias("frame"),
-        F.posexplode(private).alias("part_number", "written"),
+        F.posexplode_outer(private).alias("part_number", "written"),
     )
     identity = _by_kind(lambda kind: F.regexp_replace(F.lower("written"), kind.ignored, ""))
     return parts.withColumn("identity", identity).drop("mention")
