@@ -1,26 +1,43 @@
 """Merging a later complete extract, closing the members that it lacks, and erasing customers."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
-from tests.samples import WEEKS
-from tests.support import Stopped, assert_matches_sql, assert_rows, frame, stop_before_publishing
+from tests.samples import WEEKS, dirty_tables, sale, write_source
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    settings,
+    stop_before_publishing,
+)
 from tillhouse.model.retail import (
     COUNTRY,
     CUSTOMER,
     FULL_EXTRACT_TIME,
     LATER_EXTRACT_TIME,
     LOCATION_HIERARCHY,
+    REGION,
     SALES,
+    STORE,
 )
 from tillhouse.plans.build import Build
 from tillhouse.plans.closing import close_members
 from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.load import merge_deliveries, replace_target
-from tillhouse.plans.refresh import list_targets, merge_extract, merge_full_extract
+from tillhouse.plans.refresh import (
+    list_targets,
+    merge_extract,
+    merge_full_extract,
+    merge_sales,
+    merge_staged,
+)
 from tillhouse.reports.monthly import STORE_PRODUCT_MONTH_SALES, store_product_month_totals
 from tillhouse.sources.extracts import extract_name, read_extract, write_extract
+from tillhouse.sources.folder import SourceFolder
+from tillhouse.sources.layouts import KEY_BLOCK_SETTING
 
 
 def versions(layer):
@@ -45,6 +62,35 @@ def test_a_stopped_merge_finishes_with_bridge_and_report_in_step(warehouse, dirt
     assert_rows(report.select(*totals.columns), totals.collect())
 
 
+def test_merging_the_same_extract_again_keeps_keys_and_activates_matches(warehouse, dirty):
+    Build.start(warehouse, dirty, FULL_EXTRACT_TIME).load(STORE)
+    for entity in (COUNTRY, REGION, STORE):
+        before = warehouse.target_of(entity).read()
+        staged = warehouse.staging.table(entity.name).read()
+        merge_staged(warehouse, entity, staged, LATER_EXTRACT_TIME)
+        activated = before.withColumn("active_flag", ~before.active_flag)
+        assert_rows(warehouse.target_of(entity).read(), activated.collect())
+
+
+def test_a_correction_rewrites_only_its_own_block_and_months(spark, warehouse, tmp_path):
+    months = [datetime(2023, month, 1) for month in range(1, 5)]
+    tables = dirty_tables() | {"retail_sales": [sale(n, time=at) for n, at in enumerate(months)]}
+    build = Build.start(warehouse, SourceFolder(spark, write_source(tmp_path, tables)), months[0])
+    with settings(spark, {KEY_BLOCK_SETTING: "1"}):
+        build.load(SALES, through_extracts=False)
+    build.report_stores_and_products()
+    stored = [warehouse.target.table(SALES.name), *warehouse.reports.tables()]
+
+    def files():
+        return {file for table in stored for file in table.read().inputFiles()}
+
+    before = files()
+    moved = (*sale(0, time=months[1]), WEEKS[0])
+    merge_sales(warehouse, frame(spark, [moved], SALES.delivery_schema))
+    kept = {file.split("/")[-2] for file in before & files()}
+    assert kept == {"key_block=1", "key_block=2", "year_month=2023-03", "year_month=2023-04"}
+
+
 def test_members_close_once_and_reopen_when_they_come_back(spark, warehouse, dirty):
     Build.start(warehouse, dirty, FULL_EXTRACT_TIME).load(SALES, through_extracts=False)
     loaded = versions(warehouse.target)

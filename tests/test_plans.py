@@ -14,6 +14,7 @@ from tillhouse.operators.screening import screen
 from tillhouse.quality.reconciliation import load_outcomes
 from tillhouse.reports.monthly import monthly_totals
 from tillhouse.reports.star import sales_star
+from tillhouse.runtime.sizing import SMALL_INPUT_SETTING
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.lines import invalid_lines, parse_lines
 from tillhouse.sources.members import source_lookups
@@ -51,7 +52,8 @@ def test_sales_are_not_shuffled_to_meet_small_dimensions(source):
 
 def test_screening_shuffles_no_sale_and_agrees_with_the_reconciliation(source):
     sales, lookups = source.table(SALES), source_lookups(source, SALES.parents, reused=True)
-    accepted, rejected = screen(sales, ["id"], lookups)
+    with settings(source.spark, {SMALL_INPUT_SETTING: "0"}):
+        accepted, rejected = screen(sales, ["id"], lookups)
     assert shuffles(plan_of(accepted)) == shuffles(plan_of(rejected)) == 0
     outcomes = load_outcomes(sales, lookups).where("outcome IN ('null_id', 'conflicting_id')")
     expected = outcomes.groupBy("outcome").sum("row_count").collect()

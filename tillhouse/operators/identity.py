@@ -16,7 +16,6 @@ from tillhouse.model.specs import EXTRACTED_AT
 from tillhouse.operators.frames import without_nulls
 from tillhouse.operators.skew import spread_join
 from tillhouse.runtime.scratch import materialize
-from tillhouse.runtime.sizing import is_small
 
 
 def summarize_keys(rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
@@ -38,10 +37,8 @@ def summarize_keys(rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
 def repeated_keys(rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
     """The part of :func:`summarize_keys` with more than one copy.
 
-    Few keys repeat, so a large table first counts bare keys and compares only those keys' rows.
+    Few keys repeat, so bare keys are counted first and only those keys' rows are compared.
     """
-    if is_small(rows):
-        return summarize_keys(rows, key).where("copies > 1")
     counts = without_nulls(rows, *key).groupBy(*key).count()
     repeated = materialize(counts.where("count > 1").drop("count"))
     return summarize_keys(spread_join(rows, repeated, key, "left_semi"), key)

@@ -1,6 +1,6 @@
 """Splitting staged rows into those that load and those that are set aside, with the reason."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from tillhouse.operators.identity import repeated_keys, unique_rows
 from tillhouse.operators.lookups import Lookup, attach_keys, missing_parent, resolve_keys
 from tillhouse.operators.skew import spread_join
-from tillhouse.runtime.scratch import materialize_if_large
-from tillhouse.runtime.sizing import fits_broadcast
+from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.sizing import fits_broadcast, is_small
 
 NULL_ID = "null_id"
 CONFLICTING_ID = "conflicting_id"
 
+# Up to so many times a small input, one task can take any key, and a window saves two passes.
+_WINDOWED_INPUTS = 32
+_MARKS = ("conflicting", "may_load", "is_staged")
+
 
 class Screened(NamedTuple):
     """The two outcomes of a screening.
@@ -28,29 +32,26 @@ class Screened(NamedTuple):
     rejected: DataFrame
 
 
-def screen(staged: DataFrame, key: Sequence[str], lookups: Sequence[Lookup]) -> Screened:
+def screen(staged: DataFrame, key: Sequence[str], lookups: Iterable[Lookup]) -> Screened:
     """Judge each row once, so that none can go missing between the two outcomes.
 
     The reason is the first that applies of ``null_id``, ``conflicting_id`` and ``no_<parent>``. The
-    rows meet only the repeated keys and the parents. While those fit a broadcast, no whole row is
-    shuffled and each outcome is a scan; beyond that, the verdicts are stored for both to read.
+    rows of a large table meet only its repeated keys and the parents. While those fit a broadcast,
+    no row is shuffled and each outcome is a scan; beyond that, the verdicts are stored for both.
+
+    The lookups are drawn only once the id rule has run, so their parents may still be loading.
     """
-    repeated = materialize_if_large(repeated_keys(staged, key))
-    marked = spread_join(staged, repeated.select(*key, "conflicting"), key)
-    # The copies of a repeated row can only be rejected. One more row stands in for them to load.
-    copies = marked.selectExpr(
-        *staged.columns, "conflicting", "conflicting IS NULL AS may_load", "true AS is_staged"
-    )
-    stand_ins = repeated.where("NOT conflicting").selectExpr(
-        *staged.columns, "conflicting", "true AS may_load", "false AS is_staged"
-    )
-    keyed = attach_keys(copies.union(stand_ins), lookups, keys_like=staged)
+    large = not is_small(staged, _WINDOWED_INPUTS)
+    repeated = materialize(repeated_keys(staged, key)) if large else None
+    marked = _marked_by_join(staged, key, repeated) if large else _marked_by_window(staged, key)
+    lookups = list(lookups)
+    keyed = attach_keys(marked, lookups, keys_like=staged)
     reason = F.when(F.isnull(key[0]), NULL_ID).when(F.col("conflicting"), CONFLICTING_ID)
     judged = keyed.withColumn("reason", reason.otherwise(missing_parent(lookups)))
-    if not all(map(fits_broadcast, [repeated, *(lookup.keys_by_id() for lookup in lookups)])):
-        judged = materialize_if_large(judged)
+    if large and not all(map(fits_broadcast, [repeated, *(each.keys_by_id() for each in lookups)])):
+        judged = materialize(judged)
     return Screened(
-        judged.where("may_load AND reason IS NULL").select(*keyed.columns[:-3]),
+        judged.where("may_load AND reason IS NULL").drop(*_MARKS, "reason"),
         judged.where("is_staged AND reason IS NOT NULL").select(*staged.columns, "reason"),
     )
 
@@ -65,3 +66,27 @@ def with_fault(rows: DataFrame, id_column: str, lookups: Sequence[Lookup]) -> Da
     required = [lookup for lookup in lookups if lookup.parent.required]
     reason = F.when(F.isnull(id_column), NULL_ID).otherwise(missing_parent(required))
     return attach_keys(rows, required).select(*rows.columns, reason.alias("reason"))
+
+
+def _marked_by_join(staged: DataFrame, key: Sequence[str], repeated: DataFrame) -> DataFrame:
+    """The copies of a repeated row can only be rejected. One more row stands in for them."""
+    copies = spread_join(staged, repeated.select(*key, "conflicting"), key).selectExpr(
+        *staged.columns, "conflicting", "conflicting IS NULL AS may_load", "true AS is_staged"
+    )
+    stand_ins = repeated.where("NOT conflicting").selectExpr(
+        *staged.columns, "conflicting", "true AS may_load", "false AS is_staged"
+    )
+    return copies.union(stand_ins)
+
+
+def _marked_by_window(staged: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of a key's rows, any one may load."""
+    of_key = f"PARTITION BY {', '.join(key)} ORDER BY {key[0]}"
+    all_rows = f"({of_key} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    image = f"struct({', '.join(staged.columns)})"
+    return (staged.coalesce(1) if is_small(staged) else staged).selectExpr(
+        "*",
+        f"min({image}) OVER {all_rows} != max({image}) OVER {all_rows} AS conflicting",
+        f"row_number() OVER ({of_key}) = 1 AS may_load",
+        "true AS is_staged",
+    )

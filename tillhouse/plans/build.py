@@ -20,8 +20,9 @@ from tillhouse.model.retail import (
     SALES,
     WAREHOUSE_ENTITIES,
 )
-from tillhouse.model.specs import MONEY, Entity, with_ancestors
+from tillhouse.model.specs import MONEY, Entity, Parent, with_ancestors
 from tillhouse.operators.frames import conform, union_all, without_empty_text
+from tillhouse.operators.lookups import Lookup
 from tillhouse.plans.bridge import derive_bridge
 from tillhouse.plans.load import land_entity, replace_target, stage_entity
 from tillhouse.reports.monthly import (
@@ -53,6 +54,7 @@ class Build:
 
     A build numbers all members anew, so its tables only fit each other. Readers therefore stay on
     the earlier tables until the build is released, and then move to all of the new ones at once.
+    A first build has nothing to disagree with, and shows each table as soon as it is finished.
     """
 
     warehouse: Warehouse
@@ -66,7 +68,10 @@ class Build:
         records = warehouse.builds
         name = f"{_BUILD_PREFIX}{len(records.children(_BUILD_PREFIX)) + 1:06d}"
         records.create_text(name, json.dumps({"source": source.path, "at": load_time.isoformat()}))
-        return cls(warehouse.behind(name), source, load_time, name)
+        held = warehouse.behind(name)
+        if not warehouse.target.tables():
+            held.gate.open()
+        return cls(held, source, load_time, name)
 
     @classmethod
     def resume(cls, warehouse: Warehouse, load_time: datetime) -> Build:
@@ -104,8 +109,10 @@ class Build:
         for entity in targets.keys() - rebuilt:
             if targets[entity].exists() and any(each.entity in rebuilt for each in entity.parents):
                 raise ValueError(f"{self.name} has renumbered parents of {entity.name} without it")
-        self.warehouse.gate.open()
-        self.warehouse.attach()
+        if not self.warehouse.gate.is_open(self.name):
+            # The catalog goes first, so that a stop in between is made good by the next run.
+            self.warehouse.attach()
+            self.warehouse.gate.open()
 
     def prepare(self, *entities: Entity, through_extracts: bool = True) -> None:
         """Finish the targets of the entities and of all that they depend on.
@@ -162,14 +169,17 @@ class Build:
         """Stage all entities at once, and load each as soon as its parents are loaded."""
         loads: dict[Entity, Future] = {}
 
+        def when_loaded(parent: Parent) -> Lookup:
+            loads[parent.entity].result()
+            return Lookup(parent, self.warehouse.target_of(parent.entity).read())
+
         def load(entity: Entity) -> None:
             if self._has_finished(self.warehouse.target.table(entity.name)):
                 logger.info("%s: %s is already loaded", self.name, entity.name)
                 return
             staged = self.stage(entity) if through_extracts else self._unstaged_rows(entity)
-            for parent in entity.parents:
-                loads[parent.entity].result()
-            replace_target(self.warehouse, entity, staged, self.load_time, note=self._note)
+            lookups = map(when_loaded, entity.parents)
+            replace_target(self.warehouse, entity, staged, self.load_time, lookups, self._note)
             logger.info("%s: loaded %s", self.name, entity.name)
 
         for entity in with_ancestors(*entities):

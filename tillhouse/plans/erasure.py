@@ -21,7 +21,7 @@ from tillhouse.sources.layouts import is_among
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
-_REFERENCE = "customer_id"
+_CUSTOMER_ID = "customer_id"
 
 
 @scratch_scope()
@@ -82,7 +82,7 @@ def _naming_column(rows: DataFrame) -> str | None:
     """The column in which rows name a customer, if they do."""
     if set(CUSTOMER.columns) <= set(rows.columns):
         return "id"
-    return _REFERENCE if _REFERENCE in rows.columns else None
+    return _CUSTOMER_ID if _CUSTOMER_ID in rows.columns else None
 
 
 def _join_erased(rows: DataFrame, erased: DataFrame, how: str) -> DataFrame:
@@ -92,9 +92,9 @@ def _join_erased(rows: DataFrame, erased: DataFrame, how: str) -> DataFrame:
 
 
 def _without(rows: DataFrame, erased: DataFrame) -> DataFrame:
-    if not {"id", _REFERENCE} <= set(rows.columns):
+    if not {"id", _CUSTOMER_ID} <= set(rows.columns):
         return _join_erased(rows, erased, "left_anti").select(*rows.columns)
-    naming = [name for name in rows.columns if name.endswith((_REFERENCE, CUSTOMER.key))]
+    naming = [name for name in rows.columns if name.endswith((_CUSTOMER_ID, CUSTOMER.key))]
     anonymous = {name: F.when(F.isnull("_erased"), F.col(name)) for name in naming}
     return _join_erased(rows, erased, "left").withColumns(anonymous).select(*rows.columns)
 

@@ -8,7 +8,7 @@
 The target is published last, so a failure in any step leaves the earlier target as it was.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ from tillhouse.plans.deliveries import pending_deliveries
 from tillhouse.runtime.filesystem import Folder
 from tillhouse.runtime.scratch import scratch_scope
 from tillhouse.runtime.sizing import count_if_large
-from tillhouse.runtime.threads import side_by_side
+from tillhouse.runtime.threads import run_together, side_by_side
 from tillhouse.sources.extracts import (
     compress_extract,
     extract_name,
@@ -54,7 +54,7 @@ def replace_target(
     entity: Entity,
     staged: DataFrame,
     load_time: datetime,
-    lookups: Sequence[Lookup] | None = None,
+    lookups: Iterable[Lookup] | None = None,
     note: Note | None = None,
 ) -> None:
     """Replace the entity's work, quarantine and target tables from staged rows.
@@ -71,8 +71,8 @@ def replace_target(
         submit(_check_required_keys, rows, entity)
         keyed = initial_target(rows, entity, load_time)
         target = warehouse.target_of(entity).draft(keyed, count_if_large(rows), note)
-    for draft in (work, quarantine.result(), target):
-        draft.publish()
+    run_together(warehouse.spark, work.publish, quarantine.result().publish)
+    target.publish()
 
 
 class Watch(NamedTuple):

@@ -1,5 +1,7 @@
 """Upsert jobs: load a target from the full extract, then merge its later deliveries into it."""
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.retail import CUSTOMER, FULL_EXTRACT_TIME, PRODUCT, SALE_LOCATION, SALES
@@ -9,8 +11,9 @@ from tillhouse.operators.skew import spread_join
 from tillhouse.plans.bridge import store_chains
 from tillhouse.plans.load import merge_deliveries, replace_target
 from tillhouse.runtime.scratch import materialize, scratch_scope
+from tillhouse.runtime.threads import side_by_side
 from tillhouse.sources.folder import SourceFolder
-from tillhouse.sources.members import source_lookups
+from tillhouse.sources.members import source_lookup
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -51,7 +54,8 @@ def _load_and_merge(
     source: SourceFolder, entity: Entity, extract: DataFrame, deliveries: DataFrame
 ) -> DataFrame:
     warehouse = Warehouse.fresh(source.spark)
-    lookups = source_lookups(source, entity.parents, reused=True)
-    replace_target(warehouse, entity, extract, FULL_EXTRACT_TIME, lookups)
-    merge_deliveries(warehouse, entity, deliveries, lookups)
+    with side_by_side(source.spark) as submit:
+        keying = [submit(source_lookup, source, parent, True) for parent in entity.parents]
+        replace_target(warehouse, entity, extract, FULL_EXTRACT_TIME, map(Future.result, keying))
+    merge_deliveries(warehouse, entity, deliveries, [each.result() for each in keying])
     return project(warehouse.target_of(entity).read(), entity.target_schema)

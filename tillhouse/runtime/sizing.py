@@ -14,10 +14,13 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` comes from so little data that splitting the work would only slow it."""
+def is_small(rows: DataFrame, times: int = 1) -> bool:
+    """Whether ``rows`` comes from so little data that splitting the work would only slow it.
+
+    A step that can bear more asks for so many ``times`` that size.
+    """
     limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
-    return input_bytes(rows) < int(limit)
+    return input_bytes(rows) < times * int(limit)
 
 
 def count_if_large(rows: DataFrame) -> int:

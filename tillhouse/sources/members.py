@@ -44,13 +44,14 @@ def member_keys(source: SourceFolder, entity: Entity) -> DataFrame:
     return number_rows(ids, entity.key, ["id"])
 
 
+def source_lookup(source: SourceFolder, parent: Parent, reused: bool = False) -> Lookup:
+    """A lookup with the keys of a full load. One ``reused`` by several jobs is computed once."""
+    keys = member_keys(source, parent.entity)
+    return Lookup(parent, materialize(keys) if reused else keys)
+
+
 def source_lookups(
     source: SourceFolder, parents: Sequence[Parent], reused: bool = False
 ) -> list[Lookup]:
-    """Lookups with the keys of a full load. Those ``reused`` by several jobs are computed once."""
-
-    def lookup(parent: Parent) -> Lookup:
-        keys = member_keys(source, parent.entity)
-        return Lookup(parent, materialize(keys) if reused else keys)
-
-    return run_for_each(source.spark, lookup, parents)
+    """A :func:`source_lookup` for each parent, prepared side by side."""
+    return run_for_each(source.spark, lambda parent: source_lookup(source, parent, reused), parents)

@@ -69,7 +69,7 @@ class Warehouse:
         """The published tables of all layers."""
         others = (_LANDING, _EXTRACTS, _STREAMS, _BUILDS)
         layers = [self.layer(name) for name in self.root.children() if name not in others]
-        return [table for layer in layers for table in layer.tables()]
+        return sum(run_for_each(self.spark, Database.tables, layers), [])
 
     def attach(self) -> None:
         """Enter all stored tables in this session's catalog, for use from SQL."""
