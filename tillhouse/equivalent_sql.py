@@ -11,7 +11,10 @@ from importlib.resources import files
 
 def equivalent_sql(job: Callable) -> str | None:
     """One self-contained statement for a job, or None if its result has no exact definition."""
-    file = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    file = files(package) / "sql" / f"{job.__name__}.sql"
     return with_shared_relations(file.read_text("utf-8")) if file.is_file() else None
 
 
