@@ -113,13 +113,12 @@ def close_fingerprints(
     if (64 // AXIS_BUNDLES) % segment_bits:
         raise ValueError(f"segment_bits must divide {64 // AXIS_BUNDLES}")
     left, right = _split_crowded_cells(_cells(distinct, max_distance, segment_bits))
-    pairs = left.toDF("cell", "one", "counts").join(
+    cell_mates = left.toDF("cell", "one", "one_counts").join(
         right.toDF("cell", "other", "other_counts").hint("merge"), "cell"
     )
-    manhattan = F.expr("bit_count(counts ^ other_counts)")
-    hamming = F.expr("bit_count(one ^ other)")
-    candidates = pairs.where((F.col("one") < F.col("other")) & (manhattan <= max_distance))
-    return candidates.where(hamming <= max_distance).select("one", "other")
+    in_range = F.expr("bit_count(one_counts ^ other_counts)") <= max_distance
+    verified = F.expr("bit_count(one ^ other)") <= max_distance
+    return cell_mates.where(F.expr("one < other") & in_range & verified).select("one", "other")
 
 
 def segment_counts(fingerprint: Column, segment_bits: int = SEGMENT_BITS) -> Column:
