@@ -1,5 +1,6 @@
 import hashlib
 import json
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, documents
@@ -16,13 +18,17 @@ from tillhouse.llm import jobs
 from tillhouse.llm.byte_bpe import SPLIT_PATTERN, Encoder, decode_tokens, encode_texts, read_ranks
 from tillhouse.llm.spans import NOT_BLANK, Texts
 from tillhouse.llm.token_counts import LengthTable, TokenCounter, count_tokens
+from tillhouse.llm.vocabularies import vocabulary_loader
 from tillhouse.llm.workers import Memo
 
 AWKWARD_PIECES = [*"ab ' sSté1Σ.!\n\t\r\x00\x1c\x85\xa0\u0301\u2003\u3000🙂", "  ", "<|endoftext|>"]
+AWKWARD_PIECES += ["\u2581", ";\r", "<s>"]
 awkward_texts = st.lists(st.text() | st.lists(st.sampled_from(AWKWARD_PIECES)).map("".join))
 
 
-@pytest.fixture(scope="module", params=[jobs.COUNTING_TOKENIZER, "byte_bpe_50k.json"])
+@pytest.fixture(
+    scope="module", params=[jobs.COUNTING_TOKENIZER, "byte_bpe_50k.json", "piece_bpe_32k.model"]
+)
 def tokenizer_file(request):
     return jobs.tokenizer_file(request.param)
 
@@ -32,8 +38,14 @@ def ranks_file():
     return jobs.tokenizer_file(jobs.ENCODING_RANKS)
 
 
+def library_tokenizer(path):
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode
+    return partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
+
+
 def library_counts(tokenizer, texts):
-    return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
+    return [len(tokenizer(text or "")) for text in texts]
 
 
 def library_encoder(ranks):
@@ -45,13 +57,14 @@ def test_counts_equal_the_library_without_a_shuffle(spark, tokenizer_file):
     texts = [*ODD_TEXTS, LONG_TEXT]
     counted = count_tokens(documents(spark, texts), tokenizer_file)
     assert "Exchange" not in plan_of(counted)
-    assert by_id(counted, "n_tokens") == library_counts(Tokenizer.from_file(tokenizer_file), texts)
+    assert by_id(counted, "n_tokens") == library_counts(library_tokenizer(tokenizer_file), texts)
 
 
 def test_both_tiers_count_any_text_exactly(tokenizer_file):
-    tokenizer, frequent = Tokenizer.from_file(tokenizer_file), ["a", " a", " b", "a\x00", " é"]
-    table = LengthTable(pa.array(frequent), np.array(library_counts(tokenizer, frequent)))
-    counter = TokenCounter(Path(tokenizer_file).read_text("utf-8"), table, cache_entries=20)
+    tokenizer, vocabulary = library_tokenizer(tokenizer_file), vocabulary_loader(tokenizer_file)()
+    frequent = [word.encode() for word in ("a", " a", " b", "a\x00", " é")]
+    lengths = np.array(list(map(vocabulary.count_pre_token, frequent)))
+    counter = TokenCounter(vocabulary, LengthTable(pa.array(frequent), lengths), cache_entries=20)
 
     @settings(deadline=None, max_examples=300)
     @given(awkward_texts)
@@ -124,7 +137,7 @@ def test_a_memo_stays_within_its_bounds():
 
 def test_the_jobs_agree_with_the_libraries(spark, corpus_dir, ranks_file):
     texts = by_id(jobs.read_table(spark, corpus_dir, "documents"), "text")
-    tokenizer = Tokenizer.from_file(jobs.tokenizer_file(jobs.COUNTING_TOKENIZER))
+    tokenizer = library_tokenizer(jobs.tokenizer_file(jobs.COUNTING_TOKENIZER))
     counted = jobs.count_document_tokens(spark, corpus_dir)
     assert by_id(counted, "n_bytes", "n_tokens", "over_limit") == [
         (len(text.encode()), count, count > 2048)

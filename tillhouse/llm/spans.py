@@ -74,9 +74,13 @@ class Texts:
         before = np.flatnonzero(blank[1:] & ~blank[:-1])
         last_two = values[before - 1].astype(np.int32) << 8 | values[before]
         after_space = np.isin(values[before], _NARROW_SPACES) | np.isin(last_two, _WIDE_SPACE_ENDS)
-        is_cut = np.zeros(len(values) + 1, bool)
-        is_cut[1:-1] = self.marks(_LETTER)[:-1] & self.marks(_SENTENCE_MARK)[1:]
-        is_cut[before[~after_space] + 1] = True
+        before_mark = np.flatnonzero(self.marks(_LETTER)[:-1] & self.marks(_SENTENCE_MARK)[1:])
+        return self.cut_at(np.append(before[~after_space], before_mark) + 1)
+
+    def cut_at(self, places: np.ndarray) -> Spans:
+        """All bytes in pieces, of which one starts at each of the places and with each text."""
+        is_cut = np.zeros(len(self.data) + 1, bool)
+        is_cut[places] = True
         is_cut[self.offsets] = True
         cuts = np.flatnonzero(is_cut)
         return Spans(self, cuts[:-1], cuts[1:])

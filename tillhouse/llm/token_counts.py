@@ -9,16 +9,14 @@ reach the tokenizer. No pre-token is ever shuffled.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from functools import partial
-from pathlib import Path
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from tillhouse.llm.spans import Spans, Texts, as_objects, offsets_of
+from tillhouse.llm.vocabularies import Vocabulary, vocabulary_loader
 from tillhouse.llm.workers import Memo, bound_batches, per_worker, with_computed
 from tillhouse.runtime.sizing import input_bytes
 
@@ -32,14 +30,14 @@ _KEY_LIMBS = 3
 _MAX_KEY_BYTES = 8 * _KEY_LIMBS - 1
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _SLOT_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_PROBE_TEXT = "It's one  of the\tfirst 12 tests,\n\nand it ends in a café. \n"
 
 
 def count_tokens(
     docs: DataFrame, tokenizer_file: str, table: LengthTable | None = None
 ) -> DataFrame:
-    """Add ``n_tokens``: the tokens of each whole text under a ``tokenizers`` JSON file.
+    """Add ``n_tokens``: the tokens of each whole text under a tokenizer file.
 
+    A ``.model`` file is read by SentencePiece, and any other as the JSON of ``tokenizers``.
     No special tokens are added, and nothing is truncated or padded. Special strings inside a text
     count as the tokenizer has them by default. A null or empty text has 0 tokens.
 
@@ -50,9 +48,9 @@ def count_tokens(
     Raises:
         ValueError: if the tokenizer counts a text differently from its pre-tokens one by one.
     """
-    definition = _checked_definition(tokenizer_file)
-    table = table or frequent_lengths(docs, tokenizer_file)
-    counter = per_worker(docs.sparkSession, partial(TokenCounter, definition, table))
+    load = vocabulary_loader(tokenizer_file)
+    table = table or _frequent_lengths(docs, load, TABLE_ENTRIES, SAMPLE_BYTES)
+    counter = per_worker(docs.sparkSession, lambda: TokenCounter(load(), table))
     return with_computed(docs, "n_tokens long", lambda texts: [counter().count(texts)], "text")
 
 
@@ -63,18 +61,22 @@ def frequent_lengths(
     sample_bytes: int = SAMPLE_BYTES,
 ) -> LengthTable:
     """A table of the ``entries`` commonest pre-tokens in about ``sample_bytes`` of stored input."""
-    definition = _checked_definition(tokenizer_file)
+    return _frequent_lengths(docs, vocabulary_loader(tokenizer_file), entries, sample_bytes)
 
+
+def _frequent_lengths(
+    docs: DataFrame, load: Callable[[], Vocabulary], entries: int, sample_bytes: int
+) -> LengthTable:
     def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
+        vocabulary, seen = load(), Counter()
         for batch in batches:
-            pre_tokens = Texts(batch["text"]).pre_tokens()
+            pre_tokens = vocabulary.pre_tokens(batch["text"])
             values, index = pre_tokens.where(_fits_key(pre_tokens)).distinct()
             seen.update(dict(zip(as_objects(values), np.bincount(index).tolist())))
         repeated = [(value, times) for value, times in seen.most_common(entries) if times > 1]
         if repeated:
             values, times = zip(*repeated)
-            tokens = list(map(partial(_token_count, _tokenizer(definition)), values))
+            tokens = list(map(vocabulary.count_pre_token, values))
             yield pa.record_batch({"value": values, "times": times, "tokens": tokens})
 
     bound_batches(docs.sparkSession)
@@ -135,12 +137,14 @@ class LengthTable:
 class TokenCounter:
     """A worker's two tiers: the broadcast table, and its own cache in front of the tokenizer."""
 
-    def __init__(self, definition: str, table: LengthTable, cache_entries: int = CACHE_ENTRIES):
-        self.table = table
-        self.cache = Memo(partial(_token_count, _tokenizer(definition)), cache_entries)
+    def __init__(
+        self, vocabulary: Vocabulary, table: LengthTable, cache_entries: int = CACHE_ENTRIES
+    ):
+        self.vocabulary, self.table = vocabulary, table
+        self.cache = Memo(vocabulary.count_pre_token, cache_entries)
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        pre_tokens = Texts(texts).pre_tokens()
+        pre_tokens = self.vocabulary.pre_tokens(texts)
         lengths = self.table.lookup(pre_tokens)
         missed = lengths == LengthTable.MISSING
         values, index = pre_tokens.where(missed).distinct()
@@ -148,26 +152,6 @@ class TokenCounter:
         return np.diff(offsets_of(lengths)[pre_tokens.first])
 
 
-def _checked_definition(tokenizer_file: str) -> str:
-    definition = Path(tokenizer_file).read_text("utf-8")
-    count = partial(_token_count, _tokenizer(definition))
-    pre_tokens = as_objects(Texts(pa.array([_PROBE_TEXT])).pre_tokens().values())
-    if sum(map(count, pre_tokens)) != count(_PROBE_TEXT.encode()):
-        raise ValueError(f"{tokenizer_file} does not tokenize word by word")
-    return definition
-
-
-def _tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _token_count(tokenizer: Tokenizer, pre_token: bytes) -> int:
-    return len(tokenizer.encode(pre_token.decode(errors="replace"), add_special_tokens=False))
-
-
 def _fits_key(pre_tokens: Spans) -> np.ndarray:
     return pre_tokens.ends - pre_tokens.starts <= _MAX_KEY_BYTES
 
