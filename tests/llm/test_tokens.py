@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -106,6 +107,16 @@ def test_backtracking_reproduces_the_merges(name):
     settings(deadline=None, max_examples=300)(given(awkward_texts)(check))()
 
 
+@pytest.mark.parametrize("lead", ["a", "1", "!"])
+def test_every_character_joins_the_same_pieces_as_in_the_library(lead):
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    # The lead merges with the next byte exactly where the split leaves the two together.
+    ranks = single_bytes | {lead.encode() + bytes([byte]): 256 + byte for byte in range(256)}
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(0x110000))))
+    text = "".join(f" {lead}{character}" for character in assigned)
+    assert Encoder(ranks).encode(pa.array([text])).to_pylist() == [library_encoder(ranks)(text)]
+
+
 def test_ranks_that_no_merges_explain_are_refused():
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     with pytest.raises(ValueError, match="two earlier"):

@@ -10,8 +10,10 @@ Neubeck, "So many tokens, so little time" (2024).
 
 import base64
 import math
+import sys
 from array import array
 from functools import partial
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -66,6 +68,29 @@ def read_ranks(ranks_file: str) -> Ranks:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+class Splitter:
+    """Cuts a text into the matches of ``SPLIT_PATTERN``.
+
+    ``regex`` may follow a later Unicode than tiktoken and Arrow do. To those, a letter or digit of
+    the later version is one more symbol, so a symbol stands in for it while the text is matched.
+    """
+
+    def __init__(self):
+        self.matches = regex.compile(SPLIT_PATTERN).findall
+        points = np.arange(sys.maxunicode + 1, dtype="<u4")
+        characters = points.tobytes().decode("utf-32-le", "ignore")
+        alphanumeric = pa.array(regex.findall(r"[\p{L}\p{N}]", characters))
+        later = as_objects(alphanumeric.filter(pc.invert(pc.utf8_is_alnum(alphanumeric))))
+        self.later = frozenset(later)
+
+    def __call__(self, text: str) -> list[str]:
+        if text.isascii() or self.later.isdisjoint(text):
+            return self.matches(text)
+        masked = "".join("#" if character in self.later else character for character in text)
+        cuts = accumulate(map(len, self.matches(masked)), initial=0)
+        return [text[start:end] for start, end in pairwise(cuts)]
+
+
 class Encoder:
     """A worker's automaton of all tokens, with caches. Inside it, a byte is a Latin-1 character.
 
@@ -85,7 +110,7 @@ class Encoder:
             if len(spelling) > 1:
                 self._learn_merge(spelling, ids)
         self.automaton.make_automaton()
-        self.pieces = regex.compile(SPLIT_PATTERN).findall
+        self.pieces = Splitter()
         self.compatible = Memo(self._stay_apart, PAIR_CACHE_ENTRIES)
         self.words = Memo(self._encode_word, WORD_CACHE_ENTRIES)
 
