@@ -1,6 +1,6 @@
 """The kinds of personal data: how each is recognised, and how a look-alike is drawn for it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import let
 
+GivenNames = Mapping[tuple[str, str], Sequence[str]]
+
 # Common given names by script and gender. Names that are also ordinary words are left out.
 GIVEN_NAMES = {
     ("Latin", "female"): """Alice Barbara Camille Carmen Charlotte Claire Elizabeth Emily Emma Helga
@@ -23,14 +25,27 @@ GIVEN_NAMES = {
 }
 TITLES = """Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra Господин Госпожа
     Κύριος Κυρία""".split()
+# Phrases with which people introduce themselves.
+INTRODUCTIONS = (
+    "my name is",
+    "ich heiße",
+    "mein name ist",
+    "je m['’]appelle",
+    "me llamo",
+    "mi nombre es",
+    "меня зовут",
+    "με λένε",
+)
 # Endings of family names that show gender.
 GENDERED_ENDINGS = "ov ova ová ski ska ов ова ев ева ин ина ский ская ος ου ης".split()
 
-GIVEN_NAME = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)})"
 LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 
 _TITLE = f"(?:{'|'.join(TITLES)})"
 _NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
+_NAME_AHEAD = r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})"
+_REST_OF_NAME = rf"(?: {_TITLE}\.?)?(?: \p{{Lu}}\.)?(?: {_NAME_WORD}){{1,3}}"
+_INTRODUCED = rf"(?=\p{{Lu}})(?<=(?iu:{'|'.join(INTRODUCTIONS)}) )"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 _DIGITS = "0123456789"
@@ -175,8 +190,7 @@ def _ipv4(value: Column, noise: Column, extra: int) -> Column:
 
 PERSON = Kind(
     "person",
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_TITLE}\.?|{GIVEN_NAME})(?: {_TITLE}\.?)?"
-    rf"(?: \p{{Lu}}\.)?(?: {_NAME_WORD}){{1,3}}",
+    rf"{_NAME_AHEAD}{_TITLE}\.?{_REST_OF_NAME}|{_INTRODUCED}{_NAME_WORD}(?:{_REST_OF_NAME})?",
     rf"(?<!\p{{L}})(?!{_TITLE}(?!\p{{L}}))\p{{L}}{{2,}}",
     _family_name,
 )
@@ -194,7 +208,17 @@ SECRET = Kind(
     _code,
 )
 ACCESS_KEY = Kind(
-    "access_key", r"A[KS]IA[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36}", "(?<=^.{4}).+", _word
+    "access_key",
+    r"A[KS]IA[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36}"
+    r"|eyJ(?<![_-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]*[A-Za-z0-9]",
+    "(?<=^.{4}).+",
+    _word,
+)
+PRIVATE_KEY = Kind(
+    "private_key",
+    r"PRIVATE KEY-----\s++[A-Za-z0-9][A-Za-z0-9+/=\s]{15,}+-----END",
+    "(?<=-)[^-]+(?=-)",
+    _word,
 )
 IBAN = Kind("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", ".+", _iban)
 IPV6 = Kind("ipv6", r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}){7}", ".+", _code)
@@ -210,14 +234,35 @@ PHONE = Kind(
 )
 
 _NUMBERS = (IPV4, CARD, SOCIAL_SECURITY, PHONE)
-_OTHERS = (EMAIL, SECRET, ACCESS_KEY, IBAN, IPV6, PERSON)
+_OTHERS = (EMAIL, SECRET, ACCESS_KEY, PRIVATE_KEY, IBAN, IPV6, PERSON)
 # Where two kinds match at one place, the earlier one counts.
 KINDS = (*_OTHERS, *_NUMBERS)
 
-# The look-ahead spares ordinary words the patterns of all numbers.
-ANY_MENTION = "|".join(
-    [
-        *(kind.mention for kind in _OTHERS),
-        rf"(?=[\d+(])(?:{'|'.join(kind.mention for kind in _NUMBERS)})",
-    ]
-)
+
+class Patterns:
+    """The patterns of all kinds, with people also known by the given names of some lists.
+
+    Attributes:
+        given_name: for any listed name.
+        mentions: for a mention of each kind, by the kind's name and in order of precedence.
+        any_mention: for a mention of any kind.
+
+    Raises:
+        ValueError: if a name is not one capitalised word, is listed twice, or has no other on its
+            list that could take its place.
+    """
+
+    def __init__(self, given_names: GivenNames = GIVEN_NAMES):
+        names = [name for listed in given_names.values() for name in listed]
+        if not all(name.isalpha() and name.istitle() for name in names):
+            raise ValueError("a given name must be one capitalised word")
+        if len(set(names)) < len(names) or 1 in map(len, given_names.values()):
+            raise ValueError("a given name must be listed once, and beside another")
+        self.given_name = f"(?:{'|'.join(names) or '(?!)'})"
+        self.mentions = {kind.name: kind.mention for kind in KINDS}
+        self.mentions[PERSON.name] += f"|{_NAME_AHEAD}{self.given_name}{_REST_OF_NAME}"
+        others, numbers = (
+            "|".join(self.mentions[kind.name] for kind in kinds) for kinds in (_OTHERS, _NUMBERS)
+        )
+        # The look-ahead spares ordinary words the patterns of all numbers.
+        self.any_mention = rf"{others}|(?=[\d+(])(?:{numbers})"

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import RECORD, pack, unpack
 from tillhouse.llm.entities import (
-    ANY_MENTION,
-    GIVEN_NAME,
     GIVEN_NAMES,
     IPV4,
     KINDS,
     LETTER_OR_DIGIT,
     PERSON,
+    GivenNames,
     Kind,
+    Patterns,
     name_stem,
 )
 from tillhouse.operators.skew import spread_join
@@ -38,7 +38,9 @@ _ENTITY = ["kind", "identity"]
 _REPLACEMENTS = "array<struct<start: long, kind: string, surrogate: string>>"
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES
+) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add the list of ``replacements``.
 
     A replacement has its ``start`` in the new text (code points, from 0), ``kind`` and
@@ -49,15 +51,19 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Whoever has the key can test guesses of an original. It can be read from the query plan, and
     the affected documents lie in the shared folder until the application ends.
+
+    Args:
+        given_names: lists by script and gender. A person is recognised by one of these names, by a
+            title, or by introducing themselves. A listed name gives way to another of its list.
     """
     if not key:
         raise ValueError("the key must not be empty")
-    text = F.col(RECORD)["text"]
-    affected = F.coalesce(F.col("text").rlike(_START + ANY_MENTION + _END), F.lit(False))
+    patterns = Patterns(given_names)
+    affected = F.coalesce(F.col("text").rlike(_START + patterns.any_mention + _END), F.lit(False))
     # Once stored, the row numbers stay the same whichever task is run again.
-    found = materialize(_cut_at_mentions(pack(docs.where(affected)), text))
-    parts = materialize(_private_parts(found))
-    surrogates = assign_surrogates(parts.select(*_ENTITY).dropna().distinct(), key)
+    found = materialize(_cut_at_mentions(pack(docs.where(affected)), patterns))
+    parts = materialize(_private_parts(found, patterns))
+    surrogates = assign_surrogates(parts.select(*_ENTITY).dropna().distinct(), key, given_names)
     replaced = _replacements(spread_join(parts, surrogates, _ENTITY))
     rewritten = unpack(
         found.join(replaced, "row"),
@@ -68,7 +74,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return untouched.union(rewritten)
 
 
-def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
+def assign_surrogates(
+    entities: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES
+) -> DataFrame:
     """Add a ``surrogate`` to each distinct ``kind`` and ``identity``.
 
     Given names move along a keyed cycle of their own list, where they cannot collide. Every other
@@ -76,14 +84,14 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     entities that draw the same at once, the least gets it. Draws depend only on key and entity, so
     separate runs agree except where one of them meets a collision.
     """
-    successors = F.create_map(*map(F.lit, _given_name_cycles(key)))
+    successors = F.str_to_map(F.lit(",".join(_given_name_cycles(key, given_names))))
 
     def is_given_name(name: str) -> Column:
         return (F.col("kind") == PERSON.name) & F.map_contains_key(successors, F.col(name))
 
     entities = materialize(entities)
-    given_names = entities.where(is_given_name("identity"))
-    settled = [given_names.withColumn("surrogate", successors[F.col("identity")])]
+    listed = entities.where(is_given_name("identity"))
+    settled = [listed.withColumn("surrogate", successors[F.col("identity")])]
     waiting, taken = entities.where(~is_given_name("identity")), entities.toDF("kind", "surrogate")
     for attempt in count():
         drawn = _draw(waiting, key, attempt).join(taken, ["kind", "surrogate"], "left_anti")
@@ -97,13 +105,16 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         taken = taken.union(won.select("kind", "surrogate"))
 
 
-def _cut_at_mentions(packed: DataFrame, text: Column) -> DataFrame:
+def _cut_at_mentions(packed: DataFrame, patterns: Patterns) -> DataFrame:
     """Number each ``row``, and hold its text as ``mentions`` and the ``gaps`` around them."""
-    people = F.regexp_extract_all(text, F.lit(_START + PERSON.mention + _END), 0)
+    text = F.col(RECORD)["text"]
+    people = F.regexp_extract_all(text, F.lit(_START + patterns.mentions[PERSON.name] + _END), 0)
     names = F.regexp_extract_all(F.array_join(people, " "), F.lit(PERSON.private), 0)
     named = packed.withColumn("names", F.array_distinct(names))
-    alone = F.when(F.size("names") > 0, F.array_append("names", GIVEN_NAME))
-    pattern = F.concat(F.concat_ws("|", F.lit(_START + ANY_MENTION), alone), F.lit(_END))
+    # The look-ahead spares all words in lower case the comparison with every name.
+    or_name = rf"|(?=\p{{Lu}})(?:%s|{patterns.given_name})"
+    alone = F.when(F.size("names") > 0, F.format_string(or_name, F.array_join("names", "|")))
+    pattern = F.concat_ws("", F.lit(_START + patterns.any_mention), alone, F.lit(_END))
     return named.select(
         F.monotonically_increasing_id().alias("row"),
         F.col(RECORD).withField("text", F.lit("")).alias(RECORD),
@@ -112,7 +123,7 @@ def _cut_at_mentions(packed: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def _private_parts(found: DataFrame) -> DataFrame:
+def _private_parts(found: DataFrame, patterns: Patterns) -> DataFrame:
     """A row for each private part of each mention, as ``written`` and by its ``identity``.
 
     A mention without any has one row of nulls, so that it keeps its place in the text.
@@ -120,7 +131,10 @@ def _private_parts(found: DataFrame) -> DataFrame:
     mentions = found.select(
         "row", F.posexplode(F.arrays_zip("mentions", "gaps")).alias("mention_number", "cut")
     ).selectExpr("row", "mention_number", "cut.mentions AS mention", "length(cut.gaps) AS gap")
-    matched = (F.when(F.col("mention").rlike(f"^(?:{kind.mention})$"), kind.name) for kind in KINDS)
+    matched = (
+        F.when(F.col("mention").rlike(f"^(?:{pattern})$"), kind)
+        for kind, pattern in patterns.mentions.items()
+    )
     # What no kind matches by itself is a name that stands alone.
     kinds = mentions.dropna().withColumn("kind", F.coalesce(*matched, F.lit(PERSON.name)))
     private = _by_kind(lambda kind: F.regexp_extract_all("mention", F.lit(kind.private), 0))
@@ -155,13 +169,13 @@ def keyed_hash(key: str, message: Column) -> Column:
     return F.sha2(F.concat(outer, hashed), 256)
 
 
-def _given_name_cycles(key: str) -> list[str]:
-    """Each given name in lower case, followed by its surrogate."""
+def _given_name_cycles(key: str, given_names: GivenNames) -> list[str]:
+    """``name:surrogate`` for each given name, in lower case."""
     pairs = []
-    for names in GIVEN_NAMES.values():
+    for names in given_names.values():
         cycle = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         pairs += zip(cycle, cycle[1:] + cycle[:1])
-    return [name.lower() for pair in pairs for name in pair]
+    return [":".join(pair).lower() for pair in pairs]
 
 
 def _replacements(parts: DataFrame) -> DataFrame:
