@@ -132,6 +132,16 @@ def test_a_truncated_archive_ends_in_a_damaged_record():
         parse_record(damaged)
 
 
+@pytest.mark.parametrize("stored", [bytes, gzip.compress])
+def test_records_inside_an_oversized_one_are_passed_over(monkeypatch, stored):
+    monkeypatch.setattr("tillhouse.llm.warc_format.MAX_PAYLOAD_BYTES", 100)
+    download, after = response(1, response(2, b"inner") * 5), response(3, b"after")
+    oversized, *others = split_records(stored(download + after))
+    assert others == [after]
+    with pytest.raises(ValueError):
+        parse_record(oversized)
+
+
 @pytest.mark.parametrize("opening", ["<script", "<!--", '<a href="', "<a ", "<", "<p a= ", "&#"])
 def test_broken_markup_takes_linear_time(opening):
     assert read_page("text " + opening * 200_000)[0].startswith("text")

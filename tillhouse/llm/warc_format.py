@@ -8,11 +8,13 @@ import re
 import zlib
 from collections.abc import Iterator
 
-# A compressed payload that unpacks to more than this is reported as damaged.
+# A block, or an unpacked payload, of more than this is reported as damaged.
 MAX_PAYLOAD_BYTES = 256 << 20
 
 RECORD_END = b"\r\n\r\n"
 
+# A length of so many digits is beyond any file, and still a valid offset.
+_LENGTH_DIGITS = 18
 _HEAD_END = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.I)
@@ -69,9 +71,11 @@ def split_records(content: bytes) -> Iterator[bytes]:
                 head.append(line)
                 name, _, value = line.partition(b":")
                 if name.lower() == b"content-length" and value.strip().isdigit():
-                    length = min(int(value), MAX_PAYLOAD_BYTES)
+                    length = int(value.strip()[:_LENGTH_DIGITS])
             elif head:
-                block = stream.read(length)
+                block = stream.read(min(length, MAX_PAYLOAD_BYTES))
+                # The rest of an oversized block must not be taken for further records.
+                stream.seek(length - len(block), io.SEEK_CUR)
                 yield b"".join([*head, line, block, RECORD_END if len(block) == length else b""])
                 head, length = [], 0
     except (EOFError, OSError, zlib.error):
