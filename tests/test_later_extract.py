@@ -131,6 +131,26 @@ def test_no_file_of_the_warehouse_holds_an_erased_customer(spark, warehouse, dir
     assert [table.version() for table in warehouse.stored_tables()] == erased
 
 
+def test_an_erasure_that_stops_while_rewriting_an_extract_loses_no_other_customer(
+    spark, warehouse, dirty, monkeypatch
+):
+    landed, ids = warehouse.landed_extract(CUSTOMER), spark.range(1, 30)
+    write_extract(dirty.table(CUSTOMER), landed, compress=True)
+    others = read_extract(landed, CUSTOMER.schema).join(ids, "id", "left_anti").collect()
+
+    def fail_midway(rows, *destination):
+        write_extract(rows.where("raise_error(concat_ws(' ', 'stop', id)) IS NULL"), *destination)
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stop"):
+        patched.setattr("tillhouse.plans.erasure.write_extract", fail_midway)
+        erase_customers(warehouse, ids)
+    assert not landed.children("part-")
+
+    assert erase_customers(warehouse, ids) == []
+    assert_rows(read_extract(landed, CUSTOMER.schema), others)
+    assert all(table.read().isEmpty() for table in warehouse.stored_tables())
+
+
 def test_copies_that_an_earlier_run_wrote_are_listed_and_not_removed(
     spark, warehouse, dirty, monkeypatch
 ):

@@ -1,6 +1,6 @@
 """Erasing customers from a stored warehouse, while their sales stay as anonymous ones."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 _CUSTOMER_ID = "customer_id"
+_REWRITING = "rewriting"
 
 
 @scratch_scope()
@@ -32,21 +33,23 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame) -> list[str]:
     a null ``customer_id`` and ``customer_key``. No key is renumbered, only partitions that hold one
     of them are written anew, and erasing them again changes nothing. Text that is not tied to an
     id is out of reach: raw delivered lines, and the names in the wide sales table until it is
-    published again.
+    published again. After a stop, run it again: an extract that was being rewritten is restored.
 
     Returns:
         The folders of superseded versions that may still hold the customers. Those that this run
         wrote are removed here. Removing those of earlier runs is left to the operator.
     """
     erased = materialize(ids.toDF("id").dropna().distinct())
-    tables = [table for table in warehouse.stored_tables() if _naming_column(table.read())]
-    steps: list[Callable] = [partial(_erase_in_table, table, erased) for table in tables]
-    for entity in (CUSTOMER, SALES):
-        exported = warehouse.extracts / extract_name(entity.name)
-        for folder, compress in ((exported, False), (warehouse.landed_extract(entity), True)):
-            if folder.exists():
-                steps.append(partial(_erase_in_extract, folder, entity, compress, erased))
-    run_together(warehouse.spark, *steps)
+    extracts = _extracts(warehouse)
+    spares = [extract.spare for extract in extracts]
+    stored = (table for table in warehouse.stored_tables() if table not in spares)
+    tables = [table for table in stored if _naming_column(table.read())]
+    run_together(
+        warehouse.spark,
+        *(partial(_erase_in_table, table, erased) for table in tables),
+        *(partial(extract.erase, erased) for extract in extracts),
+    )
+    tables += filter(Table.exists, spares)
     return [folder for table in tables for folder in table.remove_own_unused_folders()]
 
 
@@ -110,10 +113,41 @@ def _erase_in_table(table: Table, erased: DataFrame) -> None:
         table.draft_partitions(cleaned.hint("rebalance", partition), partition, values).publish()
 
 
-def _erase_in_extract(folder: Folder, entity: Entity, compress: bool, erased: DataFrame) -> None:
-    rows = materialize(read_extract(folder, entity.schema))
-    if not _join_erased(rows, erased, "left_semi").isEmpty():
-        write_extract(_without(rows, erased), folder, compress)
+@dataclass(frozen=True)
+class _Extract:
+    """An extract is overwritten in place, so a ``spare`` table holds its new rows meanwhile."""
+
+    entity: Entity
+    folder: Folder
+    compress: bool
+    spare: Table
+
+    def erase(self, erased: DataFrame) -> None:
+        if self.spare.note().get(_REWRITING):
+            self._recover()
+        if not self.folder.exists():
+            return
+        rows = read_extract(self.folder, self.entity.schema)
+        if not _join_erased(rows, erased, "left_semi").isEmpty():
+            cleaned = self.spare.replace(_without(rows, erased), note={_REWRITING: True})
+            write_extract(cleaned, self.folder, self.compress)
+            self.spare.truncate()
+
+    def _recover(self) -> None:
+        """A complete extract stays, since it may have been landed after the stop."""
+        if not (self.folder / "_SUCCESS").exists():
+            write_extract(self.spare.read(), self.folder, self.compress)
+        self.spare.truncate()
+
+
+def _extracts(warehouse: Warehouse) -> list[_Extract]:
+    spare, found = warehouse.layer("erasure").table, []
+    for entity in (CUSTOMER, SALES):
+        exported = warehouse.extracts / extract_name(entity.name)
+        landed = warehouse.landed_extract(entity)
+        found.append(_Extract(entity, exported, False, spare(f"exported_{entity.name}")))
+        found.append(_Extract(entity, landed, True, spare(f"landed_{entity.name}")))
+    return found
 
 
 def erase_deleted_customers(spark: SparkSession, source_dir: str) -> DataFrame:
