@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, plan_of, settings
 from tillhouse.jobs import all_jobs
@@ -18,7 +19,7 @@ from tillhouse.runtime.sizing import SMALL_INPUT_SETTING
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.lines import invalid_lines, parse_lines
 from tillhouse.sources.members import source_lookups
-from tillhouse.sources.pruning import on_days_of
+from tillhouse.sources.pruning import on_days_of, overlaps_days_of
 
 
 @pytest.fixture
@@ -79,6 +80,20 @@ def test_a_wrong_clock_does_not_widen_the_history_that_is_read(spark, source):
     assert days - {"2020-01-01"} == {"2023-05-01", "2023-05-02"}
 
 
+def test_only_spans_that_touch_a_changed_day_are_read(spark, tmp_path):
+    def may(day):
+        return datetime(2023, 5, day)
+
+    touching = [(may(1), may(20)), (may(9), may(10)), (may(10), may(10))]
+    spans = [*touching, (may(2), may(9)), (may(11), may(12))]
+    frame(spark, spans, "first timestamp_ntz, last timestamp_ntz").write.parquet(f"{tmp_path}/s")
+    batch = frame(spark, [(datetime(2020, 1, 1),), (may(10),)], "time timestamp_ntz")
+    condition = overlaps_days_of(batch, F.col("time"), "first", "last")
+    nearby = spark.read.parquet(f"{tmp_path}/s").where(condition)
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(last" in plan_of(nearby)
+    assert_rows(nearby, touching)
+
+
 def test_a_line_is_split_once_however_it_is_filtered(source):
     plan = plan_of(invalid_lines(parse_lines(source.delivered_lines(SALES), SALES)))
     assert plan.count("split(") == 1

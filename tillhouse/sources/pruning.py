@@ -1,6 +1,6 @@
 """Conditions made of constants, so that a scan can skip the files that a change does not touch."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,13 @@ def on_days_of(rows: DataFrame, time: str) -> Column:
 
     Unlike a single range, this is not widened by one wrong clock.
     """
-    days = rows.select(F.unix_date(F.to_date(time))).dropna().distinct().collect()
-    return _in_periods(time, ((day, day + 1) for (day,) in days))
+    return _any_of([_from_until(time, *period) for period in _runs_of_days(rows, time)])
+
+
+def overlaps_days_of(rows: DataFrame, time: Column, start: str, end: str) -> Column:
+    """Whether the span from ``start`` to ``end`` touches a day of ``time`` in ``rows``."""
+    periods = _runs_of_days(rows.select(time.alias("time")), "time")
+    return _any_of([(F.col(end) >= first) & (F.col(start) < until) for first, until in periods])
 
 
 def in_months(time: str, months: Collection[str | None]) -> Column:
@@ -34,16 +39,16 @@ def in_months(time: str, months: Collection[str | None]) -> Column:
     return _any_of(conditions + [F.isnull(time)] * (None in months))
 
 
-def _in_periods(time: str, periods: Iterable[tuple[int, int]]) -> Column:
-    """Periods are pairs of day numbers, the second exclusive. Adjacent ones become one range."""
-    joined: list[list[int]] = []
-    for first, until in sorted(periods):
-        if joined and joined[-1][1] == first:
-            joined[-1][1] = until
+def _runs_of_days(rows: DataFrame, time: str) -> list[list[Column]]:
+    """The start and the exclusive end of each unbroken run of the days that a time falls on."""
+    days = rows.select(F.unix_date(F.to_date(time))).dropna().distinct().collect()
+    runs: list[list[int]] = []
+    for (day,) in sorted(days):
+        if runs and runs[-1][1] == day:
+            runs[-1][1] = day + 1
         else:
-            joined.append([first, until])
-    bounds = ([F.date_from_unix_date(F.lit(day)).cast(TIME) for day in each] for each in joined)
-    return _any_of([_from_until(time, *each) for each in bounds])
+            runs.append([day, day + 1])
+    return [[F.date_from_unix_date(F.lit(day)).cast(TIME) for day in run] for run in runs]
 
 
 def _from_until(time: str, start: Column, end: Column) -> Column:

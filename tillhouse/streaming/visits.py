@@ -12,6 +12,7 @@ from tillhouse.operators.skew import spread_join
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.layouts import YEAR_MONTH, MonthlyTable, months_of
+from tillhouse.sources.pruning import overlaps_days_of
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import batch_note, has_taken_in, start_stream
 
@@ -42,7 +43,7 @@ class CustomerVisits:
         slots = materialize(_slots(batch))
         months = months_of(slots)
         if months and self.visits.table.partition_values():
-            months |= months_of(self._within_reach(slots, since=min(months)))
+            months |= months_of(self._within_reach(slots))
         stored, visitors = self.visits.read_months(months), slots.select(*_VISITOR).distinct()
         fused = _fuse(spread_join(stored, visitors, _VISITOR, "left_semi").unionByName(slots))
         others = spread_join(stored, visitors, _VISITOR, "left_anti")
@@ -51,14 +52,16 @@ class CustomerVisits:
     def read(self) -> DataFrame:
         return self.visits.read().drop(YEAR_MONTH)
 
-    def _within_reach(self, slots: DataFrame, since: str) -> DataFrame:
+    def _within_reach(self, slots: DataFrame) -> DataFrame:
         """The stored visits that a slot might join. They can have begun in an earlier month."""
         reach = slots.groupBy(*_VISITOR).agg(
             F.expr(f"min(visit_start) - {_GAP} AS earliest"),
             F.expr(f"max(visit_end) + {_GAP} AS latest"),
         )
-        recent = self.visits.read().where(f"visit_end >= TIMESTAMP_NTZ '{since}-01' - {_GAP}")
-        return recent.join(reach, _VISITOR).where("visit_end >= earliest AND visit_start <= latest")
+        # A slot reaches over less than a day, so its two ends name all the days that it reaches.
+        ends = F.expr(f"explode(array(visit_start - {_GAP}, visit_end + {_GAP}))")
+        nearby = self.visits.read().where(overlaps_days_of(slots, ends, "visit_start", "visit_end"))
+        return nearby.join(reach, _VISITOR).where("visit_end >= earliest AND visit_start <= latest")
 
 
 def _slots(sales: DataFrame) -> DataFrame:
