@@ -78,3 +78,11 @@ def test_spans_or_documents_are_removed_without_a_shuffle(spark):
 
 def test_the_job_matches_its_sql(spark, corpus_dir):
     assert_matches_sql(report_contamination(spark, corpus_dir), report_contamination, corpus_dir)
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [1, 1000])
+def test_cutting_spans_leaves_no_new_window_behind(spark, max_broadcast_bytes):
+    items = frame(spark, [(1, "a b c d"), (2, "x y z")], ITEMS)
+    docs = documents(spark, ["a b x y z c d", "a b x y z d", "a b d", None])
+    left = decontaminate(docs, items, remove="spans", max_broadcast_bytes=max_broadcast_bytes)
+    assert by_id(left, "text") == ["a b \n d", "a b d", None]

@@ -78,8 +78,9 @@ def decontaminate(
 ) -> DataFrame:
     """The columns of ``docs``, less the contaminated ``documents`` or only their ``spans``.
 
-    A line feed takes the place of a span. Other texts, null ones too, stay exactly as they are.
-    The options are those of :func:`find_contamination`.
+    A line feed takes the place of a span. If the words on both sides of it then make a new window,
+    the document goes after all, so no result holds one. Other texts, null ones too, stay exactly
+    as they are. The options are those of :func:`find_contamination`.
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
@@ -87,7 +88,9 @@ def decontaminate(
     if remove == "documents":
         return unpack(found.where(~F.col("contaminated")))
     cut = let(F.col("text").cast("binary"), lambda data: _without_spans(data, F.col("spans")))
-    return unpack(found, text=F.when(F.col("contaminated"), cut).otherwise(F.col("text")))
+    changed = found.select(RECORD, F.when(F.col("contaminated"), cut).alias("text"))
+    clean = decontaminate(changed, benchmark, **options)
+    return unpack(clean, text=F.coalesce("text", F.col(RECORD)["text"]))
 
 
 class BenchmarkIndex:
