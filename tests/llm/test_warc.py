@@ -2,14 +2,24 @@
 
 import gzip
 import json
+import zlib
+from functools import partial
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import LONG_TEXT
 from tests.support import frame, plan_of
 from tillhouse.llm.html_text import read_page
 from tillhouse.llm.warc import build_derivatives, read_records, write_derivatives
-from tillhouse.llm.warc_format import digest_of, format_record, parse_record, split_records
+from tillhouse.llm.warc_format import (
+    Message,
+    digest_of,
+    format_record,
+    parse_record,
+    payload_text,
+    split_records,
+)
 
 PAGE = """<!DOCTYPE html><html><head><title>Caf&eacute; menu</title><meta name=author content="Kim">
 <style>p{margin:0}</style><script>var t="</p><a href='/no'>";</script></head><body><!-- <p>ad -->
@@ -88,6 +98,34 @@ def test_payloads_are_decoded_as_their_headers_say(spark):
     assert list(texts.values()) == ["né", "né", "да", "n\ufffd", "", LONG_TEXT]
 
 
+@pytest.mark.parametrize(
+    ("encoding", "compress"),
+    [
+        ("br", partial(pa.compress, codec="brotli", asbytes=True)),
+        ("zstd", partial(pa.compress, codec="zstd", asbytes=True)),
+        ("deflate", zlib.compress),
+        ("deflate", partial(zlib.compress, wbits=-zlib.MAX_WBITS)),
+        ("deflate, gzip", lambda data: gzip.compress(zlib.compress(data))),
+    ],
+)
+def test_a_compressed_payload_is_read_whole_or_not_at_all(monkeypatch, encoding, compress):
+    head = f"HTTP/1.1 200 OK\r\nContent-Encoding: {encoding}\r\n\r\n".encode()
+    whole = head + compress(LONG_TEXT.encode())
+    assert payload_text(Message(whole)) == LONG_TEXT
+    assert payload_text(Message(head)) == ""
+    with pytest.raises(ValueError, match="damaged"):
+        payload_text(Message(whole[:-100]))
+    monkeypatch.setattr("tillhouse.llm.warc_format.MAX_PAYLOAD_BYTES", 100)
+    with pytest.raises(ValueError, match="damaged"):
+        payload_text(Message(whole))
+
+
+@pytest.mark.parametrize("written_in", ["cp1252", "utf-8-sig", "utf-16"])
+def test_a_mislabelled_page_is_read_as_a_browser_would(written_in):
+    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin1\r\n\r\n"
+    assert payload_text(Message(head + "“né” €".encode(written_in))) == "“né” €"
+
+
 def test_what_cannot_be_converted_is_reported(spark):
     records = [
         None,

@@ -1,6 +1,7 @@
 """Single WARC records (ISO 28500) and the HTTP responses inside them."""
 
 import base64
+import codecs
 import gzip
 import hashlib
 import io
@@ -8,6 +9,8 @@ import re
 import zlib
 from collections.abc import Iterator
 
+import pyarrow as pa
+
 # A block, or an unpacked payload, of more than this is reported as damaged.
 MAX_PAYLOAD_BYTES = 256 << 20
 
@@ -15,9 +18,27 @@ RECORD_END = b"\r\n\r\n"
 
 # A length of so many digits is beyond any file, and still a valid offset.
 _LENGTH_DIGITS = 18
+_READ_BYTES = 1 << 16
+_GZIP_MAGIC = b"\x1f\x8b"
 _HEAD_END = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.I)
+# Arrow's names for the content encodings of HTTP, besides gzip and deflate.
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_BYTE_ORDER_MARKS = {
+    codecs.BOM_UTF8: "utf-8-sig",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+}
+# Browsers read these character sets as their supersets, and pages rely on it.
+_SUPERSETS = {
+    "ascii": "cp1252",
+    "iso8859-1": "cp1252",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "shift_jis": "cp932",
+    "euc_kr": "cp949",
+}
 
 
 class Message:
@@ -62,7 +83,7 @@ def format_record(fields: dict[str, str], block: bytes) -> bytes:
 def split_records(content: bytes) -> Iterator[bytes]:
     """The records of a plain or gzip file. What is not a record comes out too, for reporting."""
     stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+    if content.startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     head, length = [], 0
     try:
@@ -105,18 +126,24 @@ def payload_text(response: Message) -> str:
     body = response.body
     if "chunked" in response["Transfer-Encoding"].lower():
         body = b"".join(_chunks(body))
-    encoding = response["Content-Encoding"].lower()
-    if encoding in ("gzip", "x-gzip", "deflate"):
-        body = _inflate(body)
-    elif encoding not in ("", "identity"):
-        raise ValueError(f"unsupported content encoding {encoding}")
-    declared = _CHARSET.search(f"{response['Content-Type']} {body[:1024].decode('latin-1')}")
+    for encoding in reversed(response["Content-Encoding"].lower().replace(",", " ").split()):
+        body = _decompress(body, encoding)
     try:
-        return body.decode(declared[1] if declared else "utf-8", "replace")
+        return body.decode(_character_set(response["Content-Type"], body), "replace")
     except (LookupError, UnicodeError):
         return body.decode("utf-8", "replace")
 
 
+def _character_set(content_type: str, body: bytes) -> str:
+    """A byte order mark counts first, then the header, then the page's own declaration."""
+    for mark, name in _BYTE_ORDER_MARKS.items():
+        if body.startswith(mark):
+            return name
+    declared = _CHARSET.search(f"{content_type} {body[:1024].decode('latin-1')}")
+    name = codecs.lookup(declared[1]).name if declared else "utf-8"
+    return _SUPERSETS.get(name, name)
+
+
 def _chunks(body: bytes) -> Iterator[bytes]:
     stream = io.BytesIO(body)
     while size := re.match(rb"[0-9a-fA-F]{1,8}\b", stream.readline()):
@@ -127,12 +154,33 @@ def _chunks(body: bytes) -> Iterator[bytes]:
     raise ValueError("damaged chunked payload")
 
 
-def _inflate(body: bytes) -> bytes:
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
+def _decompress(body: bytes, encoding: str) -> bytes:
+    if encoding == "identity" or not body:
+        return body
     try:
-        payload = inflater.decompress(body, MAX_PAYLOAD_BYTES)
-    except zlib.error as error:
+        if encoding in ("gzip", "x-gzip", "deflate"):
+            return _inflate(body)
+        if encoding in _ARROW_CODECS:
+            return _read_bounded(pa.input_stream(pa.py_buffer(body), _ARROW_CODECS[encoding]))
+    except (EOFError, OSError, zlib.error) as error:
         raise ValueError("damaged compressed payload") from error
+    raise ValueError(f"unsupported content encoding {encoding}")
+
+
+def _inflate(body: bytes) -> bytes:
+    """Deflated data under a gzip or zlib header, or under none, as some servers send it."""
+    has_header = body.startswith(_GZIP_MAGIC) or body[0] & 0x0F == zlib.DEFLATED
+    inflater = zlib.decompressobj(zlib.MAX_WBITS | 32 if has_header else -zlib.MAX_WBITS)
+    payload = inflater.decompress(body, MAX_PAYLOAD_BYTES)
     if not inflater.eof:
-        raise ValueError("damaged compressed payload")
+        raise EOFError
     return payload
+
+
+def _read_bounded(stream: pa.NativeFile) -> bytes:
+    payload = bytearray()
+    while part := stream.read(_READ_BYTES):
+        payload += part
+        if len(payload) > MAX_PAYLOAD_BYTES:
+            raise EOFError
+    return bytes(payload)
