@@ -84,12 +84,27 @@ def test_groups_follow_chains_of_near_copies(spark, as_if_large):
 @pytest.mark.parametrize("max_broadcast_ids", [0, 100])
 def test_one_document_of_each_group_stays(spark, max_broadcast_ids):
     text, other = prose(1, 60), prose(2, 60)
-    staying = [(1, text, "a"), (3, other, None), (4, None, "a"), (None, text, "a")]
+    staying = [(1, text, "a"), (3, other, None), (4, None, "a"), (None, prose(3, 60), "a")]
     rows = [*staying, (1, text, "a"), (2, text.upper(), "b"), (2, text, "b"), (5, "", "a")]
+    rows.append((None, text, "a"))
     docs = frame(spark, rows, DOCUMENTS).withColumnRenamed("source", "fingerprint")
     assert_rows(drop_near_duplicates(docs, max_broadcast_ids=max_broadcast_ids), staying)
 
 
+@pytest.mark.parametrize("max_broadcast_ids", [0, 100])
+def test_repeated_and_null_ids_keep_no_second_copy(spark, as_if_large, max_broadcast_ids):
+    first, second, third = (prose(seed, 60) for seed in range(3))
+    rows = [(1, first, "a"), (1, first.upper(), "b"), (2, first, "a"), (2, second, "a")]
+    rows += [(None, third, "a"), (None, third.upper(), "a"), (None, second, "a")]
+    once, again = (
+        drop_near_duplicates(frame(spark, order, DOCUMENTS), max_broadcast_ids=max_broadcast_ids)
+        for order in (rows, rows[::-1] * 60)
+    )
+    expected = [(1, first.lower()), (2, second.lower()), (None, third.lower())]
+    assert_rows(once.selectExpr("doc_id", "lower(text)"), expected)
+    assert_rows(again, once.collect())
+
+
 def test_the_job_equals_brute_force(spark, corpus_dir):
     texts = by_id(read_table(spark, corpus_dir, "documents"), "text")
     fingerprints = list(map(plain_fingerprint, texts))

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import pack, unpack
+from tillhouse.llm.columns import RECORD, pack, unpack
 from tillhouse.llm.spans import NOT_BLANK, Texts, expand_ranges
 from tillhouse.llm.workers import with_computed
 from tillhouse.operators.components import connected_components
@@ -59,16 +59,9 @@ def near_duplicate_groups(
     null if no reachable row has an id. Copies are reduced to one fingerprint before the join, so a
     group of any size adds no pairs. Texts are read once and never shuffled.
     """
-    printed = with_fingerprints(docs.select("doc_id", "text"), shingle_words)
-    printed = materialize(printed.drop("text"))
-    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    roots = connected_components(close_fingerprints(distinct, max_distance))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = spread_join(rooted, names, ["root"], "inner").select("fingerprint", "component_id")
-    groups = spread_join(printed, named, ["fingerprint"], "inner")
-    return groups.select("doc_id", "fingerprint", "component_id")
+    printed = _stored_fingerprints(docs, shingle_words)
+    grouped = spread_join(printed, _groups(printed, max_distance), ["fingerprint"], "inner")
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -77,25 +70,35 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
     max_broadcast_ids: int = MAX_BROADCAST_IDS,
 ) -> DataFrame:
-    """The columns of ``docs`` for the document with the smallest id of each group.
+    """The columns of ``docs`` for exactly one row of each group: that with the smallest id.
 
-    Null and empty texts form one group. Of rows that repeat a surviving id and text, one stays.
-    Rows without an id all stay, since nothing can name them.
+    Null and empty texts form one group. A row without an id stays only if none of its group has
+    one. Where rows of a group tie on the id, a hash of the whole row decides.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id IS NOT NULL")
-    verdicts = groups.groupBy("doc_id").agg(
-        F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("times")
-    )
-    affected = materialize(verdicts.where("NOT stays OR times > 1"))
-    total, repeated = affected.agg(F.count("*"), F.count_if("stays")).first()
-    if total <= max_broadcast_ids:
-        affected = F.broadcast(affected)
+    printed = _stored_fingerprints(docs, shingle_words)
+    groups = _groups(printed, max_distance)
+    leads = F.expr("doc_id <=> component_id")
+    grouped = spread_join(printed, groups, ["fingerprint"], "inner")
+    by_id = grouped.groupBy("doc_id").agg(F.bool_or(leads).alias("leads"), F.count("*").alias("n"))
+    affected = materialize(by_id.where("NOT leads OR n > 1 OR doc_id IS NULL"))
+    total, tied = affected.agg(F.count("*"), F.count_if("leads")).first()
     packed = pack(docs, doc_id=F.col("doc_id"))
-    kept = unpack(packed.join(affected, "doc_id", "left_anti"))
-    if not repeated:
+    named, nameless = packed.where("doc_id IS NOT NULL"), packed.where("doc_id IS NULL")
+
+    def matched(ids: DataFrame, how: str) -> DataFrame:
+        if total <= max_broadcast_ids:
+            return named.join(F.broadcast(ids), "doc_id", how)
+        return spread_join(named, ids, ["doc_id"], how)
+
+    kept = unpack(matched(affected, "left_anti"))
+    if not tied:
         return kept
-    repeats = unpack(packed.join(affected.where("stays"), "doc_id", "left_semi"))
-    return kept.union(repeats.dropDuplicates(["doc_id", "text"]))
+    # An id cannot tell these rows apart, so their fingerprints must lead them to their groups.
+    rivals = matched(affected.where("leads"), "left_semi").unionByName(nameless)
+    rivals = with_fingerprints(rivals.withColumn("text", F.col(RECORD)["text"]), shingle_words)
+    leading = spread_join(rivals.drop("text"), groups, ["fingerprint"], "inner", keys_like=printed)
+    winner = F.min_by(RECORD, F.xxhash64(F.to_json(RECORD))).alias(RECORD)
+    return kept.union(unpack(leading.where(leads).groupBy("root").agg(winner)))
 
 
 def close_fingerprints(
@@ -136,6 +139,20 @@ def segment_counts(fingerprint: Column, segment_bits: int = SEGMENT_BITS) -> Col
     return reduce(lambda packed, count: packed.bitwiseOR(count), counts)
 
 
+def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    return materialize(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
+
+
+def _groups(printed: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its group's least one, the ``root``, and least id."""
+    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
+    roots = connected_components(close_fingerprints(distinct, max_distance))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    return spread_join(rooted, names, ["root"], "inner").drop("least_id")
+
+
 def _cells(distinct: DataFrame, max_distance: int, segment_bits: int) -> DataFrame:
     """Each fingerprint with its ``counts``, once for its ``cell`` of each grid."""
     # Generated beside the grid, the counts are computed once and not copied into inferred filters.
