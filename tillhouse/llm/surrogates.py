@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import RECORD, pack, unpack
+from tillhouse.llm.columns import RECORD, let, pack, unpack
 from tillhouse.llm.entities import (
     GIVEN_NAMES,
     IPV4,
@@ -111,9 +111,9 @@ def _cut_at_mentions(packed: DataFrame, patterns: Patterns) -> DataFrame:
     people = F.regexp_extract_all(text, F.lit(_START + patterns.mentions[PERSON.name] + _END), 0)
     names = F.regexp_extract_all(F.array_join(people, " "), F.lit(PERSON.private), 0)
     named = packed.withColumn("names", F.array_distinct(names))
-    # The look-ahead spares all words in lower case the comparison with every name.
+    # The look-ahead spares all words in lower case the comparison with the names.
     or_name = rf"|(?=\p{{Lu}})(?:%s|{patterns.given_name})"
-    alone = F.when(F.size("names") > 0, F.format_string(or_name, F.array_join("names", "|")))
+    alone = F.when(F.size("names") > 0, F.format_string(or_name, _any_of(F.col("names"))))
     pattern = F.concat_ws("", F.lit(_START + patterns.any_mention), alone, F.lit(_END))
     return named.select(
         F.monotonically_increasing_id().alias("row"),
@@ -123,6 +123,26 @@ def _cut_at_mentions(packed: DataFrame, patterns: Patterns) -> DataFrame:
     )
 
 
+def _any_of(words: Column) -> Column:
+    """A pattern for any of some words, as a trie, so that a match takes no longer for more words.
+
+    Every letter opens a group. In sorted order, a word closes the groups of the word before it
+    back to the letters that they share, and branches off there.
+    """
+
+    def branch(before: Column, word: Column) -> Column:
+        shared = F.length(F.regexp_extract(F.concat_ws(" ", before, word), r"^(\S*)\S* \1", 1))
+        fork = F.concat(F.repeat(F.lit(")"), F.length(before) - shared), F.lit("|"))
+        return F.concat_ws("", fork, F.regexp_replace(F.substr(word, shared + 1), ".", "$0(?:"))
+
+    def trie(ordered: Column) -> Column:
+        branches = F.transform(ordered, lambda word, index: branch(F.get(ordered, index - 1), word))
+        still_open = F.length(F.array_max(ordered))
+        return F.concat(F.array_join(branches, ""), F.repeat(F.lit(")"), still_open))
+
+    return let(F.sort_array(words), trie)
+
+
 def _private_parts(found: DataFrame, patterns: Patterns) -> DataFrame:
     """A row for each private part of each mention, as ``written`` and by its ``identity``.
 
