@@ -9,6 +9,8 @@ from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_TEXTS, by_id, documents,
 from tests.support import assert_rows, frame, plan_of
 from tillhouse.llm.jobs import group_near_duplicates, read_table
 from tillhouse.llm.simhash import (
+    _cells,
+    _refine_crowded_cells,
     close_fingerprints,
     drop_near_duplicates,
     near_duplicate_groups,
@@ -66,12 +68,21 @@ def test_the_grid_join_finds_exactly_the_close_pairs(spark, distance, segment_bi
     )
 
 
-def test_a_crowded_cell_is_split_without_losing_a_pair(spark):
+def test_a_crowded_cell_is_cut_without_losing_a_pair(spark):
     pairs = close_fingerprints(spark.range(1 << 12).toDF("fingerprint"))
-    assert "parts" in plan_of(pairs)
+    assert "stripes" in plan_of(pairs)
     assert pairs.distinct().count() == (1 << 12) * (12 + 12 * 11 // 2) // 2
 
 
+def test_fingerprints_with_equal_counts_are_not_all_compared(spark):
+    # Every segment is 01 or 10, so each grid has them all in one cell.
+    swaps = " + ".join(f"shiftleft(3L * getbit(id, {n}), {4 * n})" for n in range(12))
+    alike = spark.range(1 << 12).selectExpr(f"{0x5555555555555555} ^ ({swaps}) AS fingerprint")
+    cells = _refine_crowded_cells(_cells(alike, 2, 2), 2)
+    assert cells.groupBy("cell").count().where("count > 16").isEmpty()
+    assert close_fingerprints(alike).distinct().count() == (1 << 12) * 12 // 2
+
+
 def test_groups_follow_chains_of_near_copies(spark, as_if_large):
     words = prose(3, 700).split()
     drifting = [" ".join(words[start : start + 600]) for start in range(80)]

@@ -35,7 +35,12 @@ AXIS_BUNDLES = 8
 # So many ids make a broadcast of some tens of megabytes, which spares the texts a shuffle.
 MAX_BROADCAST_IDS = 1_000_000
 
-_CELL_PART_ROWS = 256
+# A bundle is a byte of the fingerprint, and a stripe is the same bit of every byte.
+_BUNDLES = [0xFF << 8 * byte for byte in range(AXIS_BUNDLES)]
+_STRIPES = [0x0101010101010101 << bit for bit in range(8)]
+# From about two thousand fingerprints on, cutting a cell is cheaper than comparing them all.
+_ROWS_PER_SAMPLED = 256
+_CROWDED_SAMPLE = 8
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
@@ -109,15 +114,16 @@ def close_fingerprints(
     One grid would need thousands of neighbouring cells probed per vector. Instead the axes are
     bundled, and there is a grid for each choice of ``max_distance`` bundles, whose cells span those
     axes and are one count wide on all others. Vectors within that Manhattan distance differ in no
-    more bundles, so they share a cell of some grid. A pair comes once for each such grid.
+    more bundles, so they share a cell of some grid. Crowded cells are cut finer, so a large group
+    of near copies is not compared all against all. A pair comes once for each cell that it shares.
     """
     if not 0 <= max_distance < AXIS_BUNDLES:
         raise ValueError(f"max_distance must be from 0 to {AXIS_BUNDLES - 1}")
     if (64 // AXIS_BUNDLES) % segment_bits:
         raise ValueError(f"segment_bits must divide {64 // AXIS_BUNDLES}")
-    left, right = _split_crowded_cells(_cells(distinct, max_distance, segment_bits))
-    cell_mates = left.toDF("cell", "one", "one_counts").join(
-        right.toDF("cell", "other", "other_counts").hint("merge"), "cell"
+    cells = _refine_crowded_cells(_cells(distinct, max_distance, segment_bits), max_distance)
+    cell_mates = cells.toDF("cell", "one", "one_counts").join(
+        cells.toDF("cell", "other", "other_counts").hint("merge"), "cell"
     )
     in_range = F.expr("bit_count(one_counts ^ other_counts)") <= max_distance
     verified = F.expr("bit_count(one ^ other)") <= max_distance
@@ -154,41 +160,38 @@ def _groups(printed: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _cells(distinct: DataFrame, max_distance: int, segment_bits: int) -> DataFrame:
-    """Each fingerprint with its ``counts``, once for its ``cell`` of each grid."""
+    """Each fingerprint with its ``counts``, and the ``cell`` and narrow ``axes`` of each grid."""
     # Generated beside the grid, the counts are computed once and not copied into inferred filters.
     counts = F.explode(F.array(segment_counts(F.col("fingerprint"), segment_bits)))
     placed = distinct.select("fingerprint", counts.alias("counts")).select(
-        "*", F.posexplode(_narrow_axes(max_distance)).alias("grid", "axes")
+        "*", F.posexplode(_masks_without(_BUNDLES, max_distance)).alias("grid", "axes")
     )
     cell = F.xxhash64("grid", F.col("counts").bitwiseAND(F.col("axes")))
-    return placed.select(cell.alias("cell"), "fingerprint", "counts")
+    return placed.select(cell.alias("cell"), "fingerprint", "counts", "axes")
 
 
-def _split_crowded_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The two sides of the join. A sample finds crowded cells, whose work many tasks then share.
+def _refine_crowded_cells(cells: DataFrame, max_distance: int) -> DataFrame:
+    """Cut the cells that a sample shows to be crowded into cells of a bounded size.
 
-    One side deals such a cell's fingerprints into parts, and the other goes to every part.
+    Stripes run across the bundles, and two close fingerprints differ only where ``max_distance``
+    stripes cross as many bundles. A fine cell spans those bits and fixes all others, so at a
+    distance of 2 it holds at most 16 fingerprints. The sample decides speed and never a link.
     """
-    spread = F.xxhash64("fingerprint")
-    sampled = cells.where(F.pmod(F.hash("fingerprint"), F.lit(_CELL_PART_ROWS)) == 0)
-    sizes = sampled.groupBy("cell").agg(F.count("*").alias("parts"))
-    crowded = materialize(sizes.where("parts > 2"))
+    sampled = cells.where(F.pmod(F.hash("fingerprint"), F.lit(_ROWS_PER_SAMPLED)) == 0)
+    sizes = sampled.groupBy("cell").agg((F.count("*") >= _CROWDED_SAMPLE).alias("crowded"))
+    crowded = materialize(sizes.where("crowded"))
     if crowded.isEmpty():
-        return cells, cells
-    sized = cells.join(crowded, "cell", "left").fillna({"parts": 1})
-
-    def in_parts(part: Column) -> DataFrame:
-        dealt = sized.withColumn("part", part).withColumn("cell", F.xxhash64("cell", "part"))
-        return dealt.select(*cells.columns)
-
-    return in_parts(F.pmod(spread, "parts")), in_parts(F.expr("explode(sequence(0L, parts - 1))"))
+        return cells.drop("axes")
+    stripes = F.explode_outer(F.when(F.col("crowded"), _masks_without(_STRIPES, max_distance)))
+    refined = spread_join(cells, crowded, ["cell"]).withColumn("stripes", stripes)
+    return refined.selectExpr(
+        "xxhash64(cell, stripes, fingerprint & (axes | stripes)) AS cell", "fingerprint", "counts"
+    )
 
 
-def _narrow_axes(max_distance: int) -> Column:
-    """For each grid, a mask of the segments along which its cells are one count wide."""
-    width = 64 // AXIS_BUNDLES
-    bundles = [((1 << width) - 1) << shift for shift in range(0, 64, width)]
-    spanned = np.array([sum(chosen) for chosen in combinations(bundles, max_distance)], np.uint64)
+def _masks_without(parts: list[int], count: int) -> Column:
+    """For each choice of ``count`` parts of a fingerprint, a mask of all the other bits."""
+    spanned = np.array([sum(chosen) for chosen in combinations(parts, count)], np.uint64)
     return F.lit(~spanned.view(np.int64))
 
 
