@@ -36,15 +36,20 @@ INTRODUCTIONS = (
     "меня зовут",
     "με λένε",
 )
+# Words that may stand in lower case before a family name.
+PARTICLES = "van von der den de del della di da du la le".split()
 # Endings of family names that show gender.
 GENDERED_ENDINGS = "ov ova ová ski ska ов ова ев ева ин ина ский ская ος ου ης".split()
 
 LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+# What no mention may touch. Scripts without case, such as Chinese, put no space around a mention.
+CASED_OR_DIGIT = r"[\p{LC}\p{N}]"
 
 _TITLE = f"(?:{'|'.join(TITLES)})"
 _NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 _NAME_AHEAD = r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})"
-_REST_OF_NAME = rf"(?: {_TITLE}\.?)?(?: \p{{Lu}}\.)?(?: {_NAME_WORD}){{1,3}}"
+_PARTICLES = f"(?: (?:{'|'.join(PARTICLES)})){{0,2}}"
+_REST_OF_NAME = rf"(?: {_TITLE}\.?)?(?: \p{{Lu}}\.)?(?:{_PARTICLES} {_NAME_WORD}){{1,3}}"
 _INTRODUCED = rf"(?=\p{{Lu}})(?<=(?iu:{'|'.join(INTRODUCTIONS)}) )"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
@@ -191,13 +196,14 @@ def _ipv4(value: Column, noise: Column, extra: int) -> Column:
 PERSON = Kind(
     "person",
     rf"{_NAME_AHEAD}{_TITLE}\.?{_REST_OF_NAME}|{_INTRODUCED}{_NAME_WORD}(?:{_REST_OF_NAME})?",
-    rf"(?<!\p{{L}})(?!{_TITLE}(?!\p{{L}}))\p{{L}}{{2,}}",
+    rf"(?<!\p{{L}})(?!{_TITLE}(?!\p{{L}}))\p{{Lu}}\p{{L}}+",
     _family_name,
 )
 IPV4 = Kind("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", ".+", _ipv4, ignored=" ")
 EMAIL = Kind(
     "email",
-    r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}][\p{L}\p{N}-]{0,62}+\.){1,8}\p{L}{2,24}",
+    r"(?:[\p{LC}\p{N}][\p{LC}\p{N}._%+-]{0,63}+|(?<!\p{Lo})\p{Lo}{1,64}+)@"
+    r"(?:[\p{L}\p{N}][\p{L}\p{N}-]{0,62}+\.){1,8}(?:\p{LC}{2,24}|\p{Lo}{2,24})",
     r"^[^@]+|(?<=@).+(?=\.)",
     _word,
 )
@@ -214,27 +220,50 @@ ACCESS_KEY = Kind(
     "(?<=^.{4}).+",
     _word,
 )
+# The user and password in a web address, or the value of an HTTP authorization header.
+LOGIN = Kind(
+    "login",
+    r"[a-z][a-z0-9+]{1,23}+://[^\s:/@]{0,64}+:[^\s/@]{1,256}+@\w++"
+    r"|Authorization: (?:Basic|Bearer) (?!eyJ)[\w.~+/-]{7,}[A-Za-z0-9]",
+    r"(?<=^Authorization: (?:Basic|Bearer) ).+|[A-Za-z0-9][^\s/:@]*+(?=[^\s/]*@)",
+    _code,
+)
 PRIVATE_KEY = Kind(
     "private_key",
     r"PRIVATE KEY-----\s++[A-Za-z0-9][A-Za-z0-9+/=\s]{15,}+-----END",
     "(?<=-)[^-]+(?=-)",
     _word,
 )
-IBAN = Kind("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", ".+", _iban)
-IPV6 = Kind("ipv6", r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}){7}", ".+", _code)
+IBAN = Kind(
+    "iban",
+    r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2}(?: ?(?![A-Z]{4})[A-Z0-9]{4}){0,4}(?: ?\d{1,3})?",
+    ".+",
+    _iban,
+)
+# A shortened address must start as public and local ones do, since code also has double colons.
+IPV6 = Kind(
+    "ipv6",
+    r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}){7}"
+    r"|(?i:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80)"
+    r"(?::\p{XDigit}{1,4}){0,5}:(?::\p{XDigit}{1,4}){1,6}",
+    ".+",
+    _code,
+)
 # Neither network nor check digit is required: store cards and mistyped numbers are private too.
 CARD = Kind("card", r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}", ".+", _card)
 SOCIAL_SECURITY = Kind("social_security", r"\d{3}-\d{2}-\d{4}", ".+", _word)
 PHONE = Kind(
     "phone",
     r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-    r"|\+\d(?:[ -]?\d){8,13}|0\d{1,4}[ /-]\d{3,4}[ -]?\d{4}",
+    r"|\+\d(?:[ -]?\d){8,13}|0\d{1,4}[ /-]\d{3,4}[ -]?\d{4}"
+    r"|\+\d{1,3} ?\(\d{1,4}\)(?:[ -]?\d){6,11}"
+    r"|(?<!\d[ .])(?:\+\d{1,3}\.|0)[1-9](?:[ .]\d\d){4}(?![ .]\d)",
     r"(?<![+\d])\d.*|(?<=^\+)\d{4}.*",
     _phone,
 )
 
 _NUMBERS = (IPV4, CARD, SOCIAL_SECURITY, PHONE)
-_OTHERS = (EMAIL, SECRET, ACCESS_KEY, PRIVATE_KEY, IBAN, IPV6, PERSON)
+_OTHERS = (EMAIL, SECRET, ACCESS_KEY, LOGIN, PRIVATE_KEY, IBAN, IPV6, PERSON)
 # Where two kinds match at one place, the earlier one counts.
 KINDS = (*_OTHERS, *_NUMBERS)
 

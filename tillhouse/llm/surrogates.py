@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import RECORD, let, pack, unpack
 from tillhouse.llm.entities import (
+    CASED_OR_DIGIT,
     GIVEN_NAMES,
     IPV4,
     KINDS,
@@ -33,7 +34,7 @@ _DRAWS_PER_RETRY = 8
 # After so many tries an entity's format counts as used up, and its surrogate may grow.
 _TRIES_IN_FORMAT = 4
 
-_START, _END = f"(?<!{LETTER_OR_DIGIT})(?:", f")(?!{LETTER_OR_DIGIT})"
+_START, _END = f"(?<!{CASED_OR_DIGIT})(?:", f")(?!{CASED_OR_DIGIT})"
 _ENTITY = ["kind", "identity"]
 _REPLACEMENTS = "array<struct<start: long, kind: string, surrogate: string>>"
 
