@@ -54,6 +54,8 @@ _INTRODUCED = rf"(?=\p{{Lu}})(?<=(?iu:{'|'.join(INTRODUCTIONS)}) )"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 _DIGITS = "0123456789"
+# No mention starts with white space, or with a lower-case word that ends and labels no value.
+_NO_MENTION = r"\p{Ll}*+[.,]?\s(?![=:])"
 
 
 def _block(first: str, size: int) -> str:
@@ -293,5 +295,5 @@ class Patterns:
         others, numbers = (
             "|".join(self.mentions[kind.name] for kind in kinds) for kinds in (_OTHERS, _NUMBERS)
         )
-        # The look-ahead spares ordinary words the patterns of all numbers.
-        self.any_mention = rf"{others}|(?=[\d+(])(?:{numbers})"
+        # The look-aheads spare most words all patterns, and the rest those of the numbers.
+        self.any_mention = rf"(?!{_NO_MENTION})(?:{others}|(?=[\d+(])(?:{numbers}))"
