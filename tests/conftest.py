@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.movement import PAST_BROADCAST_THRESHOLD
 from tests.samples import dirty_tables, write_source
 from tests.support import AS_IF_LARGE, settings
 from tillhouse.runtime.session import session_builder
@@ -76,3 +77,10 @@ def as_if_large(spark):
 def any_size(request, spark):
     with settings(spark, AS_IF_LARGE if request.param == "large" else {}):
         yield
+
+
+@pytest.fixture
+def past_threshold(spark):
+    """Make tiny tables take the paths of large ones whose lookups still fit in memory."""
+    with settings(spark, PAST_BROADCAST_THRESHOLD):
+        yield
