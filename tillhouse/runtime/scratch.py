@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.runtime.filesystem import Folder
+from tillhouse.runtime.parquet import COMPACT
 from tillhouse.runtime.sizing import is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -33,15 +34,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once, as Parquet in the shared folder, and read them from there.
 
     This cuts the lineage as a checkpoint does. Unlike a checkpoint it lets later steps read single
     columns and gives Spark the true size to choose joins by. The files go when the enclosing
     :func:`scratch_scope` ends, or else when the application does.
+
+    ``compact`` files suit rows that are scanned again but are never the small side of a join.
     """
     folder = fresh_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(folder.path)
+    rows.write.options(**(COMPACT if compact else {})).parquet(folder.path)
     made = _made_in_scope.get()
     if made is None:
         folder.file_system.deleteOnExit(folder.hadoop_path)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import Any
@@ -26,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import conform, with_defaults
 from tillhouse.runtime.filesystem import Folder
+from tillhouse.runtime.parquet import COMPACT, unsorted_writes
 from tillhouse.runtime.threads import run_for_each
 from tillhouse.sources import catalog
 
@@ -199,7 +201,8 @@ class Table:
         if current.partition_by:
             raise ValueError(f"{self.name} is partitioned; write whole partitions instead")
         typed = conform(rows, StructType.fromJson(current.schema))
-        typed.write.mode("append").parquet(self._version_folder(current.number).path)
+        folder = self._version_folder(current.number)
+        typed.write.options(**COMPACT).mode("append").parquet(folder.path)
         self._register(current)
 
     def append_by_name(self, rows: DataFrame, load_time: datetime | None = None) -> None:
@@ -286,7 +289,8 @@ class Table:
         """Write an unpublished version. Returns its number and its partition folders."""
         version = self._next_version()
         folder = self._version_folder(version)
-        rows.write.parquet(folder.path, partitionBy=partition_by)
+        with unsorted_writes(rows.sparkSession) if partition_by else nullcontext():
+            rows.write.options(**COMPACT).parquet(folder.path, partitionBy=partition_by)
         _written_here.add(folder.path)
         written = folder.children(f"{partition_by}=") if partition_by else []
         return version, dict.fromkeys(written, version)
