@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.specs import EXTRACTED_AT
+from tillhouse.operators.bitmaps import bit_of, word_of
 from tillhouse.operators.frames import without_nulls
-from tillhouse.operators.skew import spread_join
+from tillhouse.operators.skew import lookup_join
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.sizing import is_modest
 
 
 def summarize_keys(rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
@@ -39,14 +41,21 @@ def repeated_keys(rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
 
     Few keys repeat, so bare keys are counted first and only those keys' rows are compared.
     """
-    counts = without_nulls(rows, *key).groupBy(*key).count()
-    repeated = materialize(counts.where("count > 1").drop("count"))
-    return summarize_keys(spread_join(rows, repeated, key, "left_semi"), key)
+    suspects = materialize(_suspect_keys(without_nulls(rows, *key), key))
+    return summarize_keys(lookup_join(rows, suspects, key, "left_semi"), key).where("copies > 1")
 
 
-def unique_rows(rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
-    """The rows that pass the id rule, one per key."""
-    return summarize_keys(rows, key).where("NOT conflicting").select(*rows.columns)
+def unique_rows(rows: DataFrame, key: Sequence[str] = ("id",), stored: bool = False) -> DataFrame:
+    """The rows that pass the id rule, one per key.
+
+    A large ``stored`` table is scanned several times, so that only its repeated keys' rows move.
+    """
+    if not stored or is_modest(rows):
+        return summarize_keys(rows, key).where("NOT conflicting").select(*rows.columns)
+    repeated = materialize(repeated_keys(rows, key))
+    single = lookup_join(without_nulls(rows, *key), repeated.select(*key), key, "left_anti")
+    agreeing = repeated.where("NOT conflicting")
+    return single.select(*rows.columns).union(agreeing.select(*rows.columns))
 
 
 def unique_per_delivery(deliveries: DataFrame, id_column: str = "id") -> DataFrame:
@@ -65,3 +74,23 @@ def current_rows(extract: DataFrame, deliveries: DataFrame) -> DataFrame:
     """A table as it stands after its deliveries, with the id rule applied to each input."""
     newer = latest_rows(unique_per_delivery(deliveries)).drop(EXTRACTED_AT)
     return unique_rows(extract).join(newer, "id", "left_anti").unionByName(newer)
+
+
+def _suspect_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every key that repeats, and perhaps some of its neighbours, each once.
+
+    Ids are counted 64 at a time. Those that come an even number of times drop out of the exclusive
+    or of their bits. If one more row for each explains the count, no other id repeats.
+    """
+    name, *within = key
+    if dict(rows.dtypes)[name] != "bigint":
+        return rows.groupBy(*key).count().where("count > 1").drop("count")
+    seen, odd = F.bit_or(bit_of(name)), F.bit_xor(bit_of(name))
+    even = seen.bitwiseXOR(odd)
+    explained = F.count("*") == F.bit_count(seen) + F.bit_count(even)
+    words = rows.groupBy(word_of(name).alias("word"), *within).agg(
+        F.when(explained, even).otherwise(seen).alias("bits")
+    )
+    places = words.where("bits != 0").withColumn("place", F.expr("explode(sequence(0, 63))"))
+    suspects = places.where("getbit(bits, place) = 1")
+    return suspects.select(F.expr("shiftleft(word, 6) | place").alias(name), *within)
