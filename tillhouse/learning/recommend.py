@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import is_before
 from tillhouse.model.retail import SALES
 from tillhouse.operators.numbering import number_rows
-from tillhouse.operators.skew import spread_join
+from tillhouse.operators.skew import lookup_join, spread_aggregate, spread_join
 from tillhouse.runtime.scratch import materialize, scratch_scope
-from tillhouse.runtime.sizing import expanding_tasks
+from tillhouse.runtime.sizing import expanding_tasks, is_modest, tasks_for
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.warehouse import Warehouse
 
@@ -27,6 +27,9 @@ ITERATIONS = 6
 # Each product starts with so many imagined buyers of average taste, so a rare one says little.
 PRIOR_BUYERS = 20
 
+# A longer history takes several rows, so that a house account makes no huge one.
+PRODUCTS_PER_LIST = 4096
+
 # Shares and evidence are counted in whole thousandths, so sums do not depend on their order.
 _UNIT = 1000
 
@@ -39,34 +42,64 @@ def recommendations(
     Any product can be offered, so a list is short only if nothing else was ever sold.
     """
     bought = sales.where(is_before("transaction_time", cutoff) & (F.col("quantity") > 0))
-    pairs = bought.select("customer_id", "product_id").dropna().distinct()
-    purchases = materialize(pairs.repartition(expanding_tasks(sales), *pairs.columns))
-    customers = materialize(_fit_tastes(purchases, tastes))
-    owned = spread_join(purchases, customers, ["customer_id"], "inner")
+    purchases = _distinct_pairs(bought.select("customer_id", "product_id").dropna())
+    histories = _histories(purchases)
+    counts = histories.groupBy("customer_id").agg(F.sum(F.size("products")).alias("bought"))
+    customers = materialize(_fit_tastes(purchases, histories, tastes).join(counts, "customer_id"))
+    owned = _per_purchase(histories, customers)
     ranking = materialize(_rank_products(owned, tastes))
     owned = spread_join(owned, ranking, ["taste", "product_id"], "inner")
+    start = F.col("taste").cast("long") * (ranking.count() // tastes)
+    # A list passes over no more products than the customer has bought.
+    in_reach = owned.where(F.col("position") < start + F.col("bought") + length)
     offers = _first_not_owned(
-        materialize(owned.select("customer_id", "taste", "position")),
-        customers.withColumn("position", F.col("taste").cast("long") * (ranking.count() // tastes)),
+        materialize(in_reach.select("customer_id", "taste", "position")),
+        customers.select("customer_id", "taste", start.alias("position")),
         length,
     )
     named = spread_join(materialize(offers), ranking, ["taste", "position"], "inner")
     return named.select("customer_id", "list_rank", "product_id")
 
 
-def _fit_tastes(purchases: DataFrame, tastes: int) -> DataFrame:
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    """Each pair once, stored so that a customer's pairs lie together."""
+    distinct = spread_aggregate(pairs, pairs.columns, F.count("*"), in_ranges=True)
+    if is_modest(pairs):
+        distinct = distinct.repartition(expanding_tasks(pairs), "customer_id")
+    return materialize(distinct.select(*pairs.columns).sortWithinPartitions(*pairs.columns))
+
+
+def _histories(purchases: DataFrame) -> DataFrame:
+    """Each customer's ``products``, in as many rows as it takes to keep every list short.
+
+    Where a list is cut has no bearing on any sum.
+    """
+    piece = F.expr(f"monotonically_increasing_id() DIV {PRODUCTS_PER_LIST}")
+    pieces = purchases.withColumn("piece", piece)
+    tasks = tasks_for(purchases.sparkSession, purchases.count())
+    dealt = pieces.repartition(tasks, "piece").groupBy("customer_id", "piece")
+    return materialize(dealt.agg(F.collect_list("product_id").alias("products")).drop("piece"))
+
+
+def _per_purchase(histories: DataFrame, customers: DataFrame) -> DataFrame:
+    """A customer's columns beside each ``product_id`` bought. Only whole lists are shuffled."""
+    joined = lookup_join(histories, customers, ["customer_id"], "inner")
+    return joined.withColumn("product_id", F.explode("products")).drop("products")
+
+
+def _fit_tastes(purchases: DataFrame, histories: DataFrame, tastes: int) -> DataFrame:
     """Each customer's likeliest ``taste``, from a start that a hash of the id decides."""
     each = range(tastes)
     dealt = F.pmod(F.xxhash64("customer_id"), F.lit(tastes)).alias("taste")
-    shares = _wholly(purchases.select("customer_id", dealt).distinct(), tastes)
+    shares = _wholly(materialize(histories.select("customer_id", dealt).distinct()), tastes)
     for _ in range(ITERATIONS):
-        weighted = spread_join(purchases, shares, ["customer_id"], "inner")
-        products = _buyers_by_taste(weighted, tastes)
+        weighted = _per_purchase(histories, shares)
+        products, weights = _buyers_by_taste(weighted, tastes)
         # A customer's own share is left out, or everyone would confirm where they started.
-        lifts = (f"ln((buyers{k} - share{k}) / (weight{k} * (buyers - {_UNIT})))" for k in each)
+        lifts = (f"ln((buyers{k} - share{k}) / ({weights[k]} * (buyers - {_UNIT})))" for k in each)
         fits = [F.expr(f"sum(bigint({lift} * {_UNIT}))") for lift in lifts]
         evidence = (
-            spread_join(weighted, products, ["product_id"], "inner", keys_like=purchases)
+            lookup_join(weighted, products, ["product_id"], "inner", keys_like=purchases)
             .groupBy("customer_id")
             .agg(F.array(*fits).alias("fit"))
         )
@@ -86,27 +119,26 @@ def _wholly(rows: DataFrame, tastes: int) -> DataFrame:
     return rows.selectExpr("*", *shares)
 
 
-def _buyers_by_taste(weighted: DataFrame, tastes: int) -> DataFrame:
+def _buyers_by_taste(weighted: DataFrame, tastes: int) -> tuple[DataFrame, list[str]]:
     """Each product's real and imagined buyers, in all and by taste, and each taste's weight."""
     sums = [F.sum(f"share{k}").alias(f"share{k}") for k in range(tastes)]
     products = materialize(weighted.groupBy("product_id").agg(F.count("*").alias("real"), *sums))
     totals = [(total or 0) + _UNIT for total in products.agg(*sums).first()]
     weights = [f"{total / sum(totals):.17e}" for total in totals]
     prior = PRIOR_BUYERS * _UNIT
-    return products.selectExpr(
+    buyers = products.selectExpr(
         "product_id",
         f"`real` * {_UNIT} + {prior} AS buyers",
         *(f"share{k} + {prior} * {weight} AS buyers{k}" for k, weight in enumerate(weights)),
-        *(f"{weight} AS weight{k}" for k, weight in enumerate(weights)),
     )
+    return buyers, weights
 
 
 def _rank_products(owned: DataFrame, tastes: int) -> DataFrame:
     """Every product once for each ``taste``, with a ``position`` that runs through the tastes."""
     descending = F.array(*(-F.col(f"buyers{k}") for k in range(tastes)))
-    scored = _buyers_by_taste(_wholly(owned, tastes), tastes).select(
-        "product_id", F.posexplode(descending).alias("taste", "descending")
-    )
+    products, _ = _buyers_by_taste(_wholly(owned, tastes), tastes)
+    scored = products.select("product_id", F.posexplode(descending).alias("taste", "descending"))
     order = ["taste", "descending", "product_id"]
     return number_rows(materialize(scored), "position", order, start=0).drop("descending")
 
