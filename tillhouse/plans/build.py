@@ -143,7 +143,7 @@ class Build:
         if not self._has_finished(table):
             sales = self.warehouse.work.table(SALES.name).read()
             report = store_product_month_report(sales, self.load_time)
-            MonthlyTable(table).replace(report, self._note)
+            MonthlyTable(table, clustered=True).replace(report, self._note)
 
     @property
     def _note(self) -> Note:
