@@ -4,6 +4,9 @@ The order is cut into ranges at sampled boundaries, and each task sorts one rang
 of the ranges before it makes a task's local result global. Boundaries and totals are fixed as
 constants before the main pass, so a task that is retried produces the same numbers.
 
+Rows that are numbered by one id stay where they are, if the bitmaps of those ids can be broadcast:
+only the bitmaps are then put in order.
+
 The input is read several times, mostly just its ordering columns, so pass a stored table or a
 materialized frame.
 """
@@ -17,18 +20,25 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from tillhouse.runtime.sizing import count_if_large
+from tillhouse.operators.bitmaps import BITS, FIRST_KEY, WORD, id_bitmaps, with_keys
+from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.sizing import count_if_large, rows_per_task
 
-ROWS_PER_RANGE = 4_000_000
+ROWS_PER_RANGE = 1_000_000
 MAX_RANGES = 32_768
 _SAMPLES_PER_RANGE = 64
 _RANGE = "_range"
+_POSITION = "_position"
 
 
 def number_rows(
     rows: DataFrame, name: str, order_by: Sequence[str], start: int = 1, step: int = 1
 ) -> DataFrame:
     """Put a column first that counts from ``start`` by ascending ``order_by``, a unique key."""
+    bitmaps = _numbered_bitmaps(rows, order_by[0]) if len(order_by) == 1 else None
+    if bitmaps is not None:
+        placed = with_keys(rows, bitmaps, order_by[0], _POSITION)
+        return placed.select((F.col(_POSITION) * step + start).alias(name), *rows.columns)
     ranged, (rows_before,) = _split_into_ranges(rows, order_by, [F.count("*")])
     position = rows_before + F.row_number().over(_within_range(order_by)).cast("bigint") - 1
     return ranged.select((position * step + start).alias(name), *rows.columns)
@@ -55,6 +65,17 @@ def running_totals(
     return ranged.withColumns(running).drop(_RANGE)
 
 
+def _numbered_bitmaps(rows: DataFrame, name: str) -> DataFrame | None:
+    """Bitmaps of a large table's ids with the number of ids before each, if every row has a bit."""
+    row_count = count_if_large(rows)
+    bitmaps = id_bitmaps(rows, name) if row_count > rows_per_task(rows.sparkSession) else None
+    ids = F.bit_count(BITS).cast("bigint")
+    if bitmaps is None or bitmaps.agg(F.sum(ids)).first()[0] != row_count:
+        return None
+    counted = running_totals(bitmaps, [WORD], {FIRST_KEY: ids})
+    return materialize(counted.withColumn(FIRST_KEY, F.col(FIRST_KEY) - ids))
+
+
 def _within_range(order_by: Sequence[str]) -> WindowSpec:
     ordered = Window.partitionBy(_RANGE).orderBy(*order_by)
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
