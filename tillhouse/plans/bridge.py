@@ -39,7 +39,7 @@ def locate_sales(sales: DataFrame, chains: DataFrame, *within: str) -> DataFrame
 
     The id rule applies ``within`` the given columns, which are kept.
     """
-    known = unique_rows(sales, ["id", *within]).select("id", "store_id", *within)
+    known = unique_rows(sales, ["id", *within], stored=True).select("id", "store_id", *within)
     located = spread_join(known, chains, ["store_id"], "inner", keys_like=sales)
     return located.select(F.col("id").alias("sales_id"), *_CHAIN, *within)
 
