@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.retail import SALES
 from tillhouse.operators.frames import union_all, without_nulls
 from tillhouse.operators.overlap import LARGE_GROUP, OverlapSearch
-from tillhouse.operators.skew import expanding_join, spread_join
+from tillhouse.operators.skew import expanding_join, lookup_join, spread_aggregate
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.folder import SourceFolder
 
@@ -17,9 +17,13 @@ _BASKET = ["store_id", "customer_id", "transaction_time"]
 
 
 def basket_items(sales: DataFrame) -> DataFrame:
-    """One stored row per basket, as ``group``, and distinct product in it, as ``member``."""
+    """One stored row per basket, as ``group``, and distinct product in it, as ``member``.
+
+    A basket's rows lie together, so that they take little room and are counted before they move.
+    """
     complete = without_nulls(sales, *_BASKET, "product_id").select(*_BASKET, "product_id")
-    items = complete.distinct().select(
+    distinct = spread_aggregate(complete, complete.columns, F.count("*"), in_ranges=True)
+    items = distinct.sortWithinPartitions(*complete.columns).select(
         F.struct(*_BASKET).alias("group"), F.col("product_id").alias("member")
     )
     return materialize(items)
@@ -60,7 +64,7 @@ def frequent_sets(
         counts = candidates.groupBy(*products).agg(F.count("*").alias("basket_count"))
         frequent = materialize(counts.where(counts.basket_count >= min_baskets))
         levels.append(frequent.select(F.array(*products).alias("products"), "basket_count"))
-        held = spread_join(candidates, frequent.select(*products), products, "left_semi")
+        held = lookup_join(candidates, frequent.select(*products), products, "left_semi")
     return union_all(levels).select(
         F.array_join(F.sort_array("products").cast("array<string>"), ",").alias("product_ids"),
         F.size("products").alias("set_size"),

@@ -8,9 +8,9 @@ from tillhouse.mining.baskets import basket_items
 from tillhouse.model.retail import SALES
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.overlap import LARGE_GROUP
-from tillhouse.operators.skew import expanding_join, spread_join
+from tillhouse.operators.skew import expanding_join, lookup_join, spread_join
 from tillhouse.runtime.scratch import materialize
-from tillhouse.runtime.sizing import expanding_tasks
+from tillhouse.runtime.sizing import expanding_tasks, fits_memory, is_modest, tasks_for
 from tillhouse.sources.folder import SourceFolder
 
 DAMPING = 0.85
@@ -21,6 +21,9 @@ LINKS_PER_SHARD = 50_000
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
+# Links stream through a task, which holds only their receivers.
+_LINKS_PER_HELD_ROW = 4
+
 
 def copurchase_rank(
     items: DataFrame, iterations: int = ITERATIONS, large_basket: int = LARGE_GROUP
@@ -38,19 +41,26 @@ def copurchase_rank(
 
     products = materialize(_products(links, hubs))
     even_share = 1 / max(products.count(), 1)
-    transitions = _transitions(links, products).persist(StorageLevel.MEMORY_AND_DISK)
+    # While the scores fit memory they go to the links, and else the flows go to the receivers.
+    gathering = not is_modest(links) and fits_memory(products.select("member", "total_weight"))
+    arranged = _by_receiver(links, products) if gathering else _transitions(links, products)
+    transitions = arranged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Once the cache is filled, Spark knows its partitioning and never shuffles the links again.
         transitions.count()
         scores = products.select("member", "shards", F.lit(even_share).alias("score"))
         for done in range(1, iterations + 1):
-            inflow = _flow_over_links(scores, transitions)
+            if gathering:
+                inflow = _gather_over_links(scores, products, transitions)
+            else:
+                inflow = _flow_over_links(scores, transitions)
             if hubs is not None:
                 inflow = inflow.unionByName(_flow_through_hubs(scores, products, hubs))
             scores = inflow.groupBy("member", "shards").agg(
                 ((1 - DAMPING) * even_share + DAMPING * F.sum("flow")).alias("score")
             )
-            if hubs is not None or done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+            is_due = done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations
+            if gathering or hubs is not None or is_due:
                 scores = materialize(scores)
     finally:
         transitions.unpersist()
@@ -160,11 +170,27 @@ def _flow_over_links(scores: DataFrame, transitions: DataFrame) -> DataFrame:
     )
 
 
-def _flow_through_hubs(scores: DataFrame, products: DataFrame, hubs: DataFrame) -> DataFrame:
-    per_link = scores.join(products.drop("shards"), "member").selectExpr(
+def _by_receiver(links: DataFrame, products: DataFrame) -> DataFrame:
+    """The links, with each shard of a ``member`` in one task, which can thus total its inflow."""
+    sharded = lookup_join(links, products.select("member", "shards"), ["member"], "inner")
+    tasks = tasks_for(links.sparkSession, links.count() // _LINKS_PER_HELD_ROW)
+    return sharded.repartition(tasks, "member", F.expr("pmod(hash(neighbour), shards)"))
+
+
+def _gather_over_links(scores: DataFrame, products: DataFrame, links: DataFrame) -> DataFrame:
+    sent = _sent_per_link(scores, products).selectExpr("member AS neighbour", "sent")
+    reached = links.join(F.broadcast(sent), "neighbour")
+    return reached.selectExpr("member", "shards", "sent * weight AS flow")
+
+
+def _sent_per_link(scores: DataFrame, products: DataFrame) -> DataFrame:
+    return scores.join(products.drop("shards"), "member").selectExpr(
         "member", "shards", "score / total_weight AS sent"
     )
-    sent = spread_join(hubs, per_link, ["member"], "inner")
+
+
+def _flow_through_hubs(scores: DataFrame, products: DataFrame, hubs: DataFrame) -> DataFrame:
+    sent = spread_join(hubs, _sent_per_link(scores, products), ["member"], "inner")
     collected = sent.groupBy("group").agg(F.sum("sent").alias("collected"))
     return spread_join(sent, collected, ["group"], "inner", keys_like=hubs).selectExpr(
         "member", "shards", "collected - sent AS flow"
