@@ -10,10 +10,11 @@ from tillhouse.functions.measures import money_sum
 from tillhouse.model.retail import CUSTOMER, FULL_EXTRACT_TIME, SALES
 from tillhouse.model.specs import Entity
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.skew import spread_join
+from tillhouse.operators.skew import lookup_join
 from tillhouse.plans.build import Build
 from tillhouse.runtime.filesystem import Folder
 from tillhouse.runtime.scratch import materialize, scratch_scope
+from tillhouse.runtime.sizing import fits_memory
 from tillhouse.runtime.threads import run_together
 from tillhouse.sources.extracts import extract_name, read_extract, write_extract
 from tillhouse.sources.folder import SourceFolder
@@ -90,8 +91,11 @@ def _naming_column(rows: DataFrame) -> str | None:
 
 def _join_erased(rows: DataFrame, erased: DataFrame, how: str) -> DataFrame:
     on = _naming_column(rows)
-    marked = erased.select(F.col("id").alias(on), F.lit(True).alias("_erased"))
-    return spread_join(rows, marked, [on], how)
+    return lookup_join(rows, _marked(erased, on), [on], how)
+
+
+def _marked(erased: DataFrame, name: str) -> DataFrame:
+    return erased.select(F.col("id").alias(name), F.lit(True).alias("_erased"))
 
 
 def _without(rows: DataFrame, erased: DataFrame) -> DataFrame:
@@ -110,7 +114,10 @@ def _erase_in_table(table: Table, erased: DataFrame) -> None:
             table.replace(_without(rows, erased), note=table.note())
     elif values := [value for (value,) in affected.select(partition).distinct().collect()]:
         cleaned = _without(rows.where(is_among(partition, values)), erased)
-        table.draft_partitions(cleaned.hint("rebalance", partition), partition, values).publish()
+        if not fits_memory(_marked(erased, "id")):
+            # A join that shuffles scatters the partitions: every task would write into each.
+            cleaned = cleaned.hint("rebalance", partition)
+        table.draft_partitions(cleaned, partition, values).publish()
 
 
 @dataclass(frozen=True)
