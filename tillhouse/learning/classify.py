@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import normalize_text
 from tillhouse.model.retail import PRODUCT, SUBCATEGORY
-from tillhouse.operators.skew import spread_join
+from tillhouse.operators.skew import lookup_join, spread_join
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.sizing import tasks_for
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.members import known_rows
 
@@ -37,9 +38,18 @@ def suggest_subcategories(products: DataFrame, subcategories: DataFrame) -> Data
         )
     )
     words = described.select("id", "label", "fold", F.explode("words").alias("word"))
-    votes = materialize(_votes(words.where("label IS NOT NULL")))
+    # Tasks are sized by what they hold: a word once per fold, and a product once per label.
+    spark = products.sparkSession
+    product_count, word_count, labels = described.agg(
+        F.count("*"), F.sum(F.size("words")), F.count_distinct("label")
+    ).first()
+    counting = tasks_for(spark, (word_count or 0) * FOLDS)
+    voting = tasks_for(spark, product_count * labels)
+    votes = materialize(_votes(words.where("label IS NOT NULL"), counting))
+    voters = words.drop("label").repartition(voting, "id")
     winners = (
-        spread_join(words.drop("label"), votes, ["word", "fold"], "inner")
+        lookup_join(voters, votes, ["word", "fold"], "inner", keys_like=words)
+        .repartition(voting, "id")
         .groupBy("id", "label")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("id")
@@ -53,11 +63,12 @@ def suggest_subcategories(products: DataFrame, subcategories: DataFrame) -> Data
     )
 
 
-def _votes(labelled_words: DataFrame) -> DataFrame:
+def _votes(labelled_words: DataFrame, tasks: int) -> DataFrame:
     """Per word and fold, the ``vote`` in millionths that the other folds give each ``label``."""
     counts = (
         labelled_words.groupBy("word", "label", F.col("fold").alias("own_fold"))
         .count()
+        .repartition(tasks, "word")
         .withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {FOLDS - 1}), own_fold))"))
         .groupBy("word", "fold", "label")
         .agg(F.sum("count").alias("products"))
