@@ -18,8 +18,8 @@ from tillhouse.model.retail import (
 )
 from tillhouse.operators.identity import unique_rows
 from tillhouse.operators.lookups import flatten_levels
-from tillhouse.operators.skew import spread_join
-from tillhouse.runtime.scratch import scratch_scope
+from tillhouse.operators.skew import lookup_join
+from tillhouse.runtime.scratch import materialize_if_large, scratch_scope
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.layouts import MonthlyTable
 from tillhouse.sources.members import known_levels, known_rows
@@ -64,9 +64,10 @@ def sales_star(source: SourceFolder, months: Collection[str | None] | None = Non
 
     # Largest dimension first: the joins that may have to shuffle carry the fewest labels.
     sales = source.table(SALES)
-    star = unique_rows(sales) if months is None else _unique_in_months(sales, months)
+    star = unique_rows(sales, stored=True) if months is None else _unique_in_months(sales, months)
     for labels, how in ((customers, "left"), (products, "inner"), (stores, "inner")):
-        star = spread_join(star, labels, labels.columns[:1], how, keys_like=sales)
+        stored = materialize_if_large(labels)
+        star = lookup_join(star, stored, labels.columns[:1], how, keys_like=sales)
     return star.select(
         "id",
         year_month_label("transaction_time").alias("year_month"),
