@@ -12,13 +12,14 @@ Inputs have the columns ``member`` and ``group``, with no row twice.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import expanding_join, spread_join
+from tillhouse.operators.skew import expanding_join, lookup_join, spread_join
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.sizing import fits_memory
 
 # A larger group is left out whenever one meeting remains without it, and else joined in shards.
 LARGE_GROUP = 256
@@ -85,8 +86,15 @@ class OverlapSearch:
 
     def shared_groups(self, pairs: DataFrame) -> DataFrame:
         """``a``, ``b``, their sizes and ``group`` for each group that a stored pair shares."""
-        met = self.meetings().withColumn("shard", _shard_of_group("size_a"))
-        met = met.join(_in_shards(pairs), ["a", "b", "shard"], "left_semi").select(*_PAIR, "group")
+        members = materialize(pairs.selectExpr("explode(array(a, b)) AS member").distinct())
+        paired = lookup_join(self.memberships, members, ["member"], "left_semi")
+        met = replace(self, memberships=paired).meetings()
+        if fits_memory(pairs.select("a", "b")):
+            met = met.join(F.broadcast(pairs.select("a", "b")), ["a", "b"], "left_semi")
+        else:
+            met = met.withColumn("shard", _shard_of_group("size_a"))
+            met = met.join(_in_shards(pairs), ["a", "b", "shard"], "left_semi")
+        met = met.select(*_PAIR, "group")
         return met.union(self._deferred_meetings(pairs).select(*met.columns))
 
     def meetings(self) -> DataFrame:
@@ -115,10 +123,15 @@ class OverlapSearch:
         return F.greatest(needed - self.min_meetings, F.least(needed - 1, F.col("large")))
 
     def _deferred_meetings(self, pairs: DataFrame) -> DataFrame:
-        of_a = self.memberships.select(
+        """Only the groups that a stored pair may have left out take part, and often none does."""
+        most = pairs.agg(F.max("deferred")).first()[0] or 0
+        largest = self.memberships.where(F.col("position") <= most)
+        least_size = largest.agg(F.min("group_size")).first()[0]
+        of_a = largest.select(
             F.col("member").alias("a"), _shard_of_group("size").alias("shard"), "group", "position"
         )
-        of_b = self.memberships.selectExpr("member AS b", "group")
+        as_large = self.memberships.where(F.col("group_size") >= F.lit(least_size))
+        of_b = as_large.selectExpr("member AS b", "group")
         left_out = expanding_join(of_a, _in_shards(pairs.where("deferred > 0")), ["a", "shard"])
         return left_out.where("position <= deferred").join(of_b, ["b", "group"], "left_semi")
 
