@@ -7,7 +7,7 @@ from tillhouse.functions.calendar import month_start_date, year_month_label
 from tillhouse.functions.measures import money_sum, money_sum_or_zero, ratio, sum_or_zero
 from tillhouse.model.retail import SALES, STORE
 from tillhouse.operators.numbering import running_totals
-from tillhouse.operators.skew import spread_join
+from tillhouse.operators.skew import spread_aggregate, spread_join
 from tillhouse.runtime.scratch import materialize_if_large
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.members import known_rows
@@ -22,10 +22,13 @@ def best_sellers(sales: DataFrame, stores: DataFrame, top: int = 5) -> DataFrame
     usable = sales.where("product_id IS NOT NULL AND transaction_time IS NOT NULL")
     regions = stores.where("region_id IS NOT NULL").selectExpr("id AS store_id", "region_id")
     best_first = Window.partitionBy("region_id", "month").orderBy(F.desc("money"), "product_id")
+    month = month_start_date("transaction_time").alias("month")
+    placed = spread_join(usable, regions, ["store_id"], "inner").select(
+        "region_id", month, "product_id", "quantity", "amount"
+    )
+    sums = sum_or_zero("quantity").alias("units"), money_sum_or_zero("amount").alias("money")
     return (
-        spread_join(usable, regions, ["store_id"], "inner")
-        .groupBy("region_id", month_start_date("transaction_time").alias("month"), "product_id")
-        .agg(sum_or_zero("quantity").alias("units"), money_sum_or_zero("amount").alias("money"))
+        spread_aggregate(placed, ["region_id", "month", "product_id"], *sums)
         .withColumn("sales_rank", F.row_number().over(best_first))
         .where(F.col("sales_rank") <= top)
         .select(
