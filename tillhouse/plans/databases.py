@@ -7,6 +7,7 @@ from tillhouse.functions.measures import money_sum, sum_or_zero
 from tillhouse.model.retail import CUSTOMER, LOCATION_HIERARCHY, SALES, SOURCE_ENTITIES
 from tillhouse.model.specs import EXTRACTED_AT, MONEY, Entity
 from tillhouse.operators.frames import conform, text_columns, union_all
+from tillhouse.operators.skew import spread_aggregate
 from tillhouse.plans.bridge import derive_bridge
 from tillhouse.runtime.filesystem import Folder
 from tillhouse.runtime.scratch import scratch_scope
@@ -137,7 +138,7 @@ def snapshot_database(spark: SparkSession, source_dir: str) -> DataFrame:
         live_rows = live.table(copy.name).read().agg(F.count("*")).scalar()
         has_amount = "amount" in rows.columns
         amount = money_sum(F.expr("amount * count")) if has_amount else F.lit(None).cast(MONEY)
-        distinct_rows = rows.groupBy(*rows.columns).count()
+        distinct_rows = spread_aggregate(rows, rows.columns, F.count("*").alias("count"))
         totals = distinct_rows.agg(
             sum_or_zero("count").alias("snapshot_rows"),
             F.count("*").alias("snapshot_distinct_rows"),
