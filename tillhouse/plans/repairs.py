@@ -149,7 +149,7 @@ def remap_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _keyed_sales(sales: DataFrame, lookup: Lookup) -> DataFrame:
-    return attach_keys(unique_rows(sales), [lookup], keys_like=sales)
+    return attach_keys(unique_rows(sales, stored=True), [lookup], keys_like=sales)
 
 
 def _reload(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> None:
