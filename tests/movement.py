@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import frame
+from tests.support import frame, settings
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.sizing import SMALL_INPUT_SETTING, TASK_ROWS_SETTING
 from tillhouse.sources.layouts import KEY_BLOCK_SETTING
@@ -66,6 +66,34 @@ def moving(shuffles: list[Shuffle], table: DataFrame, column: str) -> list[Shuff
     return [each for each in shuffles if column in each.columns and names(each.files) & files]
 
 
+def rows_moved(rows: DataFrame, column: str) -> int:
+    """Compute a frame, and count the rows of those of its shuffles that carry a column."""
+
+    def walk(node) -> int:
+        names = [node.output().apply(index).name() for index in range(node.output().size())]
+        carries = node.nodeName() == "Exchange" and column in names
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        children = node.children()
+        return own + sum(walk(children.apply(index)) for index in range(children.size()))
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        computed = rows.select("*")
+        computed.collect()
+    return walk(computed._jdf.queryExecution().executedPlan())
+
+
+def record_writes(monkeypatch) -> list[DataFrame]:
+    """A list that gains every frame that is written as Parquet from now on."""
+    found, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        found.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return found
+
+
 def record_shuffles(monkeypatch) -> list[Shuffle]:
     """A list that gains the shuffles of everything that is written as Parquet from now on."""
     found, write = [], DataFrameWriter.parquet

@@ -17,3 +17,13 @@ def test_rows_are_numbered_in_place_if_each_has_a_bit(spark, past_threshold, ids
         numbered = number_rows(rows, "key", ["id"], start=5, step=2)
     assert len(moving(shuffles_of(numbered), rows, "name")) == moves
     assert_rows(numbered, [(5 + 2 * place, member, "x") for place, member in enumerate(ids)])
+
+
+def test_rows_are_numbered_in_place_with_a_few_bits_of_memory_each(spark, past_threshold):
+    with_gaps = [member for member in range(5000, 20_000, 3) if member // 64 % 5]
+    ids = [-(2**63), *range(-4200, 4200), *with_gaps, 2**63 - 1]
+    rows = stored(spark, [(member, "x") for member in reversed(ids)], "id bigint, name string")
+    with settings(spark, {LOOKUP_SETTING: str(len(ids) // 2)}):
+        numbered = number_rows(rows, "key", ["id"])
+    assert not moving(shuffles_of(numbered), rows, "name")
+    assert_rows(numbered, [(place, member, "x") for place, member in enumerate(ids, 1)])

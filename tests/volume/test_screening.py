@@ -2,12 +2,24 @@
 
 from collections import Counter
 
-from tests.movement import moving, record_shuffles, sale, shuffles_of, stored
-from tests.support import assert_rows
-from tillhouse.model.retail import SALES
-from tillhouse.operators.identity import repeated_keys
+import pytest
+
+from tests.movement import (
+    moving,
+    record_shuffles,
+    record_writes,
+    rows_moved,
+    sale,
+    shuffles_of,
+    stored,
+)
+from tests.support import assert_rows, settings
+from tillhouse.model.retail import CUSTOMER, SALES
+from tillhouse.model.specs import Parent
+from tillhouse.operators.identity import repeated_keys, unique_rows
 from tillhouse.operators.lookups import Lookup
 from tillhouse.operators.screening import screen
+from tillhouse.runtime.sizing import LOOKUP_SETTING
 
 
 def test_ids_that_repeat_any_number_of_times_are_found(spark, past_threshold):
@@ -31,3 +43,39 @@ def test_sales_stay_in_place_to_meet_parents_that_fit_memory(spark, past_thresho
     loading = [number for number in range(300) if number % 3 and number % 7]
     assert_rows(accepted.select("id", "customer_key"), [(n, n % 150 + 1) for n in loading])
     assert rejected.count() == 300 - len(loading)
+
+
+@pytest.mark.parametrize(
+    "kind, id_of", [("bigint", int), ("bigint", lambda n: (n - 99) * 10**15), ("string", str)]
+)
+def test_few_rows_move_when_the_repeated_ids_outgrow_memory(spark, past_threshold, kind, id_of):
+    once = [(id_of(number), "x") for number in range(4000)]
+    copies, disputed = once[::80], once[40::80]
+    others = [(member, "y") for member, _ in disputed]
+    rows = stored(spark, [*once, *copies, *others, (None, "x")], f"id {kind}, name string")
+    with settings(spark, {LOOKUP_SETTING: "2000"}):
+        repeated, unique = repeated_keys(rows), unique_rows(rows, stored=True)
+        accepted, rejected = screen(rows, ["id"], [])
+    for result in (repeated, unique, accepted, rejected):
+        assert rows_moved(result, "name") < len(once) // 10
+    assert_rows(repeated.select("id", "copies"), [(member, 2) for member, _ in copies + disputed])
+    assert_rows(unique, set(once) - set(disputed))
+    assert_rows(accepted, set(once) - set(disputed))
+    conflicts = [(*row, "conflicting_id") for row in disputed + others]
+    assert_rows(rejected, [*conflicts, (None, "x", "null_id")])
+
+
+@pytest.mark.parametrize("spacing, copies", [(1, 0), (1000, 1)])
+def test_verdicts_are_stored_only_if_sales_move_to_meet_a_parent(
+    spark, past_threshold, monkeypatch, spacing, copies
+):
+    sales = stored(spark, map(sale, range(300)), SALES.schema)
+    keys = {member * spacing: member + 1 for member in range(140)}
+    members = stored(spark, keys.items(), "id bigint, customer_key bigint")
+    written = record_writes(monkeypatch)
+    with settings(spark, {LOOKUP_SETTING: "2000"}):
+        accepted, rejected = screen(sales, ["id"], [Lookup(Parent(CUSTOMER), members)])
+    assert sum("reason" in rows.columns for rows in written) == copies
+    loading = [(number, keys[number % 150]) for number in range(300) if number % 150 in keys]
+    assert_rows(accepted.select("id", "customer_key"), loading)
+    assert rejected.count() == 300 - len(loading)

@@ -14,6 +14,10 @@ from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.sizing import is_modest, lookup_budget, lookup_bytes
 
 WORD, BITS, FIRST_KEY = "_word", "_bits", "_first_key"
+PAGE, ID_COUNT, _WORDS, _BEFORE = "_page", "_id_count", "_words", "_before"
+
+# A page takes the room of so many plain columns, and then so many bytes for each of its bitmaps.
+_PAGE_COLUMNS, _PAGED_BITMAP_BYTES = 10, 10
 
 
 def id_bitmaps(
@@ -61,6 +65,40 @@ def join_bitmaps(rows: DataFrame, bitmaps: DataFrame, name: str, how: str) -> Da
     return rows.join(F.broadcast(bitmaps), holds, how)
 
 
+def id_pages(rows: DataFrame, name: str) -> DataFrame | None:
+    """The non-null ids of a stored table, with their number by page; None if too large to send.
+
+    A page lists those of 64 neighbouring bitmaps that hold an id. They share one row of the join's
+    hash table, and so can take a fifth of the memory that :func:`id_bitmaps` would.
+    """
+    budget = lookup_budget(rows)
+    if not budget or dict(rows.dtypes)[name] != "bigint":
+        return None
+    words = rows.where(F.isnotnull(name)).withColumn(WORD, word_of(name))
+    word_count, page_count = words.agg(*map(F.approx_count_distinct, (WORD, word_of(WORD)))).first()
+    if lookup_bytes(page_count, _PAGE_COLUMNS) + word_count * _PAGED_BITMAP_BYTES > budget:
+        return None
+    bitmaps = words.groupBy(WORD).agg(F.bit_or(bit_of(name)).alias(BITS))
+    pages = bitmaps.groupBy(word_of(WORD).alias(PAGE)).agg(
+        F.bit_or(bit_of(WORD)).alias(_WORDS),
+        F.sort_array(F.collect_list(F.struct(WORD, BITS)))[BITS].alias(BITS),
+        F.sum(F.bit_count(BITS)).alias(ID_COUNT),
+    )
+    counted_on = "(sums, bits) -> array_append(sums, element_at(sums, -1) + bit_count(bits))"
+    before = F.expr(f"aggregate({BITS}, array(0), {counted_on})").cast("array<smallint>")
+    return materialize(pages.withColumn(_BEFORE, before))
+
+
+def with_paged_keys(rows: DataFrame, pages: DataFrame, name: str, key: str) -> DataFrame:
+    """Like :func:`with_keys`, from pages that have a first key and hold every id of ``rows``."""
+    place = f"bit_count({_WORDS} & ~shiftleft(-1L, int(shiftright(`{name}`, 6) & 63)))"
+    smaller = f"bit_count(get({BITS}, {place}) & ~shiftleft(-1L, int(`{name}` & 63)))"
+    sent = F.broadcast(pages.select(PAGE, FIRST_KEY, _WORDS, BITS, _BEFORE))
+    paged = rows.join(sent, F.shiftright(name, 12) == F.col(PAGE), "left")
+    found = F.expr(f"{FIRST_KEY} + get({_BEFORE}, {place}) + {smaller}")
+    return paged.select(*rows.columns, found.alias(key))
+
+
 def match_ids(rows: DataFrame, stored: DataFrame, name: str, how: str) -> DataFrame:
     """A ``left_semi`` or ``left_anti`` join with the ids of a stored table."""
     if is_modest(stored):

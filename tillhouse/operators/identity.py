@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.specs import EXTRACTED_AT
 from tillhouse.operators.bitmaps import bit_of, word_of
 from tillhouse.operators.frames import without_nulls
-from tillhouse.operators.skew import lookup_join
+from tillhouse.operators.sieves import sparse_join
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.sizing import is_modest
 
@@ -42,7 +42,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
     Few keys repeat, so bare keys are counted first and only those keys' rows are compared.
     """
     suspects = materialize(_suspect_keys(without_nulls(rows, *key), key))
-    return summarize_keys(lookup_join(rows, suspects, key, "left_semi"), key).where("copies > 1")
+    return summarize_keys(sparse_join(rows, suspects, key, "left_semi"), key).where("copies > 1")
 
 
 def unique_rows(rows: DataFrame, key: Sequence[str] = ("id",), stored: bool = False) -> DataFrame:
@@ -53,7 +53,7 @@ def unique_rows(rows: DataFrame, key: Sequence[str] = ("id",), stored: bool = Fa
     if not stored or is_modest(rows):
         return summarize_keys(rows, key).where("NOT conflicting").select(*rows.columns)
     repeated = materialize(repeated_keys(rows, key))
-    single = lookup_join(without_nulls(rows, *key), repeated.select(*key), key, "left_anti")
+    single = sparse_join(without_nulls(rows, *key), repeated.select(*key), key, "left_anti")
     agreeing = repeated.where("NOT conflicting")
     return single.select(*rows.columns).union(agreeing.select(*rows.columns))
 

@@ -10,7 +10,7 @@ from tillhouse.model.specs import ARRIVED_AT, EXTRACTED_AT, Parent
 from tillhouse.operators.bitmaps import key_bitmaps, with_keys
 from tillhouse.operators.frames import union_all, without_nulls
 from tillhouse.operators.skew import lookup_join, spread_join
-from tillhouse.runtime.sizing import count_if_large, rows_per_task
+from tillhouse.runtime.sizing import count_if_large, fits_memory, rows_per_task
 
 
 @dataclass(frozen=True)
@@ -44,17 +44,21 @@ def attach_keys(
     sampled = rows if keys_like is None else keys_like
     keyed, columns = rows, list(rows.columns)
     for lookup in lookups:
-        on = lookup.parent.column
-        dated = EXTRACTED_AT in rows.columns and ARRIVED_AT in lookup.members.columns
-        members = lookup.keys_by_id(ARRIVED_AT) if dated else lookup.keys_by_id()
+        on, members = lookup.parent.column, _members_for(rows, lookup)
         keyed = _join_members(keyed, members, sampled)
-        if dated:
+        if ARRIVED_AT in members.columns:
             known = F.expr(f"{ARRIVED_AT} IS NULL OR {ARRIVED_AT} <= {EXTRACTED_AT}")
             keyed = keyed.withColumn(lookup.key, F.when(known, F.col(lookup.key))).drop(ARRIVED_AT)
         columns.insert(columns.index(on) + 1, lookup.key)
     return keyed.select(*columns)
 
 
+def meets_in_place(rows: DataFrame, lookup: Lookup) -> bool:
+    """Whether :func:`attach_keys` sends this parent to the rows, whole or as bitmaps."""
+    members = _members_for(rows, lookup)
+    return fits_memory(members) or _member_bitmaps(rows, members) is not None
+
+
 def resolve_keys(
     rows: DataFrame, lookups: Sequence[Lookup], keys_like: DataFrame | None = None
 ) -> DataFrame:
@@ -101,12 +105,24 @@ def flatten_levels(levels: Sequence[tuple[str, DataFrame]], how: str = "inner")
     return flat
 
 
+def _members_for(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """A parent's ids and keys, and for delivered rows also when each member arrived."""
+    dated = EXTRACTED_AT in rows.columns and ARRIVED_AT in lookup.members.columns
+    return lookup.keys_by_id(ARRIVED_AT) if dated else lookup.keys_by_id()
+
+
 def _join_members(rows: DataFrame, members: DataFrame, keys_like: DataFrame) -> DataFrame:
     """Add a parent's key and further columns. A large parent is sent as bitmaps if it can be."""
+    on, key = members.columns[:2]
+    bitmaps = _member_bitmaps(rows, members)
+    if bitmaps is not None:
+        return with_keys(rows, bitmaps, on, key)
+    return lookup_join(rows, members, [on], keys_like=keys_like)
+
+
+def _member_bitmaps(rows: DataFrame, members: DataFrame) -> DataFrame | None:
     on, key, *shared = members.columns
     whole_ids = dict(rows.dtypes)[on] == "bigint"
     if whole_ids and count_if_large(members) > rows_per_task(rows.sparkSession):
-        bitmaps = key_bitmaps(members, on, key, shared)
-        if bitmaps is not None:
-            return with_keys(rows, bitmaps, on, key)
-    return lookup_join(rows, members, [on], keys_like=keys_like)
+        return key_bitmaps(members, on, key, shared)
+    return None

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from tillhouse.operators.bitmaps import BITS, FIRST_KEY, WORD, id_bitmaps, with_keys
+from tillhouse.operators.bitmaps import FIRST_KEY, ID_COUNT, PAGE, id_pages, with_paged_keys
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.sizing import count_if_large, rows_per_task
 
@@ -35,9 +35,9 @@ def number_rows(
     rows: DataFrame, name: str, order_by: Sequence[str], start: int = 1, step: int = 1
 ) -> DataFrame:
     """Put a column first that counts from ``start`` by ascending ``order_by``, a unique key."""
-    bitmaps = _numbered_bitmaps(rows, order_by[0]) if len(order_by) == 1 else None
-    if bitmaps is not None:
-        placed = with_keys(rows, bitmaps, order_by[0], _POSITION)
+    pages = _numbered_pages(rows, order_by[0]) if len(order_by) == 1 else None
+    if pages is not None:
+        placed = with_paged_keys(rows, pages, order_by[0], _POSITION)
         return placed.select((F.col(_POSITION) * step + start).alias(name), *rows.columns)
     ranged, (rows_before,) = _split_into_ranges(rows, order_by, [F.count("*")])
     position = rows_before + F.row_number().over(_within_range(order_by)).cast("bigint") - 1
@@ -65,14 +65,14 @@ def running_totals(
     return ranged.withColumns(running).drop(_RANGE)
 
 
-def _numbered_bitmaps(rows: DataFrame, name: str) -> DataFrame | None:
-    """Bitmaps of a large table's ids with the number of ids before each, if every row has a bit."""
+def _numbered_pages(rows: DataFrame, name: str) -> DataFrame | None:
+    """Pages of a large table's ids with the number of ids before each, if every row has a bit."""
     row_count = count_if_large(rows)
-    bitmaps = id_bitmaps(rows, name) if row_count > rows_per_task(rows.sparkSession) else None
-    ids = F.bit_count(BITS).cast("bigint")
-    if bitmaps is None or bitmaps.agg(F.sum(ids)).first()[0] != row_count:
+    pages = id_pages(rows, name) if row_count > rows_per_task(rows.sparkSession) else None
+    ids = F.col(ID_COUNT)
+    if pages is None or pages.agg(F.sum(ids)).first()[0] != row_count:
         return None
-    counted = running_totals(bitmaps, [WORD], {FIRST_KEY: ids})
+    counted = running_totals(pages, [PAGE], {FIRST_KEY: ids})
     return materialize(counted.withColumn(FIRST_KEY, F.col(FIRST_KEY) - ids))
 
 
