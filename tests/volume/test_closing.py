@@ -1,5 +1,6 @@
-from tests.movement import record_shuffles
-from tests.support import assert_matches_sql
+from tests.movement import record_shuffles, record_writes, sale
+from tests.samples import write_source
+from tests.support import assert_matches_sql, assert_rows
 from tillhouse.plans.closing import close_missing_members
 
 
@@ -7,3 +8,37 @@ def test_closing_members_shuffles_no_whole_sale(spark, dirty_dir, past_threshold
     written = record_shuffles(monkeypatch)
     assert_matches_sql(close_missing_members(spark, dirty_dir), close_missing_members, dirty_dir)
     assert not any("discount" in each.columns for each in written)
+
+
+def test_only_the_sales_that_reach_a_closed_member_are_totalled(
+    spark, tmp_path, past_threshold, monkeypatch
+):
+    # Made up for the test: customer 0, product 0 and category 1, which holds product 1, are closed.
+    customers = [(member, "Jo", None, "Reed", "4 Moor") for member in range(150)]
+    products = [(member, int(member == 1), "Item") for member in range(7)]
+    hierarchy = [
+        ("country", 0, None, None, None, None, "North"),
+        ("region", 0, 0, None, None, None, "Coast"),
+        *(("store", None, 0, member, None, None, "Shop") for member in range(3)),
+        ("category", None, None, None, 0, None, "Kept"),
+        *(("subcategory", None, None, None, member, member, "Shelf") for member in range(2)),
+    ]
+    tables = {
+        "retail_country": [(0, "North")],
+        "retail_region": [(0, 0, "Coast")],
+        "retail_store": [(member, 0, "Shop") for member in range(3)],
+        "retail_category": [(0, "Kept"), (1, "Gone")],
+        "retail_subcategory": [(member, member, "Shelf") for member in range(2)],
+        "retail_product": products,
+        "retail_customer": customers,
+        "retail_sales": [sale(number) for number in range(300)],
+        "second_hierarchy": hierarchy,
+        "second_product": products[1:],
+        "second_customer": customers[1:],
+    }
+    source_dir, written = write_source(tmp_path, tables), record_writes(monkeypatch)
+    assert_matches_sql(close_missing_members(spark, source_dir), close_missing_members, source_dir)
+    totals = {rows.columns[0]: rows for rows in written if "sale_count" in rows.columns}
+    expected = {"customer_key": [(1, 2)], "product_key": [(1, 43), (2, 43)], "store_key": []}
+    for key, counts in expected.items():
+        assert_rows(totals[key].select(key, "sale_count"), counts)

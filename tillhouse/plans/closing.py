@@ -9,10 +9,12 @@ from tillhouse.functions.calendar import load_timestamp
 from tillhouse.functions.measures import money_sum, sum_or_zero
 from tillhouse.model.retail import DIMENSIONS, FULL_EXTRACT_TIME, LATER_EXTRACT_TIME, SALES
 from tillhouse.model.specs import CLOSED_AT, TIME, Entity
+from tillhouse.operators.bitmaps import id_bitmaps, join_bitmaps
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.bridge import TableReader
 from tillhouse.plans.build import Build
 from tillhouse.runtime.scratch import materialize, materialize_if_large, scratch_scope
+from tillhouse.runtime.sizing import is_modest
 from tillhouse.runtime.threads import run_for_each
 from tillhouse.sources.folder import SourceFolder
 from tillhouse.sources.layouts import KEY_BLOCK, KeyedTable
@@ -36,12 +38,14 @@ def close_members(warehouse: Warehouse, extract: TableReader, closing_time: date
 def closed_members(warehouse: Warehouse) -> DataFrame:
     """Each closed member with its open children and the sales that reach it.
 
-    Sales are totalled once for each lowest level, and those totals climb the hierarchy.
+    Sales are totalled once for each lowest level, and those totals climb the hierarchy. Of a large
+    fact, the sales that reach no closed member are left out before anything is shuffled.
     """
     sales, reports = warehouse.target_of(SALES).read(), []
     sales = sales.selectExpr("*", "false AS is_open", "1 AS sale_count", "amount AS total_amount")
     for parent in SALES.parents:
-        below, level = sales, parent.entity
+        level = parent.entity
+        below = sales if is_modest(sales) else _reaching_closed(warehouse, sales, level)
         while level:
             dependents = below.groupBy(level.key).agg(
                 F.count_if("is_open").alias("open_children"),
@@ -56,6 +60,17 @@ def closed_members(warehouse: Warehouse) -> DataFrame:
     return union_all(reports)
 
 
+def _reaching_closed(warehouse: Warehouse, rows: DataFrame, level: Entity) -> DataFrame:
+    """The rows whose member of ``level`` is closed or has a closed ancestor.
+
+    If those members' keys cannot be broadcast, other rows stay too, which only costs time.
+    """
+    members = _with_closing_time(warehouse.target_of(level).read())
+    under_closed = [_reaching_closed(warehouse, members, each.entity) for each in level.parents]
+    keys = id_bitmaps(union_all([members.where(F.isnotnull(CLOSED_AT)), *under_closed]), level.key)
+    return rows if keys is None else join_bitmaps(rows, keys, level.key, "left_semi")
+
+
 def _close_absent(target: KeyedTable, present: DataFrame, closing_time: datetime) -> None:
     stored = target.table.read()
     open_ids = _with_closing_time(stored).where(F.isnull(CLOSED_AT)).select("id")
